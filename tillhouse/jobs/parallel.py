@@ -1,0 +1,37 @@
+"""Submitting independent Spark jobs side by side."""
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+
+class JobPool(ThreadPoolExecutor):
+    """A thread pool whose Spark jobs stay in the caller's job group, so they cancel with it."""
+
+    def __init__(self, spark: SparkSession, workers: int) -> None:
+        super().__init__(max(workers, 1))
+        self._spark = spark
+
+    def submit(self, job: Callable, /, *args: object) -> Future:
+        return super().submit(inheritable_thread_target(self._spark)(job), *args)
+
+
+def for_each(
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Run a job for a handful of items at once. All finish before the first failure is raised."""
+    items = list(items)
+    with JobPool(spark, len(items)) as pool:
+        futures = [pool.submit(job, item) for item in items]
+    return [future.result() for future in futures]
+
+
+def together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Run different jobs at once."""
+    return for_each(spark, lambda job: job(), jobs)
