@@ -1,0 +1,86 @@
+"""Who will order again, and which orders will be refunded."""
+
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillhouse.functions import exprs
+from tillhouse.functions.dates import date_literal, is_within
+from tillhouse.models.learners import predict_probability
+from tillhouse.operators.joins import skew_join
+from tillhouse.plans.silver import LATEST_ORDERS, ORDERS
+from tillhouse.plans.warehouse import open_warehouse
+from tillhouse.storage.scratch import materialize
+
+PRIOR_ORDERS = 20
+"""A payment method's refund rate is drawn towards the overall rate as by this many orders."""
+
+
+def repeat_purchase_model(
+    spark: SparkSession, location: str, cutoff: date = date(2025, 10, 1), horizon_days: int = 92
+) -> DataFrame:
+    """The chance that each customer with an order before the cut-off orders within the horizon.
+
+    The model learns from the same question asked one horizon earlier, whose answer is known by the
+    cut-off. One aggregation describes the customers as of both days.
+    """
+    days = [date_literal(cutoff - timedelta(days=horizon_days)), date_literal(cutoff)]
+    customers = materialize(
+        open_warehouse(spark, location)
+        .clean(ORDERS, "fk_customer_key", "order_date")
+        .selectExpr("*", f"explode(array({', '.join(days)})) AS as_of")
+        .selectExpr("fk_customer_key AS customer_key", "as_of", "datediff(as_of, order_date) AS age")
+        .groupBy("customer_key", "as_of")
+        .agg(
+            *exprs(
+                "count_if(age > 0) AS past_orders",
+                "count_if(age BETWEEN 1 AND 91) AS last_quarter",
+                "count_if(age BETWEEN 1 AND 273) AS last_three_quarters",
+                "min(if(age > 0, age, NULL)) AS days_since_last",
+                "max(if(age > 0, age, NULL)) AS days_since_first",
+                f"some(age <= 0 AND age > -{horizon_days}) AS ordered_again",
+            )
+        )
+        .where("past_orders > 0")
+    )
+    features = [
+        "ln(past_orders)",
+        "log1p(last_quarter)",
+        "log1p(last_three_quarters)",
+        "sqrt(days_since_last)",
+        "ln(days_since_first + 30)",
+        "log1p(past_orders * days_since_last / (days_since_first + 30))",
+    ]
+    training, scoring = (customers.where(f"as_of = {day}") for day in days)
+    scored = predict_probability(training, scoring, features, "ordered_again")
+    return scored.selectExpr("customer_key", "past_orders", "ordered_again", "probability")
+
+
+def refund_risk_model(
+    spark: SparkSession,
+    location: str,
+    cutoff: date = date(2025, 7, 1),
+    last_day: date = date(2025, 9, 30),
+) -> DataFrame:
+    """The chance of a refund for each order from the cut-off through `last_day`.
+
+    It rests on what is known when an order is placed: its amount and its payment method.
+    """
+    columns = ("order_key", "order_date", "payment_method", "total_amount")
+    orders = materialize(
+        open_warehouse(spark, location)
+        .clean(LATEST_ORDERS, *columns, "order_status")
+        .where(f"order_date <= {date_literal(last_day)}")
+        .selectExpr(*columns, "lower(order_status) = 'refunded' AS refunded")
+    )
+    past = orders.where(f"order_date < {date_literal(cutoff)}")
+    (overall,) = past.selectExpr("(count_if(refunded) + 1) / (count(*) + 2)").first()
+    rate = f"(count_if(refunded) + {PRIOR_ORDERS * overall}D) / (count(*) + {PRIOR_ORDERS})"
+    rates = past.groupBy("payment_method").agg(*exprs(f"{rate} AS method_rate"))
+    training, scoring = (
+        skew_join(part, rates, ["payment_method"], "left")
+        for part in (past, orders.where(is_within("order_date", cutoff, last_day)))
+    )
+    features = [f"ln(coalesce(method_rate, {overall}D))", "log1p(greatest(total_amount, 0))"]
+    scored = predict_probability(training, scoring, features, "refunded")
+    return scored.selectExpr("order_key", "refunded", "probability")

@@ -1,0 +1,138 @@
+"""Live views of orders: their status, their facts and their defects."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from tillhouse.functions import exprs
+from tillhouse.functions.text import is_filled
+from tillhouse.jobs.incremental import GrowingFacts
+from tillhouse.operators.columns import add_keys, stack
+from tillhouse.operators.rules import flag_defects
+from tillhouse.plans.entity import Entity
+from tillhouse.plans.silver import ORDER_ITEMS, ORDERS
+from tillhouse.plans.warehouse import Lake
+from tillhouse.sources.folder import SourceFolder
+from tillhouse.storage.table import Table
+from tillhouse.streaming.sinks import STATE_ON_DISK, default_settings, start_loads, start_upserts
+
+_STATUS_SCHEMA = {
+    "order_key": "string",
+    "order_status": "string",
+    "ship_date": "date",
+    "total_amount": "decimal(12,2)",
+    "src_modified_date": "date",
+    "rows_seen": "bigint",
+}
+_RATE_SCHEMA = {
+    "table_name": "string",
+    "datasource": "string",
+    "week_start": "date",
+    "total_rows": "bigint",
+    "bad_rows": "bigint",
+    "bad_share": "double",
+}
+
+
+def order_status_table(lake: Lake) -> Table:
+    """Each order's latest status."""
+    return lake.table("gold/order_status", _STATUS_SCHEMA, ["order_key"])
+
+
+def start_order_status(lake: Lake, orders: DataFrame, interval: str | None = None) -> StreamingQuery:
+    """Track each order's newest header, in whatever order the headers arrive.
+
+    Keeping a maximum needs no watermark: a late, older row simply loses. The state is one small row
+    per order and is kept on disk.
+    """
+    header = "modified_date AS src_modified_date, batch_date, order_status, ship_date, total_amount"
+    latest = (
+        add_keys(orders.where(is_filled("order_id")), ORDERS.composed_keys)
+        .groupBy("order_key")
+        .agg(*exprs(f"max(struct({header})) AS latest", "count(*) AS rows_seen"))
+        .selectExpr("order_key", "latest.*", "rows_seen")
+    )
+    with default_settings(orders.sparkSession, STATE_ON_DISK):
+        return start_upserts(lake, "order_status", latest, order_status_table(lake), interval)
+
+
+def stream_order_status(
+    spark: SparkSession, source_dir: str, lake_root: str | None = None
+) -> DataFrame:
+    """Bring the table of each order's latest status up to date, and return it."""
+    lake, feed = Lake(spark, lake_root), SourceFolder(spark, source_dir).stream_common(ORDERS.sources)
+    start_order_status(lake, feed).awaitTermination()
+    return order_status_table(lake).read()
+
+
+def start_facts(
+    lake: Lake, orders: DataFrame, lines: DataFrame, interval: str | None = None
+) -> StreamingQuery:
+    """Append a fact as soon as a clean line and its clean order are both known.
+
+    Within each feed, batches must arrive whole and in date order; either feed may run ahead. A join
+    of the two streams would hold every row in state for ever, since a line may wait for any length
+    of time. Here the stored tables are the state.
+    """
+    growing = GrowingFacts(lake)
+    both = orders.selectExpr("*", "true AS is_order").unionByName(
+        lines.selectExpr("*", "false AS is_order"), allowMissingColumns=True
+    )
+
+    def add(rows: DataFrame, label: str) -> None:
+        new_orders = rows.where("is_order").selectExpr(*orders.columns)
+        new_lines = rows.where("NOT is_order").selectExpr(*lines.columns)
+        growing.add(ORDERS.replay(new_orders), ORDER_ITEMS.replay(new_lines), label)
+
+    return start_loads(lake, "fact_orders", both, add, interval)
+
+
+def stream_fact_orders(
+    spark: SparkSession, source_dir: str, lake_root: str | None = None
+) -> DataFrame:
+    """Bring the growing fact table up to date with the order and line feeds, and return it."""
+    lake, folder = Lake(spark, lake_root), SourceFolder(spark, source_dir)
+    feeds = folder.stream_common(ORDERS.sources), folder.stream_common(ORDER_ITEMS.sources)
+    start_facts(lake, *feeds).awaitTermination()
+    return GrowingFacts(lake).facts.read()
+
+
+def quarantine_rate_table(lake: Lake) -> Table:
+    """The share of defective rows per table, store and week."""
+    return lake.table("audit/quarantine_rates", _RATE_SCHEMA, ["table_name", "datasource", "week_start"])
+
+
+def start_quarantine_rates(
+    lake: Lake, feeds: Mapping[Entity, DataFrame], interval: str | None = None
+) -> StreamingQuery:
+    """Count all arriving rows, and those that break a rule, by the week in which they were entered.
+
+    The state is two counters per table, store and week, so no row is ever too late to count.
+    """
+    table = quarantine_rate_table(lake)
+    rows = stack(
+        flag_defects(feed, entity.rules).selectExpr(
+            f"'{entity.name}' AS table_name",
+            "datasource",
+            "trunc(insert_date, 'week') AS week_start",
+            "is_quarantined",
+        )
+        for entity, feed in feeds.items()
+    )
+    rates = (
+        rows.groupBy(*table.key)
+        .agg(*exprs("count(*) AS total_rows", "count_if(is_quarantined) AS bad_rows"))
+        .selectExpr("*", "bad_rows / total_rows AS bad_share")
+    )
+    return start_upserts(lake, "quarantine_rates", rates, table, interval)
+
+
+def stream_quarantine_rates(
+    spark: SparkSession, source_dir: str, lake_root: str | None = None
+) -> DataFrame:
+    """Bring the weekly shares of defective orders and lines up to date, and return them."""
+    lake, folder = Lake(spark, lake_root), SourceFolder(spark, source_dir)
+    feeds = {entity: folder.stream_common(entity.sources) for entity in (ORDERS, ORDER_ITEMS)}
+    start_quarantine_rates(lake, feeds).awaitTermination()
+    return quarantine_rate_table(lake).read()

@@ -1,0 +1,42 @@
+"""Silver tables fed by streams. Batches must arrive in date order, each of them whole."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from tillhouse.jobs.silver import merge_batches
+from tillhouse.plans.entity import Entity
+from tillhouse.plans.silver import CUSTOMERS, REVIEWS
+from tillhouse.plans.warehouse import Lake
+from tillhouse.sources.folder import SourceFolder
+from tillhouse.sources.review_files import stream_review_files
+from tillhouse.streaming.sinks import start_loads
+
+
+def start_merges(
+    lake: Lake, entity: Entity, feed: DataFrame, interval: str | None = None
+) -> StreamingQuery:
+    """Merge a feed of source rows into a silver table, by the same rules as the scheduled jobs.
+
+    Several batches that wait at once are still merged one by one.
+    """
+
+    def merge(rows: DataFrame, label: str) -> None:
+        merge_batches(lake, entity, rows, f"{label}-")
+
+    return start_loads(lake, entity.name, feed, merge, interval)
+
+
+def stream_customer_history(
+    spark: SparkSession, source_dir: str, lake_root: str | None = None
+) -> DataFrame:
+    """Bring the customer history up to date with both stores' change feeds, and return it."""
+    lake, feed = Lake(spark, lake_root), SourceFolder(spark, source_dir).stream_common(CUSTOMERS.sources)
+    start_merges(lake, CUSTOMERS, feed).awaitTermination()
+    return lake.silver_table(CUSTOMERS).read()
+
+
+def stream_landed_reviews(lake: Lake) -> DataFrame:
+    """Validate and append the review files that have landed since the last call; return all reviews."""
+    feed = stream_review_files(lake.spark, lake.review_landing())
+    start_merges(lake, REVIEWS, feed).awaitTermination()
+    return lake.silver_table(REVIEWS).read()
