@@ -16,7 +16,7 @@ def basket_pairs(spark: SparkSession, location: str, min_orders: int = 3) -> Dat
     how many times more often the two meet than independent products of their store would.
     """
     members = _basket_members(spark, location)
-    stores = members.groupBy("store").agg(*exprs("count(DISTINCT basket) AS store_baskets"))
+    stores = members.groupBy("store").agg(*exprs(store_baskets="count(DISTINCT basket)"))
     return skew_join(frequent_pairs(members, min_orders), stores, ["store"]).selectExpr(
         "item_a AS product_a",
         "item_b AS product_b",

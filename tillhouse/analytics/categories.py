@@ -34,27 +34,27 @@ def category_subtree_revenue(spark: SparkSession, location: str) -> DataFrame:
     """
     warehouse = open_warehouse(spark, location)
     categories = warehouse.gold(DIM_CATEGORY)
-    owners = categories.groupBy(*exprs("datasource", "lower(trim(category_name)) AS name")).agg(
-        *exprs("min(category_key) AS node")
+    owners = categories.groupBy(*exprs("datasource", name="lower(trim(category_name))")).agg(
+        *exprs(node="min(category_key)")
     )
     own = (
         warehouse.sales()
         .groupBy("product_key")
-        .agg(*exprs("sum(line_total) AS revenue"))
+        .agg(*exprs(revenue="sum(line_total)"))
         .join(warehouse.gold(DIM_PRODUCT), "product_key")
-        .groupBy(*exprs("datasource", "lower(trim(sub_category)) AS name"))
-        .agg(*exprs("sum(revenue) AS revenue"))
+        .groupBy(*exprs("datasource", name="lower(trim(sub_category))"))
+        .agg(*exprs(revenue="sum(revenue)"))
         .join(owners, ["datasource", "name"])
     )
     return (
         _chains(categories)
         .join(own, "node", "left")
         .selectExpr("revenue", "posexplode(chain) AS (steps, above)")
-        .groupBy(*exprs("above.node AS category_key", "above.label AS category_name"))
+        .groupBy(*exprs(category_key="above.node", category_name="above.label"))
         .agg(
             *exprs(
-                f"{total_or_zero('sum(if(steps = 0, revenue, NULL))')} AS own_revenue",
-                f"{total_or_zero('sum(revenue)')} AS subtree_revenue",
+                own_revenue=total_or_zero("sum(if(steps = 0, revenue, NULL))"),
+                subtree_revenue=total_or_zero("sum(revenue)"),
             )
         )
     )
@@ -62,6 +62,5 @@ def category_subtree_revenue(spark: SparkSession, location: str) -> DataFrame:
 
 def _chains(categories: DataFrame) -> DataFrame:
     parent = f"if(parent_category IS NULL, NULL, {compose_key('parent_category', 'datasource')})"
-    return ancestor_chains(
-        categories.selectExpr("category_key AS node", f"{parent} AS parent", "category_name AS label")
-    )
+    nodes = categories.selectExpr("category_key", parent, "category_name")
+    return ancestor_chains(nodes.toDF("node", "parent", "label"))

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions import exprs
-from tillhouse.functions.dates import date_literal, is_within
+from tillhouse.functions.dates import Period, date_literal
 from tillhouse.functions.money import as_total, total
 from tillhouse.operators.running import cumulative_counts
 from tillhouse.plans.calendar import FIRST_DAY, in_calendar
@@ -28,16 +28,16 @@ def customer_cohort_retention(spark: SparkSession, location: str) -> DataFrame:
         .clean(ORDERS, "datasource", "fk_customer_key", "order_date")
         .where(in_calendar("order_date"))
         .groupBy("fk_customer_key", "datasource")
-        .agg(*exprs("collect_set(trunc(order_date, 'month')) AS months"))
+        .agg(*exprs(months="collect_set(trunc(order_date, 'month'))"))
         .selectExpr("datasource", "array_min(months) AS cohort_month", "explode(months) AS month")
         .groupBy(
             *exprs(
                 "datasource",
                 "cohort_month",
-                "int(months_between(month, cohort_month)) AS months_since",
+                months_since="int(months_between(month, cohort_month))",
             )
         )
-        .agg(*exprs("count(*) AS active_customers"))
+        .agg(*exprs(active_customers="count(*)"))
         .selectExpr("*", f"min_by(active_customers, months_since) OVER ({cohort}) AS cohort_size")
         .selectExpr("*", "active_customers / cohort_size AS retention")
     )
@@ -46,14 +46,13 @@ def customer_cohort_retention(spark: SparkSession, location: str) -> DataFrame:
 def buying_habits(warehouse: Warehouse, day: date) -> DataFrame:
     """Days since the last order, number of orders and spend of each known buyer, up to a day."""
     return (
-        warehouse.sales()
-        .where(is_within("order_date", FIRST_DAY, day))
+        warehouse.order_sales(period=Period(FIRST_DAY, day))
         .groupBy("customer_key")
         .agg(
             *exprs(
-                f"datediff({date_literal(day)}, max(order_date)) AS recency_days",
-                "count(DISTINCT order_key) AS frequency",
-                f"{total('line_total')} AS monetary",
+                recency_days=f"datediff({date_literal(day)}, max(order_date))",
+                frequency="count(*)",
+                monetary=total("revenue"),
             )
         )
         .join(warehouse.gold(DIM_CUSTOMER).selectExpr("customer_key"), "customer_key")
@@ -70,10 +69,11 @@ def customer_rfm(spark: SparkSession, location: str, day: date = SCORING_DAY) ->
     habits = materialize(buying_habits(open_warehouse(spark, location), day))
     merits = ", ".join(f"'{name}', {as_total(merit)}" for name, merit in _MERITS.items())
     values = habits.selectExpr(f"stack({len(_MERITS)}, {merits}) AS (name, merit)")
+    score = f"1 + {TOP_SCORE} * (running_total - count) DIV group_total"
     floors = (
         cumulative_counts(values, ["name"], "merit")
-        .groupBy(*exprs("name", f"1 + {TOP_SCORE} * (running_total - count) DIV group_total AS score"))
-        .agg(*exprs("min(merit) AS least"))
+        .groupBy(*exprs("name", score=score))
+        .agg(*exprs(least="min(merit)"))
         .collect()
     )
     scores = []

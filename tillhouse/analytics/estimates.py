@@ -6,9 +6,9 @@ from tillhouse.functions import exprs
 from tillhouse.functions.money import total
 from tillhouse.functions.sketches import distinct_estimate, distinct_sketch
 from tillhouse.functions.text import is_filled
-from tillhouse.plans.calendar import in_calendar
+from tillhouse.plans.calendar import CALENDAR, in_calendar
 from tillhouse.plans.silver import ORDER_ITEMS, ORDERS
-from tillhouse.plans.warehouse import Lake, Replay, open_warehouse
+from tillhouse.plans.warehouse import Replay, open_warehouse
 
 PERCENTILES = (25, 50, 75, 90, 99)
 QUANTILE_ACCURACY = 2_000
@@ -25,14 +25,14 @@ def approx_monthly_buyers(spark: SparkSession, location: str) -> DataFrame:
     """Exact revenue, and estimated numbers of orders and buyers, per category and month."""
     return (
         open_warehouse(spark, location)
-        .product_sales("category")
-        .where(in_calendar("order_date"))
-        .groupBy(*exprs("category", "year(order_date) AS year", "month(order_date) AS month_number"))
+        .product_sales("category", period=CALENDAR)
+        .selectExpr("*", "year(order_date) AS year", "month(order_date) AS month_number")
+        .groupBy("category", "year", "month_number")
         .agg(
             *exprs(
-                f"{total('line_total')} AS revenue",
-                f"{distinct_estimate('order_key')} AS orders_estimate",
-                f"{distinct_estimate('customer_key')} AS buyers_estimate",
+                revenue=total("line_total"),
+                orders_estimate=distinct_estimate("order_key"),
+                buyers_estimate=distinct_estimate("customer_key"),
             )
         )
     )
@@ -41,21 +41,22 @@ def approx_monthly_buyers(spark: SparkSession, location: str) -> DataFrame:
 def approx_rolling_active_customers(
     spark: SparkSession, location: str, lake_root: str | None = None
 ) -> DataFrame:
-    """Store a sketch of each store's buyers per day, and estimate the last 30 and 90 days from them."""
+    """Store a sketch of each store's buyers per day, and estimate the trailing 30 and 90 days."""
+    warehouse = open_warehouse(spark, location)
     daily = (
-        open_warehouse(spark, location)
-        .clean(ORDERS, "datasource", "fk_customer_key", "order_date")
+        warehouse.clean(ORDERS, "datasource", "fk_customer_key", "order_date")
         .where(in_calendar("order_date"))
         .groupBy(*exprs("order_date AS full_date", "datasource"))
-        .agg(*exprs(f"{distinct_sketch('fk_customer_key')} AS buyers"))
+        .agg(*exprs(buyers=distinct_sketch("fk_customer_key")))
     )
-    sketches = Lake(spark, lake_root).table("gold/daily_buyer_sketches", _DAILY_BUYERS_SCHEMA)
+    lake = warehouse.result_lake(lake_root)
+    sketches = lake.table("gold/daily_buyer_sketches", _DAILY_BUYERS_SCHEMA)
     sketches.replace(daily)
     return trailing_buyers(sketches.read(), (30, 90))
 
 
 def trailing_buyers(sketches: DataFrame, spans: tuple[int, ...]) -> DataFrame:
-    """Distinct buyers over any trailing numbers of days, from each store's first to its last day."""
+    """Distinct buyers over any trailing spans of days, from each store's first to its last day."""
     days = "PARTITION BY datasource ORDER BY full_date"
     gap_end = f"coalesce(lead(full_date) OVER ({days}) - 1, full_date)"
     estimates = [
@@ -95,7 +96,7 @@ def approx_frequent_products(spark: SparkSession, source_dir: str) -> DataFrame:
         .source_rows(ORDER_ITEMS)
         .where(is_filled("product_id"))
         .groupBy("datasource")
-        .agg(*exprs(f"{top} AS top", "count(*) AS store_lines"))
+        .agg(*exprs(top=top, store_lines="count(*)"))
         .selectExpr("datasource", "inline(top) AS (product_id, lines_estimate)", "store_lines")
         .where(f"lines_estimate >= {FREQUENT_SHARE} * store_lines")
     )

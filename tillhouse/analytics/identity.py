@@ -16,7 +16,7 @@ MAX_CONTACT_HOLDERS = 10
 
 
 def shared_contacts(accounts: DataFrame) -> DataFrame:
-    """Each real email or phone that several accounts hold, per holder and with the `first_holder`."""
+    """Each real email or phone that several accounts hold, per holder, with its `first_holder`."""
     contacts = accounts.selectExpr(
         "customer_key",
         "stack(2, 'email', lower(trim(email)), 'phone', regexp_replace(phone, '[^0-9]', ''))"
@@ -24,7 +24,7 @@ def shared_contacts(accounts: DataFrame) -> DataFrame:
     ).where("contact <> ''")
     shared = (
         contacts.groupBy("contact", "kind")
-        .agg(*exprs("min(customer_key) AS first_holder", "count(*) AS holders"))
+        .agg(*exprs(first_holder="min(customer_key)", holders="count(*)"))
         .where(f"holders BETWEEN 2 AND {MAX_CONTACT_HOLDERS}")
     )
     return skew_join(contacts, shared, ["contact", "kind"])
@@ -78,12 +78,17 @@ def link_lookalikes(customers: DataFrame) -> DataFrame:
     links = people.where("node <> component").selectExpr(
         "node AS customer_key", "component AS linked_key"
     )
-    contacts = shared_contacts(accounts).groupBy("customer_key")
-    details = accounts.join(
-        contacts.agg(*exprs("collect_list(struct(kind, contact)) AS contacts")), "customer_key", "left"
-    ).selectExpr("customer_key", "struct(name, concat(house, street) AS address, contacts) AS own")
+    contacts = (
+        shared_contacts(accounts)
+        .groupBy("customer_key")
+        .agg(*exprs(contacts="collect_list(struct(kind, contact))"))
+    )
+    details = accounts.join(contacts, "customer_key", "left").selectExpr(
+        "customer_key", "struct(name, concat(house, street) AS address, contacts) AS own"
+    )
+    linked = details.toDF("linked_key", "linked")
     return (
-        skew_join(links.join(details, "customer_key"), details.toDF("linked_key", "linked"), ["linked_key"])
+        skew_join(links.join(details, "customer_key"), linked, ["linked_key"])
         .where("arrays_overlap(own.contacts, linked.contacts) IS NOT true")
         .selectExpr(
             "customer_key",
@@ -95,17 +100,23 @@ def link_lookalikes(customers: DataFrame) -> DataFrame:
 
 
 def _lookalike_links(accounts: DataFrame) -> DataFrame:
-    signatures = accounts.selectExpr(
-        "customer_key AS node",
-        "zip_code",
-        "house",
-        f"stack(2, soundex(street), {one_typo_variants('name')}, name, {one_typo_variants('street')})"
-        " AS (fixed_part, variants)",
-    ).selectExpr("* EXCEPT (variants)", "explode(variants) AS variant")
-    signature = ["variant", "fixed_part", "zip_code", "house"]
+    # An account that is alone at its zip code and house number has no match, and needs no variants.
+    place = ["zip_code", "house"]
+    shared_places = accounts.groupBy(*place).count().where("count > 1")
+    names, streets = one_typo_variants("name"), one_typo_variants("street")
+    signatures = (
+        skew_join(accounts, shared_places, place, "left_semi")
+        .selectExpr(
+            "customer_key AS node",
+            *place,
+            f"stack(2, soundex(street), {names}, name, {streets}) AS (fixed_part, variants)",
+        )
+        .selectExpr("* EXCEPT (variants)", "explode(variants) AS variant")
+    )
+    signature = ["variant", "fixed_part", *place]
     shared = (
         signatures.groupBy(*signature)
-        .agg(*exprs("min(node) AS other", "count(*) AS holders"))
+        .agg(*exprs(other="min(node)", holders="count(*)"))
         .where("holders > 1")
     )
     return skew_join(signatures, shared, signature).selectExpr("node", "other")

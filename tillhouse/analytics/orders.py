@@ -40,9 +40,9 @@ def order_value_by_payment(spark: SparkSession, location: str) -> DataFrame:
         .groupBy("payment_method")
         .agg(
             *exprs(
-                "sum(count) AS orders",
-                f"{total('total_amount * count')} AS total_value",
-                "min(if(2 * running_total >= group_total, total_amount, NULL)) AS median",
+                orders="sum(count)",
+                total_value=total("total_amount * count"),
+                median="min(if(2 * running_total >= group_total, total_amount, NULL))",
             )
         )
         .selectExpr(
@@ -63,13 +63,13 @@ def earliest_order_versions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def order_status_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many orders went from one status straight to another, and in how many days on average."""
-    steps = "PARTITION BY hash(order_id), order_id, datasource ORDER BY reached, order_status"
+    steps = "PARTITION BY order_id, datasource ORDER BY reached, order_status"
     return (
         Replay(spark, source_dir)
         .source_rows(ORDERS)
         .where(is_filled("order_id"))
         .groupBy("datasource", "order_id", "order_status")
-        .agg(*exprs("min(modified_date) AS reached"))
+        .agg(*exprs(reached="min(modified_date)"))
         .selectExpr(
             "datasource",
             "order_status AS from_status",
@@ -78,7 +78,7 @@ def order_status_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
         )
         .where("days IS NOT NULL")
         .groupBy("datasource", "from_status", "to_status")
-        .agg(*exprs("count(*) AS orders", "avg(days) AS avg_days"))
+        .agg(*exprs(orders="count(*)", avg_days="avg(days)"))
     )
 
 
@@ -94,15 +94,15 @@ def shipping_lead_times(spark: SparkSession, location: str) -> DataFrame:
         .clean(LATEST_ORDERS, "datasource", "order_date", "ship_date")
         .where(in_calendar("order_date"))
         .selectExpr("*", "datediff(ship_date, order_date) AS days")
-        .groupBy(*exprs("datasource", "trunc(order_date, 'month') AS order_month"))
+        .groupBy(*exprs("datasource", order_month="trunc(order_date, 'month')"))
         .agg(
             *exprs(
-                "count_if(days >= 0) AS shipped",
-                "count_if(days IS NULL) AS unshipped",
-                "count_if(days < 0) AS invalid",
-                f"avg({lead_time}) AS avg_days",
-                f"int(percentile_disc(0.5) WITHIN GROUP (ORDER BY {lead_time})) AS p50_days",
-                f"int(percentile_disc(0.9) WITHIN GROUP (ORDER BY {lead_time})) AS p90_days",
+                shipped="count_if(days >= 0)",
+                unshipped="count_if(days IS NULL)",
+                invalid="count_if(days < 0)",
+                avg_days=f"avg({lead_time})",
+                p50_days=f"int(percentile_disc(0.5) WITHIN GROUP (ORDER BY {lead_time}))",
+                p90_days=f"int(percentile_disc(0.9) WITHIN GROUP (ORDER BY {lead_time}))",
             )
         )
     )

@@ -1,14 +1,16 @@
-"""What sells, how long stock lasts and what discounts do."""
+"""What sells, how long stock lasts and what prices and discounts do."""
 
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.functions import exprs
-from tillhouse.functions.dates import is_within
+from tillhouse.functions.dates import Period, utc_day
 from tillhouse.functions.money import as_total, total, total_or_zero
 from tillhouse.operators.running import running_total
-from tillhouse.plans.calendar import in_calendar
+from tillhouse.plans.calendar import CALENDAR
+from tillhouse.plans.silver import PRODUCTS, REVIEWS
 from tillhouse.plans.star import DIM_PRODUCT
 from tillhouse.plans.warehouse import open_warehouse
 
@@ -23,10 +25,9 @@ def top_products_per_category(spark: SparkSession, location: str, top: int = 5)
     rank = "row_number() OVER (PARTITION BY category, year ORDER BY revenue DESC, product_key)"
     warehouse = open_warehouse(spark, location)
     return (
-        warehouse.sales()
-        .where(in_calendar("order_date"))
-        .groupBy(*exprs("product_key", "year(order_date) AS year"))
-        .agg(*exprs(f"{total('line_total')} AS revenue"))
+        warehouse.sales(CALENDAR)
+        .groupBy(*exprs("product_key", year="year(order_date)"))
+        .agg(*exprs(revenue=total("line_total")))
         .join(warehouse.gold(DIM_PRODUCT), "product_key")
         .selectExpr(
             "category", "year", f"{rank} AS revenue_rank", "product_key", "product_name", "revenue"
@@ -41,7 +42,7 @@ def product_abc_classes(spark: SparkSession, location: str) -> DataFrame:
     The product that crosses a boundary still belongs to the class before it.
     """
     warehouse = open_warehouse(spark, location)
-    sold = warehouse.sales().groupBy("product_key").agg(*exprs("sum(line_total) AS revenue"))
+    sold = warehouse.sales().groupBy("product_key").agg(*exprs(revenue="sum(line_total)"))
     products = (
         warehouse.gold(DIM_PRODUCT)
         .join(sold, "product_key", "left")
@@ -66,10 +67,9 @@ def stock_cover(spark: SparkSession, location: str, day: date = date(2025, 12, 3
     """For how many days each product's stock lasts, at its rate of sale in the 90 days to `day`."""
     warehouse = open_warehouse(spark, location)
     sold = (
-        warehouse.sales()
-        .where(is_within("order_date", day - timedelta(days=89), day))
+        warehouse.sales(Period(day - timedelta(days=89), day))
         .groupBy("product_key")
-        .agg(*exprs("sum(quantity) AS units"))
+        .agg(*exprs(units="sum(quantity)"))
     )
     return (
         warehouse.gold(DIM_PRODUCT)
@@ -84,6 +84,72 @@ def stock_cover(spark: SparkSession, location: str, day: date = date(2025, 12, 3
     )
 
 
+def price_change_impact(spark: SparkSession, location: str, days: int = 28) -> DataFrame:
+    """Each change of a list price, with the units sold in the `days` before it and from it on.
+
+    A change is a clean product version whose price differs from the clean version before. It took
+    effect on the day the store made it, `changed_on`, and reached the warehouse on `loaded_on`.
+    """
+    warehouse = open_warehouse(spark, location)
+    changes = (
+        warehouse.silver(PRODUCTS)
+        .where("NOT is_quarantined")
+        .selectExpr(
+            "product_key",
+            f"{utc_day('inserted_date')} AS loaded_on",
+            "src_modified_date AS changed_on",
+            "lag(price) OVER (PARTITION BY product_key ORDER BY inserted_date) AS old_price",
+            "price AS new_price",
+        )
+        .where("old_price <> new_price")
+    )
+    # Summed per day, even a best-seller meets its changes as a few hundred rows a year.
+    daily = warehouse.sales().groupBy(*exprs("order_date", sold_key="product_key"))
+    offset = "datediff(order_date, changed_on)"
+    is_near = F.expr(f"sold_key = product_key AND {offset} BETWEEN -{days} AND {days - 1}")
+    return (
+        changes.join(daily.agg(*exprs(units="sum(quantity)")), is_near, "left")
+        .groupBy(*changes.columns)
+        .agg(
+            *exprs(
+                units_before=f"sum(if({offset} < 0, units, 0))",
+                units_after=f"sum(if({offset} >= 0, units, 0))",
+            )
+        )
+    )
+
+
+def supplier_scorecard(spark: SparkSession, location: str) -> DataFrame:
+    """Per supplier, over both stores: products, those out of stock, sales and review ratings."""
+    warehouse = open_warehouse(spark, location)
+    sold = (
+        warehouse.sales()
+        .groupBy("product_key")
+        .agg(*exprs(units="sum(quantity)", revenue="sum(line_total)"))
+    )
+    rated = (
+        warehouse.clean(REVIEWS, "product_id", "datasource", "rating")
+        .groupBy(*exprs("datasource", src_product_id="product_id"))
+        .agg(*exprs(reviews="count(*)", stars="sum(rating)"))
+    )
+    return (
+        warehouse.gold(DIM_PRODUCT)
+        .join(sold, "product_key", "left")
+        .join(rated, ["src_product_id", "datasource"], "left")
+        .groupBy("supplier_name")
+        .agg(
+            *exprs(
+                products="count(*)",
+                out_of_stock="count_if(stock_qty <= 0)",
+                units="coalesce(sum(units), 0)",
+                revenue=total_or_zero("sum(revenue)"),
+                reviews="coalesce(sum(reviews), 0)",
+                avg_rating="sum(stars) / sum(reviews)",
+            )
+        )
+    )
+
+
 def discount_response(spark: SparkSession, location: str) -> DataFrame:
     """Per store and category, the least-squares line of a line's units on its discount.
 
@@ -98,10 +164,10 @@ def discount_response(spark: SparkSession, location: str) -> DataFrame:
         .groupBy("datasource", "category")
         .agg(
             *exprs(
-                "count(*) AS line_count",
-                f"if({discounts_vary}, regr_slope(y, x), NULL) AS slope",
-                f"if({discounts_vary}, regr_intercept(y, x), NULL) AS intercept",
-                f"if({discounts_vary} AND {units_vary}, regr_r2(y, x), NULL) AS r_squared",
+                line_count="count(*)",
+                slope=f"if({discounts_vary}, regr_slope(y, x), NULL)",
+                intercept=f"if({discounts_vary}, regr_intercept(y, x), NULL)",
+                r_squared=f"if({discounts_vary} AND {units_vary}, regr_r2(y, x), NULL)",
             )
         )
     )

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions import exprs
 from tillhouse.functions.money import TOTAL_TYPE, as_total, total, total_or_zero
+from tillhouse.jobs.gold import publish
 from tillhouse.operators.joins import skew_join
-from tillhouse.plans.calendar import fiscal_year, in_calendar
+from tillhouse.plans.calendar import CALENDAR, fiscal_year
+from tillhouse.plans.silver import LATEST_ORDERS
 from tillhouse.plans.star import DIM_CUSTOMER, DIM_DATE
-from tillhouse.plans.warehouse import Lake, open_warehouse
-from tillhouse.jobs.gold import publish
+from tillhouse.plans.warehouse import open_warehouse
 from tillhouse.sources.schemas import STORE_A, STORE_B
 
 _CUBE_SCHEMA = {
@@ -31,17 +32,16 @@ def fiscal_revenue_growth(spark: SparkSession, location: str) -> DataFrame:
     )
     return (
         open_warehouse(spark, location)
-        .sales()
-        .where(in_calendar("order_date"))
+        .daily_sales(CALENDAR)
         .groupBy(
             *exprs(
                 "datasource",
-                "year(order_date) AS year",
-                "month(order_date) AS month_number",
-                f"{fiscal_year('order_date')} AS fiscal_year",
+                year="year(order_date)",
+                month_number="month(order_date)",
+                fiscal_year=fiscal_year("order_date"),
             )
         )
-        .agg(*exprs(f"{total('line_total')} AS revenue"))
+        .agg(*exprs(revenue=total("revenue")))
         .selectExpr("*", f"max(revenue) OVER ({year_before}) AS prior")
         .selectExpr(
             "* EXCEPT (prior)",
@@ -55,10 +55,8 @@ def fiscal_revenue_growth(spark: SparkSession, location: str) -> DataFrame:
 def daily_revenue_trend(spark: SparkSession, location: str) -> DataFrame:
     """Each store's orders and revenue on every calendar day, with totals over 7 and 28 days."""
     warehouse = open_warehouse(spark, location)
-    daily = (
-        warehouse.sales()
-        .groupBy("datasource", "date_key")
-        .agg(*exprs("count(DISTINCT order_key) AS orders", "sum(line_total) AS amount"))
+    daily = warehouse.daily_sales().selectExpr(
+        "datasource", "order_date AS full_date", "orders", "revenue AS amount"
     )
     stores = f"explode(array('{STORE_A}', '{STORE_B}')) AS datasource"
 
@@ -68,8 +66,8 @@ def daily_revenue_trend(spark: SparkSession, location: str) -> DataFrame:
 
     return (
         warehouse.gold(DIM_DATE)
-        .selectExpr(stores, "date_key", "full_date")
-        .join(daily, ["datasource", "date_key"], "left")
+        .selectExpr(stores, "full_date")
+        .join(daily, ["datasource", "full_date"], "left")
         .selectExpr(
             "datasource",
             "full_date",
@@ -81,8 +79,36 @@ def daily_revenue_trend(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def net_revenue_by_month(spark: SparkSession, location: str) -> DataFrame:
+    """Each store's monthly revenue, less that of the orders since refunded or voided.
+
+    The fact table shows an order as it was first loaded, so the standard reports overstate what
+    the stores keep. Here each order counts by its latest status, in the month it was placed.
+    """
+    warehouse = open_warehouse(spark, location)
+    statuses = warehouse.silver(LATEST_ORDERS, "order_key", "order_status")
+
+    def revenue_of(status: str) -> str:
+        return total(f"if(lower(order_status) = '{status}', revenue, 0)")
+
+    net = as_total("gross_revenue - refunded_revenue - voided_revenue")
+    return (
+        warehouse.order_sales(period=CALENDAR)
+        .join(statuses, "order_key", "left")
+        .groupBy(*exprs("datasource", order_month="trunc(order_date, 'month')"))
+        .agg(
+            *exprs(
+                gross_revenue=total("revenue"),
+                refunded_revenue=revenue_of("refunded"),
+                voided_revenue=revenue_of("voided"),
+            )
+        )
+        .selectExpr("*", f"{net} AS net_revenue")
+    )
+
+
 def revenue_cube(spark: SparkSession, location: str, lake_root: str | None = None) -> DataFrame:
-    """Store and return orders, units and revenue for all mixes of store, year, category and state.
+    """Store and return orders, units and revenue for each mix of store, year, category and state.
 
     A dimension that is left out is null. An order has one store, year and state, and only its
     categories vary. Counting it once per category and once overall makes all figures additive,
@@ -90,8 +116,8 @@ def revenue_cube(spark: SparkSession, location: str, lake_root: str | None = Non
     """
     warehouse = open_warehouse(spark, location)
     states = warehouse.gold(DIM_CUSTOMER).selectExpr("customer_key", "state_code")
-    sales = warehouse.product_sales("category").where(in_calendar("order_date"))
-    sums = exprs("sum(units) AS units", "sum(revenue) AS revenue")
+    sales = warehouse.product_sales("category", period=CALENDAR)
+    sums = exprs(units="sum(units)", revenue="sum(revenue)")
     dimensions = ("datasource", "year", "category", "state_code")
     cube = (
         skew_join(sales, states, ["customer_key"])
@@ -105,13 +131,13 @@ def revenue_cube(spark: SparkSession, location: str, lake_root: str | None = Non
             "line_total AS revenue",
         )
         .groupBy(*dimensions)
-        .agg(*exprs("count(DISTINCT order_key) AS orders"), *sums)
+        .agg(*exprs(orders="count(DISTINCT order_key)"), *sums)
         .cube(*dimensions)
-        .agg(*exprs("sum(orders) AS orders", "grouping(category) AS over_categories"), *sums)
+        .agg(*exprs(orders="sum(orders)", over_categories="grouping(category)"), *sums)
         .where("over_categories = 0")
     )
-    lake = Lake(spark, lake_root)
+    lake = warehouse.result_lake(lake_root)
     stored = lake.table("gold/revenue_cube", _CUBE_SCHEMA)
     stored.replace(cube)
-    publish(lake, "revenue_cube", stored, "Sales by store, year, category and state, with subtotals")
+    publish(lake, "revenue_cube", stored, "Sales and subtotals by store, year, category and state")
     return stored.read()

@@ -20,10 +20,10 @@ def product_rating_summary(spark: SparkSession, location: str) -> DataFrame:
         .groupBy(*exprs("product_id AS src_product_id", "datasource"))
         .agg(
             *exprs(
-                "count(*) AS reviews",
-                f"count_if({IS_LOW_RATING}) AS low_reviews",
-                "avg(rating) AS avg_rating",
-                "max(review_date) AS last_review_date",
+                reviews="count(*)",
+                low_reviews=f"count_if({IS_LOW_RATING})",
+                avg_rating="avg(rating)",
+                last_review_date="max(review_date)",
             )
         )
     )
@@ -50,7 +50,7 @@ def verified_purchase_reviews(spark: SparkSession, location: str) -> DataFrame:
     """
     warehouse = open_warehouse(spark, location)
     pair = ["customer_key", "product_key", "datasource"]
-    purchases = warehouse.sales().groupBy(*pair).agg(*exprs("collect_set(order_date) AS days"))
+    purchases = warehouse.sales().groupBy(*pair).agg(*exprs(days="collect_set(order_date)"))
     reviews = add_keys(
         warehouse.clean(REVIEWS), {"customer_key": ["customer_id"], "product_key": ["product_id"]}
     )

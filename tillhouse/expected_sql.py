@@ -10,28 +10,25 @@ from pathlib import Path
 
 
 @cache
-def _statements() -> dict[str, str]:
-    return {path.stem: path.read_text("utf-8") for path in Path(__file__).parent.glob("*/sql/*.sql")}
+def statements() -> dict[str, str]:
+    """The text of every statement, by name."""
+    paths = Path(__file__).parent.glob("*/sql/*.sql")
+    return {path.stem: path.read_text("utf-8") for path in paths}
 
 
-def has_expected_sql(name: str) -> bool:
-    """Whether there is a statement of that name."""
-    return name in _statements()
-
-
-def expected_sql(name: str, **overrides: str) -> str:
+def expected_sql(name: str, /, **overrides: str) -> str:
     """The named statement, with those that it builds on in front as common table expressions.
 
     `overrides` add statements or take the place of those with the same name.
     """
-    statements = {**_statements(), **overrides}
+    texts = {**statements(), **overrides}
     parts: dict[str, str] = {}
 
     def add(part: str) -> None:
-        for used in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", statements[part]):
-            if used in statements and used not in parts:
+        for used in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", texts[part]):
+            if used in texts and used not in parts:
                 add(used)
-        parts[part] = f"{part} AS (\n{statements[part]})"
+        parts[part] = f"{part} AS (\n{texts[part]})"
 
     add(name)
     return "WITH " + ",\n".join(parts.values()) + f"\nSELECT * FROM {name}"

@@ -8,6 +8,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def exprs(*expressions: str) -> list[Column]:
-    """Turn expression texts into columns, for `groupBy`, `agg` and `observe`."""
-    return [F.expr(expression) for expression in expressions]
+def exprs(*expressions: str, **named: str) -> list[Column]:
+    """Turn expression texts into columns, for `groupBy`, `agg` and `observe`.
+
+    A keyword names its column: `exprs("year", orders="count(*)")`.
+    """
+    aliased = [f"{expression} AS `{name}`" for name, expression in named.items()]
+    return [F.expr(expression) for expression in (*expressions, *aliased)]

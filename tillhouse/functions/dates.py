@@ -1,10 +1,18 @@
 """Expressions over dates. None of them depends on the session's time zone."""
 
 from datetime import date
+from typing import NamedTuple
 
 SECONDS_PER_DAY = 86_400
 
 
+class Period(NamedTuple):
+    """The days from `first` through `last`."""
+
+    first: date
+    last: date
+
+
 def date_literal(day: date) -> str:
     """A Python date as a literal, which file and database scans can filter on."""
     return f"DATE '{day.isoformat()}'"

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.functions import exprs
 from tillhouse.functions.dates import date_literal, date_of_key
 from tillhouse.functions.money import TOTAL_TYPE, total
-from tillhouse.jobs.parallel import together
-from tillhouse.operators.joins import skew_join
+from tillhouse.jobs.silver import merge_batches
+from tillhouse.operators.merges import new_rows
+from tillhouse.parallel import for_each, together
 from tillhouse.plans import star
 from tillhouse.plans.calendar import in_calendar
 from tillhouse.plans.silver import ORDER_ITEMS, ORDERS
@@ -41,52 +42,41 @@ class GrowingFacts:
         self.waiting = lake.table("silver/waiting_order_items", line_schema)
         self.facts = lake.table("gold/fact_orders_incremental", star.FACT_SCHEMA)
 
-    def add(self, orders: DataFrame, lines: DataFrame, label: str) -> None:
-        """Store conformed orders and lines, and append the facts that they complete."""
-        if self.facts.holds(label) and self.waiting.holds(label):
-            return
-        together(
-            self.spark,
-            lambda: ORDERS.insert(self.orders, orders, label),
-            lambda: ORDER_ITEMS.insert(self.lines, lines, label),
-        )
+    def extend(self, label: str) -> None:
+        """Append the facts that one load completes, once it is merged into orders and lines."""
         arrived = self.lines.read_load(label).where("NOT is_quarantined")
         open_lines = arrived.selectExpr(*star.LINE_COLUMNS).union(self.waiting.read(before=label))
-        known = self.orders.read()
-        clean_orders = known.where("NOT is_quarantined").selectExpr(*star.ORDER_COLUMNS)
-        known_keys = known.selectExpr("order_key AS fk_order_key")
-        together(
-            self.spark,
-            lambda: self.facts.append(star.fact_rows(open_lines, clean_orders), label),
-            lambda: self.waiting.replace(
-                skew_join(open_lines, known_keys, ["fk_order_key"], "left_anti"), label
-            ),
-        )
+        orders = self.orders.read(through=label)
+
+        def append_facts() -> None:
+            clean_orders = orders.where("NOT is_quarantined").selectExpr(*star.ORDER_COLUMNS)
+            self.facts.append(star.fact_rows(open_lines, clean_orders), label)
+
+        def keep_waiting() -> None:
+            if not self.waiting.holds(label):
+                known = orders.selectExpr("order_key AS fk_order_key")
+                self.waiting.replace(new_rows(known, open_lines, "fk_order_key"), label)
+
+        together(self.spark, append_facts, keep_waiting)
 
 
 def update_monthly_totals(totals: Table, facts: Table, day: date) -> None:
     """Add the facts of one day's load to the previous totals, and store them as of that day."""
     label, order_date = str(day), date_of_key("fk_date_key")
-    new_orders = (
-        facts.read_load(label)
-        .where(in_calendar(order_date))
-        .groupBy("order_key", "fk_date_key")
-        .agg(*exprs("sum(line_total) AS total_revenue"))
-    )
-    counted = facts.read(before=label).selectExpr("order_key", "true AS is_counted").distinct()
-    figures = new_orders.join(counted, "order_key", "left").selectExpr(
-        f"year({order_date}) AS year",
-        f"month({order_date}) AS month_number",
-        "if(is_counted, 0L, 1L) AS total_orders",
-        "total_revenue",
-    )
-    if earlier := totals.loads(before=label):
-        figures = figures.union(totals.read_load(earlier[-1].label).drop("as_of_date"))
+    month = (f"year({order_date}) AS year", f"month({order_date}) AS month_number")
+    added = facts.read_load(label).where(in_calendar(order_date))
+    figures = added.selectExpr(*month, "0L AS total_orders", "line_total AS total_revenue")
+    # An order whose lines come in several loads counts in the first of them.
+    orders = new_rows(facts.read(before=label), added.selectExpr(*month, "order_key"), "order_key")
+    figures = figures.union(orders.distinct().selectExpr("year", "month_number", "1L", "0"))
+    if earlier := totals.loads():
+        previous = totals.read().where(f"as_of_date = '{earlier[-1].label}'")
+        figures = figures.union(previous.drop("as_of_date"))
     updated = figures.groupBy("year", "month_number").agg(
         *exprs(
-            f"{date_literal(day)} AS as_of_date",
-            "sum(total_orders) AS total_orders",
-            f"{total('total_revenue')} AS total_revenue",
+            as_of_date=date_literal(day),
+            total_orders="sum(total_orders)",
+            total_revenue=total("total_revenue"),
         )
     )
     totals.append(updated, label)
@@ -98,11 +88,10 @@ def monthly_revenue_incremental(
     """Apply each batch of orders and lines, and return the monthly figures after every one."""
     lake, folder = Lake(spark, lake_root), SourceFolder(spark, source_dir)
     growing, totals = GrowingFacts(lake), lake.table("gold/monthly_revenue", _MONTHLY_SCHEMA)
-    orders, lines = folder.read_common(ORDERS.sources), folder.read_common(ORDER_ITEMS.sources)
-    for day in batch_days(orders, lines):
+    sources = {entity: folder.read_common(entity.sources) for entity in (ORDERS, ORDER_ITEMS)}
+    for_each(spark, lambda entity: merge_batches(lake, entity, sources[entity]), sources)
+    for day in batch_days(*sources.values()):
         if not totals.holds(str(day)):
-            batch = f"batch_date = {date_literal(day)}"
-            conformed = ORDERS.conform(orders.where(batch)), ORDER_ITEMS.conform(lines.where(batch))
-            growing.add(*conformed, str(day))
+            growing.extend(str(day))
             update_monthly_totals(totals, growing.facts, day)
     return totals.read()

@@ -1,7 +1,7 @@
 """Merging loads into the stored silver tables."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import Future
 from datetime import date
 
@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_literal
-from tillhouse.jobs.parallel import JobPool
 from tillhouse.operators.columns import stack
+from tillhouse.parallel import JobPool
 from tillhouse.plans import silver
 from tillhouse.plans.entity import Entity
 from tillhouse.plans.warehouse import Lake
@@ -51,7 +51,11 @@ def merge_batches(lake: Lake, entity: Entity, rows: DataFrame, label_prefix: str
         table.append_rows([])
 
 
-def run_in_order(spark: SparkSession, job: Callable[[Entity], None]) -> None:
+def run_in_order(
+    spark: SparkSession,
+    job: Callable[[Entity], None],
+    entities: Sequence[Entity] = silver.SILVER_TABLES,
+) -> None:
     """Run a job for each silver table as soon as its prerequisites are done.
 
     A failed job is tried once more. If it fails again, the jobs that depend on it are skipped, the
@@ -68,8 +72,8 @@ def run_in_order(spark: SparkSession, job: Callable[[Entity], None]) -> None:
             job(entity)
 
     runs: dict[Entity, Future] = {}
-    with JobPool(spark, len(silver.SILVER_TABLES)) as pool:
-        for entity in silver.SILVER_TABLES:
+    with JobPool(spark, len(entities)) as pool:
+        for entity in entities:
             before = [runs[other] for other in PREREQUISITES.get(entity, ())]
             runs[entity] = pool.submit(attempt, entity, before)
     if errors := [error for run in runs.values() if (error := run.exception())]:

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions import exprs
-from tillhouse.functions.dates import date_literal, is_within
+from tillhouse.functions.dates import Period, date_literal
 from tillhouse.operators.joins import skew_join
 from tillhouse.plans.calendar import FIRST_DAY
 from tillhouse.plans.warehouse import open_warehouse
@@ -21,12 +21,12 @@ def demand_forecast(
     spark: SparkSession, location: str, cutoff: date = date(2025, 10, 1), weeks: int = 4
 ) -> DataFrame:
     """Forecast each sub-category's daily units from the cut-off on, beside the actual units."""
+    period = Period(FIRST_DAY, cutoff + timedelta(weeks=weeks, days=-1))
     daily = (
         open_warehouse(spark, location)
-        .product_sales("sub_category")
-        .where(is_within("order_date", FIRST_DAY, cutoff + timedelta(weeks=weeks, days=-1)))
+        .product_sales("sub_category", period=period)
         .groupBy("datasource", "sub_category", "order_date")
-        .agg(*exprs("sum(quantity) AS units"))
+        .agg(*exprs(units="sum(quantity)"))
     )
     return forecast_units(materialize(daily), cutoff, weeks)
 
@@ -48,17 +48,18 @@ def forecast_units(daily: DataFrame, cutoff: date, weeks: int) -> DataFrame:
     def per_week(oldest: int, days: int) -> str:
         return f"sum(if(age BETWEEN {oldest - days + 1} AND {oldest}, units, 0)) * 7 / {days}"
 
-    then_before, then_after = per_week(SEASON_DAYS + LEVEL_DAYS, LEVEL_DAYS), per_week(SEASON_DAYS, horizon)
-    season = f"if(max(age) >= {SEASON_DAYS + LEVEL_DAYS}, try_divide({then_after}, {then_before}), 1)"
+    year_ago = SEASON_DAYS + LEVEL_DAYS
+    change = f"try_divide({per_week(SEASON_DAYS, horizon)}, {per_week(year_ago, LEVEL_DAYS)})"
+    season = f"if(max(age) >= {year_ago}, {change}, 1)"
+    weekdays = ", ".join(f"sum(if(weekday(order_date) = {day}, weight, 0))" for day in range(7))
     stores = history.groupBy("datasource").agg(
         *exprs(
-            f"{per_week(LEVEL_DAYS, LEVEL_DAYS)} * coalesce({season}, 1) AS weekly_units",
-            "sum(weight) AS store_weight",
-            f"array({', '.join(f'sum(if(weekday(order_date) = {d}, weight, 0))' for d in range(7))})"
-            " AS weekday_weights",
+            weekly_units=f"{per_week(LEVEL_DAYS, LEVEL_DAYS)} * coalesce({season}, 1)",
+            store_weight="sum(weight)",
+            weekday_weights=f"array({weekdays})",
         )
     )
-    series = history.groupBy("datasource", "sub_category").agg(*exprs("sum(weight) AS weight"))
+    series = history.groupBy("datasource", "sub_category").agg(*exprs(weight="sum(weight)"))
     shares = "weight / store_weight * weekday_weights[weekday(order_date)] / store_weight"
     return (
         skew_join(series, stores, ["datasource"])

@@ -42,18 +42,19 @@ def classify_text(training: DataFrame, scoring: DataFrame, text: str, label: str
     The model is naive Bayes over all words and pairs of neighbouring words of the text, which one
     pass over the data fits. Terms are hashed, so its size depends only on the number of labels.
     """
-    examples = materialize(_with_terms(training, text).selectExpr("_terms", f"string({label}) AS name"))
+    examples = materialize(training.selectExpr(text, f"string({label}) AS name"))
     labels = sorted(row.name for row in examples.selectExpr("name").distinct().collect())
     chances = F.array_repeat(F.lit(1.0), len(labels))
     if len(labels) > 1:
         hashing = HashingTF(inputCol="_terms", outputCol="features", numFeatures=HASHED_TERMS)
         indexed = StringIndexerModel.from_labels(labels, "name", "label").transform(examples)
-        model = NaiveBayes(smoothing=0.1).fit(hashing.transform(indexed))
+        model = NaiveBayes(smoothing=0.1).fit(hashing.transform(_with_terms(indexed, text)))
         scored = model.transform(hashing.transform(_with_terms(scoring, text)))
         chances = vector_to_array("probability")
     else:
         scored = scoring
-    labelled = F.arrays_zip(chances.alias("chance"), F.lit(labels).cast("array<string>").alias("label"))
+    names = F.lit(labels).cast("array<string>")
+    labelled = F.arrays_zip(chances.alias("chance"), names.alias("label"))
     return scored.select(*scoring.columns, labelled.alias("chances"))
 
 

@@ -29,16 +29,16 @@ def repeat_purchase_model(
         open_warehouse(spark, location)
         .clean(ORDERS, "fk_customer_key", "order_date")
         .selectExpr("*", f"explode(array({', '.join(days)})) AS as_of")
-        .selectExpr("fk_customer_key AS customer_key", "as_of", "datediff(as_of, order_date) AS age")
-        .groupBy("customer_key", "as_of")
+        .selectExpr("*", "datediff(as_of, order_date) AS age")
+        .groupBy(*exprs("as_of", customer_key="fk_customer_key"))
         .agg(
             *exprs(
-                "count_if(age > 0) AS past_orders",
-                "count_if(age BETWEEN 1 AND 91) AS last_quarter",
-                "count_if(age BETWEEN 1 AND 273) AS last_three_quarters",
-                "min(if(age > 0, age, NULL)) AS days_since_last",
-                "max(if(age > 0, age, NULL)) AS days_since_first",
-                f"some(age <= 0 AND age > -{horizon_days}) AS ordered_again",
+                past_orders="count_if(age > 0)",
+                last_quarter="count_if(age BETWEEN 1 AND 91)",
+                last_three_quarters="count_if(age BETWEEN 1 AND 273)",
+                days_since_last="min(if(age > 0, age, NULL))",
+                days_since_first="max(if(age > 0, age, NULL))",
+                ordered_again=f"some(age <= 0 AND age > -{horizon_days})",
             )
         )
         .where("past_orders > 0")
@@ -76,7 +76,7 @@ def refund_risk_model(
     past = orders.where(f"order_date < {date_literal(cutoff)}")
     (overall,) = past.selectExpr("(count_if(refunded) + 1) / (count(*) + 2)").first()
     rate = f"(count_if(refunded) + {PRIOR_ORDERS * overall}D) / (count(*) + {PRIOR_ORDERS})"
-    rates = past.groupBy("payment_method").agg(*exprs(f"{rate} AS method_rate"))
+    rates = past.groupBy("payment_method").agg(*exprs(method_rate=rate))
     training, scoring = (
         skew_join(part, rates, ["payment_method"], "left")
         for part in (past, orders.where(is_within("order_date", cutoff, last_day)))

@@ -15,8 +15,13 @@ from tillhouse.storage.scratch import materialize
 PRIOR_PURCHASES = 3
 """A customer's taste is drawn towards the store's as by this many purchases."""
 
+PLACES_PER_ROW = 1_024
+"""A long run of shelf places is listed in rows of this many, so that no array grows with it."""
+
 # Each product stands on two shelves of its store: that of its category, and one for everything.
-_SHELVES = "explode(array(struct(datasource, category), struct(datasource, NULL AS category))) AS shelf"
+_SHELVES = (
+    "explode(array(struct(datasource, category), struct(datasource, NULL AS category))) AS shelf"
+)
 
 
 def product_recommendations(
@@ -24,21 +29,21 @@ def product_recommendations(
 ) -> DataFrame:
     """For each customer who bought before the cut-off, the best products they have not bought."""
     warehouse = open_warehouse(spark, location)
-    products = materialize(warehouse.gold(DIM_PRODUCT).selectExpr("product_key", "datasource", "category"))
+    products = warehouse.gold(DIM_PRODUCT).select("product_key", "datasource", "category")
     sales = warehouse.sales().where(f"order_date < {date_literal(cutoff)}")
     purchases = skew_join(
-        sales.selectExpr("customer_key", "product_key").distinct(),
-        warehouse.gold(DIM_CUSTOMER).selectExpr("customer_key"),
+        sales.select("customer_key", "product_key").distinct(),
+        warehouse.gold(DIM_CUSTOMER).select("customer_key"),
         ["customer_key"],
     )
-    return recommend(purchases, products, top)
+    return recommend(purchases, materialize(products), top)
 
 
 def recommend(purchases: DataFrame, products: DataFrame, top: int) -> DataFrame:
-    """Rank products `(product_key, datasource, category)` for distinct `(customer_key, product_key)`.
+    """Rank `(product_key, datasource, category)` by distinct `(customer_key, product_key)`.
 
-    A customer is taken to pick a shelf, and then a product by its share of that shelf's buyers. They
-    pick a category's shelf as often as they have bought from it, and the whole store's shelf
+    A customer is taken to pick a shelf, and then a product by its share of that shelf's buyers.
+    They pick a category's shelf as often as they have bought from it, and the whole store's shelf
     `PRIOR_PURCHASES` times. A product's score is the resulting chance.
 
     Among products of one category, and among those of all categories new to a customer, the score
@@ -46,25 +51,7 @@ def recommend(purchases: DataFrame, products: DataFrame, top: int) -> DataFrame:
     can therefore reach the list. Scoring these gives exactly what scoring all products would.
     """
     purchases = materialize(skew_join(purchases, products, ["product_key"]))
-    buyers = purchases.groupBy("product_key").count()
-    stocked = products.join(buyers, "product_key", "left").selectExpr(
-        "product_key", "coalesce(count, 0) AS buyers", "datasource", "category"
-    )
-    places = running_total(
-        stocked.selectExpr("product_key", "buyers", _SHELVES), ["shelf"], ["-buyers", "product_key"], "1"
-    ).selectExpr("shelf", "running_total AS place", "product_key", "buyers")
-
-    visits = purchases.selectExpr("customer_key", _SHELVES).groupBy("customer_key", "shelf").count()
-    shelves = visits.groupBy("shelf").agg(*exprs("sum(count) AS shelf_buyers"))
-    shelves = shelves.selectExpr(
-        "*", "max(shelf_buyers) OVER (PARTITION BY shelf.datasource) AS store_buyers"
-    )
-    wanted = skew_join(visits, shelves, ["shelf"]).selectExpr(
-        "customer_key",
-        "shelf",
-        f"{PRIOR_PURCHASES} / store_buyers + if(shelf.category IS NULL, 0, count / shelf_buyers) AS pull",
-        f"explode(sequence(1L, count + {top})) AS place",
-    )
+    wanted, places = _wanted_places(purchases, top), _shelf_places(purchases, products)
     candidates = skew_join(wanted, places, ["shelf", "place"]).selectExpr(
         "customer_key", "product_key", "pull * buyers AS score", "false AS is_bought"
     )
@@ -72,8 +59,40 @@ def recommend(purchases: DataFrame, products: DataFrame, top: int) -> DataFrame:
     return (
         candidates.union(purchases.selectExpr("customer_key", "product_key", "0D", "true"))
         .groupBy("customer_key", "product_key")
-        .agg(*exprs("max(score) AS score", "some(is_bought) AS is_bought"))
+        .agg(*exprs(score="max(score)", is_bought="some(is_bought)"))
         .where("NOT is_bought")
         .selectExpr("customer_key", f"{rank} AS list_rank", "product_key")
         .where(f"list_rank <= {top}")
     )
+
+
+def _shelf_places(purchases: DataFrame, products: DataFrame) -> DataFrame:
+    """Each product's `place` on its two shelves, by its number of `buyers`."""
+    buyers = purchases.groupBy("product_key").count()
+    shelved = products.join(buyers, "product_key", "left").selectExpr(
+        "product_key", "coalesce(count, 0) AS buyers", _SHELVES
+    )
+    ranked = running_total(shelved, ["shelf"], ["-buyers", "product_key"], "1")
+    return ranked.selectExpr("shelf", "running_total AS place", "product_key", "buyers")
+
+
+def _wanted_places(purchases: DataFrame, top: int) -> DataFrame:
+    """The places that could reach a customer's list, with the shelf's `pull` per buyer."""
+    visits = purchases.selectExpr("customer_key", _SHELVES)
+    shelves = (
+        visits.groupBy("shelf")
+        .agg(*exprs(shelf_buyers="count(*)"))
+        .selectExpr("*", "max(shelf_buyers) OVER (PARTITION BY shelf.datasource) AS store_buyers")
+    )
+    taste = "if(shelf.category IS NULL, 0, count / shelf_buyers)"
+    row_end = f"least(row_start + {PLACES_PER_ROW - 1}, count + {top})"
+    return (
+        skew_join(visits.groupBy("customer_key", "shelf").count(), shelves, ["shelf"])
+        .selectExpr("*", f"explode(sequence(1L, count + {top}, {PLACES_PER_ROW}L)) AS row_start")
+        .selectExpr(
+            "customer_key",
+            "shelf",
+            f"{PRIOR_PURCHASES} / store_buyers + {taste} AS pull",
+            f"explode(sequence(row_start, {row_end})) AS place",
+        )
+    )

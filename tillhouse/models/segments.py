@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.analytics.customers import SCORING_DAY, buying_habits
 from tillhouse.functions import exprs
-from tillhouse.jobs.parallel import for_each
+from tillhouse.parallel import for_each
 from tillhouse.plans.warehouse import open_warehouse
 from tillhouse.storage.scratch import materialize
 
@@ -29,7 +29,9 @@ def customer_segments(
     and each customer then joins the nearest of its centres.
     """
     habits = materialize(buying_habits(open_warehouse(spark, location), day))
-    moments = habits.selectExpr(*(f"struct(avg({c}), stddev_pop({c}))" for c in _COORDINATES)).first()
+    moments = habits.selectExpr(
+        *(f"struct(avg({c}), if(min({c}) < max({c}), stddev_pop({c}), 0))" for c in _COORDINATES)
+    ).first()
     point = [
         f"(({coordinate} - {mean}D) / {deviation}D)"
         for coordinate, (mean, deviation) in zip(_COORDINATES, moments, strict=True)

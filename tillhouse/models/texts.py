@@ -61,7 +61,7 @@ def review_rating_model(
 def product_category_model(
     spark: SparkSession, location: str, cutoff: date = date(2024, 1, 1)
 ) -> DataFrame:
-    """Suggest a category, from the name alone, for products listed since the cut-off or without one."""
+    """Suggest a category by name alone, for products without one or listed since the cut-off."""
     products = materialize(
         open_warehouse(spark, location).clean(
             PRODUCTS, "product_key", "product_name", "category", "src_created_date"
@@ -77,7 +77,7 @@ def product_category_model(
 
 
 def review_complaint_topics(spark: SparkSession, location: str, topics: int = 8) -> DataFrame:
-    """The recurring topics of low-rated reviews, and how much each weighs in each product category."""
+    """The recurring topics of low-rated reviews, and their weight in each product category."""
     warehouse = open_warehouse(spark, location)
     reviews = warehouse.clean(REVIEWS, "product_id", "datasource", "rating", "review_text")
     categories = warehouse.gold(DIM_PRODUCT).selectExpr(
@@ -102,7 +102,8 @@ def complaint_topics(reviews: DataFrame, topics: int) -> DataFrame:
         return small_frame(reviews.sparkSession, _TOPIC_SCHEMA)
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
     complaints = counter.transform(texts.where("is_low"))
-    model = LDA(k=topics, maxIter=12, subsamplingRate=1.0, learningOffset=1.0, seed=1).fit(complaints)
+    learner = LDA(k=topics, maxIter=12, subsamplingRate=1.0, learningOffset=1.0, seed=1)
+    model = learner.fit(complaints)
     descriptions = [
         ", ".join(vocabulary[index] for index in topic.termIndices)
         for topic in sorted(model.describeTopics(TERMS_PER_TOPIC).collect())
@@ -113,7 +114,7 @@ def complaint_topics(reviews: DataFrame, topics: int) -> DataFrame:
         .selectExpr("category", "array_max(shares) AS main", "posexplode(shares) AS (topic, share)")
         .where("share > 0")
         .groupBy("category", "topic", F.lit(descriptions)[F.col("topic")].alias("top_terms"))
-        .agg(*exprs("count_if(share = main) AS reviews", "avg(share) AS weight"))
+        .agg(*exprs(reviews="count_if(share = main)", weight="avg(share)"))
     )
 
 
@@ -125,7 +126,7 @@ def _complaint_words(texts: DataFrame) -> list[str]:
         texts.selectExpr("is_low", "explode(array_distinct(words)) AS word")
         .where(f"word NOT IN ({', '.join(map(quote_text, sorted(stop_words)))})")
         .groupBy("word")
-        .agg(*exprs("count_if(is_low) AS low", "count_if(NOT is_low) AS other"))
+        .agg(*exprs(low="count_if(is_low)", other="count_if(NOT is_low)"))
         .where(f"low > 1 AND low / {max(low, 1)} >= {COMPLAINT_LIFT}D * other / {max(other, 1)}")
         .orderBy(F.desc("low"), "word")
         .limit(VOCABULARY_SIZE)

@@ -1,6 +1,7 @@
 """Which items occur together.
 
-The input has one row per `basket` and `item`, with the `store` that both belong to.
+The input has one row per `basket` and `item`, with the `store` that both belong to. It is read
+several times, so it should be materialized.
 """
 
 from pyspark.sql import DataFrame
@@ -10,29 +11,30 @@ from tillhouse.operators.joins import skew_join
 from tillhouse.storage.scratch import materialize
 
 BLOCK_SIZE = 256
-MAX_GIANTS = 32
+"""A basket with more items than this is large, and is never gathered in one task."""
+MASK_BITS = 62
+"""So many giants fit into an item's bit mask. Further large baskets are paired block by block."""
 
 
 def frequent_pairs(members: DataFrame, min_baskets: int, block_size: int = BLOCK_SIZE) -> DataFrame:
     """The pairs of items that share at least `min_baskets` baskets.
 
     Returns `store`, `item_a` < `item_b`, `together`, and each item's `baskets_a` and `baskets_b`.
-    Such a pair also occurs outside a store's `min_baskets - 1` largest baskets. These giants are
-    therefore never paired up; they only add to the counts of pairs found elsewhere.
+    Two facts keep the candidates few, and lose no pair. Both items must be in that many baskets
+    themselves. And the pair must also occur outside a store's `min_baskets - 1` largest baskets, so
+    these giants are never paired up; they only add to the counts of pairs found elsewhere.
     """
-    members = _mark_large_baskets(members, min(min_baskets - 1, MAX_GIANTS), block_size)
-    return (
-        _pairs_outside_giants(members)
-        .selectExpr(
-            "store",
-            "item_a",
-            "item_b",
-            "together + bit_count(giants_a & giants_b) AS together",
-            "baskets_a",
-            "baskets_b",
-        )
+    items = members.groupBy("store", "item").agg(*exprs(baskets="count(*)"))
+    items = materialize(items.where(f"baskets >= {min_baskets}"))
+    members = skew_join(members, items.select("item"), ["item"], "left_semi")
+    large = _large_members(members, min(min_baskets - 1, MASK_BITS), block_size)
+    pairs = (
+        _pairs_outside_giants(members, large)
+        .selectExpr("item_a", "item_b", "together + shared_giants AS together")
         .where(f"together >= {min_baskets}")
     )
+    pairs = skew_join(pairs, items.toDF("store", "item_a", "baskets_a"), ["item_a"])
+    return skew_join(pairs, items.selectExpr("item AS item_b", "baskets AS baskets_b"), ["item_b"])
 
 
 def neighbour_counts(members: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -40,14 +42,14 @@ def neighbour_counts(members: DataFrame, block_size: int = BLOCK_SIZE) -> DataFr
 
     The items of a store's largest basket all neighbour each other, which its size alone tells.
     """
-    members = _mark_large_baskets(members, 1, block_size)
+    large = _large_members(members, 1, block_size)
     elsewhere = (
-        _pairs_outside_giants(members)
-        .where("giants_a & giants_b = 0")
+        _pairs_outside_giants(members, large)
+        .where("shared_giants = 0")
         .selectExpr("explode(array(item_a, item_b)) AS item", "1L AS neighbours")
     )
-    in_giant = members.where("giant IS NOT NULL").selectExpr("item", "basket_size - 1")
-    return elsewhere.union(in_giant).groupBy("item").agg(*exprs("sum(neighbours) AS neighbours"))
+    in_giant = large.where("giant IS NOT NULL").selectExpr("item", "basket_size - 1")
+    return elsewhere.union(in_giant).groupBy("item").agg(*exprs(neighbours="sum(neighbours)"))
 
 
 def page_rank(members: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -57,68 +59,71 @@ def page_rank(members: DataFrame, iterations: int, damping: float) -> DataFrame:
     basket pools what its items give out, and an item receives its baskets' pools less its own part
     in them. An iteration is thus linear in the rows, however large a basket is.
     """
-    sizes = members.groupBy("basket").agg(*exprs("count(*) - 1 AS others")).where("others > 0")
+    sizes = members.groupBy("basket").agg(*exprs(others="count(*) - 1")).where("others > 0")
     members = materialize(skew_join(members, sizes, ["basket"]))
-    items = members.groupBy("store", "item").agg(
-        *exprs("count(*) AS baskets", "sum(others) AS weight")
-    )
-    stores = items.groupBy("store").agg(*exprs("1 / count(*) AS start"))
+    items = members.groupBy("store", "item").agg(*exprs(baskets="count(*)", weight="sum(others)"))
+    stores = items.groupBy("store").agg(*exprs(start="1 / count(*)"))
     scores = materialize(skew_join(items, stores, ["store"]).selectExpr("*", "start AS score"))
-    links = members.selectExpr("basket", "item")
+    links = members.select("basket", "item")
+    score = f"(1 - {damping}D) * start + {damping}D * (received - baskets * score / weight)"
     for _ in range(iterations):
         given = skew_join(links, scores.selectExpr("item", "score / weight AS part"), ["item"])
-        pools = given.groupBy("basket").agg(*exprs("sum(part) AS pool"))
-        pooled = skew_join(links, pools, ["basket"]).groupBy("item").agg(*exprs("sum(pool) AS pool"))
-        score = f"(1 - {damping}D) * start + {damping}D * (pool - baskets * score / weight)"
+        pools = given.groupBy("basket").agg(*exprs(pool="sum(part)"))
         scores = materialize(
-            scores.join(pooled, "item").selectExpr("* EXCEPT (score, pool)", f"{score} AS score")
+            skew_join(links, pools, ["basket"], "left")
+            .groupBy("item")
+            .agg(*exprs(received="sum(pool)"))
+            .join(scores, "item")
+            .selectExpr("* EXCEPT (score, received)", f"{score} AS score")
         )
-    return scores.selectExpr("store", "item", "score")
+    return scores.select("store", "item", "score")
 
 
-def _mark_large_baskets(members: DataFrame, giants: int, block_size: int) -> DataFrame:
-    """Give baskets above one block their `basket_size` and `blocks`, and number the giants."""
+def _large_members(members: DataFrame, giants: int, block_size: int) -> DataFrame:
+    """The members of large baskets, with `basket_size`, `blocks` and the number of a `giant`."""
     large = (
         members.groupBy("store", "basket")
-        .agg(*exprs("count(*) AS basket_size", f"int(ceil(count(*) / {block_size})) AS blocks"))
+        .agg(*exprs(basket_size="count(*)", blocks=f"int(ceil(count(*) / {block_size}))"))
         .where("blocks > 1")
     )
     place = "row_number() OVER (PARTITION BY store ORDER BY basket_size DESC, basket)"
     largest = large.selectExpr("basket", f"{place} AS giant").where(f"giant <= {giants}")
-    return skew_join(members, large.drop("store").join(largest, "basket", "left"), ["basket"], "left")
+    numbered = large.drop("store").join(largest, "basket", "left")
+    return materialize(skew_join(members, numbered, ["basket"]))
 
 
-def _pairs_outside_giants(members: DataFrame) -> DataFrame:
-    """Count pairs, and attach each item's number of baskets and a bit mask of its giants.
+def _pairs_outside_giants(members: DataFrame, large: DataFrame) -> DataFrame:
+    """The pairs that other baskets hold, with how many do, `together`, and their `shared_giants`.
 
     A large basket is cut into blocks, and each pair of blocks is a group of its own. So the work of
     one basket spreads over the cluster, and no group holds more than about two blocks.
     """
+    small = skew_join(members, large.select("basket").distinct(), ["basket"], "left_anti")
     pairs = (
-        members.where("giant IS NULL")
+        small.selectExpr("basket", "item", "1 AS blocks")
+        .union(large.where("giant IS NULL").select("basket", "item", "blocks"))
         .selectExpr(
             "basket",
             "item",
-            "pmod(hash(item), coalesce(blocks, 1)) AS block",
-            "explode(sequence(0, coalesce(blocks, 1) - 1)) AS partner",
+            "pmod(hash(item), blocks) AS block",
+            "explode(sequence(0, blocks - 1)) AS partner",
         )
-        .groupBy(*exprs("basket", "least(block, partner) AS low", "greatest(block, partner) AS high"))
+        .groupBy(*exprs("basket", low="least(block, partner)", high="greatest(block, partner)"))
         .agg(
             *exprs(
-                "collect_list(if(block <= partner, item, NULL)) AS low_items",
-                "collect_list(if(block >= partner, item, NULL)) AS high_items",
+                low_items="collect_list(if(block <= partner, item, NULL))",
+                high_items="collect_list(if(block >= partner, item, NULL))",
             )
         )
         .selectExpr("low = high AS is_same_block", "high_items", "explode(low_items) AS one")
         .selectExpr("is_same_block", "one", "explode(high_items) AS another")
         .where("one < another OR NOT is_same_block")
-        .groupBy(*exprs("least(one, another) AS item_a", "greatest(one, another) AS item_b"))
-        .agg(*exprs("count(*) AS together"))
-    )
-    items = members.groupBy("item", "store").agg(
-        *exprs("count(*) AS baskets", "coalesce(bit_or(shiftleft(1L, giant)), 0L) AS giants")
+        .groupBy(*exprs(item_a="least(one, another)", item_b="greatest(one, another)"))
+        .agg(*exprs(together="count(*)"))
     )
-    for side in ("a", "b"):
-        named = items.toDF(f"item_{side}", "store", f"baskets_{side}", f"giants_{side}")
-        pairs = skew_join(pairs.drop("store"), named, [f"item_{side}"], "left")
-    return pairs
+    in_giants = large.where("giant IS NOT NULL")
+    masks = in_giants.groupBy("item").agg(*exprs(giants="bit_or(shiftleft(1L, giant))"))
+    for item in ("item_a", "item_b"):
+        pairs = skew_join(pairs, masks.toDF(item, f"{item}_giants"), [item], "left")
+    shared = "coalesce(bit_count(item_a_giants & item_b_giants), 0)"
+    return pairs.selectExpr("item_a", "item_b", "together", f"{shared} AS shared_giants")

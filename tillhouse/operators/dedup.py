@@ -11,11 +11,9 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     """Keep each key's first row by `order`, a list of sort expressions. Null keys form a group.
 
     Spark applies the limit of one row inside every input partition before it shuffles, so even a
-    key that holds most of the rows sends one row per partition. The leading hash changes no group;
-    it lets the sorts decide on eight bytes, in which serial ids hardly differ.
+    key that holds most of the rows sends one row per partition.
     """
-    names = name_list(keys)
-    place = f"row_number() OVER (PARTITION BY hash({names}), {names} ORDER BY {', '.join(order)})"
+    place = f"row_number() OVER (PARTITION BY {name_list(keys)} ORDER BY {', '.join(order)})"
     return rows.selectExpr("*", f"{place} AS _place").where("_place = 1").drop("_place")
 
 

@@ -19,13 +19,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges, merges = _distinct_edges(edges), []
     for seed in count():
-        both_ways = edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
-        ends = [f"struct(xxhash64({end}, {seed}) AS rank, {end} AS id)" for end in ("node", "other")]
-        merge = both_ways.groupBy("node").agg(*exprs(f"min(least({', '.join(ends)})).id AS label"))
-        merges.append(materialize(merge))
-        for _ in ("node", "other"):
-            edges = skew_join(edges, merges[-1], ["node"]).selectExpr("other AS node", "label AS other")
-        edges = _distinct_edges(edges)
+        merges.append(_least_neighbours(edges, seed))
+        edges = _distinct_edges(_relabelled(edges, merges[-1]))
         if edges.isEmpty():
             break
 
@@ -36,11 +31,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
         labels = labels.selectExpr("node", "coalesce(final, label) AS label")
     labels = materialize(labels)
     names = labels.groupBy("label").agg(
-        *exprs("min(node) AS component", "count(*) AS component_size")
+        *exprs(component="min(node)", component_size="count(*)")
     )
     return skew_join(labels, names, ["label"]).drop("label")
 
 
+def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """For each node, as `label`, whichever of itself and its neighbours has the least hash."""
+    node, other = (f"struct(xxhash64({n}, {seed}) AS rank, {n} AS id)" for n in ("node", "other"))
+    return materialize(
+        edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
+        .groupBy("node")
+        .agg(*exprs(label=f"min(least({node}, {other})).id"))
+    )
+
+
+def _relabelled(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    half = skew_join(edges, labels, ["node"]).selectExpr("other AS node", "label AS other")
+    return skew_join(half, labels, ["node"]).selectExpr("label AS node", "other")
+
+
 def _distinct_edges(edges: DataFrame) -> DataFrame:
     ordered = edges.selectExpr("least(node, other) AS node", "greatest(node, other) AS other")
     return materialize(ordered.where("node <> other").distinct())
@@ -49,7 +59,7 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
 def ancestor_chains(nodes: DataFrame) -> DataFrame:
     """Follow the parents of rows `(node, parent, label)` to any depth. Nodes are unique.
 
-    Returns `node`, `chain` and `chain_state`. The chain lists the `(node, label)` of the node and of
+    Returns `node`, `chain` and `chain_state`. The chain lists the `(node, label)` of the node and
     each ancestor once, going up. It is 'rooted' if it ends at a null parent, 'orphan' if it ends at
     a parent that is no node, and else a 'cycle'. Each pass extends a chain by the chain that starts
     where it stops, and so doubles its reach.

@@ -21,7 +21,7 @@ def skew_join(
     partition over many tasks. It splits only if both sides come straight from a shuffle and no
     later step counts on the join's partitioning. That fails where the lookup was just grouped by
     the key, or the result is grouped by it. Joining on a hash of the keys as well gives the join
-    a partitioning of its own, which can always be split, and makes its sorts cheaper.
+    a partitioning of its own, which can always be split.
 
     `how` is an inner or left join type, and `condition` an extra predicate over both sides.
     """

@@ -14,13 +14,16 @@ from tillhouse.functions.text import name_list, quote_name
 from tillhouse.operators.joins import skew_join
 
 
-def new_rows(stored: DataFrame, load: DataFrame, key: str, *, keys_repeat: bool = True) -> DataFrame:
+def new_rows(stored: DataFrame, load: DataFrame, key: str) -> DataFrame:
     """The rows of a load whose key is not stored yet. A null key matches nothing.
 
-    Pass `keys_repeat=False` if both sides hold each key once, which saves a shuffle.
+    A plain anti-join would shuffle every stored key, however small the load. Narrowing the stored
+    keys to those of the load comes first, because that join can broadcast a small load's keys. It
+    leaves the few re-sent keys, so the load's own rows seldom need a shuffle either.
     """
-    known = stored.selectExpr(quote_name(key))
-    return skew_join(load, known.distinct() if keys_repeat else known, [key], "left_anti")
+    offered = load.select(quote_name(key)).distinct()
+    resent = skew_join(stored.select(quote_name(key)), offered, [key], "left_semi").distinct()
+    return skew_join(load, resent, [key], "left_anti")
 
 
 def replay_inserts(loads: DataFrame, key: str) -> DataFrame:
@@ -31,7 +34,7 @@ def replay_inserts(loads: DataFrame, key: str) -> DataFrame:
     """
     resent = (
         loads.groupBy(key)
-        .agg(*exprs("min(inserted_date) AS _first_load", "max(inserted_date) AS _last_load"))
+        .agg(*exprs(_first_load="min(inserted_date)", _last_load="max(inserted_date)"))
         .where("_first_load < _last_load")
     )
     return skew_join(loads, resent, [key], "left_anti", "inserted_date > _first_load")
@@ -58,8 +61,8 @@ def replay_upserts(
     """Each key's row with the greatest `version`, then the latest load, then `tie_breakers`."""
     ranked = dict.fromkeys([version, "inserted_date", *tie_breakers, *loads.columns])
     return (
-        loads.groupBy(*_hashed(key))
-        .agg(*exprs(f"max(struct({name_list(ranked)})) AS _last", "min(inserted_date) AS _first"))
+        loads.groupBy(key)
+        .agg(*exprs(_last=f"max(struct({name_list(ranked)}))", _first="min(inserted_date)"))
         .selectExpr(*_fields(loads.columns, "_last", inserted_date="_first"))
     )
 
@@ -118,12 +121,7 @@ def replay_current(
 def _rows_by_load(loads: DataFrame, key: str) -> DataFrame:
     values = dict.fromkeys(name for name in ("inserted_date", *loads.columns) if name != key)
     in_order = f"sort_array(collect_list(struct({name_list(values)}))) AS _rows"
-    return loads.groupBy(*_hashed(key)).agg(*exprs(in_order))
-
-
-def _hashed(key: str) -> list:
-    """Grouping columns for an aggregate that sorts; see `keep_first` on the leading hash."""
-    return exprs(f"hash({quote_name(key)}) AS _hash", quote_name(key))
+    return loads.groupBy(key).agg(*exprs(in_order))
 
 
 def _differs(old: str, new: str, tracked: Iterable[str], null_safe: bool) -> str:

@@ -21,7 +21,7 @@ def running_total(
     """Add `running_total`, the sum of `amount` up to and including a row, and `group_total`.
 
     `order` lists ascending sort expressions that leave no ties, and `groups` hold no nulls. The
-    bands are range partitions. Their bounds are sampled, so they are stored before being used twice.
+    bands are range partitions. As their bounds are sampled, they are stored before a second use.
     """
     ranges = rows.repartitionByRange(*exprs(*groups, *order))
     banded = materialize(ranges.selectExpr("*", "spark_partition_id() AS _band"))
@@ -46,7 +46,7 @@ def _sum_by_band(
     group = f"PARTITION BY {name_list(groups)}"
     offsets = (
         rows.groupBy(*groups, "_band")
-        .agg(*exprs(f"sum({amount}) AS _sum"))
+        .agg(*exprs(_sum=f"sum({amount})"))
         .selectExpr(
             *groups,
             "_band",

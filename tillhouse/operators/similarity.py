@@ -31,8 +31,8 @@ def best_jaccard_matches(seekers: DataFrame, offers: DataFrame, threshold: Fract
     sought, shape = signatures.where("is_seeker"), ["signature", "tail", "size"]
     offered = (
         signatures.where("NOT is_seeker")
-        .groupBy(*exprs("signature", "tail AS offer_tail"))
-        .agg(*exprs("min(struct(size, id)) AS offer"))
+        .groupBy(*exprs("signature", offer_tail="tail"))
+        .agg(*exprs(offer="min(struct(size, id))"))
     )
     # Shared words in front of a signature go uncounted here; the pair's true signature counts all.
     shared = "size(signature) + size(array_intersect(tail, offer_tail))"
@@ -41,12 +41,12 @@ def best_jaccard_matches(seekers: DataFrame, offers: DataFrame, threshold: Fract
         .selectExpr("*", f"{shared} AS shared", "size + offer.size - shared AS either")
         .where(f"shared * {threshold.denominator} >= either * {threshold.numerator}")
         .groupBy(*shape)
-        .agg(*exprs("min(struct(-shared / either AS distance, offer.id AS id)) AS best"))
+        .agg(*exprs(best="min(struct(-shared / either AS distance, offer.id AS id))"))
     )
     return (
         skew_join(sought, best_per_shape, shape)
         .groupBy("id")
-        .agg(*exprs("min(best).id AS match_id", "-min(best).distance AS similarity"))
+        .agg(*exprs(match_id="min(best).id", similarity="-min(best).distance"))
     )
 
 
@@ -55,7 +55,7 @@ def _rarest_first(sets: DataFrame) -> DataFrame:
     return (
         skew_join(words, words.groupBy("word").count(), ["word"])
         .groupBy("is_seeker", "id")
-        .agg(*exprs("sort_array(collect_list(struct(count, word))).word AS words"))
+        .agg(*exprs(words="sort_array(collect_list(struct(count, word))).word"))
     )
 
 

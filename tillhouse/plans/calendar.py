@@ -4,9 +4,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.functions.dates import date_key, date_literal, is_within
+from tillhouse.functions.dates import Period, date_key, date_literal, is_within
 
 FIRST_DAY, LAST_DAY = date(2023, 1, 1), date(2026, 12, 31)
+CALENDAR = Period(FIRST_DAY, LAST_DAY)
 FISCAL_YEAR_START_MONTH = 4
 
 

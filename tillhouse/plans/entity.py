@@ -48,11 +48,12 @@ class Entity(ABC):
         """The columns by which a load updates stored rows; none if it never does."""
         return ()
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """Silver rows as each load offers them, before they meet what is stored."""
+    def conform(self, rows: DataFrame, *, several_loads: bool = False) -> DataFrame:
+        """Silver rows as a load offers them, before they meet what is stored."""
         rows = add_keys(rows, self.composed_keys)
         if self.recency:
-            rows = keep_latest(rows, [self.key, "batch_date"], self._precedence())
+            groups = [self.key, "batch_date"] if several_loads else [self.key]
+            rows = keep_latest(rows, groups, self._precedence())
         return self._finish(rows)
 
     @abstractmethod
@@ -120,11 +121,13 @@ class HistoryEntity(Entity):
         table.append(changes, label)
 
     def replay(self, rows: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-        history = merges.replay_history(self.conform(rows), self.key, self.tracked, self.null_safe)
+        loads = self.conform(rows, several_loads=True)
+        history = merges.replay_history(loads, self.key, self.tracked, self.null_safe)
         return self._only(history, columns)
 
     def replay_current(self, rows: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-        current = merges.replay_current(self.conform(rows), self.key, self.tracked, self.null_safe)
+        loads = self.conform(rows, several_loads=True)
+        current = merges.replay_current(loads, self.key, self.tracked, self.null_safe)
         return self._only(current, columns)
 
 
@@ -133,12 +136,11 @@ class InsertOnlyEntity(Entity):
     """A key's first load wins, and later loads never change what is stored."""
 
     def merge(self, table: Table, rows: DataFrame, label: str) -> None:
-        self.insert(table, self.conform(rows), label)
+        table.append(self.conform(self._unstored(table, rows)), label)
 
-    def insert(self, table: Table, conformed: DataFrame, label: str) -> None:
-        """Append the conformed rows whose key is not stored yet."""
-        new = merges.new_rows(table.read(), conformed, self.key, keys_repeat=not self.recency)
-        table.append(new, label)
+    def merge_several(self, table: Table, rows: DataFrame, label: str) -> None:
+        """Apply any number of loads to the stored table in one write."""
+        table.append(self.replay(self._unstored(table, rows)), label)
 
     def replay(self, rows: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
         if not self.recency:
@@ -151,6 +153,11 @@ class InsertOnlyEntity(Entity):
         order = ["batch_date", *(f"{column} DESC" for column in self._precedence(columns))]
         return self._only(self._finish(keep_first(rows, groups, order)), columns)
 
+    def _unstored(self, table: Table, rows: DataFrame) -> DataFrame:
+        if not table.loads():
+            return rows
+        return merges.new_rows(table.read(), add_keys(rows, self.composed_keys), self.key)
+
 
 @dataclass(frozen=True, kw_only=True, eq=False)
 class UpsertEntity(Entity):

@@ -160,3 +160,4 @@ LATEST_ORDERS = UpsertEntity(
     composed_keys=ORDERS.composed_keys,
     rules=ORDERS.rules,
 )
+OPTIONAL_TABLES = (NULL_SAFE_CUSTOMERS, LATEST_ORDERS)

@@ -7,7 +7,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.functions.dates import date_key, date_of_key
+from tillhouse.functions import exprs
+from tillhouse.functions.dates import Period, date_key, date_literal, date_of_key, is_within
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.rules import drop_violations
 from tillhouse.plans import star
@@ -22,17 +23,16 @@ from tillhouse.storage.frames import Schema
 from tillhouse.storage.scratch import new_folder
 from tillhouse.storage.table import Table
 
-_SALES_COLUMNS = (
+_LINE_VIEW = (
     "order_item_key",
-    "order_key",
-    "fk_customer_key AS customer_key",
     "fk_product_key AS product_key",
     "quantity",
     "unit_price",
     "discount",
     "line_total",
-    "datasource",
 )
+_ORDER_VIEW = ("order_key", "fk_customer_key AS customer_key", "datasource", "order_date")
+_ORDER_SUMS = ("count(*) AS lines", "sum(line_total) AS revenue")
 
 
 class Warehouse(ABC):
@@ -59,17 +59,33 @@ class Warehouse(ABC):
         """The rows of a table of the star."""
 
     @abstractmethod
-    def sales(self) -> DataFrame:
-        """The fact table as most analyses want it.
+    def sales(self, period: Period | None = None) -> DataFrame:
+        """The fact table as most analyses want it, for all order dates or those of a period.
 
         Keys are named as in the dimensions, `order_date` is spelled out, and the order's total,
         payment method and status are left out.
         """
 
-    def product_sales(self, *columns: str) -> DataFrame:
+    @abstractmethod
+    def order_sales(self, *details: str, period: Period | None = None) -> DataFrame:
+        """One row per order with facts: its keys, store and date, and its `lines` and `revenue`.
+
+        `details` may add its `total_amount`, `payment_method` and `order_status`.
+        """
+
+    def daily_sales(self, period: Period | None = None) -> DataFrame:
+        """`orders` and `revenue` per store and order date. Both add up over days."""
+        days = self.order_sales(period=period).groupBy("datasource", "order_date")
+        return days.agg(*exprs(orders="count(*)", revenue="sum(revenue)"))
+
+    def product_sales(self, *columns: str, period: Period | None = None) -> DataFrame:
         """The sales of the products in the dimension, with some of its columns."""
         products = self.gold(star.DIM_PRODUCT).selectExpr("product_key", *columns)
-        return skew_join(self.sales(), products, ["product_key"])
+        return skew_join(self.sales(period), products, ["product_key"])
+
+    def result_lake(self, root: str | None = None) -> "Lake":
+        """Where results are stored: below `root`, else in this lake, else in a new one."""
+        return self if root is None and isinstance(self, Lake) else Lake(self.spark, root)
 
 
 class Replay(Warehouse):
@@ -92,13 +108,22 @@ class Replay(Warehouse):
     def gold(self, table: GoldTable) -> DataFrame:
         return drop_violations(table.candidates(self), table.expectations)
 
-    def sales(self) -> DataFrame:
-        rows = star.lines_with_orders(
-            self.clean(ORDER_ITEMS, *star.LINE_COLUMNS), self.clean(ORDERS, *star.ORDER_KEY_COLUMNS)
-        )
-        return drop_violations(rows, FACT_ORDERS.expectations).selectExpr(
-            *_SALES_COLUMNS, f"{date_key('order_date')} AS date_key", "order_date"
-        )
+    def sales(self, period: Period | None = None) -> DataFrame:
+        lines = self.clean(ORDER_ITEMS, *star.LINE_COLUMNS)
+        rows = star.lines_with_orders(lines, self._orders(period))
+        return rows.selectExpr(*_ORDER_VIEW, *_LINE_VIEW)
+
+    def order_sales(self, *details: str, period: Period | None = None) -> DataFrame:
+        # Summed first, the lines meet their orders one to one and in the partitions they are in.
+        lines = self.clean(ORDER_ITEMS, "fk_order_key", "line_total")
+        sums = lines.groupBy(*exprs(order_key="fk_order_key")).agg(*exprs(*_ORDER_SUMS))
+        orders = self._orders(period, *details).selectExpr(*_ORDER_VIEW, *details)
+        return orders.join(sums, "order_key")
+
+    def _orders(self, period: Period | None, *details: str) -> DataFrame:
+        orders = self.clean(ORDERS, *star.ORDER_KEY_COLUMNS, *details)
+        orders = drop_violations(orders, FACT_ORDERS.expectations)
+        return orders.where(is_within("order_date", *period)) if period else orders
 
 
 class Lake(Warehouse):
@@ -149,10 +174,24 @@ class Lake(Warehouse):
     def gold(self, table: GoldTable) -> DataFrame:
         return _loaded(self.gold_table(table)).drop("refreshed_at")
 
-    def sales(self) -> DataFrame:
-        return self.gold(FACT_ORDERS).selectExpr(
-            *_SALES_COLUMNS, "fk_date_key AS date_key", f"{date_of_key('fk_date_key')} AS order_date"
-        )
+    def sales(self, period: Period | None = None) -> DataFrame:
+        return self._facts(period).selectExpr(*_ORDER_VIEW, *_LINE_VIEW)
+
+    def order_sales(self, *details: str, period: Period | None = None) -> DataFrame:
+        return self._facts(period).groupBy(*exprs(*_ORDER_VIEW, *details)).agg(*exprs(*_ORDER_SUMS))
+
+    def daily_sales(self, period: Period | None = None) -> DataFrame:
+        # In this form, Spark drops the shuffle by order for a caller that only wants the revenue.
+        days = self._facts(period).groupBy("datasource", "order_date")
+        return days.agg(*exprs(orders="count(DISTINCT order_key)", revenue="sum(line_total)"))
+
+    def _facts(self, period: Period | None) -> DataFrame:
+        facts = self.gold(FACT_ORDERS)
+        if period:
+            first, last = (date_key(date_literal(day)) for day in period)
+            facts = facts.where(f"fk_date_key BETWEEN {first} AND {last}")
+        order_date = f"{date_of_key('fk_date_key')} AS order_date"
+        return facts.selectExpr("*", order_date, "order_total_amount AS total_amount")
 
 
 def open_warehouse(spark: SparkSession, location: str) -> Warehouse:

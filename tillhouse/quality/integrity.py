@@ -32,7 +32,7 @@ def orphan_keys(spark: SparkSession, location: str) -> DataFrame:
     wanted = (
         stack(_foreign_keys(warehouse, child) for child in FOREIGN_IDS)
         .groupBy("child_table", "parent_table", "parent_key")
-        .agg(*exprs("count(*) AS child_rows"))
+        .agg(*exprs(child_rows="count(*)"))
     )
     parents = stack(
         warehouse.current(parent, parent.key, "is_quarantined").selectExpr(
@@ -55,19 +55,56 @@ def orphan_keys(spark: SparkSession, location: str) -> DataFrame:
 
 def _foreign_keys(warehouse: Warehouse, child: Entity) -> DataFrame:
     ids = FOREIGN_IDS[child]
-    keys = ", ".join(f"'{p.name}', {compose_key(column, 'datasource')}" for p, column in ids.items())
+    keys = ", ".join(
+        f"'{parent.name}', {compose_key(column, 'datasource')}" for parent, column in ids.items()
+    )
     return warehouse.clean(child, "datasource", *ids.values()).selectExpr(
         f"'{child.name}' AS child_table", f"stack({len(ids)}, {keys}) AS (parent_table, parent_key)"
     )
 
 
+def history_integrity(spark: SparkSession, location: str) -> DataFrame:
+    """Per history table and store, the keys whose versions do not form one unbroken chain.
+
+    Reports as of a past day rely on exactly one current version per key, and on each expired one
+    ending where the next begins. `broken_keys` should be zero after every load and every repair.
+    """
+    warehouse = open_warehouse(spark, location)
+    return stack(
+        version_chains(warehouse.silver(entity), entity.key).selectExpr(
+            f"'{entity.name}' AS table_name", "*"
+        )
+        for entity in (CUSTOMERS, PRODUCTS)
+    )
+
+
+def version_chains(history: DataFrame, key: str) -> DataFrame:
+    """Count a history's `keys`, `versions`, `most_versions` of a key and `broken_keys` by store."""
+    successor = f"lead(inserted_date) OVER (PARTITION BY {key} ORDER BY inserted_date)"
+    is_sound = "if(successor IS NULL, is_current, NOT is_current AND modified_date = successor)"
+    return (
+        history.selectExpr("*", f"{successor} AS successor")
+        .groupBy(key, "datasource")
+        .agg(*exprs(versions="count(*)", is_sound=f"every({is_sound} <=> true)"))
+        .groupBy("datasource")
+        .agg(
+            *exprs(
+                keys="count(*)",
+                versions="sum(versions)",
+                most_versions="max(versions)",
+                broken_keys="count_if(NOT is_sound)",
+            )
+        )
+    )
+
+
 def order_total_mismatches(spark: SparkSession, location: str) -> DataFrame:
     """The clean orders whose total is not the sum of their clean lines."""
     warehouse = open_warehouse(spark, location)
     lines = (
         warehouse.clean(ORDER_ITEMS, "fk_order_key", "line_total")
-        .groupBy(*exprs("fk_order_key AS order_key"))
-        .agg(*exprs("count(*) AS line_count", "sum(line_total) AS lines_total"))
+        .groupBy(*exprs(order_key="fk_order_key"))
+        .agg(*exprs(line_count="count(*)", lines_total="sum(line_total)"))
     )
     lines_total = total_or_zero("lines_total")
     return (
@@ -101,7 +138,9 @@ def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     replay = Replay(spark, source_dir)
     orders = replay.silver(ORDERS, "order_key", "fk_customer_key", "order_date", "is_quarantined")
     lookups = {
-        "fk_order_key": orders.toDF("fk_order_key", "fk_customer_key", "order_date", "is_bad_order"),
+        "fk_order_key": orders.withColumnsRenamed(
+            {"order_key": "fk_order_key", "is_quarantined": "is_bad_order"}
+        ),
         "fk_product_key": replay.gold(DIM_PRODUCT).selectExpr(
             "product_key AS fk_product_key", "true AS has_product"
         ),
@@ -132,6 +171,6 @@ def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     return (
         raw.union(moves)
         .groupBy("datasource", "outcome")
-        .agg(*exprs("sum(line_rows) AS line_rows", f"{total('line_total')} AS revenue"))
+        .agg(*exprs(line_rows="sum(line_rows)", revenue=total("line_total")))
         .where("line_rows > 0")
     )

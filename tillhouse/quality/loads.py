@@ -1,12 +1,14 @@
 """Accounting for source rows that the extraction or the merges leave behind."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import exprs
-from tillhouse.functions.dates import utc_day
+from tillhouse.functions.dates import date_literal, utc_day
+from tillhouse.functions.text import name_list
 from tillhouse.jobs.load_logs import FIRST_WATERMARK
 from tillhouse.operators.columns import add_keys, stack
 from tillhouse.operators.joins import skew_join
@@ -16,6 +18,7 @@ from tillhouse.plans.warehouse import Replay
 from tillhouse.sources.folder import SourceFolder
 from tillhouse.sources.schemas import BATCHED_STORE_TABLES, SourceTable
 from tillhouse.storage.frames import small_frame
+from tillhouse.storage.scratch import materialize
 
 
 def merge_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -44,7 +47,7 @@ def _tallies(replay: Replay, entity: Entity) -> DataFrame:
     arrivals = (
         add_keys(replay.source_rows(entity), entity.composed_keys)
         .groupBy(entity.key, "batch_date")
-        .agg(*exprs("count(*) AS source_rows"))
+        .agg(*exprs(source_rows="count(*)"))
     )
     columns = (name, "batch_date", "source_rows", f"source_rows - {offered} AS duplicate_rows")
     if not isinstance(entity, HistoryEntity):
@@ -65,44 +68,86 @@ def watermark_missed_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
     A skipped row is lost unless the same content also arrived in time in another batch.
     """
-    folder = SourceFolder(spark, source_dir)
-    rows = _mark_skipped(stack(_contents(folder, t) for t in BATCHED_STORE_TABLES), folder.run_days())
-    identity = ["table_name", "content"]
+    rows = _arrivals(SourceFolder(spark, source_dir))
+    identity = ["table_name", "fingerprint", "content"]
     # Few rows are skipped, so only they are grouped by content; the others are looked up in them.
-    skipped = rows.where("is_skipped").groupBy(*identity, "batch_date").count()
-    skipped_contents = skipped.selectExpr(*identity)
-    recovered = skew_join(rows.where("NOT is_skipped"), skipped_contents, identity, "left_semi")
-    lost = skipped.join(recovered.selectExpr(*identity).distinct(), identity, "left_anti")
+    skipped = materialize(rows.where("is_skipped").groupBy(*identity, "batch_date").count())
+    recovered = skew_join(
+        rows.where("NOT is_skipped"),
+        skipped.selectExpr("table_name", "fingerprint", "content AS skipped_content"),
+        ["table_name", "fingerprint"],
+        "left_semi",
+        "content = skipped_content",
+    )
+    lost = skipped.join(recovered.select(*identity).distinct(), identity, "left_anti")
     return (
         rows.selectExpr("table_name", "batch_date", "is_skipped", "0L AS lost")
         .union(lost.selectExpr("table_name", "batch_date", "boolean(NULL)", "count"))
         .groupBy("table_name", "batch_date")
         .agg(
             *exprs(
-                "count(is_skipped) AS arrived_rows",
-                "count_if(is_skipped) AS skipped_rows",
-                "sum(lost) AS lost_rows",
+                arrived_rows="count(is_skipped)",
+                skipped_rows="count_if(is_skipped)",
+                lost_rows="sum(lost)",
             )
         )
     )
 
 
+def watermark_lookback_options(
+    spark: SparkSession, source_dir: str, lookbacks: Sequence[int] = (0, 7, 30, 90, 180)
+) -> DataFrame:
+    """What it would gain and cost to start each incremental copy some days before its watermark.
+
+    Per table and `lookback_days`, `skipped_rows` would still never be copied, and `copies` counts
+    how often rows would be copied over all runs, against the `source_rows` there are.
+    """
+    folder = SourceFolder(spark, source_dir)
+    runs = ", ".join(
+        f"struct({date_literal(day)} AS day, {date_literal(watermark)} AS watermark)"
+        for day, watermark in _runs(folder) or [(FIRST_WATERMARK, FIRST_WATERMARK)]
+    )
+    copies_it = "run.day >= batch_date AND changed_on >= run.watermark - lookback_days"
+    return (
+        stack(_contents(folder, table) for table in BATCHED_STORE_TABLES)
+        .groupBy("table_name", "batch_date", "changed_on")
+        .count()
+        .withColumn("lookback_days", F.explode(F.lit(list(lookbacks))))
+        .selectExpr("*", f"size(filter(array({runs}), run -> {copies_it})) AS times")
+        .groupBy("table_name", "lookback_days")
+        .agg(
+            *exprs(
+                source_rows="sum(count)",
+                skipped_rows="sum(if(times = 0, count, 0))",
+                copies="sum(count * times)",
+            )
+        )
+    )
+
+
+def _runs(folder: SourceFolder) -> list[tuple[date, date]]:
+    """Each run day with its watermark, which is the run day before."""
+    days = folder.run_days()
+    return list(zip(days, [FIRST_WATERMARK, *days], strict=False))
+
+
 def _contents(folder: SourceFolder, table: SourceTable) -> DataFrame:
     """A table's rows in a shape that all tables share."""
     own_names = {common: own for own, common in table.renames.items()}
-    values = ", ".join(f"string({name})" for name in table.schema if name != "batch_date")
+    columns = [name for name in table.schema if name != "batch_date"]
+    texts = ", ".join(f"string({name})" for name in columns)
     return folder.read(table).selectExpr(
         f"'{table.name}' AS table_name",
         "batch_date",
         f"{own_names.get('modified_date') or own_names['insert_date']} AS changed_on",
-        f"array({values}) AS content",
+        f"xxhash64({name_list(columns)}) AS fingerprint",
+        f"array({texts}) AS content",
     )
 
 
-def _mark_skipped(rows: DataFrame, run_days: list[date]) -> DataFrame:
-    """Each run copies what changed since the run before. The lookup has one row per run."""
-    runs = list(zip(run_days, [FIRST_WATERMARK, *run_days], strict=False))
-    watermarks = small_frame(rows.sparkSession, {"batch_date": "date", "watermark": "date"}, runs)
-    return rows.join(F.broadcast(watermarks), "batch_date").selectExpr(
-        "table_name", "batch_date", "content", "changed_on < watermark AS is_skipped"
-    )
+def _arrivals(folder: SourceFolder) -> DataFrame:
+    """All rows, marked if their own run skips them. The broadcast side has one row per run."""
+    runs = small_frame(folder.spark, {"batch_date": "date", "watermark": "date"}, _runs(folder))
+    rows = stack(_contents(folder, table) for table in BATCHED_STORE_TABLES)
+    marked = "changed_on < watermark AS is_skipped"
+    return rows.join(F.broadcast(runs), "batch_date").selectExpr("*", marked)

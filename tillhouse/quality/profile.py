@@ -10,7 +10,7 @@ from tillhouse.sources.schemas import BATCHED_STORE_TABLES, REVIEW_FILE
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
-    """One row of statistics per column, from a single pass that shuffles only fixed-size sketches."""
+    """One row of statistics per column, from one pass that shuffles only fixed-size sketches."""
     profiles = []
     for name, kind in rows.dtypes:
         column, is_text = quote_name(name), kind == "string"
@@ -23,11 +23,12 @@ def profile_columns(rows: DataFrame) -> DataFrame:
                 {f"max(length({column}))" if is_text else "int(NULL)"} AS max_length,
                 {distinct_estimate(column)} AS distinct_estimate)"""
         )
-    return rows.selectExpr(f"array({', '.join(profiles)}) AS profiles").selectExpr("inline(profiles)")
+    one_row = rows.selectExpr(f"array({', '.join(profiles)}) AS profiles")
+    return one_row.selectExpr("inline(profiles)")
 
 
 def source_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Nulls, blanks, greatest length and estimated distinct values of every growing source column."""
+    """Nulls, blanks, greatest length and estimated distinct values of each raw column."""
     folder = SourceFolder(spark, source_dir)
     return stack(
         profile_columns(folder.read(table)).selectExpr(f"'{table.name}' AS table_name", "*")

@@ -9,7 +9,7 @@ from tillhouse.operators.joins import skew_join
 from tillhouse.operators.rules import failed_columns, meets_all
 from tillhouse.plans.entity import Entity
 from tillhouse.plans.silver import CUSTOMERS, ORDER_ITEMS, ORDERS, SILVER_TABLES
-from tillhouse.plans.warehouse import Lake, Replay, open_warehouse
+from tillhouse.plans.warehouse import Replay, open_warehouse
 
 _WORKLIST_SCHEMA = {
     "table_name": "string",
@@ -27,7 +27,7 @@ def silver_flag_counts(spark: SparkSession, location: str, entity: Entity = CUST
         .silver(entity, "is_quarantined", "is_current")
         .selectExpr(f"{flags} AS (flag, flag_value)")
         .groupBy("flag", "flag_value")
-        .agg(*exprs("count(*) AS cnt"))
+        .agg(*exprs(cnt="count(*)"))
     )
 
 
@@ -37,7 +37,7 @@ def quarantine_worklist(
     """Store and return every current, quarantined silver row with the columns that are at fault."""
     warehouse = open_warehouse(spark, location)
     cases = stack(
-        warehouse.current(entity, *{entity.key, "datasource", "is_quarantined", *entity.rules})
+        warehouse.current(entity, *_judged_columns(entity))
         .where("is_quarantined")
         .selectExpr(
             f"'{entity.name}' AS table_name",
@@ -47,11 +47,15 @@ def quarantine_worklist(
         )
         for entity in SILVER_TABLES
     )
-    worklist = Lake(spark, lake_root).table("audit/quarantine_worklist", _WORKLIST_SCHEMA)
+    worklist = warehouse.result_lake(lake_root).table("audit/quarantine_worklist", _WORKLIST_SCHEMA)
     worklist.replace(cases)
     return worklist.read()
 
 
+def _judged_columns(entity: Entity) -> list[str]:
+    return sorted({entity.key, "datasource", "is_quarantined", *entity.rules})
+
+
 def quarantine_blocked_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders and lines that stay quarantined although the store has since sent a valid row.
 
@@ -62,22 +66,23 @@ def quarantine_blocked_corrections(spark: SparkSession, source_dir: str) -> Data
 
 
 def _blocked_corrections(replay: Replay, entity: Entity) -> DataFrame:
+    rows = add_keys(replay.source_rows(entity), entity.composed_keys)
+    is_valid = meets_all(entity.rules.values())
+    case = exprs(table_name=f"'{entity.name}'", record_key=entity.key)
+    if entity.recency is None:
+        # All rows of a key's first batch are stored, so the key is stuck if none of them is valid.
+        batches = exprs(
+            stored_batch="min(batch_date)",
+            first_valid_batch=f"min(if({is_valid}, batch_date, NULL))",
+        )
+        return rows.groupBy(*case).agg(*batches).where("first_valid_batch > stored_batch")
     stuck = (
         replay.silver(entity, entity.key, "is_quarantined", "inserted_date")
-        .groupBy(entity.key)
-        .agg(
-            *exprs(
-                "every(is_quarantined) AS is_stuck",
-                f"{utc_day('min(inserted_date)')} AS stored_batch",
-            )
-        )
-        .where("is_stuck")
-    )
-    valid = add_keys(replay.source_rows(entity), entity.composed_keys).where(
-        meets_all(entity.rules.values())
+        .where("is_quarantined")
+        .selectExpr(entity.key, f"{utc_day('inserted_date')} AS stored_batch")
     )
     return (
-        skew_join(valid, stuck, [entity.key], condition="batch_date > stored_batch")
-        .groupBy(*exprs(f"'{entity.name}' AS table_name", f"{entity.key} AS record_key"))
-        .agg(*exprs("min(stored_batch) AS stored_batch", "min(batch_date) AS first_valid_batch"))
+        skew_join(rows.where(is_valid), stuck, [entity.key], condition="batch_date > stored_batch")
+        .groupBy(*case)
+        .agg(*exprs(stored_batch="min(stored_batch)", first_valid_batch="min(batch_date)"))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import exprs
 from tillhouse.functions.money import rounded_mean, total
-from tillhouse.plans.star import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_ORDERS
+from tillhouse.plans.star import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT
 from tillhouse.plans.warehouse import Warehouse, open_warehouse
 
 
@@ -18,7 +18,7 @@ def report_monthly_revenue(spark: SparkSession, location: str) -> DataFrame:
     return (
         _daily_sales(open_warehouse(spark, location))
         .groupBy("year", "month_number", "month_name")
-        .agg(*exprs("sum(orders) AS total_orders", f"{total('revenue')} AS total_revenue"))
+        .agg(*exprs(total_orders="sum(orders)", total_revenue=total("revenue")))
         .orderBy("year", "month_number")
         .drop("month_number")
     )
@@ -30,10 +30,10 @@ def report_top_products(spark: SparkSession, location: str, top: int = 10) -> Da
     return (
         warehouse.sales()
         .groupBy("product_key")
-        .agg(*exprs("sum(quantity) AS units", "sum(line_total) AS revenue"))
+        .agg(*exprs(units="sum(quantity)", revenue="sum(line_total)"))
         .join(warehouse.gold(DIM_PRODUCT), "product_key")
         .groupBy("product_name", "category")
-        .agg(*exprs("sum(units) AS qty_sold", f"{total('revenue')} AS revenue"))
+        .agg(*exprs(qty_sold="sum(units)", revenue=total("revenue")))
         .orderBy(F.desc("revenue"), "product_name", "category")
         .limit(top)
     )
@@ -44,9 +44,9 @@ def report_customer_value(spark: SparkSession, location: str, top: int = 20) ->
     warehouse = open_warehouse(spark, location)
     name = "concat(first_name, ' ', last_name) AS name"
     return (
-        warehouse.sales()
+        warehouse.order_sales()
         .groupBy("customer_key")
-        .agg(*exprs("count(DISTINCT order_key) AS orders", f"{total('line_total')} AS clv"))
+        .agg(*exprs(orders="count(*)", clv=total("revenue")))
         .join(warehouse.gold(DIM_CUSTOMER), "customer_key")
         .selectExpr("customer_key", name, "state_code", "orders", "clv")
         .orderBy(F.desc("clv"), "customer_key")
@@ -60,10 +60,10 @@ def report_category_quarter(spark: SparkSession, location: str) -> DataFrame:
     return (
         _with_calendar(warehouse, warehouse.sales())
         .groupBy("product_key", "year", "fiscal_quarter")
-        .agg(*exprs("sum(line_total) AS revenue"))
+        .agg(*exprs(revenue="sum(line_total)"))
         .join(warehouse.gold(DIM_PRODUCT), "product_key")
         .groupBy("category", "year", "fiscal_quarter")
-        .agg(*exprs(f"{total('revenue')} AS revenue"))
+        .agg(*exprs(revenue=total("revenue")))
         .orderBy("year", "fiscal_quarter", "category")
     )
 
@@ -74,23 +74,22 @@ def report_payment_methods(spark: SparkSession, location: str) -> DataFrame:
     The average is taken over fact rows, so an order weighs as often as it has lines.
     `order_value_by_payment` weighs each order once.
     """
-    average = rounded_mean("sum(order_total_amount)", "count(*)")
+    average = rounded_mean(total("total_amount * lines"), "sum(lines)")
     return (
         open_warehouse(spark, location)
-        .gold(FACT_ORDERS)
+        .order_sales("total_amount", "payment_method")
         .groupBy("payment_method")
-        .agg(*exprs("count(DISTINCT order_key) AS orders", f"{average} AS avg_order_value"))
+        .agg(*exprs(orders="count(*)", avg_order_value=average))
         .orderBy(F.desc("orders"), "payment_method")
     )
 
 
 def report_store_comparison(spark: SparkSession, location: str) -> DataFrame:
     """Each store's revenue per calendar year."""
-    warehouse = open_warehouse(spark, location)
     return (
-        _with_calendar(warehouse, warehouse.sales())
+        _daily_sales(open_warehouse(spark, location))
         .groupBy("datasource", "year")
-        .agg(*exprs(f"{total('line_total')} AS revenue"))
+        .agg(*exprs(revenue=total("revenue")))
         .orderBy("year", "datasource")
     )
 
@@ -99,17 +98,15 @@ def report_weekend_revenue(spark: SparkSession, location: str) -> DataFrame:
     """Orders and revenue on weekends against those on weekdays."""
     return (
         _daily_sales(open_warehouse(spark, location))
-        .groupBy(*exprs("if(is_weekend, 'Weekend', 'Weekday') AS day_type"))
-        .agg(*exprs("sum(orders) AS orders", f"{total('revenue')} AS revenue"))
+        .groupBy(*exprs(day_type="if(is_weekend, 'Weekend', 'Weekday')"))
+        .agg(*exprs(orders="sum(orders)", revenue=total("revenue")))
     )
 
 
 def _daily_sales(warehouse: Warehouse) -> DataFrame:
-    """Orders and revenue per calendar day. An order has one date, so the counts add up."""
-    figures = exprs("count(DISTINCT order_key) AS orders", "sum(line_total) AS revenue")
-    return _with_calendar(warehouse, warehouse.sales().groupBy("date_key").agg(*figures))
+    return _with_calendar(warehouse, warehouse.daily_sales())
 
 
 def _with_calendar(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
-    """The calendar has one row per day whatever the size of the data, so it is safe to broadcast."""
-    return rows.join(F.broadcast(warehouse.gold(DIM_DATE)), "date_key")
+    """The calendar has one row per day however large the data is, so it is safe to broadcast."""
+    return rows.join(F.broadcast(warehouse.gold(DIM_DATE)), F.expr("order_date = full_date"))

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.columns import stack, to_common_model
+from tillhouse.parallel import for_each
 from tillhouse.sources.schemas import BATCHED_STORE_TABLES, SourceTable
 from tillhouse.storage.files import literal_path
 from tillhouse.storage.frames import ddl
@@ -54,7 +55,7 @@ class SourceFolder:
 
     def read_common(self, tables: Iterable[SourceTable]) -> DataFrame:
         """Twin tables stacked in the common model."""
-        return stack(common_rows(table, self.read(table)) for table in tables)
+        return stack(for_each(self.spark, lambda one: common_rows(one, self.read(one)), tables))
 
     def stream_common(self, tables: Iterable[SourceTable]) -> DataFrame:
         """Like `read_common`, as a stream of the files that are there and those still to come."""
@@ -62,7 +63,7 @@ class SourceFolder:
 
     def run_days(self) -> list[date]:
         """The days on which the stores delivered rows."""
-        return batch_days(*map(self.read, BATCHED_STORE_TABLES))
+        return batch_days(*for_each(self.spark, self.read, BATCHED_STORE_TABLES))
 
     def _stream(self, table: SourceTable) -> DataFrame:
         # A stream takes a plain path for a folder; as a pattern, it may also name a single file.

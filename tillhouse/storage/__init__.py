@@ -1 +1 @@
-"""Parquet folders that readers see whole or not at all. Nothing here deletes a file."""
+"""Parquet folders that readers see whole or not at all, and working space."""

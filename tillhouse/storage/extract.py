@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.functions.text import quote_text
 from tillhouse.storage.files import Files, literal_path
 from tillhouse.storage.frames import Schema, ddl, small_frame
 
@@ -81,7 +82,9 @@ class Extract:
         if not stored:
             return small_frame(self.spark, {**self.schema, **labels})
         paths = [literal_path(f"{self.store_folder}/{extract.folder}") for extract in stored]
-        folder = f"regexp_extract(_metadata.file_path, '((?:{ARCHIVE_FOLDERS}/)?[^/]+)/[^/]+$', 1)"
+        # The five folders above a file are those of an archived extract, or end in the live one.
+        above = "substring_index(substring_index(_metadata.file_path, '/', -6), '/', 5)"
+        folder = f"if({above} LIKE 'archive/____/__/__/%', {above}, {quote_text(self.name)})"
         return (
             self.spark.read.schema(ddl(self.schema))
             .parquet(*paths)

@@ -39,3 +39,7 @@ class Files:
         self._system.mkdirs(destination.getParent())
         if not self._system.rename(self._path(source), destination):
             raise OSError(f"could not move {source} to {target}")
+
+    def remove_at_exit(self, own_folder: str) -> None:
+        """Have a working folder that this program created removed when the program ends."""
+        self._system.deleteOnExit(self._path(own_folder))

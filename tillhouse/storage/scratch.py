@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.storage.files import Files, literal_path
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -26,8 +28,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and cut their lineage, in a way that survives the loss of executors."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
+    """Compute rows once and cut their lineage, in a way that survives the loss of executors.
+
+    Unlike a checkpoint, a Parquet copy lets later steps read single columns and tells Spark its
+    true size for choosing joins. The copy lies in a new folder, which goes when the program ends.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, "rows")
+    rows.write.parquet(folder)
+    Files(spark, folder).remove_at_exit(folder)
+    return spark.read.schema(rows.schema).parquet(literal_path(folder))

@@ -11,7 +11,7 @@ from tillhouse.operators.dedup import keep_latest
 from tillhouse.storage.files import Files, literal_path
 from tillhouse.storage.frames import Schema, ddl, small_frame
 
-COMMIT_MARKER = "_COMMITTED"
+COMMITS_FOLDER = "_commits"
 LOAD_COLUMN = "_load"
 FULL, CHANGES = "full", "changes"
 
@@ -28,13 +28,13 @@ class Load(NamedTuple):
 class Table:
     """A folder with one subfolder per load, for one writer at a time.
 
-    A load counts once its marker file exists. Each attempt writes a folder of its own, so an
-    interrupted one is never seen and never in the way. The table consists of its newest full load
-    and all later ones. With a `key`, a later row replaces the earlier one of that key, so that an
-    update writes only the rows it changes.
+    A load counts once an empty file of its name is in `_commits`. Each attempt writes a folder of
+    its own, so an interrupted one is never seen and never in the way. The table consists of its
+    newest full load and all later ones. With a `key`, a later row replaces the earlier one of that
+    key, so that an update writes only the rows it changes.
 
-    A label names the input of a load, such as a run day, and makes a retry harmless. Labels must
-    sort in the order in which they are applied.
+    A label names the input of a load and makes a retry harmless. It is a run day, or a series and
+    a position in it, such as "stream.000000007". The labels of one series must ascend.
     """
 
     compact_after = 30
@@ -49,9 +49,13 @@ class Table:
         self.key = tuple(key)
         self._files = Files(spark, path)
 
-    def loads(self, before: str | None = None) -> list[Load]:
-        """The loads that make up the table, now or as it was before a label; oldest first."""
-        loads = [load for load in self._committed() if before is None or load.label < before]
+    def loads(self, *, before: str | None = None, through: str | None = None) -> list[Load]:
+        """The loads that make up the table, oldest first: now, or before or just after a label."""
+        loads = self._committed()
+        if before is not None:
+            loads = [load for load in loads if load.label < before]
+        if through is not None:
+            loads = [load for load in loads if load.label <= through]
         start = max((i for i, load in enumerate(loads) if load.kind == FULL), default=0)
         return loads[start:]
 
@@ -59,16 +63,22 @@ class Table:
         """Whether that input is in the table. A full load stands for all labels up to its own."""
         return any(
             label <= load.label if load.kind == FULL else label == load.label
-            for load in self.loads()
+            for load in self._series_of(label)
         )
 
-    def read(self, *, before: str | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The table's rows; none before the first load.
+    def read(
+        self,
+        *,
+        before: str | None = None,
+        through: str | None = None,
+        matching: DataFrame | None = None,
+    ) -> DataFrame:
+        """The table's rows; none before the first load. See `loads` on looking back.
 
         `matching` holds values of key columns. It narrows the table to these before replaced rows
         are weeded out, so that a merge sorts only the keys that it touches.
         """
-        loads = self.loads(before)
+        loads = self.loads(before=before, through=through)
         rows = self._scan(loads)
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
@@ -77,13 +87,16 @@ class Table:
         return rows.drop(LOAD_COLUMN)
 
     def read_load(self, label: str) -> DataFrame:
-        """The rows that were written under one label."""
-        return self._scan([load for load in self.loads() if load.label == label]).drop(LOAD_COLUMN)
+        """The rows that the first load of a label wrote."""
+        loads = [load for load in self._committed() if load.label == label]
+        return self._scan(loads[:1]).drop(LOAD_COLUMN)
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add rows, or update them by key. Nothing happens if the table holds the label."""
-        if label and self.holds(label):
-            return
+        if label and any(load.label >= label for load in self._series_of(label)):
+            if self.holds(label):
+                return
+            raise ValueError(f"{self.path} already holds a load that comes after {label}")
         self._write(rows, CHANGES, label)
         if self.key and len(self.loads()) > self.compact_after:
             self.compact()
@@ -100,7 +113,7 @@ class Table:
         """Rewrite the table as one load, to be read from fewer and larger files."""
         loads = self.loads()
         if len(loads) > 1:
-            self.replace(self.read(), max(load.label for load in loads))
+            self.replace(self.read(), loads[-1].label)
 
     def unused_folders(self) -> list[str]:
         """Replaced loads and abandoned attempts, which a retention policy may remove."""
@@ -111,12 +124,15 @@ class Table:
 
     def _committed(self) -> list[Load]:
         loads = []
-        for marker in self._files.find(self.path, f"*/{COMMIT_MARKER}"):
-            name = marker.split("/")[0]
+        for name in self._files.find(f"{self.path}/{COMMITS_FOLDER}", "[0-9]*"):
             number, kind, _, label = name.split("_", 3)
             loads.append(Load(int(number), kind, label, f"{self.path}/{name}"))
         return sorted(loads)
 
+    def _series_of(self, label: str) -> list[Load]:
+        series = label.rpartition(".")[0]
+        return [load for load in self._committed() if load.label.rpartition(".")[0] == series]
+
     def _scan(self, loads: Sequence[Load]) -> DataFrame:
         schema = {**self.schema, LOAD_COLUMN: "int"}
         if not loads:
@@ -125,10 +141,10 @@ class Table:
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
         number = max((load.number for load in self._committed()), default=0) + 1
-        folder = f"{self.path}/{number:06d}_{kind}_{uuid.uuid4().hex[:8]}_{label}"
-        columns = [f"cast({quote_name(n)} AS {t}) AS {quote_name(n)}" for n, t in self.schema.items()]
-        rows.selectExpr(*columns, f"{number} AS {LOAD_COLUMN}").write.parquet(folder)
-        self._commit(folder)
+        name = f"{number:06d}_{kind}_{uuid.uuid4().hex[:8]}_{label}"
+        typed = [f"cast({quote_name(n)} AS {t}) AS {quote_name(n)}" for n, t in self.schema.items()]
+        rows.selectExpr(*typed, f"{number} AS {LOAD_COLUMN}").write.parquet(f"{self.path}/{name}")
+        self._commit(name)
 
-    def _commit(self, folder: str) -> None:
-        self._files.touch(f"{folder}/{COMMIT_MARKER}")
+    def _commit(self, name: str) -> None:
+        self._files.touch(f"{self.path}/{COMMITS_FOLDER}/{name}")

@@ -10,6 +10,7 @@ from tillhouse.functions.text import is_filled
 from tillhouse.jobs.incremental import GrowingFacts
 from tillhouse.operators.columns import add_keys, stack
 from tillhouse.operators.rules import flag_defects
+from tillhouse.parallel import together
 from tillhouse.plans.entity import Entity
 from tillhouse.plans.silver import ORDER_ITEMS, ORDERS
 from tillhouse.plans.warehouse import Lake
@@ -40,7 +41,9 @@ def order_status_table(lake: Lake) -> Table:
     return lake.table("gold/order_status", _STATUS_SCHEMA, ["order_key"])
 
 
-def start_order_status(lake: Lake, orders: DataFrame, interval: str | None = None) -> StreamingQuery:
+def start_order_status(
+    lake: Lake, orders: DataFrame, interval: str | None = None
+) -> StreamingQuery:
     """Track each order's newest header, in whatever order the headers arrive.
 
     Keeping a maximum needs no watermark: a late, older row simply loses. The state is one small row
@@ -50,7 +53,7 @@ def start_order_status(lake: Lake, orders: DataFrame, interval: str | None = Non
     latest = (
         add_keys(orders.where(is_filled("order_id")), ORDERS.composed_keys)
         .groupBy("order_key")
-        .agg(*exprs(f"max(struct({header})) AS latest", "count(*) AS rows_seen"))
+        .agg(*exprs(latest=f"max(struct({header}))", rows_seen="count(*)"))
         .selectExpr("order_key", "latest.*", "rows_seen")
     )
     with default_settings(orders.sparkSession, STATE_ON_DISK):
@@ -61,8 +64,8 @@ def stream_order_status(
     spark: SparkSession, source_dir: str, lake_root: str | None = None
 ) -> DataFrame:
     """Bring the table of each order's latest status up to date, and return it."""
-    lake, feed = Lake(spark, lake_root), SourceFolder(spark, source_dir).stream_common(ORDERS.sources)
-    start_order_status(lake, feed).awaitTermination()
+    lake, folder = Lake(spark, lake_root), SourceFolder(spark, source_dir)
+    start_order_status(lake, folder.stream_common(ORDERS.sources)).awaitTermination()
     return order_status_table(lake).read()
 
 
@@ -83,7 +86,12 @@ def start_facts(
     def add(rows: DataFrame, label: str) -> None:
         new_orders = rows.where("is_order").selectExpr(*orders.columns)
         new_lines = rows.where("NOT is_order").selectExpr(*lines.columns)
-        growing.add(ORDERS.replay(new_orders), ORDER_ITEMS.replay(new_lines), label)
+        together(
+            lake.spark,
+            lambda: ORDERS.merge_several(growing.orders, new_orders, label),
+            lambda: ORDER_ITEMS.merge_several(growing.lines, new_lines, label),
+        )
+        growing.extend(label)
 
     return start_loads(lake, "fact_orders", both, add, interval)
 
@@ -100,7 +108,8 @@ def stream_fact_orders(
 
 def quarantine_rate_table(lake: Lake) -> Table:
     """The share of defective rows per table, store and week."""
-    return lake.table("audit/quarantine_rates", _RATE_SCHEMA, ["table_name", "datasource", "week_start"])
+    key = ["table_name", "datasource", "week_start"]
+    return lake.table("audit/quarantine_rates", _RATE_SCHEMA, key)
 
 
 def start_quarantine_rates(
@@ -122,7 +131,7 @@ def start_quarantine_rates(
     )
     rates = (
         rows.groupBy(*table.key)
-        .agg(*exprs("count(*) AS total_rows", "count_if(is_quarantined) AS bad_rows"))
+        .agg(*exprs(total_rows="count(*)", bad_rows="count_if(is_quarantined)"))
         .selectExpr("*", "bad_rows / total_rows AS bad_share")
     )
     return start_upserts(lake, "quarantine_rates", rates, table, interval)

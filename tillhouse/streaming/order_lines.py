@@ -4,6 +4,8 @@ A repeat may come any time after the original, so no watermark could ever clear
 seen rows. The stored output serves as that memory instead.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -43,12 +45,12 @@ def distinct_line_table(lake: Lake) -> Table:
     return lake.table("bronze/distinct_order_items", _LINE_SCHEMA)
 
 
-def start_deduplication(lake: Lake, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
+def start_deduplication(
+    lake: Lake, lines: DataFrame, interval: str | None = None
+) -> StreamingQuery:
     """Store each line once. Lines are the same if all but their batch date agrees, nulls too."""
-    table = distinct_line_table(lake)
-    return start_loads(
-        lake, "distinct_order_items", lines, lambda rows, label: _append_unseen(table, rows, label), interval
-    )
+    append = partial(_append_unseen, distinct_line_table(lake))
+    return start_loads(lake, "distinct_order_items", lines, append, interval)
 
 
 def stream_order_items_dedup(
@@ -65,9 +67,12 @@ def product_day_table(lake: Lake) -> Table:
     return lake.table("gold/daily_product_revenue", _TOTALS_SCHEMA, ["product_key", "insert_date"])
 
 
-def start_product_totals(lake: Lake, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Add each valid line, once, to the totals of its product and its own day, however late it is."""
-    counted, totals = lake.table("bronze/counted_order_items", _LINE_SCHEMA), product_day_table(lake)
+def start_product_totals(
+    lake: Lake, lines: DataFrame, interval: str | None = None
+) -> StreamingQuery:
+    """Add each valid line once to the totals of its product and its own day, however late it is."""
+    counted = lake.table("bronze/counted_order_items", _LINE_SCHEMA)
+    totals = product_day_table(lake)
 
     def add(rows: DataFrame, label: str) -> None:
         _append_unseen(counted, rows, label)
@@ -104,7 +109,7 @@ def _append_unseen(table: Table, rows: DataFrame, label: str) -> None:
             rows.selectExpr(*table.schema, "true AS is_new")
             .union(seen.selectExpr("*", "false"))
             .groupBy(*table.schema)
-            .agg(*exprs("every(is_new) AS is_new"))
+            .agg(*exprs(is_new="every(is_new)"))
             .where("is_new")
         )
     table.append(unseen.sortWithinPartitions("insert_date"), label)

@@ -32,7 +32,7 @@ def start_loads(
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(lambda rows, number: load(rows, f"stream-{number:09d}"))
+        stream.writeStream.foreachBatch(lambda rows, number: load(rows, f"stream.{number:09d}"))
         .option("checkpointLocation", f"{lake.root}/checkpoints/{name}")
         .outputMode("update")
         .trigger(**trigger)
@@ -57,7 +57,7 @@ def start_upserts(
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves unset. A stream keeps those it was started with."""
+    """Apply the settings that the session leaves unset. A stream keeps those it starts with."""
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])
