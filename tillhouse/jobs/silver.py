@@ -94,7 +94,7 @@ def rebuild_from_archive(lake: Lake, entity: Entity, store_folders: Mapping[str,
     The stores' extracts of one run day form one load. `store_folders` is keyed by datasource.
     """
     frames, days = [], []
-    for source in entity.sources:
+    for source in (source for source in entity.sources if source.datasource in store_folders):
         schema = {**source.schema, "datasource": "string"}
         extract = Extract(lake.spark, store_folders[source.datasource], source.name, schema)
         datasource = F.coalesce("datasource", F.lit(source.datasource))
@@ -103,7 +103,7 @@ def rebuild_from_archive(lake: Lake, entity: Entity, store_folders: Mapping[str,
         )
         frames.append(common_rows(source, rows))
         days += [stored.run_day for stored in extract.stored()]
-    if not days and lake.silver_table(entity).loads():
+    if not frames or (not days and lake.silver_table(entity).loads()):
         raise FileNotFoundError(f"no extracts to rebuild {entity.name} from in {store_folders}")
     rebuild(lake, entity, stack(frames), max(days, default=None))
     return lake.silver(entity)

@@ -36,8 +36,8 @@ def cumulative_counts(rows: DataFrame, groups: Sequence[str], value: str) -> Dat
     sample and gives a few thousand bands at most.
     """
     band = f"int(sign({value}) * floor(log2(1 + abs(double({value}))) * {BANDS_PER_DOUBLING}))"
-    counts = rows.groupBy(*groups, value).count().selectExpr("*", f"{band} AS _band")
-    return _sum_by_band(counts, groups, [value], "count")
+    counts = rows.where(f"{value} IS NOT NULL").groupBy(*groups, value).count()
+    return _sum_by_band(counts.selectExpr("*", f"{band} AS _band"), groups, [value], "count")
 
 
 def _sum_by_band(

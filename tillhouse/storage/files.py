@@ -27,6 +27,10 @@ class Files:
         depth = pattern.count("/") + 1
         return sorted("/".join(m.getPath().toString().split("/")[-depth:]) for m in matches)
 
+    def make_folder(self, path: str) -> None:
+        """Create a folder unless it is there."""
+        self._system.mkdirs(self._path(path))
+
     def touch(self, path: str) -> None:
         """Create an empty marker file."""
         self._system.create(self._path(path), False).close()

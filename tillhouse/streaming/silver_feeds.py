@@ -15,6 +15,7 @@ from tillhouse.plans.silver import CUSTOMERS, REVIEWS
 from tillhouse.plans.warehouse import Lake
 from tillhouse.sources.folder import SourceFolder
 from tillhouse.sources.review_files import stream_review_files
+from tillhouse.storage.files import Files
 from tillhouse.streaming.sinks import start_loads
 
 
@@ -49,6 +50,7 @@ def stream_customer_history(
 def stream_landed_reviews(spark: SparkSession, lake_root: str) -> DataFrame:
     """Validate and append the review files that have newly landed, and return all reviews."""
     lake = Lake(spark, lake_root)
+    Files(spark, lake.root).make_folder(lake.review_landing())
     feed = stream_review_files(spark, lake.review_landing())
     start_inserts(lake, REVIEWS, feed).awaitTermination()
     return lake.silver_table(REVIEWS).read()
