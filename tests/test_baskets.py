@@ -7,9 +7,8 @@ from itertools import permutations
 import pytest
 
 from tests.support.results import rows_of
-from tillhouse.operators.baskets import frequent_pairs, neighbour_counts, page_rank
+from tillhouse.operators.baskets import Baskets
 from tillhouse.storage.frames import small_frame
-from tillhouse.storage.scratch import materialize
 
 _chance = random.Random(1)
 BASKETS = [
@@ -24,13 +23,13 @@ TOGETHER = Counter(pair for basket in BASKETS for pair in permutations(basket, 2
 def members(spark):
     rows = [(number, item, item[0]) for number, basket in enumerate(BASKETS) for item in basket]
     schema = {"basket": "int", "item": "string", "store": "string"}
-    return materialize(small_frame(spark, schema, rows))
+    return small_frame(spark, schema, rows + rows[:40])
 
 
 @pytest.mark.parametrize(("min_baskets", "block_size"), [(1, 4), (3, 4), (3, 100)])
 def test_frequent_pairs(members, min_baskets, block_size):
     baskets = Counter(item for basket in BASKETS for item in basket)
-    pairs = frequent_pairs(members, min_baskets, block_size)
+    pairs = Baskets(members, block_size).frequent_pairs(min_baskets)
     assert rows_of(pairs, "item_a", "item_b", "together", "baskets_a", "baskets_b") == sorted(
         (a, b, n, baskets[a], baskets[b])
         for (a, b), n in TOGETHER.items()
@@ -40,7 +39,7 @@ def test_frequent_pairs(members, min_baskets, block_size):
 
 def test_neighbour_counts(members):
     expected = Counter(item for item, _ in TOGETHER)
-    assert rows_of(neighbour_counts(members, block_size=4)) == sorted(expected.items())
+    assert rows_of(Baskets(members, block_size=4).neighbour_counts()) == sorted(expected.items())
 
 
 def test_page_rank(members):
@@ -52,13 +51,14 @@ def test_page_rank(members):
         for (giver, taker), weight in TOGETHER.items():
             received[taker] += scores[giver] * weight / weights[giver]
         scores = {item: 0.15 * start[item] + 0.85 * received[item] for item in weights}
-    assert dict(rows_of(page_rank(members, 3, 0.85), "item", "score")) == pytest.approx(scores)
+    ranks = Baskets(members).page_rank(iterations=3, damping=0.85)
+    assert dict(rows_of(ranks, "item", "score")) == pytest.approx(scores)
 
 
 def test_a_giant_basket_is_not_paired_up(spark):
     # Its five billion pairs would keep this test from ever finishing.
     giant = spark.range(100_000).selectExpr("0L AS basket", "id AS item", "'a' AS store")
     others = spark.range(4).selectExpr("1 + id DIV 2", "id % 2", "'a'")
-    members = materialize(giant.union(others))
-    assert rows_of(frequent_pairs(members, 3), "item_a", "item_b", "together") == [(0, 1, 3)]
-    assert rows_of(neighbour_counts(members).groupBy("neighbours").count()) == [(99_999, 100_000)]
+    baskets = Baskets(giant.union(others))
+    assert rows_of(baskets.frequent_pairs(3), "item_a", "item_b", "together") == [(0, 1, 3)]
+    assert rows_of(baskets.neighbour_counts().groupBy("neighbours").count()) == [(99_999, 100_000)]

@@ -7,9 +7,16 @@ import pytest
 
 from tests.support.results import rows_of, sql_rows
 from tests.support.sources import customer, write_sources
-from tillhouse.analytics.identity import customer_fuzzy_linkage, customer_identity_groups
+from tillhouse.analytics.identity import (
+    customer_fuzzy_linkage,
+    customer_identity_groups,
+    link_lookalikes,
+)
 from tillhouse.analytics.matching import cross_store_product_matches
+from tillhouse.operators.columns import derive
 from tillhouse.operators.similarity import best_jaccard_matches
+from tillhouse.plans.star import DIM_CUSTOMER
+from tillhouse.plans.warehouse import Replay
 from tillhouse.storage.frames import small_frame
 
 THRESHOLD = Fraction(7, 10)
@@ -73,6 +80,7 @@ def test_lookalikes_are_linked_unless_a_contact_already_ties_them(spark, tmp_pat
     accounts = {
         "accents": {"first_name": "ZOE", "address": "12, mill lane"},
         "name typo": {"last_name": "Harlov"},
+        "new last name": {"last_name": "Quince"},
         "street typo": {"address": "12 Will Lane"},
         "same email": {"email": "A@shop.example"},
         "housemate": {"first_name": "Bertram"},
@@ -88,5 +96,22 @@ def test_lookalikes_are_linked_unless_a_contact_already_ties_them(spark, tmp_pat
     assert rows_of(customer_fuzzy_linkage(spark, source)) == [
         ("accents-store-b", "A-store-a", 1.0, 1.0),
         ("name typo-store-b", "A-store-a", pytest.approx(8 / 9), 1.0),
+        ("new last name-store-b", "A-store-a", pytest.approx(3 / 9), 1.0),
         ("street typo-store-b", "A-store-a", 1.0, pytest.approx(9 / 10)),
     ]
+
+
+def test_with_contacts_hidden_lookalikes_find_the_people_who_did_not_move(spark, sample_dir):
+    same_person = sql_rows(
+        sample_dir,
+        """SELECT a.customer_key, b.customer_key
+           FROM customer_identity_groups g
+           JOIN gold_dim_customer a USING (customer_key)
+           JOIN gold_dim_customer b ON b.customer_key = g.group_key
+           WHERE a.customer_key <> b.customer_key AND a.zip_code = b.zip_code""",
+    )
+    hidden = {"email": "customer_key", "phone": "string(NULL)"}
+    customers = derive(Replay(spark, sample_dir).gold(DIM_CUSTOMER), hidden)
+    person = dict(rows_of(link_lookalikes(customers), "customer_key", "linked_key"))
+    found = sum(person.get(one, one) == person.get(other, other) for one, other in same_person)
+    assert found >= 0.95 * len(same_person) > 0

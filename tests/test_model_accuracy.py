@@ -13,11 +13,8 @@ from tillhouse.models.demand import demand_forecast
 from tillhouse.models.propensity import refund_risk_model, repeat_purchase_model
 from tillhouse.models.recommendations import product_recommendations
 from tillhouse.models.segments import customer_segments
-from tillhouse.models.texts import (
-    product_category_model,
-    review_complaint_topics,
-    review_rating_model,
-)
+from tillhouse.models.texts import product_category_model, review_rating_model
+from tillhouse.models.topics import review_complaint_topics
 
 
 def assert_useful_probabilities(rows, least_area, greatest_bias):

@@ -19,18 +19,19 @@ from tests.support.sources import (
     review,
     write_sources,
 )
-from tillhouse.catalog import TOPICS
+from tillhouse.catalog import GROUPS
 from tillhouse.models.demand import forecast_units
 from tillhouse.models.propensity import refund_risk_model, repeat_purchase_model
 from tillhouse.models.recommendations import PRIOR_PURCHASES, recommend
 from tillhouse.models.segments import customer_segments
-from tillhouse.models.texts import complaint_topics, product_category_model, review_rating_model
+from tillhouse.models.texts import product_category_model, review_rating_model
+from tillhouse.models.topics import complaint_topics
 from tillhouse.parallel import for_each
 from tillhouse.storage.frames import small_frame
 
 
 def test_no_model_fails_on_empty_tables(spark, tmp_path):
-    source, models = write_sources(tmp_path), TOPICS["Models"]
+    source, models = write_sources(tmp_path), GROUPS["Models"]
     assert for_each(spark, lambda model: model(spark, source).count(), models) == [0] * len(models)
 
 
@@ -154,7 +155,7 @@ def test_complaints_about_different_things_get_different_topics(spark):
     ] * 30 + [("Home", 1, None), ("Home", 1, "?!")]
     schema = {"category": "string", "rating": "int", "review_text": "string"}
     topics = complaint_topics(small_frame(spark, schema, reviews), topics=2).where("weight > 0.5")
-    garden, home = rows_of(topics, "category", "split(top_terms, ', ')", "reviews")
+    garden, home = rows_of(topics, "category", "split(top_terms, ', ')", "mentions")
     assert set(garden[1]) <= {"parcel", "came", "late", "courier", "lost"}
     assert set(home[1]) == {"battery", "died", "charger", "overheats"}
     assert garden[2] == home[2] == 30

@@ -1,6 +1,6 @@
 """The merge rules, case by case. Each holds for load-by-load merging and for the replay alike."""
 
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
@@ -20,7 +20,14 @@ from tests.support.sources import (
     review,
     write_sources,
 )
-from tillhouse.jobs.silver import JobSkipped, load_entity, rebuild_from_archive, run_in_order
+from tillhouse.jobs.silver import (
+    MAX_SOURCE_SCANS,
+    JobSkipped,
+    load_entity,
+    rebuild_from_archive,
+    run_in_order,
+    silver_backfill,
+)
 from tillhouse.plans import silver
 from tillhouse.plans.warehouse import Replay
 
@@ -179,6 +186,23 @@ def test_loading_again_merges_only_the_new_batches(spark, lake, tmp_path):
     assert len(lake.silver_table(silver.CUSTOMERS).loads()) == 2
 
 
+def test_a_long_backlog_is_merged_batch_by_batch(spark, tmp_path):
+    days = [DAY_1 + timedelta(days=n) for n in range(MAX_SOURCE_SCANS + 1)]
+    source = write_sources(tmp_path, a_products=[product("P1", d, price=d.day) for d in days])
+    history = loaded(spark, source, silver.PRODUCTS, "inserted_date", "price", "is_current")
+    assert history == [(midnight(day), day.day, day == days[-1]) for day in days]
+
+
+def test_later_batches_are_merged_on_top_of_a_backfill(spark, lake, tmp_path):
+    moves = [customer("C1", DAY_1), customer("C1", DAY_2, city="Elm"), customer("C1", DAY_3)]
+    source = write_sources(tmp_path / "source", a_customers=moves[:2])
+    silver_backfill(spark, source, lake.root)
+    add_sources(source, a_customers=moves[2:])
+    history = load_entity(spark, source, silver.CUSTOMERS, lake.root)
+    assert rows_of(history, "inserted_date", "modified_date", "is_current") == CHANGED_TWICE
+    assert len(lake.silver_table(silver.CUSTOMERS).loads()) == 2
+
+
 def test_an_empty_archive_does_not_wipe_a_stored_table(spark, lake, tmp_path):
     source = write_sources(tmp_path / "source", a_products=[product("P1")])
     load_entity(spark, source, silver.PRODUCTS, lake.root)

@@ -57,10 +57,9 @@ def test_later_rows_replace_those_of_the_same_key(spark, keyed):
     keyed.append_rows([("a", 1), ("b", 1)], "1")
     keyed.append_rows([("b", 2), ("c", 2)], "2")
     assert rows_of(keyed.read()) == [("a", 1), ("b", 2), ("c", 2)]
-    assert rows_of(keyed.read(matching=small_frame(spark, {"key": "string"}, ["b"]))) == [("b", 2)]
+    assert rows_of(keyed.read_matching(small_frame(spark, {"key": "string"}, ["b"]))) == [("b", 2)]
     assert rows_of(keyed.read_load("2")) == [("b", 2), ("c", 2)]
-    assert rows_of(keyed.read(before="2")) == rows_of(keyed.read(through="1"))
-    assert rows_of(keyed.read(through="1")) == [("a", 1), ("b", 1)]
+    assert rows_of(keyed.read(before="2")) == [("a", 1), ("b", 1)]
 
 
 def test_a_table_can_be_replaced_by_rows_derived_from_it(table):

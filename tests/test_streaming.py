@@ -12,6 +12,7 @@ from tests.support.sources import (
     DAY_2,
     DAY_3,
     add_sources,
+    line,
     midnight,
     order,
     review,
@@ -25,6 +26,7 @@ from tillhouse.sources.folder import SourceFolder
 from tillhouse.sources.schemas import BATCHED_STORE_TABLES
 from tillhouse.storage.table import Table
 from tillhouse.streaming.live_orders import order_status_table, start_order_status
+from tillhouse.streaming.order_lines import distinct_line_table, stream_order_items_dedup
 from tillhouse.streaming.silver_feeds import stream_landed_reviews
 
 
@@ -96,6 +98,15 @@ def test_a_resumed_stream_neither_loses_nor_doubles_rows(
     assert_same_rows(catch_up().toArrow(), run_duckdb(rough_dir, expected_sql(name)))
 
 
+def test_a_backlog_taken_in_portions_gives_the_same_rows(spark, lake, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillhouse.sources.folder.PORTION_BYTES", 1)
+    source, sent = str(tmp_path / "feed"), line("L1", "S1", discount=None)
+    add_sources(source, a_order_items=[sent], b_order_details=[])
+    add_sources(source, a_order_items=[sent | {"batch_date": DAY_3}, sent | {"quantity": 2}])
+    assert rows_of(stream_order_items_dedup(spark, source, lake.root), "quantity") == [(1,), (2,)]
+    assert len(distinct_line_table(lake).loads()) == 2
+
+
 def test_landed_reviews_are_appended_once_and_the_first_batch_wins(spark, lake, stop_after_a_write):
     def catch_up():
         return stream_landed_reviews(spark, lake.root)

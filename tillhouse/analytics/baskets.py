@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions import exprs
-from tillhouse.operators.baskets import frequent_pairs, neighbour_counts, page_rank
+from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.joins import skew_join
 from tillhouse.plans.warehouse import open_warehouse
-from tillhouse.storage.scratch import materialize
 
 
 def basket_pairs(spark: SparkSession, location: str, min_orders: int = 3) -> DataFrame:
@@ -15,9 +14,9 @@ def basket_pairs(spark: SparkSession, location: str, min_orders: int = 3) -> Dat
     `confidence` is the share of the first product's baskets that also hold the second. `lift` says
     how many times more often the two meet than independent products of their store would.
     """
-    members = _basket_members(spark, location)
-    stores = members.groupBy("store").agg(*exprs(store_baskets="count(DISTINCT basket)"))
-    return skew_join(frequent_pairs(members, min_orders), stores, ["store"]).selectExpr(
+    baskets = _order_baskets(spark, location)
+    stores = baskets.baskets.groupBy("store").agg(*exprs(store_baskets="count(*)"))
+    return skew_join(baskets.frequent_pairs(min_orders), stores, ["store"]).selectExpr(
         "item_a AS product_a",
         "item_b AS product_b",
         "together AS pair_orders",
@@ -32,15 +31,14 @@ def product_copurchase_rank(
     spark: SparkSession, location: str, iterations: int = 10, damping: float = 0.85
 ) -> DataFrame:
     """How central each product is in its store's network of joint purchases, by PageRank."""
-    members = _basket_members(spark, location)
+    baskets = _order_baskets(spark, location)
     return (
-        page_rank(members, iterations, damping)
-        .join(neighbour_counts(members), "item")
+        baskets.page_rank(iterations, damping)
+        .join(baskets.neighbour_counts(), "item")
         .selectExpr("item AS product_key", "store AS datasource", "neighbours", "score")
     )
 
 
-def _basket_members(spark: SparkSession, location: str) -> DataFrame:
-    sales = open_warehouse(spark, location).sales()
-    members = sales.selectExpr("order_key AS basket", "product_key AS item", "datasource AS store")
-    return materialize(members.distinct())
+def _order_baskets(spark: SparkSession, location: str) -> Baskets:
+    sales = open_warehouse(spark, location).sales().select("datasource", "order_key", "product_key")
+    return Baskets(sales.toDF("store", "basket", "item"))

@@ -55,7 +55,7 @@ def buying_habits(warehouse: Warehouse, day: date) -> DataFrame:
                 monetary=total("revenue"),
             )
         )
-        .join(warehouse.gold(DIM_CUSTOMER).selectExpr("customer_key"), "customer_key")
+        .join(warehouse.gold(DIM_CUSTOMER).select("customer_key"), "customer_key")
     )
 
 

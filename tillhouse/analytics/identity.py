@@ -37,7 +37,7 @@ def customer_identity_groups(spark: SparkSession, location: str) -> DataFrame:
     by its least customer key, and an unlinked account is a group of its own.
     """
     customers = open_warehouse(spark, location).gold(DIM_CUSTOMER)
-    accounts = materialize(customers.selectExpr("customer_key", "email", "phone"))
+    accounts = materialize(customers.select("customer_key", "email", "phone"))
     links = shared_contacts(accounts).selectExpr("customer_key AS node", "first_holder AS other")
     groups = connected_components(links).withColumnRenamed("node", "customer_key")
     return accounts.join(groups, "customer_key", "left").selectExpr(
@@ -57,8 +57,9 @@ def link_lookalikes(customers: DataFrame) -> DataFrame:
 
     Case, accents, spaces and punctuation are ignored. Two accounts in one zip code and at one house
     number match if their names are at most a typo apart and their streets sound alike, or if their
-    names are equal and their streets at most a typo apart. A person is all accounts that matches
-    connect. Returns `customer_key`, `linked_key`, `name_similarity` and `address_similarity`.
+    first names are equal and their streets at most a typo apart, since last names change. A person
+    is all accounts that matches connect. Returns `customer_key` and `linked_key`, with a
+    `name_similarity` and an `address_similarity` by which to judge the link.
 
     Matching accounts have a signature in common and are each tied to its first holder, so a crowded
     address or a common name gives one link per account and not one per pair.
@@ -68,13 +69,15 @@ def link_lookalikes(customers: DataFrame) -> DataFrame:
             "customer_key",
             "email",
             "phone",
+            f"{plain_letters('first_name')} AS first_name",
             f"{plain_letters('concat(first_name, last_name)')} AS name",
             f"{plain_letters('address')} AS street",
             "regexp_replace(address, '[^0-9]', '') AS house",
             "trim(zip_code) AS zip_code",
         )
     )
-    people = connected_components(_lookalike_links(accounts.where("name <> '' AND street <> ''")))
+    comparable = accounts.where("first_name <> '' AND street <> ''")
+    people = connected_components(_lookalike_links(comparable))
     links = people.where("node <> component").selectExpr(
         "node AS customer_key", "component AS linked_key"
     )
@@ -100,16 +103,20 @@ def link_lookalikes(customers: DataFrame) -> DataFrame:
 
 
 def _lookalike_links(accounts: DataFrame) -> DataFrame:
-    # An account that is alone at its zip code and house number has no match, and needs no variants.
+    """Tie equal spellings together, and compare them further only where one place has several."""
     place = ["zip_code", "house"]
-    shared_places = accounts.groupBy(*place).count().where("count > 1")
+    spelling = [*place, "street", "first_name", "name"]
+    spellings = materialize(accounts.groupBy(*spelling).agg(*exprs(node="min(customer_key)")))
+    equal = skew_join(accounts, spellings, spelling).selectExpr("node", "customer_key AS other")
+
+    shared_places = spellings.groupBy(*place).count().where("count > 1")
     names, streets = one_typo_variants("name"), one_typo_variants("street")
     signatures = (
-        skew_join(accounts, shared_places, place, "left_semi")
+        skew_join(spellings, shared_places, place, "left_semi")
         .selectExpr(
-            "customer_key AS node",
+            "node",
             *place,
-            f"stack(2, soundex(street), {names}, name, {streets}) AS (fixed_part, variants)",
+            f"stack(2, soundex(street), {names}, first_name, {streets}) AS (fixed_part, variants)",
         )
         .selectExpr("* EXCEPT (variants)", "explode(variants) AS variant")
     )
@@ -119,4 +126,4 @@ def _lookalike_links(accounts: DataFrame) -> DataFrame:
         .agg(*exprs(other="min(node)", holders="count(*)"))
         .where("holders > 1")
     )
-    return skew_join(signatures, shared, signature).selectExpr("node", "other")
+    return equal.union(skew_join(signatures, shared, signature).select("node", "other"))

@@ -115,7 +115,7 @@ def revenue_cube(spark: SparkSession, location: str, lake_root: str | None = Non
     so the cube expands a few thousand totals and not the facts.
     """
     warehouse = open_warehouse(spark, location)
-    states = warehouse.gold(DIM_CUSTOMER).selectExpr("customer_key", "state_code")
+    states = warehouse.gold(DIM_CUSTOMER).select("customer_key", "state_code")
     sales = warehouse.product_sales("category", period=CALENDAR)
     sums = exprs(units="sum(units)", revenue="sum(revenue)")
     dimensions = ("datasource", "year", "category", "state_code")

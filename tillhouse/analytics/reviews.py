@@ -8,6 +8,7 @@ from tillhouse.operators.joins import skew_join
 from tillhouse.plans.silver import REVIEWS
 from tillhouse.plans.star import DIM_PRODUCT
 from tillhouse.plans.warehouse import open_warehouse
+from tillhouse.storage.scratch import materialize
 
 IS_LOW_RATING = "rating <= 2"
 
@@ -50,9 +51,13 @@ def verified_purchase_reviews(spark: SparkSession, location: str) -> DataFrame:
     """
     warehouse = open_warehouse(spark, location)
     pair = ["customer_key", "product_key", "datasource"]
-    purchases = warehouse.sales().groupBy(*pair).agg(*exprs(days="collect_set(order_date)"))
-    reviews = add_keys(
-        warehouse.clean(REVIEWS), {"customer_key": ["customer_id"], "product_key": ["product_id"]}
+    keys = {"customer_key": ["customer_id"], "product_key": ["product_id"]}
+    reviews = add_keys(warehouse.clean(REVIEWS), keys)
+    reviews = materialize(reviews.select("review_id", "rating", "review_date", *pair))
+    purchases = (
+        skew_join(warehouse.sales(), reviews.select(*pair).distinct(), pair, "left_semi")
+        .groupBy(*pair)
+        .agg(*exprs(days="collect_set(order_date)"))
     )
     return (
         skew_join(reviews, purchases, pair, "left")

@@ -17,14 +17,14 @@ from tillhouse.analytics import (
     reviews,
 )
 from tillhouse.jobs import bronze, export, gold, incremental, silver
-from tillhouse.models import demand, propensity, recommendations, segments, texts
+from tillhouse.models import demand, propensity, recommendations, segments, texts, topics
 from tillhouse.quality import integrity, loads, profile, quarantine
 from tillhouse.reports import business, history
 from tillhouse.streaming import live_orders, order_lines, silver_feeds
 
 Query = Callable[..., DataFrame]
 
-TOPICS: dict[str, tuple[Query, ...]] = {
+GROUPS: dict[str, tuple[Query, ...]] = {
     "Bronze": (
         bronze.bronze_source_load,
         bronze.bronze_incremental_extract,
@@ -33,6 +33,7 @@ TOPICS: dict[str, tuple[Query, ...]] = {
     ),
     "Silver": (
         silver.silver_layer_run,
+        silver.silver_backfill,
         silver.silver_customers,
         silver.silver_products,
         silver.silver_orders,
@@ -119,7 +120,7 @@ TOPICS: dict[str, tuple[Query, ...]] = {
         segments.customer_segments,
         texts.review_rating_model,
         texts.product_category_model,
-        texts.review_complaint_topics,
+        topics.review_complaint_topics,
     ),
     "Streams": (
         silver_feeds.stream_customer_history,
@@ -132,4 +133,4 @@ TOPICS: dict[str, tuple[Query, ...]] = {
     ),
 }
 
-QUERIES = {query.__name__: query for queries in TOPICS.values() for query in queries}
+QUERIES = {query.__name__: query for queries in GROUPS.values() for query in queries}

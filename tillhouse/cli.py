@@ -11,7 +11,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.catalog import QUERIES, TOPICS
+from tillhouse.catalog import GROUPS, QUERIES
 from tillhouse.jobs.daily import run_day
 from tillhouse.jobs.notices import webhook
 from tillhouse.jobs.silver import rebuild_from_archive
@@ -51,8 +51,8 @@ def read_connections(path: str) -> dict[str, Database]:
 
 
 def _print_catalog() -> None:
-    for topic, queries in TOPICS.items():
-        print(topic)
+    for group, queries in GROUPS.items():
+        print(group)
         for query in queries:
             print(f"  {query.__name__:34}{inspect.getdoc(query).splitlines()[0]}")
 

@@ -3,11 +3,13 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.functions import exprs
 from tillhouse.functions.dates import date_literal, date_of_key
 from tillhouse.functions.money import TOTAL_TYPE, total
 from tillhouse.jobs.silver import merge_batches
+from tillhouse.operators.joins import skew_join
 from tillhouse.operators.merges import new_rows
 from tillhouse.parallel import for_each, together
 from tillhouse.plans import star
@@ -15,6 +17,7 @@ from tillhouse.plans.calendar import in_calendar
 from tillhouse.plans.silver import ORDER_ITEMS, ORDERS
 from tillhouse.plans.warehouse import Lake
 from tillhouse.sources.folder import SourceFolder, batch_days
+from tillhouse.storage.scratch import materialize
 from tillhouse.storage.table import Table
 
 _MONTHLY_SCHEMA = {
@@ -40,35 +43,57 @@ class GrowingFacts:
         self.lines = lake.silver_table(ORDER_ITEMS)
         line_schema = {name: ORDER_ITEMS.schema[name] for name in star.LINE_COLUMNS}
         self.waiting = lake.table("silver/waiting_order_items", line_schema)
-        self.facts = lake.table("gold/fact_orders_incremental", star.FACT_SCHEMA)
+        fact_schema = {**star.FACT_SCHEMA, "came_after_order": "boolean"}
+        self.facts = lake.table("gold/fact_orders_incremental", fact_schema)
 
     def extend(self, label: str) -> None:
-        """Append the facts that one load completes, once it is merged into orders and lines."""
-        arrived = self.lines.read_load(label).where("NOT is_quarantined")
-        open_lines = arrived.selectExpr(*star.LINE_COLUMNS).union(self.waiting.read(before=label))
-        orders = self.orders.read(through=label)
+        """Append the facts that one load completes, once it is merged into orders and lines.
 
-        def append_facts() -> None:
-            clean_orders = orders.where("NOT is_quarantined").selectExpr(*star.ORDER_COLUMNS)
-            self.facts.append(star.fact_rows(open_lines, clean_orders), label)
+        Most lines come in the same load as their order. Only the others are looked up among the
+        orders stored before, which therefore need no shuffle.
+        """
+        arrived = self.lines.read_load(label).where("NOT is_quarantined")
+        open_lines = arrived.select(*star.LINE_COLUMNS).union(self.waiting.read(before=label))
+        new_orders, old_orders = self.orders.read_load(label), self.orders.read(before=label)
+        others = skew_join(open_lines, _keys(new_orders), ["fk_order_key"], "left_anti")
+        others = materialize(others)
+        facts = _facts(open_lines, new_orders, False).union(_facts(others, old_orders, True))
 
         def keep_waiting() -> None:
             if not self.waiting.holds(label):
-                known = orders.selectExpr("order_key AS fk_order_key")
-                self.waiting.replace(new_rows(known, open_lines, "fk_order_key"), label)
+                self.waiting.replace(new_rows(_keys(old_orders), others, "fk_order_key"), label)
+
+        together(self.spark, lambda: self.facts.append(facts, label), keep_waiting)
+
 
-        together(self.spark, append_facts, keep_waiting)
+def _keys(orders: DataFrame) -> DataFrame:
+    return orders.selectExpr("order_key AS fk_order_key")
+
+
+def _facts(lines: DataFrame, orders: DataFrame, came_after_order: bool) -> DataFrame:
+    clean_orders = orders.where("NOT is_quarantined").select(*star.ORDER_COLUMNS)
+    facts = star.fact_rows(lines, clean_orders)
+    return facts.withColumn("came_after_order", F.lit(came_after_order))
 
 
 def update_monthly_totals(totals: Table, facts: Table, day: date) -> None:
     """Add the facts of one day's load to the previous totals, and store them as of that day."""
     label, order_date = str(day), date_of_key("fk_date_key")
-    month = (f"year({order_date}) AS year", f"month({order_date}) AS month_number")
     added = facts.read_load(label).where(in_calendar(order_date))
-    figures = added.selectExpr(*month, "0L AS total_orders", "line_total AS total_revenue")
-    # An order whose lines come in several loads counts in the first of them.
-    orders = new_rows(facts.read(before=label), added.selectExpr(*month, "order_key"), "order_key")
-    figures = figures.union(orders.distinct().selectExpr("year", "month_number", "1L", "0"))
+    # An order counts in the first load with a fact of it. Only late lines can follow such a load.
+    late = added.where("came_after_order").select("order_key").distinct()
+    counted = skew_join(facts.read(before=label), late, ["order_key"], "left_semi")
+    figures = (
+        added.groupBy("order_key")
+        .agg(*exprs(fk_date_key="max(fk_date_key)", total_revenue="sum(line_total)"))
+        .join(counted.selectExpr("order_key", "true AS is_counted").distinct(), "order_key", "left")
+        .selectExpr(
+            f"year({order_date}) AS year",
+            f"month({order_date}) AS month_number",
+            "if(is_counted, 0L, 1L) AS total_orders",
+            "total_revenue",
+        )
+    )
     if earlier := totals.loads():
         previous = totals.read().where(f"as_of_date = '{earlier[-1].label}'")
         figures = figures.union(previous.drop("as_of_date"))

@@ -1,7 +1,6 @@
 """Merging loads into the stored silver tables."""
 
-import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import Future
 from datetime import date
 
@@ -10,14 +9,16 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_literal
 from tillhouse.operators.columns import stack
-from tillhouse.parallel import JobPool
+from tillhouse.parallel import JobPool, for_each, try_twice
 from tillhouse.plans import silver
 from tillhouse.plans.entity import Entity
 from tillhouse.plans.warehouse import Lake
 from tillhouse.sources.folder import SourceFolder, batch_days, common_rows
 from tillhouse.storage.extract import Extract
+from tillhouse.storage.scratch import materialize
 
-logger = logging.getLogger(__name__)
+MAX_SOURCE_SCANS = 8
+"""With more batches waiting, the source is split by batch once instead of scanned for each."""
 
 # A table is loaded after the tables that its foreign keys point to.
 PREREQUISITES = {
@@ -44,9 +45,11 @@ def merge_batches(lake: Lake, entity: Entity, rows: DataFrame, label_prefix: str
     if "batch_date" not in rows.columns:
         entity.merge(table, rows, label_prefix)
         return
-    for day in batch_days(rows):
-        load = rows.where(f"batch_date = {date_literal(day)}")
-        merge_load(lake, entity, load, f"{label_prefix}{day}")
+    days = [day for day in batch_days(rows) if not table.holds(f"{label_prefix}{day}")]
+    if len(days) > MAX_SOURCE_SCANS:
+        rows = materialize(rows.where(f"batch_date >= {date_literal(days[0])}"), "batch_date")
+    for day in days:
+        entity.merge(table, rows.where(f"batch_date = {date_literal(day)}"), f"{label_prefix}{day}")
     if not table.loads():
         table.append_rows([])
 
@@ -65,11 +68,7 @@ def run_in_order(
     def attempt(entity: Entity, prerequisites: list[Future]) -> None:
         if any(future.exception() for future in prerequisites):
             raise JobSkipped(entity.name)
-        try:
-            job(entity)
-        except Exception:
-            logger.warning("silver job %s failed; trying once more", entity.name, exc_info=True)
-            job(entity)
+        try_twice(f"the silver job for {entity.name}", lambda: job(entity))
 
     runs: dict[Entity, Future] = {}
     with JobPool(spark, len(entities)) as pool:
@@ -88,6 +87,18 @@ def rebuild(lake: Lake, entity: Entity, rows: DataFrame, through: date | None) -
     lake.silver_table(entity).replace(entity.replay(rows), str(through or ""))
 
 
+def fill_empty_tables(lake: Lake, source_dir: str, entities: Iterable[Entity]) -> None:
+    """Give each table that the lake does not have yet all batches of a source folder at once."""
+    folder = SourceFolder(lake.spark, source_dir)
+
+    def fill(entity: Entity) -> None:
+        rows = folder.read_common(entity.sources)
+        days = batch_days(rows) if "batch_date" in rows.columns else []
+        rebuild(lake, entity, rows, max(days, default=None))
+
+    for_each(lake.spark, fill, [e for e in entities if not lake.silver_table(e).loads()])
+
+
 def rebuild_from_archive(lake: Lake, entity: Entity, store_folders: Mapping[str, str]) -> DataFrame:
     """Rebuild a table from the extracts kept in each store's bronze folder, and return it.
 
@@ -126,6 +137,19 @@ def silver_layer_run(
     return row_counts(lake)
 
 
+def silver_backfill(
+    spark: SparkSession, source_dir: str, lake_root: str | None = None
+) -> DataFrame:
+    """Fill a new lake's silver tables in one write each, and count their rows.
+
+    The tables are those of `silver_layer_run`, but years of daily batches cost no more than one
+    batch of the same size. Later batches can be merged on top.
+    """
+    lake = Lake(spark, lake_root)
+    fill_empty_tables(lake, source_dir, silver.SILVER_TABLES)
+    return row_counts(lake)
+
+
 def load_entity(
     spark: SparkSession, source_dir: str, entity: Entity, lake_root: str | None = None
 ) -> DataFrame:

@@ -43,7 +43,7 @@ def classify_text(training: DataFrame, scoring: DataFrame, text: str, label: str
     pass over the data fits. Terms are hashed, so its size depends only on the number of labels.
     """
     examples = materialize(training.selectExpr(text, f"string({label}) AS name"))
-    labels = sorted(row.name for row in examples.selectExpr("name").distinct().collect())
+    labels = sorted(row.name for row in examples.select("name").distinct().collect())
     chances = F.array_repeat(F.lit(1.0), len(labels))
     if len(labels) > 1:
         hashing = HashingTF(inputCol="_terms", outputCol="features", numFeatures=HASHED_TERMS)

@@ -53,7 +53,7 @@ def repeat_purchase_model(
     ]
     training, scoring = (customers.where(f"as_of = {day}") for day in days)
     scored = predict_probability(training, scoring, features, "ordered_again")
-    return scored.selectExpr("customer_key", "past_orders", "ordered_again", "probability")
+    return scored.select("customer_key", "past_orders", "ordered_again", "probability")
 
 
 def refund_risk_model(
@@ -83,4 +83,4 @@ def refund_risk_model(
     )
     features = [f"ln(coalesce(method_rate, {overall}D))", "log1p(greatest(total_amount, 0))"]
     scored = predict_probability(training, scoring, features, "refunded")
-    return scored.selectExpr("order_key", "refunded", "probability")
+    return scored.select("order_key", "refunded", "probability")

@@ -8,20 +8,15 @@ from tillhouse.functions import exprs
 from tillhouse.functions.dates import date_literal
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.running import running_total
+from tillhouse.parallel import for_each
 from tillhouse.plans.star import DIM_CUSTOMER, DIM_PRODUCT
 from tillhouse.plans.warehouse import open_warehouse
 from tillhouse.storage.scratch import materialize
 
 PRIOR_PURCHASES = 3
 """A customer's taste is drawn towards the store's as by this many purchases."""
-
-PLACES_PER_ROW = 1_024
-"""A long run of shelf places is listed in rows of this many, so that no array grows with it."""
-
-# Each product stands on two shelves of its store: that of its category, and one for everything.
-_SHELVES = (
-    "explode(array(struct(datasource, category), struct(datasource, NULL AS category))) AS shelf"
-)
+ROW_LENGTH = 16
+"""A shelf is looked at in rows of this many places, with one bit for each that was bought."""
 
 
 def product_recommendations(
@@ -36,12 +31,13 @@ def product_recommendations(
         warehouse.gold(DIM_CUSTOMER).select("customer_key"),
         ["customer_key"],
     )
-    return recommend(purchases, materialize(products), top)
+    return recommend(*for_each(spark, materialize, (purchases, products)), top)
 
 
 def recommend(purchases: DataFrame, products: DataFrame, top: int) -> DataFrame:
     """Rank `(product_key, datasource, category)` by distinct `(customer_key, product_key)`.
 
+    Each product stands on two shelves of its store: that of its category, and one for everything.
     A customer is taken to pick a shelf, and then a product by its share of that shelf's buyers.
     They pick a category's shelf as often as they have bought from it, and the whole store's shelf
     `PRIOR_PURCHASES` times. A product's score is the resulting chance.
@@ -50,49 +46,65 @@ def recommend(purchases: DataFrame, products: DataFrame, top: int) -> DataFrame:
     follows popularity. Only a shelf's first `top` places, and one more for each purchase from it,
     can therefore reach the list. Scoring these gives exactly what scoring all products would.
     """
-    purchases = materialize(skew_join(purchases, products, ["product_key"]))
-    wanted, places = _wanted_places(purchases, top), _shelf_places(purchases, products)
-    candidates = skew_join(wanted, places, ["shelf", "place"]).selectExpr(
-        "customer_key", "product_key", "pull * buyers AS score", "false AS is_bought"
+    places = materialize(_shelf_places(purchases, products))
+    shelf_rows = places.groupBy("shelf", "row").agg(
+        *exprs(offers="collect_list(struct(place, product_key, store_share, category_share))")
+    )
+    candidates = (
+        skew_join(_wanted_rows(purchases, places, top), shelf_rows, ["shelf", "row"])
+        .selectExpr("customer_key", "visits", "bought", "inline(offers)")
+        .where(f"place < visits + {top} AND bit_get(bought, int(place % {ROW_LENGTH})) = 0")
+        .selectExpr(
+            "customer_key",
+            "product_key",
+            f"{PRIOR_PURCHASES} * store_share + visits * category_share AS score",
+        )
     )
     rank = "row_number() OVER (PARTITION BY customer_key ORDER BY score DESC, product_key)"
+    # A product may come from both of its shelves, so twice as many are kept until those are merged.
     return (
-        candidates.union(purchases.selectExpr("customer_key", "product_key", "0D", "true"))
+        candidates.selectExpr("*", f"{rank} AS list_rank")
+        .where(f"list_rank <= {2 * top}")
         .groupBy("customer_key", "product_key")
-        .agg(*exprs(score="max(score)", is_bought="some(is_bought)"))
-        .where("NOT is_bought")
+        .agg(*exprs(score="max(score)"))
         .selectExpr("customer_key", f"{rank} AS list_rank", "product_key")
         .where(f"list_rank <= {top}")
     )
 
 
 def _shelf_places(purchases: DataFrame, products: DataFrame) -> DataFrame:
-    """Each product's `place` on its two shelves, by its number of `buyers`."""
+    """Each product's `place` on its two shelves, from 0 for the most bought, and its shares."""
     buyers = purchases.groupBy("product_key").count()
     shelved = products.join(buyers, "product_key", "left").selectExpr(
-        "product_key", "coalesce(count, 0) AS buyers", _SHELVES
+        "product_key",
+        "datasource",
+        "coalesce(count, 0) AS buyers",
+        "explode(array(datasource, concat(datasource, '/', category))) AS shelf",
     )
     ranked = running_total(shelved, ["shelf"], ["-buyers", "product_key"], "1")
-    return ranked.selectExpr("shelf", "running_total AS place", "product_key", "buyers")
+    totals = ranked.groupBy("shelf").agg(*exprs(shelf_buyers="greatest(sum(buyers), 1)"))
+    share = "buyers / shelf_buyers"
+    return skew_join(ranked, totals, ["shelf"]).selectExpr(
+        "shelf",
+        "product_key",
+        "running_total - 1 AS place",
+        f"(running_total - 1) DIV {ROW_LENGTH} AS row",
+        f"min({share}) OVER (PARTITION BY product_key) AS store_share",
+        f"if(shelf = datasource, 0, {share}) AS category_share",
+    )
 
 
-def _wanted_places(purchases: DataFrame, top: int) -> DataFrame:
-    """The places that could reach a customer's list, with the shelf's `pull` per buyer."""
-    visits = purchases.selectExpr("customer_key", _SHELVES)
-    shelves = (
-        visits.groupBy("shelf")
-        .agg(*exprs(shelf_buyers="count(*)"))
-        .selectExpr("*", "max(shelf_buyers) OVER (PARTITION BY shelf.datasource) AS store_buyers")
+def _wanted_rows(purchases: DataFrame, places: DataFrame, top: int) -> DataFrame:
+    """The shelf rows that could reach a customer's list, with a mask of the places `bought`."""
+    bought = skew_join(purchases, places, ["product_key"])
+    visit = ["customer_key", "shelf"]
+    masks = bought.groupBy(*visit, "row").agg(
+        *exprs(bought=f"bit_or(shiftleft(1, int(place % {ROW_LENGTH})))")
     )
-    taste = "if(shelf.category IS NULL, 0, count / shelf_buyers)"
-    row_end = f"least(row_start + {PLACES_PER_ROW - 1}, count + {top})"
     return (
-        skew_join(visits.groupBy("customer_key", "shelf").count(), shelves, ["shelf"])
-        .selectExpr("*", f"explode(sequence(1L, count + {top}, {PLACES_PER_ROW}L)) AS row_start")
-        .selectExpr(
-            "customer_key",
-            "shelf",
-            f"{PRIOR_PURCHASES} / store_buyers + {taste} AS pull",
-            f"explode(sequence(row_start, {row_end})) AS place",
-        )
+        bought.groupBy(*visit)
+        .agg(*exprs(visits="count(*)"))
+        .selectExpr("*", f"explode(sequence(0, (visits + {top - 1}) DIV {ROW_LENGTH})) AS row")
+        .join(masks, [*visit, "row"], "left")
+        .fillna({"bought": 0})
     )

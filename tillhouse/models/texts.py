@@ -1,38 +1,16 @@
-"""Models that read review texts and product names."""
+"""Classifiers of review texts and product names."""
 
 from datetime import date
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillhouse.analytics.reviews import IS_LOW_RATING
-from tillhouse.functions import exprs
 from tillhouse.functions.dates import date_literal
-from tillhouse.functions.text import is_filled, quote_text, word_sequence
+from tillhouse.functions.text import is_filled
 from tillhouse.models.learners import classify_text
-from tillhouse.operators.joins import skew_join
 from tillhouse.plans.silver import PRODUCTS, REVIEWS
-from tillhouse.plans.star import DIM_PRODUCT
 from tillhouse.plans.warehouse import open_warehouse
-from tillhouse.storage.frames import small_frame
 from tillhouse.storage.scratch import materialize
 
-VOCABULARY_SIZE = 5_000
-COMPLAINT_LIFT = 1.5
-"""A complaint word is at least this many times as common in low-rated reviews as in the others."""
-TERMS_PER_TOPIC = 4
-
-_TOPIC_SCHEMA = {
-    "category": "string",
-    "topic": "int",
-    "top_terms": "string",
-    "reviews": "bigint",
-    "weight": "double",
-}
-
 
 def review_rating_model(
     spark: SparkSession, location: str, cutoff: date = date(2025, 7, 1)
@@ -74,61 +52,3 @@ def product_category_model(
     return scored.selectExpr(
         "product_key", "category", "array_max(chances).label AS predicted_category"
     )
-
-
-def review_complaint_topics(spark: SparkSession, location: str, topics: int = 8) -> DataFrame:
-    """The recurring topics of low-rated reviews, and their weight in each product category."""
-    warehouse = open_warehouse(spark, location)
-    reviews = warehouse.clean(REVIEWS, "product_id", "datasource", "rating", "review_text")
-    categories = warehouse.gold(DIM_PRODUCT).selectExpr(
-        "src_product_id AS product_id", "datasource", "category"
-    )
-    return complaint_topics(skew_join(reviews, categories, ["product_id", "datasource"]), topics)
-
-
-def complaint_topics(reviews: DataFrame, topics: int) -> DataFrame:
-    """Fit a topic model (LDA) to the complaint words of reviews `(category, rating, review_text)`.
-
-    Returns one row per category and topic. `top_terms` describes the topic, `reviews` counts those
-    that are mainly about it, and `weight` is its mean share, which adds up to 1 per category.
-    """
-    texts = materialize(
-        reviews.where(is_filled("review_text")).selectExpr(
-            "category", f"{IS_LOW_RATING} AS is_low", f"{word_sequence('review_text')} AS words"
-        )
-    )
-    vocabulary = _complaint_words(texts)
-    if not vocabulary:
-        return small_frame(reviews.sparkSession, _TOPIC_SCHEMA)
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
-    complaints = counter.transform(texts.where("is_low"))
-    learner = LDA(k=topics, maxIter=12, subsamplingRate=1.0, learningOffset=1.0, seed=1)
-    model = learner.fit(complaints)
-    descriptions = [
-        ", ".join(vocabulary[index] for index in topic.termIndices)
-        for topic in sorted(model.describeTopics(TERMS_PER_TOPIC).collect())
-    ]
-    return (
-        model.transform(complaints)
-        .select("category", vector_to_array("topicDistribution").alias("shares"))
-        .selectExpr("category", "array_max(shares) AS main", "posexplode(shares) AS (topic, share)")
-        .where("share > 0")
-        .groupBy("category", "topic", F.lit(descriptions)[F.col("topic")].alias("top_terms"))
-        .agg(*exprs(reviews="count_if(share = main)", weight="avg(share)"))
-    )
-
-
-def _complaint_words(texts: DataFrame) -> list[str]:
-    """The model's vocabulary: the commonest words that set low-rated reviews apart."""
-    low, other = texts.selectExpr("count_if(is_low)", "count_if(NOT is_low)").first()
-    stop_words = set(StopWordsRemover.loadDefaultStopWords("english")) - {"no", "not"}
-    words = (
-        texts.selectExpr("is_low", "explode(array_distinct(words)) AS word")
-        .where(f"word NOT IN ({', '.join(map(quote_text, sorted(stop_words)))})")
-        .groupBy("word")
-        .agg(*exprs(low="count_if(is_low)", other="count_if(NOT is_low)"))
-        .where(f"low > 1 AND low / {max(low, 1)} >= {COMPLAINT_LIFT}D * other / {max(other, 1)}")
-        .orderBy(F.desc("low"), "word")
-        .limit(VOCABULARY_SIZE)
-    )
-    return [row.word for row in words.collect()]

@@ -1,13 +1,10 @@
-"""Which items occur together.
-
-The input has one row per `basket` and `item`, with the `store` that both belong to. It is read
-several times, so it should be materialized.
-"""
+"""Which items occur together."""
 
 from pyspark.sql import DataFrame
 
 from tillhouse.functions import exprs
 from tillhouse.operators.joins import skew_join
+from tillhouse.parallel import together
 from tillhouse.storage.scratch import materialize
 
 BLOCK_SIZE = 256
@@ -16,114 +13,147 @@ MASK_BITS = 62
 """So many giants fit into an item's bit mask. Further large baskets are paired block by block."""
 
 
-def frequent_pairs(members: DataFrame, min_baskets: int, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """The pairs of items that share at least `min_baskets` baskets.
+class Baskets:
+    """Rows of a `basket`, an `item` and the `store` of both, prepared for the analyses below.
 
-    Returns `store`, `item_a` < `item_b`, `together`, and each item's `baskets_a` and `baskets_b`.
-    Two facts keep the candidates few, and lose no pair. Both items must be in that many baskets
-    themselves. And the pair must also occur outside a store's `min_baskets - 1` largest baskets, so
-    these giants are never paired up; they only add to the counts of pairs found elsewhere.
-    """
-    items = members.groupBy("store", "item").agg(*exprs(baskets="count(*)"))
-    items = materialize(items.where(f"baskets >= {min_baskets}"))
-    members = skew_join(members, items.select("item"), ["item"], "left_semi")
-    large = _large_members(members, min(min_baskets - 1, MASK_BITS), block_size)
-    pairs = (
-        _pairs_outside_giants(members, large)
-        .selectExpr("item_a", "item_b", "together + shared_giants AS together")
-        .where(f"together >= {min_baskets}")
-    )
-    pairs = skew_join(pairs, items.toDF("store", "item_a", "baskets_a"), ["item_a"])
-    return skew_join(pairs, items.selectExpr("item AS item_b", "baskets AS baskets_b"), ["item_b"])
-
-
-def neighbour_counts(members: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """For each `item` that shares a basket, the number of different `neighbours` it does so with.
-
-    The items of a store's largest basket all neighbour each other, which its size alone tells.
+    Repeated rows count once. Baskets and items are numbered, so that the joins and shuffles that
+    follow move two integers per row instead of two texts.
     """
-    large = _large_members(members, 1, block_size)
-    elsewhere = (
-        _pairs_outside_giants(members, large)
-        .where("shared_giants = 0")
-        .selectExpr("explode(array(item_a, item_b)) AS item", "1L AS neighbours")
-    )
-    in_giant = large.where("giant IS NOT NULL").selectExpr("item", "basket_size - 1")
-    return elsewhere.union(in_giant).groupBy("item").agg(*exprs(neighbours="sum(neighbours)"))
-
-
-def page_rank(members: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """Weighted PageRank within each store, where two items are linked once per shared basket.
-
-    Returns `store`, `item` and `score` for the items that share a basket. No pair is formed: each
-    basket pools what its items give out, and an item receives its baskets' pools less its own part
-    in them. An iteration is thus linear in the rows, however large a basket is.
-    """
-    sizes = members.groupBy("basket").agg(*exprs(others="count(*) - 1")).where("others > 0")
-    members = materialize(skew_join(members, sizes, ["basket"]))
-    items = members.groupBy("store", "item").agg(*exprs(baskets="count(*)", weight="sum(others)"))
-    stores = items.groupBy("store").agg(*exprs(start="1 / count(*)"))
-    scores = materialize(skew_join(items, stores, ["store"]).selectExpr("*", "start AS score"))
-    links = members.select("basket", "item")
-    score = f"(1 - {damping}D) * start + {damping}D * (received - baskets * score / weight)"
-    for _ in range(iterations):
-        given = skew_join(links, scores.selectExpr("item", "score / weight AS part"), ["item"])
-        pools = given.groupBy("basket").agg(*exprs(pool="sum(part)"))
-        scores = materialize(
-            skew_join(links, pools, ["basket"], "left")
-            .groupBy("item")
-            .agg(*exprs(received="sum(pool)"))
-            .join(scores, "item")
-            .selectExpr("* EXCEPT (score, received)", f"{score} AS score")
-        )
-    return scores.select("store", "item", "score")
-
-
-def _large_members(members: DataFrame, giants: int, block_size: int) -> DataFrame:
-    """The members of large baskets, with `basket_size`, `blocks` and the number of a `giant`."""
-    large = (
-        members.groupBy("store", "basket")
-        .agg(*exprs(basket_size="count(*)", blocks=f"int(ceil(count(*) / {block_size}))"))
-        .where("blocks > 1")
-    )
-    place = "row_number() OVER (PARTITION BY store ORDER BY basket_size DESC, basket)"
-    largest = large.selectExpr("basket", f"{place} AS giant").where(f"giant <= {giants}")
-    numbered = large.drop("store").join(largest, "basket", "left")
-    return materialize(skew_join(members, numbered, ["basket"]))
 
+    def __init__(self, rows: DataFrame, block_size: int = BLOCK_SIZE) -> None:
+        self.block_size = block_size
+        members = materialize(rows.select("store", "basket", "item").distinct())
+        self.baskets, self.items = together(
+            rows.sparkSession,
+            lambda: _numbered(members, "basket", count="basket_size"),
+            lambda: _numbered(members, "item", count="baskets"),
+        )
+        shared = skew_join(members, self.baskets.where("basket_size > 1").drop("store"), ["basket"])
+        links = skew_join(shared, self.items.select("item", "item_id"), ["item"])
+        self.links = materialize(links.select("basket_id", "item_id", "basket_size"))
+
+    def frequent_pairs(self, min_baskets: int) -> DataFrame:
+        """The pairs of items that share at least `min_baskets` baskets.
+
+        Returns `store`, `item_a` < `item_b`, `together`, `baskets_a` and `baskets_b`.
+
+        Two facts keep the candidates few, and lose no pair. Both items must be in that many baskets
+        themselves. And the pair must also occur outside a store's `min_baskets - 1` largest
+        baskets, so these giants are never paired up; they only add to pairs found elsewhere.
+        """
+        items = self.items.where(f"baskets >= {min_baskets}")
+        links = skew_join(self.links, items.select("item_id"), ["item_id"], "left_semi")
+        giants = self._giant_links(min(min_baskets - 1, MASK_BITS))
+        pairs = (
+            self._pairs_outside(giants, links)
+            .selectExpr("one", "another", "together + shared_giants AS together")
+            .where(f"together >= {min_baskets}")
+        )
+        described = items.selectExpr("item_id", "struct(item, baskets, store)")
+        for end in ("one", "another"):
+            pairs = skew_join(pairs, described.toDF(end, f"{end}_item"), [end])
+        ordered = "least(one_item, another_item) AS a", "greatest(one_item, another_item) AS b"
+        return pairs.selectExpr("together", *ordered).selectExpr(
+            "a.store",
+            "a.item AS item_a",
+            "b.item AS item_b",
+            "together",
+            "a.baskets AS baskets_a",
+            "b.baskets AS baskets_b",
+        )
 
-def _pairs_outside_giants(members: DataFrame, large: DataFrame) -> DataFrame:
-    """The pairs that other baskets hold, with how many do, `together`, and their `shared_giants`.
+    def neighbour_counts(self) -> DataFrame:
+        """For each `item` that shares a basket, with how many different `neighbours` it does so.
+
+        The items of a store's largest basket all neighbour each other, which its size alone tells.
+        """
+        giants = self._giant_links(1)
+        return (
+            self._pairs_outside(giants, self.links)
+            .where("shared_giants = 0")
+            .selectExpr("explode(array(one, another)) AS item_id", "1L AS neighbours")
+            .union(giants.selectExpr("item_id", "basket_size - 1"))
+            .groupBy("item_id")
+            .agg(*exprs(neighbours="sum(neighbours)"))
+            .join(self.items, "item_id")
+            .select("item", "neighbours")
+        )
 
-    A large basket is cut into blocks, and each pair of blocks is a group of its own. So the work of
-    one basket spreads over the cluster, and no group holds more than about two blocks.
-    """
-    small = skew_join(members, large.select("basket").distinct(), ["basket"], "left_anti")
-    pairs = (
-        small.selectExpr("basket", "item", "1 AS blocks")
-        .union(large.where("giant IS NULL").select("basket", "item", "blocks"))
-        .selectExpr(
-            "basket",
-            "item",
-            "pmod(hash(item), blocks) AS block",
-            "explode(sequence(0, blocks - 1)) AS partner",
+    def page_rank(self, iterations: int, damping: float) -> DataFrame:
+        """Weighted PageRank within each store, where two items are linked once per shared basket.
+
+        Returns `store`, `item` and `score` for the items that share a basket. No pair is formed:
+        each basket pools what its items give out, and an item receives its baskets' pools less its
+        own part in them. An iteration is thus linear in the rows, however large a basket is.
+        """
+        items = (
+            self.links.groupBy("item_id")
+            .agg(*exprs(pools="count(*)", weight="sum(basket_size - 1)"))
+            .join(self.items.drop("baskets"), "item_id")
+        )
+        stores = items.groupBy("store").agg(*exprs(start="1 / count(*)"))
+        scores = materialize(skew_join(items, stores, ["store"]).selectExpr("*", "start AS score"))
+        score = f"(1 - {damping}D) * start + {damping}D * (received - pools * score / weight)"
+        for _ in range(iterations):
+            parts = scores.selectExpr("item_id", "score / weight AS part")
+            given = skew_join(self.links, parts, ["item_id"], "left")
+            pools = given.groupBy("basket_id").agg(*exprs(pool="sum(part)"))
+            scores = materialize(
+                skew_join(self.links, pools, ["basket_id"], "left")
+                .groupBy("item_id")
+                .agg(*exprs(received="sum(pool)"))
+                .join(scores, "item_id")
+                .selectExpr("* EXCEPT (score, received)", f"{score} AS score")
+            )
+        return scores.select("store", "item", "score")
+
+    def _giant_links(self, giants: int) -> DataFrame:
+        """The links of each store's largest baskets, if they are large, numbered as `giant`."""
+        place = "row_number() OVER (PARTITION BY store ORDER BY basket_size DESC, basket)"
+        largest = (
+            self.baskets.where(f"basket_size > {self.block_size}")
+            .selectExpr("basket_id", f"{place} AS giant")
+            .where(f"giant <= {giants}")
         )
-        .groupBy(*exprs("basket", low="least(block, partner)", high="greatest(block, partner)"))
-        .agg(
-            *exprs(
-                low_items="collect_list(if(block <= partner, item, NULL))",
-                high_items="collect_list(if(block >= partner, item, NULL))",
+        large_links = self.links.where(f"basket_size > {self.block_size}")
+        return materialize(skew_join(large_links, largest, ["basket_id"]))
+
+    def _pairs_outside(self, giants: DataFrame, links: DataFrame) -> DataFrame:
+        """The ids `one` and `another` that other baskets hold `together`, and `shared_giants`.
+
+        A large basket is cut into blocks, and each pair of blocks is a group of its own. So the
+        work of one basket spreads over the cluster, and no group holds more than about two blocks.
+        """
+        pairs = (
+            skew_join(links, giants.select("basket_id").distinct(), ["basket_id"], "left_anti")
+            .selectExpr("*", f"int(ceil(basket_size / {self.block_size})) AS blocks")
+            .selectExpr(
+                "basket_id",
+                "item_id",
+                "pmod(hash(item_id), blocks) AS block",
+                "explode(sequence(0, blocks - 1)) AS other",
+            )
+            .groupBy(*exprs("basket_id", low="least(block, other)", high="greatest(block, other)"))
+            .agg(
+                *exprs(
+                    low_items="collect_list(if(block <= other, item_id, NULL))",
+                    high_items="collect_list(if(block >= other, item_id, NULL))",
+                )
             )
+            .selectExpr("low = high AS is_same_block", "high_items", "explode(low_items) AS x")
+            .selectExpr("is_same_block", "x", "explode(high_items) AS y")
+            .where("x < y OR NOT is_same_block")
+            .groupBy(*exprs(one="least(x, y)", another="greatest(x, y)"))
+            .agg(*exprs(together="count(*)"))
         )
-        .selectExpr("low = high AS is_same_block", "high_items", "explode(low_items) AS one")
-        .selectExpr("is_same_block", "one", "explode(high_items) AS another")
-        .where("one < another OR NOT is_same_block")
-        .groupBy(*exprs(item_a="least(one, another)", item_b="greatest(one, another)"))
-        .agg(*exprs(together="count(*)"))
-    )
-    in_giants = large.where("giant IS NOT NULL")
-    masks = in_giants.groupBy("item").agg(*exprs(giants="bit_or(shiftleft(1L, giant))"))
-    for item in ("item_a", "item_b"):
-        pairs = skew_join(pairs, masks.toDF(item, f"{item}_giants"), [item], "left")
-    shared = "coalesce(bit_count(item_a_giants & item_b_giants), 0)"
-    return pairs.selectExpr("item_a", "item_b", "together", f"{shared} AS shared_giants")
+        masks = giants.groupBy("item_id").agg(*exprs(giants="bit_or(shiftleft(1L, giant))"))
+        for end in ("one", "another"):
+            pairs = skew_join(pairs, masks.toDF(end, f"{end}_giants"), [end], "left")
+        shared = "coalesce(bit_count(one_giants & another_giants), 0)"
+        return pairs.selectExpr("one", "another", "together", f"{shared} AS shared_giants")
+
+
+def _numbered(members: DataFrame, column: str, count: str) -> DataFrame:
+    """Each value of a column with its number of rows and an id. Storing them fixes the ids."""
+    values = members.groupBy("store", column).agg(*exprs(f"count(*) AS {count}"))
+    return materialize(values.selectExpr("*", f"monotonically_increasing_id() AS {column}_id"))

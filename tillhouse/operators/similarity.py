@@ -25,7 +25,7 @@ def best_jaccard_matches(seekers: DataFrame, offers: DataFrame, threshold: Fract
     if threshold <= Fraction(SIGNATURE_WORDS - 1, SIGNATURE_WORDS):
         raise ValueError(f"a threshold of {threshold} admits pairs that share no signature")
     sets = seekers.selectExpr("true AS is_seeker", "id", "words").union(
-        offers.selectExpr("false", "id", "words")
+        offers.selectExpr("false AS is_seeker", "id", "words")
     )
     signatures = _signatures(materialize(_rarest_first(sets)), threshold)
     sought, shape = signatures.where("is_seeker"), ["signature", "tail", "size"]

@@ -1,5 +1,6 @@
-"""Submitting independent Spark jobs side by side."""
+"""Submitting independent Spark jobs side by side, and trying them again."""
 
+import logging
 from collections.abc import Callable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
 from typing import TypeVar
@@ -7,6 +8,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+logger = logging.getLogger(__name__)
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -35,3 +38,12 @@ def for_each(
 def together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """Run different jobs at once."""
     return for_each(spark, lambda job: job(), jobs)
+
+
+def try_twice(name: str, job: Callable[[], Result]) -> Result:
+    """Run a job that is safe to repeat, and once more if it fails."""
+    try:
+        return job()
+    except Exception:
+        logger.warning("%s failed; trying once more", name, exc_info=True)
+        return job()

@@ -96,7 +96,7 @@ class Entity(ABC):
 
     def _stored_matches(self, table: Table, rows: DataFrame) -> DataFrame:
         keys = add_keys(rows, self.composed_keys).selectExpr(self.key).distinct()
-        return table.read(matching=keys)
+        return table.read_matching(keys)
 
     def _only(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         return rows.selectExpr(*(columns or self.schema))

@@ -36,6 +36,8 @@ class GoldTable:
     expectations: tuple[Expectation, ...] = ()
     is_stamped: bool = False
     """Whether stored rows also carry `refreshed_at`."""
+    sorted_by: str | None = None
+    """Each file is sorted by this column, so that a filter on it skips most of the file."""
 
     @property
     def stored_schema(self) -> Schema:
@@ -150,6 +152,7 @@ FACT_ORDERS = GoldTable(
         Expectation("positive_amount", "line_total > 0", "warn"),
     ),
     is_stamped=True,
+    sorted_by="fk_date_key",
 )
 
 GOLD_TABLES = (DIM_CUSTOMER, DIM_PRODUCT, DIM_CATEGORY, DIM_DATE, FACT_ORDERS)

@@ -12,12 +12,11 @@ from tillhouse.functions.text import name_list
 from tillhouse.jobs.load_logs import FIRST_WATERMARK
 from tillhouse.operators.columns import add_keys, stack
 from tillhouse.operators.joins import skew_join
-from tillhouse.plans.entity import Entity, HistoryEntity
+from tillhouse.plans.entity import Entity
 from tillhouse.plans.silver import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from tillhouse.plans.warehouse import Replay
 from tillhouse.sources.folder import SourceFolder
 from tillhouse.sources.schemas import BATCHED_STORE_TABLES, SourceTable
-from tillhouse.storage.frames import small_frame
 from tillhouse.storage.scratch import materialize
 
 
@@ -43,24 +42,20 @@ def merge_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _tallies(replay: Replay, entity: Entity) -> DataFrame:
     """Rows whose columns add up to the figures of `merge_metrics`."""
-    name, offered = f"'{entity.name}' AS table_name", "1L" if entity.recency else "source_rows"
-    arrivals = (
-        add_keys(replay.source_rows(entity), entity.composed_keys)
-        .groupBy(entity.key, "batch_date")
-        .agg(*exprs(source_rows="count(*)"))
-    )
-    columns = (name, "batch_date", "source_rows", f"source_rows - {offered} AS duplicate_rows")
-    if not isinstance(entity, HistoryEntity):
-        is_first = f"batch_date = min(batch_date) OVER (PARTITION BY {entity.key})"
-        inserted = f"if({is_first}, {offered}, 0) AS inserted_rows"
-        return arrivals.selectExpr(*columns, inserted, "0L AS expired_rows")
+    rows = add_keys(replay.source_rows(entity), entity.composed_keys)
+    if entity.recency:
+        counts = exprs(source_rows="count(*)", duplicate_rows="count(*) - 1")
+        arrivals = rows.groupBy(entity.key, "batch_date").agg(*counts).drop(entity.key)
+    else:
+        arrivals = rows.selectExpr("batch_date", "1L AS source_rows", "0L AS duplicate_rows")
     opened_and_closed = (
         f"stack(2, {utc_day('inserted_date')}, 1L, 0L,"
         f" {utc_day('modified_date')}, 0L, if(is_current, 0L, 1L))"
         " AS (batch_date, inserted_rows, expired_rows)"
     )
-    versions = replay.silver(entity).selectExpr(name, opened_and_closed)
-    return arrivals.selectExpr(*columns).unionByName(versions, allowMissingColumns=True)
+    stored = replay.silver(entity, "inserted_date", "modified_date", "is_current")
+    tallies = arrivals.unionByName(stored.selectExpr(opened_and_closed), allowMissingColumns=True)
+    return tallies.withColumn("table_name", F.lit(entity.name))
 
 
 def watermark_missed_rows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -68,18 +63,17 @@ def watermark_missed_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
     A skipped row is lost unless the same content also arrived in time in another batch.
     """
-    rows = _arrivals(SourceFolder(spark, source_dir))
+    folder = SourceFolder(spark, source_dir)
+    watermarks = ", ".join(date_literal(day) for run in _runs(folder) for day in run)
+    rows = _contents(folder).selectExpr(
+        "*", f"changed_on < map({watermarks})[batch_date] AS is_skipped"
+    )
     identity = ["table_name", "fingerprint", "content"]
-    # Few rows are skipped, so only they are grouped by content; the others are looked up in them.
+    # Few rows are skipped, so only they, and rows with their fingerprints, are compared in full.
     skipped = materialize(rows.where("is_skipped").groupBy(*identity, "batch_date").count())
-    recovered = skew_join(
-        rows.where("NOT is_skipped"),
-        skipped.selectExpr("table_name", "fingerprint", "content AS skipped_content"),
-        ["table_name", "fingerprint"],
-        "left_semi",
-        "content = skipped_content",
-    )
-    lost = skipped.join(recovered.select(*identity).distinct(), identity, "left_anti")
+    fingerprints = skipped.select("fingerprint")
+    in_time = skew_join(rows.where("NOT is_skipped"), fingerprints, ["fingerprint"], "left_semi")
+    lost = skipped.join(in_time.select(*identity).distinct(), identity, "left_anti")
     return (
         rows.selectExpr("table_name", "batch_date", "is_skipped", "0L AS lost")
         .union(lost.selectExpr("table_name", "batch_date", "boolean(NULL)", "count"))
@@ -105,11 +99,11 @@ def watermark_lookback_options(
     folder = SourceFolder(spark, source_dir)
     runs = ", ".join(
         f"struct({date_literal(day)} AS day, {date_literal(watermark)} AS watermark)"
-        for day, watermark in _runs(folder) or [(FIRST_WATERMARK, FIRST_WATERMARK)]
+        for day, watermark in _runs(folder)
     )
     copies_it = "run.day >= batch_date AND changed_on >= run.watermark - lookback_days"
     return (
-        stack(_contents(folder, table) for table in BATCHED_STORE_TABLES)
+        _contents(folder)
         .groupBy("table_name", "batch_date", "changed_on")
         .count()
         .withColumn("lookback_days", F.explode(F.lit(list(lookbacks))))
@@ -126,28 +120,24 @@ def watermark_lookback_options(
 
 
 def _runs(folder: SourceFolder) -> list[tuple[date, date]]:
-    """Each run day with its watermark, which is the run day before."""
-    days = folder.run_days()
+    """Each run day with its watermark, which is the run day before. There is at least one."""
+    days = folder.run_days() or [FIRST_WATERMARK]
     return list(zip(days, [FIRST_WATERMARK, *days], strict=False))
 
 
-def _contents(folder: SourceFolder, table: SourceTable) -> DataFrame:
-    """A table's rows in a shape that all tables share."""
-    own_names = {common: own for own, common in table.renames.items()}
-    columns = [name for name in table.schema if name != "batch_date"]
-    texts = ", ".join(f"string({name})" for name in columns)
-    return folder.read(table).selectExpr(
-        f"'{table.name}' AS table_name",
-        "batch_date",
-        f"{own_names.get('modified_date') or own_names['insert_date']} AS changed_on",
-        f"xxhash64({name_list(columns)}) AS fingerprint",
-        f"array({texts}) AS content",
-    )
+def _contents(folder: SourceFolder) -> DataFrame:
+    """The rows of all growing store tables, in one shape."""
 
+    def shaped(table: SourceTable) -> DataFrame:
+        own_names = {common: own for own, common in table.renames.items()}
+        columns = [name for name in table.schema if name != "batch_date"]
+        texts = ", ".join(f"string({name})" for name in columns)
+        return folder.read(table).selectExpr(
+            f"'{table.name}' AS table_name",
+            "batch_date",
+            f"{own_names.get('modified_date') or own_names['insert_date']} AS changed_on",
+            f"xxhash64({name_list(columns)}) AS fingerprint",
+            f"array({texts}) AS content",
+        )
 
-def _arrivals(folder: SourceFolder) -> DataFrame:
-    """All rows, marked if their own run skips them. The broadcast side has one row per run."""
-    runs = small_frame(folder.spark, {"batch_date": "date", "watermark": "date"}, _runs(folder))
-    rows = stack(_contents(folder, table) for table in BATCHED_STORE_TABLES)
-    marked = "changed_on < watermark AS is_skipped"
-    return rows.join(F.broadcast(runs), "batch_date").selectExpr("*", marked)
+    return stack(map(shaped, BATCHED_STORE_TABLES))

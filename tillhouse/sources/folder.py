@@ -1,6 +1,6 @@
 """Source tables kept as Parquet, one file or folder `<table>.parquet` each."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,8 @@ from tillhouse.sources.schemas import BATCHED_STORE_TABLES, SourceTable
 from tillhouse.storage.files import literal_path
 from tillhouse.storage.frames import ddl
 
+PORTION_BYTES = 256 * 2**30
+
 
 class SchemaMismatch(ValueError):
     """A source table lacks a declared column or has an undeclared one."""
@@ -33,7 +35,7 @@ def common_rows(table: SourceTable, rows: DataFrame) -> DataFrame:
 
 def batch_days(*frames: DataFrame) -> list[date]:
     """The distinct batch dates of some tables, ascending: one value per scheduled run."""
-    days = stack(rows.selectExpr("batch_date") for rows in frames).distinct()
+    days = stack(rows.select("batch_date") for rows in frames).distinct()
     return sorted(row.batch_date for row in days.collect())
 
 
@@ -57,15 +59,20 @@ class SourceFolder:
         """Twin tables stacked in the common model."""
         return stack(for_each(self.spark, lambda one: common_rows(one, self.read(one)), tables))
 
-    def stream_common(self, tables: Iterable[SourceTable]) -> DataFrame:
-        """Like `read_common`, as a stream of the files that are there and those still to come."""
-        return stack(common_rows(table, self._stream(table)) for table in tables)
+    def stream_common(self, tables: Iterable[SourceTable], in_portions: bool = False) -> DataFrame:
+        """Like `read_common`, as a stream of the files that are there and those still to come.
+
+        By default each step takes all waiting files, which keeps batches whole. A job that does not
+        need that can take a backlog `in_portions`, and so lose less work when it stops.
+        """
+        options = {"maxBytesPerTrigger": PORTION_BYTES} if in_portions else {}
+        return stack(common_rows(table, self._stream(table, options)) for table in tables)
 
     def run_days(self) -> list[date]:
         """The days on which the stores delivered rows."""
         return batch_days(*for_each(self.spark, self.read, BATCHED_STORE_TABLES))
 
-    def _stream(self, table: SourceTable) -> DataFrame:
+    def _stream(self, table: SourceTable, options: Mapping[str, int]) -> DataFrame:
         # A stream takes a plain path for a folder; as a pattern, it may also name a single file.
         pattern = f"{literal_path(self.path)}/{{{table.name}.parquet}}"
-        return self.spark.readStream.schema(ddl(table.schema)).parquet(pattern)
+        return self.spark.readStream.schema(ddl(table.schema)).options(**options).parquet(pattern)

@@ -27,14 +27,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute rows once and cut their lineage, in a way that survives the loss of executors.
 
     Unlike a checkpoint, a Parquet copy lets later steps read single columns and tells Spark its
     true size for choosing joins. The copy lies in a new folder, which goes when the program ends.
+    With `partition_by`, a filter on that column reads only the matching files.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "rows")
-    rows.write.parquet(folder)
+    if partition_by:
+        rows = rows.hint("rebalance", partition_by)
+    rows.write.parquet(folder, partitionBy=partition_by)
     Files(spark, folder).remove_at_exit(folder)
     return spark.read.schema(rows.schema).parquet(literal_path(folder))

@@ -30,8 +30,8 @@ class Table:
 
     A load counts once an empty file of its name is in `_commits`. Each attempt writes a folder of
     its own, so an interrupted one is never seen and never in the way. The table consists of its
-    newest full load and all later ones. With a `key`, a later row replaces the earlier one of that
-    key, so that an update writes only the rows it changes.
+    newest full load and all later ones. With a `key`, which is never null, a later row replaces
+    the earlier one of that key, so that an update writes only the rows it changes.
 
     A label names the input of a load and makes a retry harmless. It is a run day, or a series and
     a position in it, such as "stream.000000007". The labels of one series must ascend.
@@ -49,13 +49,9 @@ class Table:
         self.key = tuple(key)
         self._files = Files(spark, path)
 
-    def loads(self, *, before: str | None = None, through: str | None = None) -> list[Load]:
-        """The loads that make up the table, oldest first: now, or before or just after a label."""
-        loads = self._committed()
-        if before is not None:
-            loads = [load for load in loads if load.label < before]
-        if through is not None:
-            loads = [load for load in loads if load.label <= through]
+    def loads(self, before: str | None = None) -> list[Load]:
+        """The loads that make up the table, now or as it was before a label; oldest first."""
+        loads = [load for load in self._committed() if before is None or load.label < before]
         start = max((i for i, load in enumerate(loads) if load.kind == FULL), default=0)
         return loads[start:]
 
@@ -66,22 +62,24 @@ class Table:
             for load in self._series_of(label)
         )
 
-    def read(
-        self,
-        *,
-        before: str | None = None,
-        through: str | None = None,
-        matching: DataFrame | None = None,
-    ) -> DataFrame:
-        """The table's rows; none before the first load. See `loads` on looking back.
-
-        `matching` holds values of key columns. It narrows the table to these before replaced rows
-        are weeded out, so that a merge sorts only the keys that it touches.
+    def read(self, before: str | None = None) -> DataFrame:
+        """The table's rows, now or as they were before a label; none before the first load.
+
+        Replaced rows are found by the keys of the later loads. While those are few, the bulk of
+        the table is read without a shuffle.
         """
-        loads = self.loads(before=before, through=through)
+        loads = self.loads(before)
         rows = self._scan(loads)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
+        if self.key and len(loads) > 1:
+            later = self._scan(loads[1:])
+            same_key = [rows[name] == later[name] for name in self.key]
+            rows = rows.join(later, [*same_key, rows[LOAD_COLUMN] < later[LOAD_COLUMN]], "anti")
+        return rows.drop(LOAD_COLUMN)
+
+    def read_matching(self, keys: DataFrame) -> DataFrame:
+        """The rows with some values of key columns, so that a merge sorts only what it touches."""
+        loads = self.loads()
+        rows = self._scan(loads).join(keys, keys.columns, "left_semi")
         if self.key and len(loads) > 1:
             rows = keep_latest(rows, self.key, [LOAD_COLUMN])
         return rows.drop(LOAD_COLUMN)

@@ -13,6 +13,7 @@ from tillhouse.operators.rules import flag_defects
 from tillhouse.parallel import together
 from tillhouse.plans.entity import Entity
 from tillhouse.plans.silver import ORDER_ITEMS, ORDERS
+from tillhouse.plans.star import FACT_SCHEMA
 from tillhouse.plans.warehouse import Lake
 from tillhouse.sources.folder import SourceFolder
 from tillhouse.storage.table import Table
@@ -65,7 +66,8 @@ def stream_order_status(
 ) -> DataFrame:
     """Bring the table of each order's latest status up to date, and return it."""
     lake, folder = Lake(spark, lake_root), SourceFolder(spark, source_dir)
-    start_order_status(lake, folder.stream_common(ORDERS.sources)).awaitTermination()
+    feed = folder.stream_common(ORDERS.sources, in_portions=True)
+    start_order_status(lake, feed).awaitTermination()
     return order_status_table(lake).read()
 
 
@@ -103,7 +105,7 @@ def stream_fact_orders(
     lake, folder = Lake(spark, lake_root), SourceFolder(spark, source_dir)
     feeds = folder.stream_common(ORDERS.sources), folder.stream_common(ORDER_ITEMS.sources)
     start_facts(lake, *feeds).awaitTermination()
-    return GrowingFacts(lake).facts.read()
+    return GrowingFacts(lake).facts.read().select(*FACT_SCHEMA)
 
 
 def quarantine_rate_table(lake: Lake) -> Table:
@@ -142,6 +144,6 @@ def stream_quarantine_rates(
 ) -> DataFrame:
     """Bring the weekly shares of defective orders and lines up to date, and return them."""
     lake, folder = Lake(spark, lake_root), SourceFolder(spark, source_dir)
-    feeds = {entity: folder.stream_common(entity.sources) for entity in (ORDERS, ORDER_ITEMS)}
+    feeds = {e: folder.stream_common(e.sources, in_portions=True) for e in (ORDERS, ORDER_ITEMS)}
     start_quarantine_rates(lake, feeds).awaitTermination()
     return quarantine_rate_table(lake).read()

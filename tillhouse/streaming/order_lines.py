@@ -58,7 +58,8 @@ def stream_order_items_dedup(
 ) -> DataFrame:
     """Pass the waiting order lines on to storage without repeats, and return all stored lines."""
     lake, folder = Lake(spark, lake_root), SourceFolder(spark, source_dir)
-    start_deduplication(lake, folder.stream_common(ORDER_ITEMS.sources)).awaitTermination()
+    feed = folder.stream_common(ORDER_ITEMS.sources, in_portions=True)
+    start_deduplication(lake, feed).awaitTermination()
     return distinct_line_table(lake).read()
 
 
@@ -79,7 +80,7 @@ def start_product_totals(
         new = add_keys(counted.read_load(label), {"product_key": ["product_id"]}).selectExpr(
             *totals.key, "1L AS line_count", "quantity AS units", "line_total AS revenue"
         )
-        touched = totals.read(matching=new.selectExpr(*totals.key).distinct())
+        touched = totals.read_matching(new.selectExpr(*totals.key).distinct())
         sums = exprs(*(f"sum({name}) AS {name}" for name in ("line_count", "units", "revenue")))
         totals.append(new.unionByName(touched).groupBy(*totals.key).agg(*sums), label)
 
@@ -92,7 +93,8 @@ def stream_daily_product_revenue(
 ) -> DataFrame:
     """Bring the daily totals per product up to date with the order-line feed, and return them."""
     lake, folder = Lake(spark, lake_root), SourceFolder(spark, source_dir)
-    start_product_totals(lake, folder.stream_common(ORDER_ITEMS.sources)).awaitTermination()
+    feed = folder.stream_common(ORDER_ITEMS.sources, in_portions=True)
+    start_product_totals(lake, feed).awaitTermination()
     return product_day_table(lake).read()
 
 
@@ -103,7 +105,7 @@ def _append_unseen(table: Table, rows: DataFrame, label: str) -> None:
     """
     unseen = rows.selectExpr(*table.schema).distinct()
     if table.loads():
-        days = [date_literal(day) for (day,) in rows.selectExpr("insert_date").distinct().collect()]
+        days = [date_literal(day) for (day,) in rows.select("insert_date").distinct().collect()]
         seen = table.read().where(f"insert_date IN ({', '.join(days) or 'NULL'})")
         unseen = (
             rows.selectExpr(*table.schema, "true AS is_new")
