@@ -28,9 +28,9 @@ from tillhouse import cli
 from tillhouse.catalog import QUERIES
 from tillhouse.jobs import notices
 from tillhouse.jobs.daily import run_day, run_summaries
-from tillhouse.plans.silver import CUSTOMERS, LATEST_ORDERS, ORDER_ITEMS, ORDERS, PRODUCTS
+from tillhouse.plans.silver import CUSTOMERS, LATEST_ORDERS, ORDER_ITEMS, ORDERS, PRODUCTS, REVIEWS
 from tillhouse.plans.warehouse import Lake
-from tillhouse.storage.table import Table
+from tillhouse.storage.table import FULL, Table
 
 SIZES_AFTER_DAY_2 = [
     ("audit_log", 20, 0, None),
@@ -125,11 +125,12 @@ def test_a_failed_day_is_reported_and_finished_by_the_next_run(spark, source, la
     assert rows_of(run_day(spark, source, lake.root, DAY_2).drop("run_date")) == SIZES_AFTER_DAY_2
 
 
-def test_a_table_rebuilt_from_the_archive_equals_the_merged_one(spark, source, loaded):
-    merged = rows_of(loaded.silver(PRODUCTS))
-    cli.main(["rebuild", source, loaded.root, PRODUCTS.name], spark)
-    assert len(loaded.silver_table(PRODUCTS).loads()) == 1
-    assert rows_of(loaded.silver(PRODUCTS)) == merged
+@pytest.mark.parametrize("entity", [PRODUCTS, ORDER_ITEMS, REVIEWS], ids=lambda entity: entity.name)
+def test_a_table_rebuilt_from_the_archive_equals_the_merged_one(spark, source, loaded, entity):
+    merged = rows_of(loaded.silver(entity))
+    cli.main(["rebuild", source, loaded.root, entity.name], spark)
+    assert [load.kind for load in loaded.silver_table(entity).loads()] == [FULL]
+    assert rows_of(loaded.silver(entity)) == merged
 
 
 def test_compaction_keeps_the_rows_and_lists_the_replaced_folders(spark, loaded, capsys):

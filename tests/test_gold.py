@@ -1,3 +1,4 @@
+import os
 from collections import Counter
 
 import pytest
@@ -16,6 +17,7 @@ from tests.support.sources import (
 from tillhouse.jobs import gold
 from tillhouse.jobs.incremental import GrowingFacts, monthly_revenue_incremental
 from tillhouse.plans.star import FACT_ORDERS
+from tillhouse.plans.warehouse import Lake
 from tillhouse.quality.integrity import gold_fact_preview
 from tillhouse.storage.table import Table
 
@@ -53,7 +55,9 @@ def test_facts_need_a_clean_line_and_order_but_only_warn_about_amounts(spark, la
     assert lake.gold_table(FACT_ORDERS).read().where("refreshed_at IS NOT NULL").count() == 2
 
 
-def test_sql_readers_see_each_refresh_under_the_same_name(spark, lake, tmp_path):
+@pytest.mark.parametrize("spelled", [os.path.abspath, os.path.relpath])
+def test_sql_readers_see_each_refresh_under_the_same_name(spark, tmp_path, spelled):
+    lake = Lake(spark, spelled(tmp_path / "the lake"))
     source, name = write_sources(tmp_path / "source"), f"{lake.database}.dim_customer"
     for customers, day in enumerate([DAY_1, DAY_2], start=1):
         add_sources(source, a_customers=[customer(f"C{customers}", day)])

@@ -86,6 +86,7 @@ def test_an_extract_is_archived_under_the_day_that_replaces_it(spark, tmp_path):
         (0, "archive/2025/06/30/orders", DAY_1),
         (2, "orders", DAY_2),
     ]
+    assert rows_of(extract.read(DAY_1)) == [("a", 0)]
     assert rows_of(extract.read(DAY_2)) == [("a", 2)]
     assert rows_of(extract.read(DAY_3)) == []
 

@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.catalog import GROUPS, QUERIES
 from tillhouse.jobs.daily import run_day
 from tillhouse.jobs.notices import webhook
-from tillhouse.jobs.silver import rebuild_from_archive
-from tillhouse.jobs.upkeep import compact_lake
-from tillhouse.plans.silver import CUSTOMERS, OPTIONAL_TABLES, ORDER_ITEMS, ORDERS, PRODUCTS
+from tillhouse.jobs.upkeep import compact_lake, restore_table
+from tillhouse.plans.silver import CATEGORIES, OPTIONAL_TABLES, SILVER_TABLES
 from tillhouse.plans.warehouse import Lake
 from tillhouse.reports.views import register_views
 from tillhouse.session import build_session
@@ -24,7 +23,8 @@ from tillhouse.sources.database import Database
 from tillhouse.sources.load_config import active_entries, read_load_config
 
 _OPTIONAL = {entity.name: entity for entity in OPTIONAL_TABLES}
-_REBUILDABLE = {e.name: e for e in (CUSTOMERS, PRODUCTS, ORDERS, ORDER_ITEMS)} | _OPTIONAL
+# The categories come whole with every run, so they never need rebuilding.
+_REBUILDABLE = {e.name: e for e in SILVER_TABLES if e is not CATEGORIES} | _OPTIONAL
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -89,13 +89,9 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
-    lake, entity = Lake(spark, options.lake), _REBUILDABLE[options.table]
-    folders = {
-        entry.table.datasource: lake.extract(entry.target_path, entry.table).store_folder
-        for entry in active_entries(read_load_config(spark, options.source))
-        if entry.table in entity.sources
-    }
-    print(f"{entity.name}: {rebuild_from_archive(lake, entity, folders).count()} rows")
+    entries = active_entries(read_load_config(spark, options.source))
+    rows = restore_table(Lake(spark, options.lake), entries, _REBUILDABLE[options.table])
+    print(f"{options.table}: {rows.count()} rows")
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:

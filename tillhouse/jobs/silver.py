@@ -99,10 +99,13 @@ def fill_empty_tables(lake: Lake, source_dir: str, entities: Iterable[Entity]) -
     for_each(lake.spark, fill, [e for e in entities if not lake.silver_table(e).loads()])
 
 
-def rebuild_from_archive(lake: Lake, entity: Entity, store_folders: Mapping[str, str]) -> DataFrame:
+def rebuild_from_archive(
+    lake: Lake, entity: Entity, store_folders: Mapping[str | None, str]
+) -> DataFrame:
     """Rebuild a table from the extracts kept in each store's bronze folder, and return it.
 
-    The stores' extracts of one run day form one load. `store_folders` is keyed by datasource.
+    The stores' extracts of one run day form one load. `store_folders` is keyed by datasource, or
+    by None for the review files, which belong to no store.
     """
     frames, days = [], []
     for source in (source for source in entity.sources if source.datasource in store_folders):

@@ -1,15 +1,33 @@
 """Housekeeping for a lake, to be run while no load is in progress."""
 
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame
+
+from tillhouse.jobs.bronze import review_extract
 from tillhouse.jobs.daily import run_summaries
 from tillhouse.jobs.gold import expectation_log
 from tillhouse.jobs.load_logs import AuditLog
+from tillhouse.jobs.silver import rebuild_from_archive
 from tillhouse.parallel import for_each
+from tillhouse.plans.entity import Entity
 from tillhouse.plans.silver import OPTIONAL_TABLES, SILVER_TABLES
 from tillhouse.plans.star import GOLD_TABLES
 from tillhouse.plans.warehouse import Lake
+from tillhouse.sources.load_config import LoadEntry
 from tillhouse.storage.table import Table
 
 
+def restore_table(lake: Lake, entries: Iterable[LoadEntry], entity: Entity) -> DataFrame:
+    """Rebuild a lost silver table from the bronze folders that the load entries fill."""
+    folders = {
+        entry.table.datasource: lake.extract(entry.target_path, entry.table).store_folder
+        for entry in entries
+        if entry.table in entity.sources
+    }
+    return rebuild_from_archive(lake, entity, {**folders, None: review_extract(lake).store_folder})
+
+
 def compact_lake(lake: Lake) -> list[str]:
     """Rewrite the scheduled run's tables as one load each, and list the folders now unused.
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from tillhouse.functions import exprs
 from tillhouse.functions.text import name_list, quote_name
 from tillhouse.operators.joins import skew_join
+from tillhouse.storage.scratch import materialize
 
 
 def new_rows(stored: DataFrame, load: DataFrame, key: str) -> DataFrame:
@@ -30,9 +31,10 @@ def replay_inserts(loads: DataFrame, key: str) -> DataFrame:
     """Every row of each key's first load, repeats within that load included.
 
     A window would bring all rows of a key into one task. This aggregates the keys instead, and
-    joins back only those few that came in more than one load.
+    joins back only those that came in more than one load. These are stored first, so that Spark
+    knows their size and leaves the rows unshuffled if they are few.
     """
-    resent = (
+    resent = materialize(
         loads.groupBy(key)
         .agg(*exprs(_first_load="min(inserted_date)", _last_load="max(inserted_date)"))
         .where("_first_load < _last_load")

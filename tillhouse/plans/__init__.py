@@ -1 +1 @@
-"""What the silver and gold tables contain, as lazy DataFrame plans. The jobs write them."""
+"""What the silver and gold tables contain, as DataFrame plans. The jobs write them."""

@@ -41,10 +41,11 @@ class Extract:
         return self._files.exists(f"{self.live_path}/{RUN_MARKER}{run_day}")
 
     def read(self, run_day: date) -> DataFrame:
-        """The live extract if it belongs to that run day, and else no rows."""
+        """The extract that a run day wrote, live or archived; no rows if it wrote none."""
+        folders = [self.name]
         if not self.holds(run_day):
-            return small_frame(self.spark, self.schema)
-        return self.spark.read.schema(ddl(self.schema)).parquet(literal_path(self.live_path))
+            folders = [extract.folder for extract in self.stored() if extract.run_day == run_day]
+        return self._scan(folders) if folders else small_frame(self.spark, self.schema)
 
     def replace(self, rows: DataFrame, run_day: date) -> None:
         """Write a new extract aside, then archive the live one and put the new one in its place.
@@ -81,13 +82,15 @@ class Extract:
         labels = {"folder": "string", "run_day": "date"}
         if not stored:
             return small_frame(self.spark, {**self.schema, **labels})
-        paths = [literal_path(f"{self.store_folder}/{extract.folder}") for extract in stored]
         # The five folders above a file are those of an archived extract, or end in the live one.
         above = "substring_index(substring_index(_metadata.file_path, '/', -6), '/', 5)"
         folder = f"if({above} LIKE 'archive/____/__/__/%', {above}, {quote_text(self.name)})"
         return (
-            self.spark.read.schema(ddl(self.schema))
-            .parquet(*paths)
+            self._scan([extract.folder for extract in stored])
             .selectExpr("*", f"{folder} AS folder")
             .join(small_frame(self.spark, labels, stored), "folder")
         )
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        paths = [literal_path(f"{self.store_folder}/{folder}") for folder in folders]
+        return self.spark.read.schema(ddl(self.schema)).parquet(*paths)
