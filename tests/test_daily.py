@@ -27,7 +27,7 @@ from tests.support.sources import (
 from tillhouse import cli
 from tillhouse.catalog import QUERIES
 from tillhouse.jobs import notices
-from tillhouse.jobs.daily import run_day, run_summaries
+from tillhouse.jobs.daily import catch_up, run_day, run_summaries
 from tillhouse.plans.silver import CUSTOMERS, LATEST_ORDERS, ORDER_ITEMS, ORDERS, PRODUCTS, REVIEWS
 from tillhouse.plans.warehouse import Lake
 from tillhouse.storage.table import FULL, Table
@@ -96,6 +96,7 @@ def test_only_the_table_of_latest_orders_follows_a_status_change(loaded):
 def test_starting_a_finished_day_again_changes_nothing(spark, source, loaded):
     files = set(Path(loaded.root).rglob("*"))
     assert rows_of(run_day(spark, source, loaded.root, DAY_2).drop("run_date")) == SIZES_AFTER_DAY_2
+    assert catch_up(spark, source, loaded.root).count() == 2 * len(SIZES_AFTER_DAY_2)
     assert set(Path(loaded.root).rglob("*")) == files
 
 

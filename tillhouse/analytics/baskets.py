@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.functions import exprs
 from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.joins import skew_join
+from tillhouse.parallel import together
 from tillhouse.plans.warehouse import open_warehouse
+from tillhouse.storage.scratch import materialize
 
 
 def basket_pairs(spark: SparkSession, location: str, min_orders: int = 3) -> DataFrame:
@@ -32,10 +34,13 @@ def product_copurchase_rank(
 ) -> DataFrame:
     """How central each product is in its store's network of joint purchases, by PageRank."""
     baskets = _order_baskets(spark, location)
-    return (
-        baskets.page_rank(iterations, damping)
-        .join(baskets.neighbour_counts(), "item")
-        .selectExpr("item AS product_key", "store AS datasource", "neighbours", "score")
+    scores, neighbours = together(
+        spark,
+        lambda: baskets.page_rank(iterations, damping),
+        lambda: materialize(baskets.neighbour_counts()),
+    )
+    return scores.join(neighbours, "item").selectExpr(
+        "item AS product_key", "store AS datasource", "neighbours", "score"
     )
 
 

@@ -21,7 +21,10 @@ _MERITS = {"r_score": "-recency_days", "f_score": "frequency", "m_score": "monet
 
 
 def customer_cohort_retention(spark: SparkSession, location: str) -> DataFrame:
-    """How many of the customers who first ordered in a month order again in each later month."""
+    """How many of the customers who first ordered in a month order again in each later month.
+
+    A customer's orders are folded into the set of their months, which the calendar bounds.
+    """
     cohort = "PARTITION BY datasource, cohort_month"
     return (
         open_warehouse(spark, location)

@@ -81,6 +81,7 @@ def link_lookalikes(customers: DataFrame) -> DataFrame:
     links = people.where("node <> component").selectExpr(
         "node AS customer_key", "component AS linked_key"
     )
+    # An account has two contacts at most.
     contacts = (
         shared_contacts(accounts)
         .groupBy("customer_key")

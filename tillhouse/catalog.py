@@ -16,7 +16,7 @@ from tillhouse.analytics import (
     revenue,
     reviews,
 )
-from tillhouse.jobs import bronze, export, gold, incremental, silver
+from tillhouse.jobs import bronze, daily, export, gold, incremental, silver
 from tillhouse.models import demand, propensity, recommendations, segments, texts, topics
 from tillhouse.quality import integrity, loads, profile, quarantine
 from tillhouse.reports import business, history
@@ -25,6 +25,7 @@ from tillhouse.streaming import live_orders, order_lines, silver_feeds
 Query = Callable[..., DataFrame]
 
 GROUPS: dict[str, tuple[Query, ...]] = {
+    "All layers": (daily.catch_up,),
     "Bronze": (
         bronze.bronze_source_load,
         bronze.bronze_incremental_extract,

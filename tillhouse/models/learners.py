@@ -12,6 +12,8 @@ from tillhouse.functions.text import word_sequence
 from tillhouse.storage.scratch import materialize
 
 HASHED_TERMS = 2**16
+MAX_WEIGHTS = 2**22
+"""With many labels, terms share fewer hash slots, so that a model stays within this size."""
 
 
 def predict_probability(
@@ -40,19 +42,19 @@ def classify_text(training: DataFrame, scoring: DataFrame, text: str, label: str
     """Add `chances` to `scoring`: an array of `(chance, label)`, empty without training rows.
 
     The model is naive Bayes over all words and pairs of neighbouring words of the text, which one
-    pass over the data fits. Terms are hashed, so its size depends only on the number of labels.
+    pass over the data fits. Another pass finds the labels, so `training` should be materialized.
     """
-    examples = materialize(training.selectExpr(text, f"string({label}) AS name"))
+    examples = training.selectExpr(text, f"string({label}) AS name")
     labels = sorted(row.name for row in examples.select("name").distinct().collect())
-    chances = F.array_repeat(F.lit(1.0), len(labels))
     if len(labels) > 1:
-        hashing = HashingTF(inputCol="_terms", outputCol="features", numFeatures=HASHED_TERMS)
+        slots = max(1, min(HASHED_TERMS, MAX_WEIGHTS // len(labels)))
+        hashing = HashingTF(inputCol="_terms", outputCol="features", numFeatures=slots)
         indexed = StringIndexerModel.from_labels(labels, "name", "label").transform(examples)
         model = NaiveBayes(smoothing=0.1).fit(hashing.transform(_with_terms(indexed, text)))
         scored = model.transform(hashing.transform(_with_terms(scoring, text)))
         chances = vector_to_array("probability")
     else:
-        scored = scoring
+        scored, chances = scoring, F.array_repeat(F.lit(1.0), len(labels))
     names = F.lit(labels).cast("array<string>")
     labelled = F.arrays_zip(chances.alias("chance"), names.alias("label"))
     return scored.select(*scoring.columns, labelled.alias("chances"))

@@ -20,7 +20,7 @@ def review_rating_model(
     The prediction is the expected rating. Where it lies far from the actual one, the stars probably
     contradict the words.
     """
-    reviews = (
+    reviews = materialize(
         open_warehouse(spark, location)
         .clean(REVIEWS, "review_id", "rating", "review_text", "review_date")
         .where(is_filled("review_text"))
