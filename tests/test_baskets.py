@@ -14,7 +14,7 @@ _chance = random.Random(1)
 BASKETS = [
     [f"{store}{item:02d}" for item in _chance.sample(range(40), size)]
     for store in "ab"
-    for size in (30, 25, 18, 12, 9, *(_chance.randint(1, 4) for _ in range(25)))
+    for size in (30, 25, 18, 12, 9, 8, 7, 7, 6, 6, 5, *(_chance.randint(1, 4) for _ in range(25)))
 ]
 TOGETHER = Counter(pair for basket in BASKETS for pair in permutations(basket, 2))
 
@@ -55,10 +55,13 @@ def test_page_rank(members):
     assert dict(rows_of(ranks, "item", "score")) == pytest.approx(scores)
 
 
-def test_a_giant_basket_is_not_paired_up(spark):
-    # Its five billion pairs would keep this test from ever finishing.
-    giant = spark.range(100_000).selectExpr("0L AS basket", "id AS item", "'a' AS store")
-    others = spark.range(4).selectExpr("1 + id DIV 2", "id % 2", "'a'")
-    baskets = Baskets(giant.union(others))
-    assert rows_of(baskets.frequent_pairs(3), "item_a", "item_b", "together") == [(0, 1, 3)]
-    assert rows_of(baskets.neighbour_counts().groupBy("neighbours").count()) == [(99_999, 100_000)]
+def test_giant_baskets_are_not_paired_up(spark):
+    # Their ten billion pairs would keep this test from ever finishing.
+    first = spark.range(100_000).selectExpr("0L AS basket", "id AS item", "'a' AS store")
+    second = spark.range(50_000, 150_000).selectExpr("1L", "id", "'a'")
+    small = spark.range(50_000, 50_002).selectExpr("2L", "id", "'a'")
+    baskets = Baskets(first.union(second).union(small))
+    pairs = rows_of(baskets.frequent_pairs(3), "item_a", "item_b", "together")
+    assert pairs == [(50_000, 50_001, 3)]
+    neighbours = rows_of(baskets.neighbour_counts().groupBy("neighbours").count())
+    assert neighbours == [(99_999, 100_000), (149_999, 50_000)]

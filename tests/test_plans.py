@@ -1,15 +1,17 @@
 """The shapes of plan that decide whether a job holds up on large, skewed tables."""
 
 import re
+from collections import Counter
 from datetime import date
 
 import pytest
 
 from tests.support.results import executed_plan, rows_of, settings
+from tests.support.sources import line, order, write_sources
 from tillhouse.functions.dates import Period
 from tillhouse.jobs.gold import gold_layer_run
 from tillhouse.operators.dedup import keep_latest
-from tillhouse.operators.joins import skew_join
+from tillhouse.operators.joins import hot_keys, salted_join, skew_join
 from tillhouse.operators.merges import new_rows
 from tillhouse.plans.warehouse import Lake, Replay
 from tillhouse.reports.business import report_store_comparison
@@ -42,6 +44,13 @@ def shuffle_keys(plan):
     return re.findall(r"Exchange hashpartitioning\((\w+)", plan)
 
 
+def largest_task_share(rows):
+    every_partition = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(rows.sparkSession, NO_BROADCASTS | every_partition):
+        sizes = Counter(rows_of(rows, "spark_partition_id()"))
+    return max(sizes.values()) / sizes.total()
+
+
 def test_a_hot_key_is_split_even_between_aggregations_on_it(spark, skewed):
     joined = skew_join(skewed, skewed.groupBy("key").count(), ["key"])
     result = joined.groupBy("key").agg({"count": "sum", "payload": "max"})
@@ -50,6 +59,22 @@ def test_a_hot_key_is_split_even_between_aggregations_on_it(spark, skewed):
         assert rows_of(result, "max(`sum(count)`)", "count(*)") == [(30_000**2, 60_001)]
 
 
+def test_a_salted_key_is_spread_evenly_and_loses_no_row(spark, skewed):
+    hot = hot_keys(skewed, "key")
+    assert hot == [0]
+    joined = salted_join(skewed, spark.range(90_000).toDF("key"), "key", hot, spread_by="payload")
+    assert largest_task_share(joined) < 0.16
+    assert rows_of(joined, "count(*)", "count(DISTINCT payload)") == [(90_000, 90_000)]
+
+
+def test_the_lines_of_a_huge_order_are_joined_by_many_tasks(spark, tmp_path):
+    lines = [line(f"L{number}", "S1") for number in range(4_000)]
+    source = write_sources(tmp_path, a_orders=[order("S1")], a_order_items=lines)
+    sales = Replay(spark, source).sales()
+    assert largest_task_share(sales) < 0.2
+    assert sales.count() == len(lines)
+
+
 def test_each_task_drops_its_duplicates_before_the_shuffle(skewed):
     plan = executed_plan(keep_latest(skewed, ["key"], ["payload"]))
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)

@@ -9,7 +9,7 @@ from tillhouse.functions import exprs
 from tillhouse.functions.dates import date_literal, date_of_key
 from tillhouse.functions.money import TOTAL_TYPE, total
 from tillhouse.jobs.silver import merge_batches
-from tillhouse.operators.joins import skew_join
+from tillhouse.operators.joins import hot_keys, skew_join
 from tillhouse.operators.merges import new_rows
 from tillhouse.parallel import for_each, together
 from tillhouse.plans import star
@@ -55,9 +55,13 @@ class GrowingFacts:
         arrived = self.lines.read_load(label).where("NOT is_quarantined")
         open_lines = arrived.select(*star.LINE_COLUMNS).union(self.waiting.read(before=label))
         new_orders, old_orders = self.orders.read_load(label), self.orders.read(before=label)
-        others = skew_join(open_lines, _keys(new_orders), ["fk_order_key"], "left_anti")
-        others = materialize(others)
-        facts = _facts(open_lines, new_orders, False).union(_facts(others, old_orders, True))
+        unmatched = skew_join(open_lines, _keys(new_orders), ["fk_order_key"], "left_anti")
+        others, hot = together(
+            self.spark, lambda: materialize(unmatched), lambda: hot_keys(open_lines, "fk_order_key")
+        )
+        facts = _facts(open_lines, new_orders, hot, late=False).union(
+            _facts(others, old_orders, hot, late=True)
+        )
 
         def keep_waiting() -> None:
             if not self.waiting.holds(label):
@@ -70,10 +74,10 @@ def _keys(orders: DataFrame) -> DataFrame:
     return orders.selectExpr("order_key AS fk_order_key")
 
 
-def _facts(lines: DataFrame, orders: DataFrame, came_after_order: bool) -> DataFrame:
+def _facts(lines: DataFrame, orders: DataFrame, hot: list[str], *, late: bool) -> DataFrame:
     clean_orders = orders.where("NOT is_quarantined").select(*star.ORDER_COLUMNS)
-    facts = star.fact_rows(lines, clean_orders)
-    return facts.withColumn("came_after_order", F.lit(came_after_order))
+    facts = star.as_facts(star.lines_with_orders(lines, clean_orders, hot))
+    return facts.withColumn("came_after_order", F.lit(late))
 
 
 def update_monthly_totals(totals: Table, facts: Table, day: date) -> None:

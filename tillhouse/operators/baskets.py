@@ -11,6 +11,8 @@ BLOCK_SIZE = 256
 """A basket with more items than this is large, and is never gathered in one task."""
 MASK_BITS = 62
 """So many giants fit into an item's bit mask. Further large baskets are paired block by block."""
+NEIGHBOUR_GIANTS = 8
+"""So many giants a store has when neighbours are counted, which looks at every possible mask."""
 
 
 class Baskets:
@@ -65,14 +67,24 @@ class Baskets:
     def neighbour_counts(self) -> DataFrame:
         """For each `item` that shares a basket, with how many different `neighbours` it does so.
 
-        The items of a store's largest basket all neighbour each other, which its size alone tells.
+        Items that share one of a store's largest baskets are counted by their masks, not in pairs.
         """
-        giants = self._giant_links(1)
+        giants = self._giant_links(NEIGHBOUR_GIANTS)
+        masks = _masks(giants)
+        overlapping = (
+            masks.groupBy(*exprs("store", theirs="giants"))
+            .count()
+            .selectExpr("*", f"explode(sequence(1L, {2**NEIGHBOUR_GIANTS - 1})) AS giants")
+            .where("giants & theirs <> 0")
+            .groupBy("store", "giants")
+            .agg(*exprs(neighbours="sum(count) - 1"))
+        )
+        in_giants = skew_join(masks, overlapping, ["store", "giants"])
         return (
             self._pairs_outside(giants, self.links)
             .where("shared_giants = 0")
             .selectExpr("explode(array(one, another)) AS item_id", "1L AS neighbours")
-            .union(giants.selectExpr("item_id", "basket_size - 1"))
+            .union(in_giants.select("item_id", "neighbours"))
             .groupBy("item_id")
             .agg(*exprs(neighbours="sum(neighbours)"))
             .join(self.items, "item_id")
@@ -112,7 +124,7 @@ class Baskets:
         place = "row_number() OVER (PARTITION BY store ORDER BY basket_size DESC, basket)"
         largest = (
             self.baskets.where(f"basket_size > {self.block_size}")
-            .selectExpr("basket_id", f"{place} AS giant")
+            .selectExpr("basket_id", "store", f"{place} AS giant")
             .where(f"giant <= {giants}")
         )
         large_links = self.links.where(f"basket_size > {self.block_size}")
@@ -146,13 +158,19 @@ class Baskets:
             .groupBy(*exprs(one="least(x, y)", another="greatest(x, y)"))
             .agg(*exprs(together="count(*)"))
         )
-        masks = giants.groupBy("item_id").agg(*exprs(giants="bit_or(shiftleft(1L, giant))"))
+        masks = _masks(giants).select("item_id", "giants")
         for end in ("one", "another"):
             pairs = skew_join(pairs, masks.toDF(end, f"{end}_giants"), [end], "left")
         shared = "coalesce(bit_count(one_giants & another_giants), 0)"
         return pairs.selectExpr("one", "another", "together", f"{shared} AS shared_giants")
 
 
+def _masks(giant_links: DataFrame) -> DataFrame:
+    """For each item in a giant, `giants`: one bit for each giant that holds it."""
+    items = giant_links.groupBy("item_id", "store")
+    return items.agg(*exprs(giants="bit_or(shiftleft(1L, giant - 1))"))
+
+
 def _numbered(members: DataFrame, column: str, count: str) -> DataFrame:
     """Each value of a column with its number of rows and an id. Storing them fixes the ids."""
     values = members.groupBy("store", column).agg(*exprs(f"count(*) AS {count}"))

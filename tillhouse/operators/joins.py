@@ -1,4 +1,4 @@
-"""A join for keys that may be very unevenly spread."""
+"""Joins for keys that may be very unevenly spread."""
 
 from collections.abc import Sequence
 
@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import name_list, quote_name
 
+MAX_HOT_KEYS = 50
+"""A key is hot if it is on one in this many rows, so there cannot be more hot keys than that."""
+SALTS = 1_024
+"""Into how many parts the rows of a hot key are split."""
+
 
 def skew_join(
     rows: DataFrame,
@@ -34,3 +39,27 @@ def skew_join(
         how,
     )
     return joined.drop("_key_hash", *renames.values())
+
+
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """The keys that are worth salting, from one pass that shuffles only fixed-size sketches."""
+    top = f"approx_top_k({quote_name(key)}, {MAX_HOT_KEYS}, {20 * MAX_HOT_KEYS})"
+    commonest, total = rows.selectExpr(top, "count(*)").first()
+    return [value for value, count in commonest if count >= max(total / MAX_HOT_KEYS, SALTS)]
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: str, hot: Sequence, spread_by: str
+) -> DataFrame:
+    """An inner `skew_join` that spreads the rows of the `hot` keys from the start.
+
+    Adaptive execution steps in only once a partition holds hundreds of megabytes. Here the rows of
+    a hot key are split by a hash of the column `spread_by`, and its lookup rows are repeated for
+    every part. Which keys count as hot makes no difference to the result.
+    """
+    if not hot:
+        return skew_join(rows, lookup, [key])
+    parts = F.when(F.col(key).isin(*hot), SALTS).otherwise(1)
+    spread = rows.withColumn("_salt", F.pmod(F.hash(spread_by), parts))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return skew_join(spread, repeated, [key, "_salt"]).drop("_salt")

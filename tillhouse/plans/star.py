@@ -7,8 +7,9 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.dates import date_key
-from tillhouse.operators.joins import skew_join
+from tillhouse.operators.joins import salted_join
 from tillhouse.operators.rules import Expectation
+from tillhouse.parallel import together
 from tillhouse.plans.calendar import calendar_days
 from tillhouse.plans.entity import Entity
 from tillhouse.plans.silver import CATEGORIES, CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
@@ -23,6 +24,9 @@ class Silver(Protocol):
     def clean(self, entity: Entity, *columns: str) -> DataFrame:
         """The entity's current rows that are not quarantined."""
 
+    def hot_orders(self) -> list[str]:
+        """The keys of the orders that hold a large share of all lines."""
+
 
 @dataclass(frozen=True, kw_only=True, eq=False)
 class GoldTable:
@@ -127,25 +131,34 @@ ORDER_KEY_COLUMNS = ("order_key", "fk_customer_key", "order_date", "datasource")
 ORDER_COLUMNS = (*ORDER_KEY_COLUMNS, "total_amount", "payment_method", "order_status")
 
 
-def lines_with_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
+def lines_with_orders(lines: DataFrame, orders: DataFrame, hot: Sequence[str] = ()) -> DataFrame:
     """Give each silver line the columns of its order. Lines without one drop out."""
-    return skew_join(lines.withColumnRenamed("fk_order_key", "order_key"), orders, ["order_key"])
+    lines = lines.withColumnRenamed("fk_order_key", "order_key")
+    return salted_join(lines, orders, "order_key", hot, spread_by="order_item_key")
+
 
+def clean_sales(silver: Silver, order_columns: Sequence[str]) -> DataFrame:
+    """All clean lines that have a clean order, with some of its columns."""
+    lines, orders, hot = together(
+        silver.spark,
+        lambda: silver.clean(ORDER_ITEMS, *LINE_COLUMNS),
+        lambda: silver.clean(ORDERS, *order_columns),
+        silver.hot_orders,
+    )
+    return lines_with_orders(lines, orders, hot)
 
-def fact_rows(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """The fact rows that clean silver lines and clean silver orders give."""
+
+def as_facts(sales: DataFrame) -> DataFrame:
+    """Lines with their orders, in the columns of the fact table."""
     derived = {"fk_date_key": date_key("order_date"), "order_total_amount": "total_amount"}
-    columns = [f"{derived.get(name, name)} AS {name}" for name in FACT_SCHEMA]
-    return lines_with_orders(lines, orders).selectExpr(*columns)
+    return sales.selectExpr(*(f"{derived.get(name, name)} AS {name}" for name in FACT_SCHEMA))
 
 
 FACT_ORDERS = GoldTable(
     name="fact_orders",
     comment="Sales, with one row for each clean line of a clean order",
     schema=FACT_SCHEMA,
-    candidates=lambda silver: fact_rows(
-        silver.clean(ORDER_ITEMS, *LINE_COLUMNS), silver.clean(ORDERS, *ORDER_COLUMNS)
-    ),
+    candidates=lambda silver: as_facts(clean_sales(silver, ORDER_COLUMNS)),
     expectations=(
         Expectation("valid_order", "order_key IS NOT NULL"),
         Expectation("valid_customer", "fk_customer_key IS NOT NULL"),

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions import exprs
 from tillhouse.functions.dates import Period, date_key, date_literal, date_of_key, is_within
-from tillhouse.operators.joins import skew_join
+from tillhouse.operators.columns import add_keys
+from tillhouse.operators.joins import hot_keys, skew_join
 from tillhouse.operators.rules import drop_violations
+from tillhouse.parallel import together
 from tillhouse.plans import star
 from tillhouse.plans.entity import Entity, HistoryEntity
 from tillhouse.plans.silver import ORDER_ITEMS, ORDERS
@@ -54,6 +56,10 @@ class Warehouse(ABC):
         rows = self.current(entity, *columns, "is_quarantined")
         return rows.where("NOT is_quarantined").drop("is_quarantined")
 
+    @abstractmethod
+    def hot_orders(self) -> list[str]:
+        """The keys of the orders that hold a large share of all lines."""
+
     @abstractmethod
     def gold(self, table: GoldTable) -> DataFrame:
         """The rows of a table of the star."""
@@ -105,26 +111,28 @@ class Replay(Warehouse):
     def current(self, entity: Entity, *columns: str) -> DataFrame:
         return entity.replay_current(self.source_rows(entity), columns)
 
+    def hot_orders(self) -> list[str]:
+        lines = add_keys(self.source_rows(ORDER_ITEMS), ORDER_ITEMS.composed_keys)
+        return hot_keys(lines, "fk_order_key")
+
     def gold(self, table: GoldTable) -> DataFrame:
         return drop_violations(table.candidates(self), table.expectations)
 
     def sales(self, period: Period | None = None) -> DataFrame:
-        lines = self.clean(ORDER_ITEMS, *star.LINE_COLUMNS)
-        rows = star.lines_with_orders(lines, self._orders(period))
+        rows = _qualifying(star.clean_sales(self, star.ORDER_KEY_COLUMNS), period)
         return rows.selectExpr(*_ORDER_VIEW, *_LINE_VIEW)
 
     def order_sales(self, *details: str, period: Period | None = None) -> DataFrame:
+        lines, orders = together(
+            self.spark,
+            lambda: self.clean(ORDER_ITEMS, "fk_order_key", "line_total"),
+            lambda: self.clean(ORDERS, *star.ORDER_KEY_COLUMNS, *details),
+        )
         # Summed first, the lines meet their orders one to one and in the partitions they are in.
-        lines = self.clean(ORDER_ITEMS, "fk_order_key", "line_total")
         sums = lines.groupBy(*exprs(order_key="fk_order_key")).agg(*exprs(*_ORDER_SUMS))
-        orders = self._orders(period, *details).selectExpr(*_ORDER_VIEW, *details)
+        orders = _qualifying(orders, period).selectExpr(*_ORDER_VIEW, *details)
         return orders.join(sums, "order_key")
 
-    def _orders(self, period: Period | None, *details: str) -> DataFrame:
-        orders = self.clean(ORDERS, *star.ORDER_KEY_COLUMNS, *details)
-        orders = drop_violations(orders, FACT_ORDERS.expectations)
-        return orders.where(is_within("order_date", *period)) if period else orders
-
 
 class Lake(Warehouse):
     """The stored layers below one root: `landing`, `bronze`, `silver`, `gold` and `audit`.
@@ -171,6 +179,9 @@ class Lake(Warehouse):
             return self.silver(entity, *columns)
         return self.silver(entity).where("is_current").selectExpr(*(columns or ["*"]))
 
+    def hot_orders(self) -> list[str]:
+        return hot_keys(self.silver(ORDER_ITEMS), "fk_order_key")
+
     def gold(self, table: GoldTable) -> DataFrame:
         return _loaded(self.gold_table(table)).drop("refreshed_at")
 
@@ -201,6 +212,12 @@ def open_warehouse(spark: SparkSession, location: str) -> Warehouse:
     return Replay(spark, location)
 
 
+def _qualifying(rows: DataFrame, period: Period | None) -> DataFrame:
+    """The rows whose order the fact table admits, and that fall within the period."""
+    rows = drop_violations(rows, FACT_ORDERS.expectations)
+    return rows.where(is_within("order_date", *period)) if period else rows
+
+
 def _loaded(table: Table) -> DataFrame:
     """A report on a table that no job has written would look like a report on no business."""
     if not table.loads():
