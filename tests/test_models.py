@@ -20,6 +20,7 @@ from tests.support.sources import (
     write_sources,
 )
 from tillhouse.catalog import GROUPS
+from tillhouse.models import learners
 from tillhouse.models.demand import forecast_units
 from tillhouse.models.propensity import refund_risk_model, repeat_purchase_model
 from tillhouse.models.recommendations import PRIOR_PURCHASES, recommend
@@ -159,3 +160,25 @@ def test_complaints_about_different_things_get_different_topics(spark):
     assert set(garden[1]) <= {"parcel", "came", "late", "courier", "lost"}
     assert set(home[1]) == {"battery", "died", "charger", "overheats"}
     assert garden[2] == home[2] == 30
+
+
+def test_every_complaint_counts_however_many_words_there_are(spark):
+    reviews = spark.range(12_001).selectExpr(
+        "if(id < 10000, 'Home', 'Garden') AS category",
+        "1 AS rating",
+        "concat('fault', id DIV 2) AS review_text",
+    )
+    mentions = complaint_topics(reviews, topics=2).groupBy("category").sum("mentions")
+    assert rows_of(mentions) == [("Garden", 2_001), ("Home", 10_000)]
+
+
+def test_many_labels_get_the_same_features_and_too_many_are_refused(spark, monkeypatch):
+    def report_width(learner, examples):
+        raise InterruptedError(examples.first().features.size)
+
+    monkeypatch.setattr(learners.NaiveBayes, "fit", report_width)
+    named = spark.range(600).selectExpr("id", "concat('word', id) AS title")
+    with pytest.raises(InterruptedError, match=str(learners.HASHED_TERMS)):
+        learners.classify_text(named.where("id < 500"), named, "title", "id")
+    with pytest.raises(ValueError, match="too many"):
+        learners.classify_text(named, named, "title", "id")

@@ -12,8 +12,8 @@ from tillhouse.functions.text import word_sequence
 from tillhouse.storage.scratch import materialize
 
 HASHED_TERMS = 2**16
-MAX_WEIGHTS = 2**22
-"""With many labels, terms share fewer hash slots, so that a model stays within this size."""
+MAX_LABELS = 512
+"""A text model has a weight per label and hashed term, and each executor holds it: up to 256 MB."""
 
 
 def predict_probability(
@@ -45,10 +45,11 @@ def classify_text(training: DataFrame, scoring: DataFrame, text: str, label: str
     pass over the data fits. Another pass finds the labels, so `training` should be materialized.
     """
     examples = training.selectExpr(text, f"string({label}) AS name")
-    labels = sorted(row.name for row in examples.select("name").distinct().collect())
+    labels = sorted(row.name for row in examples.select("name").distinct().take(MAX_LABELS + 1))
+    if len(labels) > MAX_LABELS:
+        raise ValueError(f"{label} has over {MAX_LABELS} values, too many for one model")
     if len(labels) > 1:
-        slots = max(1, min(HASHED_TERMS, MAX_WEIGHTS // len(labels)))
-        hashing = HashingTF(inputCol="_terms", outputCol="features", numFeatures=slots)
+        hashing = HashingTF(inputCol="_terms", outputCol="features", numFeatures=HASHED_TERMS)
         indexed = StringIndexerModel.from_labels(labels, "name", "label").transform(examples)
         model = NaiveBayes(smoothing=0.1).fit(hashing.transform(_with_terms(indexed, text)))
         scored = model.transform(hashing.transform(_with_terms(scoring, text)))

@@ -1,10 +1,9 @@
 """What customers complain about."""
 
 from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
+from pyspark.ml.feature import HashingTF, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.analytics.reviews import IS_LOW_RATING
 from tillhouse.functions import exprs
@@ -13,25 +12,17 @@ from tillhouse.operators.joins import skew_join
 from tillhouse.plans.silver import REVIEWS
 from tillhouse.plans.star import DIM_PRODUCT
 from tillhouse.plans.warehouse import open_warehouse
-from tillhouse.storage.frames import small_frame
 from tillhouse.storage.scratch import materialize
 
-VOCABULARY_SIZE = 5_000
-"""The model has one weight per topic for each of this many words at most."""
+HASHED_WORDS = 2**16
+"""All complaint words are hashed into so many features, whatever their number."""
+TOPIC_PRIOR = 50
 COMPLAINT_LIFT = 1.5
 """A complaint word is at least this many times as common in low-rated reviews as in the others."""
 TERMS_PER_TOPIC = 4
 MINOR_TERM_SHARE = 0.25
 """A term that weighs less than this share of a topic's first term does not describe the topic."""
 
-_TOPIC_SCHEMA = {
-    "category": "string",
-    "topic": "int",
-    "top_terms": "string",
-    "mentions": "bigint",
-    "weight": "double",
-}
-
 
 def review_complaint_topics(spark: SparkSession, location: str, topics: int = 8) -> DataFrame:
     """The recurring topics of low-rated reviews, and their weight in each product category."""
@@ -49,30 +40,43 @@ def complaint_topics(reviews: DataFrame, topics: int) -> DataFrame:
     A review often lists unrelated faults, so each of its sentences counts as a text of its own.
     Returns one row per category and topic. `top_terms` describes the topic, `mentions` counts the
     sentences mainly about it, and `weight` is its mean share, which adds up to 1 per category.
+    Low-rated sentences without any complaint word are counted under a null topic.
     """
     sentences = materialize(_sentences(reviews))
-    vocabulary = _complaint_words(sentences)
-    if not vocabulary:
-        return small_frame(reviews.sparkSession, _TOPIC_SCHEMA)
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
-    complaints = counter.transform(sentences.where("is_low"))
+    words = materialize(_complaint_words(sentences))
+    low = materialize(_with_terms(sentences.where("is_low"), words))
+    unspecific = (
+        low.where("size(terms) = 0")
+        .groupBy(*exprs("category", topic="int(NULL)", top_terms="string(NULL)"))
+        .agg(*exprs(mentions="count(*)", weight="double(NULL)"))
+    )
+    if words.isEmpty():
+        return unspecific
+    hashing = HashingTF(
+        numFeatures=HASHED_WORDS, binary=True, inputCol="terms", outputCol="features"
+    )
+    complaints = hashing.transform(low.where("size(terms) > 0"))
     model = LDA(
         k=topics,
         maxIter=12,
         subsamplingRate=1.0,
-        learningOffset=1.0,
+        # The first pass replaces the random start, whose weight lies mostly on unused features.
+        learningOffset=1e-9,
         docConcentration=[0.5],
+        # The prior is spread over all features, so it must not drown the few that are in use.
+        topicConcentration=TOPIC_PRIOR / HASHED_WORDS,
         optimizeDocConcentration=False,
         seed=1,
     ).fit(complaints)
-    top_terms = F.lit(_descriptions(model, vocabulary))[F.col("topic")].alias("top_terms")
     return (
         model.transform(complaints)
         .select("category", vector_to_array("topicDistribution").alias("shares"))
         .selectExpr("category", "array_max(shares) AS main", "posexplode(shares) AS (topic, share)")
-        .where("share > 0")
-        .groupBy("category", "topic", top_terms)
+        .groupBy("category", "topic")
         .agg(*exprs(mentions="count_if(share = main)", weight="avg(share)"))
+        .join(_descriptions(model, words), "topic", "left")
+        .select(unspecific.columns)
+        .union(unspecific)
     )
 
 
@@ -82,34 +86,47 @@ def _sentences(reviews: DataFrame) -> DataFrame:
     return reviews.selectExpr(
         "*", r"explode(split(review_text, r'[.!?\n]+')) AS sentence"
     ).selectExpr(
+        "monotonically_increasing_id() AS sentence_id",
         "category",
         f"{IS_LOW_RATING} AS is_low",
         f"array_union({word_sequence('sentence')}, {negations}) AS words",
     )
 
 
-def _complaint_words(sentences: DataFrame) -> list[str]:
-    """The model's vocabulary: the commonest words that set low-rated reviews apart."""
+def _complaint_words(sentences: DataFrame) -> DataFrame:
+    """Every recurring `word` that sets low-rated reviews apart, with its uses there as `low`."""
     low, other = sentences.selectExpr("count_if(is_low)", "count_if(NOT is_low)").first()
     stop_words = ", ".join(map(quote_text, StopWordsRemover.loadDefaultStopWords("english")))
-    words = (
+    return (
         sentences.selectExpr("is_low", "explode(words) AS word")
         .groupBy("word")
         .agg(*exprs(low="count_if(is_low)", other="count_if(NOT is_low)"))
         .where(f"word NOT IN ({stop_words})")
         .where(f"low > 1 AND low / {max(low, 1)} >= {COMPLAINT_LIFT}D * other / {max(other, 1)}")
-        .orderBy(F.desc("low"), "word")
-        .limit(VOCABULARY_SIZE)
+        .selectExpr("word", "low", "hash(word) AS term")
+    )
+
+
+def _with_terms(sentences: DataFrame, words: DataFrame) -> DataFrame:
+    """The `category` of each sentence that has words, and the `terms` of its complaint words."""
+    uses = sentences.selectExpr("sentence_id", "category", "explode(words) AS word")
+    return (
+        skew_join(uses, words, ["word"], "left")
+        .groupBy("sentence_id", "category")
+        .agg(*exprs(terms="collect_list(term)"))
+    )
+
+
+def _descriptions(model: LDAModel, words: DataFrame) -> DataFrame:
+    """Each `topic` with its `top_terms`: the commonest words behind its heaviest features."""
+    heaviest = (
+        model.describeTopics(TERMS_PER_TOPIC)
+        .selectExpr("topic", "termWeights", "posexplode(termIndices) AS (place, feature)")
+        .where(f"termWeights[place] >= {MINOR_TERM_SHARE} * termWeights[0]")
+    )
+    # For an integer, HashingTF and the SQL function give the same hash.
+    names = words.groupBy(*exprs(feature=f"pmod(hash(term), {HASHED_WORDS})")).agg(
+        *exprs(word="min(struct(-low, word)).word")
     )
-    return [row.word for row in words.collect()]
-
-
-def _descriptions(model: LDAModel, vocabulary: list[str]) -> list[str]:
-    return [
-        ", ".join(
-            vocabulary[index]
-            for index, weight in zip(indices, weights, strict=True)
-            if weight >= MINOR_TERM_SHARE * weights[0]
-        )
-        for _, indices, weights in sorted(model.describeTopics(TERMS_PER_TOPIC).collect())
-    ]
+    in_order = "array_join(array_sort(collect_list(struct(place, word))).word, ', ')"
+    return heaviest.join(names, "feature").groupBy("topic").agg(*exprs(top_terms=in_order))
