@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import exprs
-from tillhouse.functions.dates import Period, utc_day
+from tillhouse.functions.dates import Period, date_literal, utc_day
 from tillhouse.functions.money import as_total, total, total_or_zero
 from tillhouse.operators.running import running_total
 from tillhouse.plans.calendar import CALENDAR
-from tillhouse.plans.silver import PRODUCTS, REVIEWS
+from tillhouse.plans.silver import ORDERS, PRODUCTS, REVIEWS
 from tillhouse.plans.star import DIM_PRODUCT
 from tillhouse.plans.warehouse import open_warehouse
 
@@ -87,10 +87,21 @@ def stock_cover(spark: SparkSession, location: str, day: date = date(2025, 12, 3
 def price_change_impact(spark: SparkSession, location: str, days: int = 28) -> DataFrame:
     """Each change of a list price, with the units sold in the `days` before it and from it on.
 
-    A change is a clean product version whose price differs from the clean version before. It took
-    effect on the day the store made it, `changed_on`, and reached the warehouse on `loaded_on`.
+    A change is a clean product version whose price differs from the one that the store made before
+    it, in whatever order the two arrived. It took effect on `changed_on`, and reached the warehouse
+    on `loaded_on`. `days_before` and `days_after` say how much of each window lies between the
+    first order entered and the latest load of orders. Where they differ, compare units per day.
     """
     warehouse = open_warehouse(spark, location)
+    orders = warehouse.silver(ORDERS, "src_insert_date", "inserted_date")
+    span = orders.selectExpr("min(src_insert_date)", utc_day("max(inserted_date)")).first()
+    first, last = map(date_literal, (span[0] or date.max, span[1] or date.min))
+
+    def observed_days(start: int, end: int) -> str:
+        low = f"greatest({start}, datediff({first}, changed_on))"
+        return f"greatest(least({end}, datediff({last}, changed_on)) - {low} + 1, 0)"
+
+    in_order = "PARTITION BY product_key ORDER BY src_modified_date, inserted_date"
     changes = (
         warehouse.silver(PRODUCTS)
         .where("NOT is_quarantined")
@@ -98,13 +109,14 @@ def price_change_impact(spark: SparkSession, location: str, days: int = 28) -> D
             "product_key",
             f"{utc_day('inserted_date')} AS loaded_on",
             "src_modified_date AS changed_on",
-            "lag(price) OVER (PARTITION BY product_key ORDER BY inserted_date) AS old_price",
+            f"lag(price) OVER ({in_order}) AS old_price",
             "price AS new_price",
         )
         .where("old_price <> new_price")
     )
     # Summed per day, even a best-seller meets its changes as a few hundred rows a year.
-    daily = warehouse.sales().groupBy(*exprs("order_date", sold_key="product_key"))
+    sales = warehouse.sales().where(f"order_date BETWEEN {first} AND {last}")
+    daily = sales.groupBy(*exprs("order_date", sold_key="product_key"))
     offset = "datediff(order_date, changed_on)"
     is_near = F.expr(f"sold_key = product_key AND {offset} BETWEEN -{days} AND {days - 1}")
     return (
@@ -114,6 +126,8 @@ def price_change_impact(spark: SparkSession, location: str, days: int = 28) -> D
             *exprs(
                 units_before=f"sum(if({offset} < 0, units, 0))",
                 units_after=f"sum(if({offset} >= 0, units, 0))",
+                days_before=observed_days(-days, -1),
+                days_after=observed_days(0, days - 1),
             )
         )
     )
