@@ -65,3 +65,13 @@ def test_giant_baskets_are_not_paired_up(spark):
     assert pairs == [(50_000, 50_001, 3)]
     neighbours = rows_of(baskets.neighbour_counts().groupBy("neighbours").count())
     assert neighbours == [(99_999, 100_000), (149_999, 50_000)]
+
+
+def test_many_mostly_disjoint_giants_are_not_paired_up_either(spark):
+    own = spark.range(400_000).selectExpr("id DIV 20000 AS basket", "id AS item", "'a' AS store")
+    everywhere = spark.range(20 * 3).selectExpr("id DIV 3", "-1 - id % 3", "'a'")
+    baskets = Baskets(own.union(everywhere))
+    pairs = rows_of(baskets.frequent_pairs(3), "item_a", "item_b", "together")
+    assert pairs == [(-3, -2, 20), (-3, -1, 20), (-2, -1, 20)]
+    neighbours = rows_of(baskets.neighbour_counts().groupBy("neighbours").count())
+    assert neighbours == [(20_002, 400_000), (400_002, 3)]

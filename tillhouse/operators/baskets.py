@@ -9,10 +9,6 @@ from tillhouse.storage.scratch import materialize
 
 BLOCK_SIZE = 256
 """A basket with more items than this is large, and is never gathered in one task."""
-MASK_BITS = 62
-"""So many giants fit into an item's bit mask. Further large baskets are paired block by block."""
-NEIGHBOUR_GIANTS = 8
-"""So many giants a store has when neighbours are counted, which looks at every possible mask."""
 
 
 class Baskets:
@@ -24,6 +20,7 @@ class Baskets:
 
     def __init__(self, rows: DataFrame, block_size: int = BLOCK_SIZE) -> None:
         self.block_size = block_size
+        self._is_large = f"basket_size > {block_size}"
         members = materialize(rows.select("store", "basket", "item").distinct())
         self.baskets, self.items = together(
             rows.sparkSession,
@@ -40,17 +37,21 @@ class Baskets:
         Returns `store`, `item_a` < `item_b`, `together`, `baskets_a` and `baskets_b`.
 
         Two facts keep the candidates few, and lose no pair. Both items must be in that many baskets
-        themselves. And the pair must also occur outside a store's `min_baskets - 1` largest
-        baskets, so these giants are never paired up; they only add to pairs found elsewhere.
+        themselves. And the smallest of their common baskets is not among either's `min_baskets - 1`
+        largest. So an item is never paired up within those, if they are large; they only add to
+        pairs that were found elsewhere.
         """
         items = self.items.where(f"baskets >= {min_baskets}")
         links = skew_join(self.links, items.select("item_id"), ["item_id"], "left_semi")
-        giants = self._giant_links(min(min_baskets - 1, MASK_BITS))
-        pairs = (
-            self._pairs_outside(giants, links)
-            .selectExpr("one", "another", "together + shared_giants AS together")
-            .where(f"together >= {min_baskets}")
-        )
+        large = links.where(self._is_large)
+        place = "row_number() OVER (PARTITION BY item_id ORDER BY basket_size DESC, basket_id)"
+        ranked = large.selectExpr("item_id", "basket_id", f"{place} AS place")
+        skipped = materialize(ranked.where(f"place < {min_baskets}"))
+        paired = skew_join(links, skipped, ["item_id", "basket_id"], "left_anti")
+        pairs = self._pairs(paired)
+        if not skipped.isEmpty():
+            pairs = _with_skipped_baskets(materialize(pairs), skipped, large)
+        pairs = pairs.where(f"together >= {min_baskets}")
         described = items.selectExpr("item_id", "struct(item, baskets, store)")
         for end in ("one", "another"):
             pairs = skew_join(pairs, described.toDF(end, f"{end}_item"), [end])
@@ -67,24 +68,37 @@ class Baskets:
     def neighbour_counts(self) -> DataFrame:
         """For each `item` that shares a basket, with how many different `neighbours` it does so.
 
-        Items that share one of a store's largest baskets are counted by their masks, not in pairs.
+        Items with the same large baskets have the same neighbours there. They form a group, and
+        only one item of each group is paired up in those baskets.
         """
-        giants = self._giant_links(NEIGHBOUR_GIANTS)
-        masks = _masks(giants)
-        overlapping = (
-            masks.groupBy(*exprs("store", theirs="giants"))
-            .count()
-            .selectExpr("*", f"explode(sequence(1L, {2**NEIGHBOUR_GIANTS - 1})) AS giants")
-            .where("giants & theirs <> 0")
-            .groupBy("store", "giants")
-            .agg(*exprs(neighbours="sum(count) - 1"))
+        large = self.links.where(self._is_large)
+        digest = "struct(bit_xor(xxhash64(basket_id, 1)), bit_xor(xxhash64(basket_id, 2)))"
+        members = large.groupBy("item_id").agg(*exprs(baskets=digest))
+        groups = members.groupBy("baskets").agg(*exprs(leader="min(item_id)", size="count(*)"))
+        members = materialize(skew_join(members, groups, ["baskets"]).drop("baskets"))
+        leaders = members.where("item_id = leader")
+        meetings = materialize(
+            self._pairs(skew_join(large, leaders, ["item_id"], "left_semi"))
+            .selectExpr("stack(2, one, another, another, one) AS (one_leader, another_leader)")
+            .union(leaders.select("leader", "item_id"))
+        )
+        sizes = leaders.selectExpr("leader AS another_leader", "size")
+        reach = (
+            skew_join(meetings, sizes, ["another_leader"])
+            .groupBy(*exprs(leader="one_leader"))
+            .agg(*exprs(neighbours="sum(size) - 1"))
         )
-        in_giants = skew_join(masks, overlapping, ["store", "giants"])
+
+        pairs = self._pairs(self.links.where(f"NOT {self._is_large}"))
+        for end in ("one", "another"):
+            pairs = skew_join(pairs, members.drop("size").toDF(end, f"{end}_leader"), [end], "left")
+        # An item outside all large baskets is its own leader, and has no meetings.
+        own = (f"coalesce({end}_leader, {end}) AS {end}_leader" for end in ("one", "another"))
+        pairs = pairs.selectExpr("one", "another", *own)
         return (
-            self._pairs_outside(giants, self.links)
-            .where("shared_giants = 0")
+            skew_join(pairs, meetings, meetings.columns, "left_anti")
             .selectExpr("explode(array(one, another)) AS item_id", "1L AS neighbours")
-            .union(in_giants.select("item_id", "neighbours"))
+            .union(skew_join(members, reach, ["leader"]).select("item_id", "neighbours"))
             .groupBy("item_id")
             .agg(*exprs(neighbours="sum(neighbours)"))
             .join(self.items, "item_id")
@@ -119,26 +133,17 @@ class Baskets:
             )
         return scores.select("store", "item", "score")
 
-    def _giant_links(self, giants: int) -> DataFrame:
-        """The links of each store's largest baskets, if they are large, numbered as `giant`."""
-        place = "row_number() OVER (PARTITION BY store ORDER BY basket_size DESC, basket)"
-        largest = (
-            self.baskets.where(f"basket_size > {self.block_size}")
-            .selectExpr("basket_id", "store", f"{place} AS giant")
-            .where(f"giant <= {giants}")
-        )
-        large_links = self.links.where(f"basket_size > {self.block_size}")
-        return materialize(skew_join(large_links, largest, ["basket_id"]))
-
-    def _pairs_outside(self, giants: DataFrame, links: DataFrame) -> DataFrame:
-        """The ids `one` and `another` that other baskets hold `together`, and `shared_giants`.
+    def _pairs(self, links: DataFrame) -> DataFrame:
+        """The item ids `one` < `another`, and how many baskets the links put them in `together`.
 
         A large basket is cut into blocks, and each pair of blocks is a group of its own. So the
         work of one basket spreads over the cluster, and no group holds more than about two blocks.
         """
-        pairs = (
-            skew_join(links, giants.select("basket_id").distinct(), ["basket_id"], "left_anti")
-            .selectExpr("*", f"int(ceil(basket_size / {self.block_size})) AS blocks")
+        blocks = exprs(blocks=f"int(ceil(count(*) / {self.block_size}))")
+        cuts = links.where(self._is_large).groupBy("basket_id").agg(*blocks)
+        return (
+            skew_join(links.where(self._is_large), cuts, ["basket_id"])
+            .unionByName(links.where(f"NOT {self._is_large}").selectExpr("*", "1 AS blocks"))
             .selectExpr(
                 "basket_id",
                 "item_id",
@@ -158,17 +163,21 @@ class Baskets:
             .groupBy(*exprs(one="least(x, y)", another="greatest(x, y)"))
             .agg(*exprs(together="count(*)"))
         )
-        masks = _masks(giants).select("item_id", "giants")
-        for end in ("one", "another"):
-            pairs = skew_join(pairs, masks.toDF(end, f"{end}_giants"), [end], "left")
-        shared = "coalesce(bit_count(one_giants & another_giants), 0)"
-        return pairs.selectExpr("one", "another", "together", f"{shared} AS shared_giants")
 
 
-def _masks(giant_links: DataFrame) -> DataFrame:
-    """For each item in a giant, `giants`: one bit for each giant that holds it."""
-    items = giant_links.groupBy("item_id", "store")
-    return items.agg(*exprs(giants="bit_or(shiftleft(1L, giant - 1))"))
+def _with_skipped_baskets(pairs: DataFrame, skipped: DataFrame, links: DataFrame) -> DataFrame:
+    """Add to `together` the common baskets in which either item was not paired up."""
+    lists = skipped.groupBy("item_id").agg(*exprs("collect_list(basket_id)"))
+    common = pairs
+    for end in ("one", "another"):
+        common = skew_join(common, lists.toDF(end, f"{end}_skipped"), [end])
+    either = "explode(array_union(one_skipped, another_skipped)) AS basket_id"
+    common = common.selectExpr("one", "another", "1L AS together", either)
+    for end in ("one", "another"):
+        holders = links.selectExpr(f"item_id AS {end}", "basket_id")
+        common = skew_join(common, holders, holders.columns, "left_semi")
+    both = pairs.union(common.drop("basket_id"))
+    return both.groupBy("one", "another").agg(*exprs(together="sum(together)"))
 
 
 def _numbered(members: DataFrame, column: str, count: str) -> DataFrame:
