@@ -14,6 +14,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(folder / "shared"),
         "spark.driver.memory": "6g",
+        # The jobs are many and tiny, so the optimising compiler would cost more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         # Far from UTC, to show that no result depends on the session's time zone.
@@ -26,6 +28,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

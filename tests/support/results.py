@@ -1,5 +1,7 @@
 """Reading results and plans, and comparing results with SQL that DuckDB runs."""
 
+import re
+import tomllib
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -52,6 +54,12 @@ def sql_rows(source_dir, statement):
     return sorted((tuple(row.values()) for row in table.to_pylist()), key=_order)
 
 
+def promised_columns(query_name):
+    """The names and types of the columns that users of a query rely on, in order."""
+    promises = tomllib.loads(Path(__file__).with_name("result_columns.toml").read_text("utf-8"))
+    return [tuple(column.split()) for column in re.split(r",\s", promises[query_name])]
+
+
 def assert_same_rows(actual, expected):
     """Two Arrow tables hold the same rows, in any order of rows and columns."""
     names = sorted(expected.column_names)

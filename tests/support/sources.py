@@ -17,6 +17,7 @@ from tillhouse.sources.schemas import REVIEW_FILE, STORE_TABLES
 DAY_1, DAY_2, DAY_3 = date(2025, 3, 31), date(2025, 6, 30), date(2025, 9, 30)
 TABLES = {**STORE_TABLES, REVIEW_FILE.name: REVIEW_FILE}
 CONFIG_HEADER = "table_name,source_db,datasource,load_type,watermark_column,is_active,target_path"
+PROVIDER_HEADER = "ReviewID ProductID CustomerID Rating ReviewText ReviewDate datasource".split()
 
 _NULLABLE = (
     "customer_id first_name email phone product_id product_name price order_id order_date ship_date"
@@ -130,14 +131,14 @@ def add_sources(folder, **rows):
         (target / "_arriving").rename(target / f"{uuid.uuid4().hex}.parquet")
 
 
-def write_review_file(folder, reviews, record_end="\n"):
-    """Deliver reviews as CSV, with only those fields quoted that need it."""
+def write_review_file(folder, reviews, record_end="\n", header=tuple(REVIEW_FILE.schema)):
+    """Deliver as many fields as the header has, with only those quoted that need it."""
 
     def field(value):
         text = "" if value is None else str(value)
         return '"' + text.replace('"', '""') + '"' if set(text) & set('",\r\n') else text
 
-    records = [REVIEW_FILE.schema, *(row.values() for row in reviews)]
+    records = [header, *(list(row.values())[: len(header)] for row in reviews)]
     content = "".join(",".join(map(field, record)) + record_end for record in records)
     Path(folder).mkdir(parents=True, exist_ok=True)
     Path(folder, f"{uuid.uuid4().hex}.csv").write_bytes(content.encode())

@@ -3,6 +3,7 @@
 On the second day a customer moves, a price changes, and a new customer places an order.
 """
 
+import inspect
 import json
 from datetime import timedelta
 from io import BytesIO
@@ -27,9 +28,11 @@ from tests.support.sources import (
 from tillhouse import cli
 from tillhouse.catalog import QUERIES
 from tillhouse.jobs import notices
-from tillhouse.jobs.daily import catch_up, run_day, run_summaries
+from tillhouse.jobs.daily import RunSettings, attempt_log, catch_up, run_day, run_summaries
+from tillhouse.parallel import JobPool
 from tillhouse.plans.silver import CUSTOMERS, LATEST_ORDERS, ORDER_ITEMS, ORDERS, PRODUCTS, REVIEWS
 from tillhouse.plans.warehouse import Lake
+from tillhouse.quality.published import published_figures
 from tillhouse.storage.table import FULL, Table
 
 SIZES_AFTER_DAY_2 = [
@@ -70,7 +73,7 @@ def loaded(spark, source, tmp_path_factory):
     lake = Lake(spark, str(tmp_path_factory.mktemp("lake")))
     write_review_file(lake.review_landing(DAY_1), [review("R1")])
     days = ["--day", str(DAY_1), str(DAY_2)]
-    cli.main(["run", source, lake.root, *days, "--also", LATEST_ORDERS.name], spark)
+    cli.main(["run", source, lake.root, *days, "--schema-prefix", "daily_"], spark)
     return lake
 
 
@@ -95,19 +98,20 @@ def test_only_the_table_of_latest_orders_follows_a_status_change(loaded):
 
 def test_starting_a_finished_day_again_changes_nothing(spark, source, loaded):
     files = set(Path(loaded.root).rglob("*"))
-    assert rows_of(run_day(spark, source, loaded.root, DAY_2).drop("run_date")) == SIZES_AFTER_DAY_2
+    assert rows_of(run_day(loaded, source, DAY_2).drop("run_date")) == SIZES_AFTER_DAY_2
     assert catch_up(spark, source, loaded.root).count() == 2 * len(SIZES_AFTER_DAY_2)
     assert set(Path(loaded.root).rglob("*")) == files
 
 
 def test_a_day_cannot_run_after_a_later_one(spark, source, loaded):
     with pytest.raises(ValueError, match="date order"):
-        run_day(spark, source, loaded.root, DAY_2 - timedelta(days=1))
+        run_day(loaded, source, DAY_2 - timedelta(days=1))
 
 
 def test_a_failed_day_is_reported_and_finished_by_the_next_run(spark, source, lake, monkeypatch):
     write_review_file(lake.review_landing(DAY_1), [review("R1")])
-    commit, alerts = Table._commit, []
+    commit, alerts, pauses = Table._commit, [], []
+    settings = RunSettings(on_failure=alerts.append).with_clock(pauses.append)
 
     def lose_the_order_lines(table, name):
         if table.path.endswith(ORDER_ITEMS.name):
@@ -116,14 +120,45 @@ def test_a_failed_day_is_reported_and_finished_by_the_next_run(spark, source, la
 
     with monkeypatch.context() as patch, pytest.raises(ExceptionGroup):
         patch.setattr(Table, "_commit", lose_the_order_lines)
-        run_day(spark, source, lake.root, DAY_1, on_failure=alerts.append)
-    assert [(alert.job, alert.status) for alert in alerts] == [("merge_silver", "Failed")]
+        run_day(lake, source, DAY_1, settings)
+    assert [(alert.job, alert.status) for alert in alerts] == [("bronze_to_silver", "Failed")]
     assert rows_of(notices.failure_notices(lake).read()) == alerts
     assert list(Path(lake.silver_table(ORDER_ITEMS).path).rglob("*.parquet"))
     assert lake.silver_table(ORDER_ITEMS).read().isEmpty()
     assert not Path(lake.root, "gold").exists()
 
-    assert rows_of(run_day(spark, source, lake.root, DAY_2).drop("run_date")) == SIZES_AFTER_DAY_2
+    def lose_the_facts_once(table, name):
+        if table.path.endswith("fact_orders") and pauses == [60]:
+            raise OSError("storage is away")
+        commit(table, name)
+
+    monkeypatch.setattr(Table, "_commit", lose_the_facts_once)
+    assert rows_of(run_day(lake, source, DAY_2, settings).drop("run_date")) == SIZES_AFTER_DAY_2
+    assert (pauses, len(alerts)) == ([60, 120], 1)
+    attempts = attempt_log(lake).read().where(f"run_date = '{DAY_1}'")
+    assert rows_of(attempts.drop("run_date", "run_id")) == [
+        ("landing_to_bronze", 1, "Succeeded", 0, 1),
+        ("silver_to_gold", 1, "Failed", 0, 0),
+        ("silver_to_gold", 2, "Succeeded", 120, 1),
+    ]
+
+
+def test_another_session_reads_every_table_by_its_catalog_name(spark, loaded):
+    figures = {row[1]: row for row in rows_of(published_figures(spark.newSession(), "daily_"))}
+    sizes = {name.replace("audit_log", "load_logs"): rows for name, rows, *_ in SIZES_AFTER_DAY_2}
+    assert {name: row[2] for name, row in figures.items()} == sizes
+    assert figures["customers"] == ("silver", "customers", 4, 3, midnight(DAY_2))
+    assert figures["load_logs"] == ("audit", "load_logs", 20, None, midnight(DAY_2))
+    latest = spark.table("daily_silver.orders_latest")
+    assert rows_of(latest) == rows_of(loaded.silver(LATEST_ORDERS))
+    assert loaded.schema_name("gold") == "daily_gold"
+
+
+def test_every_query_that_reads_a_lake_runs_on_a_default_one(spark, loaded):
+    readers = [q for q in QUERIES.values() if "location" in inspect.signature(q).parameters]
+    with JobPool(spark, 6) as pool:
+        counts = list(pool.map(lambda query: query(spark, loaded.root).count(), readers))
+    assert len(counts) > 50
 
 
 @pytest.mark.parametrize("entity", [PRODUCTS, ORDER_ITEMS, REVIEWS], ids=lambda entity: entity.name)
@@ -134,13 +169,6 @@ def test_a_table_rebuilt_from_the_archive_equals_the_merged_one(spark, source, l
     assert rows_of(loaded.silver(entity)) == merged
 
 
-def test_compaction_keeps_the_rows_and_lists_the_replaced_folders(spark, loaded, capsys):
-    history, loads = rows_of(loaded.silver(CUSTOMERS)), loaded.silver_table(CUSTOMERS).loads()
-    cli.main(["compact", loaded.root], spark)
-    assert {load.path for load in loads} <= set(capsys.readouterr().out.splitlines())
-    assert rows_of(loaded.silver(CUSTOMERS)) == history
-
-
 @pytest.mark.parametrize("stored", [True, False], ids=["lake", "source tables"])
 def test_sql_reads_the_tables_by_name(spark, source, loaded, tmp_path, stored):
     statement = """

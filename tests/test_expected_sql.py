@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support.results import assert_same_rows, run_duckdb
+from tests.support.results import assert_same_rows, promised_columns, run_duckdb
 from tillhouse.catalog import QUERIES
 from tillhouse.expected_sql import expected_sql, statements
 from tillhouse.jobs.gold import gold_layer_run
@@ -32,7 +32,9 @@ def run_selected(request, test, location):
     cases = [item for item in request.session.items if item.function is test]
 
     def run(name):
-        return QUERIES[name](spark, location).toArrow()
+        result = QUERIES[name](spark, location)
+        assert result.dtypes == promised_columns(name)
+        return result.toArrow()
 
     with JobPool(spark, 4) as pool:
         names = [case.callspec.params["name"] for case in cases]

@@ -1,5 +1,7 @@
 import os
 from collections import Counter
+from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -15,11 +17,15 @@ from tests.support.sources import (
     write_sources,
 )
 from tillhouse.jobs import gold
-from tillhouse.jobs.incremental import GrowingFacts, monthly_revenue_incremental
+from tillhouse.jobs.incremental import GrowingFacts, counted_orders, monthly_revenue_incremental
+from tillhouse.jobs.release import quarantine_release, replaced_rows
+from tillhouse.jobs.silver import silver_backfill, silver_layer_run
+from tillhouse.plans.silver import ORDER_ITEMS
 from tillhouse.plans.star import FACT_ORDERS
 from tillhouse.plans.warehouse import Lake
 from tillhouse.quality.integrity import gold_fact_preview
 from tillhouse.storage.table import Table
+from tillhouse.streaming.live_orders import stream_fact_orders
 
 
 def test_a_customer_whose_current_version_is_quarantined_is_absent(spark, tmp_path):
@@ -58,7 +64,7 @@ def test_facts_need_a_clean_line_and_order_but_only_warn_about_amounts(spark, la
 @pytest.mark.parametrize("spelled", [os.path.abspath, os.path.relpath])
 def test_sql_readers_see_each_refresh_under_the_same_name(spark, tmp_path, spelled):
     lake = Lake(spark, spelled(tmp_path / "the lake"))
-    source, name = write_sources(tmp_path / "source"), f"{lake.database}.dim_customer"
+    source, name = write_sources(tmp_path / "source"), f"{lake.schema_name('gold')}.dim_customer"
     for customers, day in enumerate([DAY_1, DAY_2], start=1):
         add_sources(source, a_customers=[customer(f"C{customers}", day)])
         gold.gold_dim_customer(spark, source, lake.root)
@@ -104,4 +110,61 @@ def test_monthly_totals_follow_late_rows_and_survive_a_stop(spark, lake, tmp_pat
         (DAY_2, 2025, 3, 1, 20),
         (DAY_3, 2025, 3, 2, 30),
     ]
-    assert rows_of(GrowingFacts(lake).waiting.read(), "fk_order_key") == [("S3-store-a",)]
+    growing = GrowingFacts(lake, "monthly")
+    assert rows_of(growing.waiting.read(), "fk_order_key") == [("S3-store-a",)]
+
+
+@pytest.mark.parametrize("fill_silver", [silver_backfill, silver_layer_run])
+def test_incremental_jobs_count_the_rows_that_other_jobs_stored(spark, lake, tmp_path, fill_silver):
+    source = write_sources(
+        tmp_path / "source",
+        a_orders=[order("S1"), order("S2", order_date=date(2025, 1, 5)), order("S3", DAY_2)],
+        a_order_items=[*(line(f"L{n}", f"S{n}") for n in (1, 2, 3)), line("L4", "S1", DAY_2)],
+    )
+    fill_silver(spark, source, lake.root)
+    assert rows_of(stream_fact_orders(spark, source, lake.root)) == sql_rows(
+        source, "SELECT * FROM gold_fact_orders"
+    )
+    assert rows_of(monthly_revenue_incremental(spark, source, lake.root)) == [
+        (DAY_1, 2025, 1, 1, 10),
+        (DAY_1, 2025, 3, 1, 10),
+        (DAY_2, 2025, 1, 1, 10),
+        (DAY_2, 2025, 3, 1, 20),
+        (DAY_2, 2025, 6, 1, 10),
+    ]
+    opened = counted_orders(GrowingFacts(lake, "monthly").facts, str(DAY_2)).inputFiles()
+    assert {file.split("/")[-2] for file in opened if f"_{DAY_1}/" in file} == {"month=202503"}
+
+
+def test_corrections_are_released_once_even_after_a_stop(spark, lake, tmp_path, monkeypatch):
+    source = write_sources(
+        tmp_path / "source",
+        a_orders=[
+            order("S1"),
+            order("S2", customer_id=None),
+            order("S2", DAY_2, order_status="Packed", modified_date=DAY_1),
+            order("S2", DAY_2, order_status="Sent", order_date=None),
+            order("S2", DAY_3, order_status="Received"),
+        ],
+        a_order_items=[
+            line("sound", "S1"),
+            line("order", "S2"),
+            *(line(*ids, quantity=0) for ids in [("line", "S1"), ("both", "S2"), ("stuck", "S1")]),
+            *(line(*ids, DAY_2) for ids in [("line", "S1"), ("line", "S1"), ("both", "S2")]),
+        ],
+    )
+    assert stream_fact_orders(spark, source, lake.root).count() == 1
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Table, "correct", lambda table, rows: 1 / 0)
+        quarantine_release(spark, source, lake.root)
+    gained = [("both", "Packed"), ("line", "Placed"), ("line", "Placed"), ("order", "Packed")]
+    listings = []
+    for _ in range(2):
+        facts = quarantine_release(spark, source, lake.root)
+        assert rows_of(facts, "released", "order_status") == gained
+        listings.append(set(Path(lake.root).rglob("*")))
+    assert listings[0] == listings[1]
+    replaced = replaced_rows(lake, ORDER_ITEMS).read()
+    assert rows_of(replaced, "order_item_id") == [("both",), ("line",)]
+    assert rows_of(stream_fact_orders(spark, source, lake.root)) == rows_of(lake.gold(FACT_ORDERS))
+    assert lake.gold(FACT_ORDERS).count() == 5

@@ -7,12 +7,14 @@ from datetime import date
 import pytest
 
 from tests.support.results import executed_plan, rows_of, settings
-from tests.support.sources import line, order, write_sources
+from tests.support.sources import DAY_1, DAY_2, DAY_3, customer, line, order, write_sources
 from tillhouse.functions.dates import Period
 from tillhouse.jobs.gold import gold_layer_run
+from tillhouse.jobs.silver import silver_customers, silver_order_items
 from tillhouse.operators.dedup import keep_latest
 from tillhouse.operators.joins import hot_keys, salted_join, skew_join
 from tillhouse.operators.merges import new_rows
+from tillhouse.plans.silver import CUSTOMERS
 from tillhouse.plans.warehouse import Lake, Replay
 from tillhouse.reports.business import report_store_comparison
 from tillhouse.reports.history import customer_history_lookup
@@ -67,12 +69,26 @@ def test_a_salted_key_is_spread_evenly_and_loses_no_row(spark, skewed):
     assert rows_of(joined, "count(*)", "count(DISTINCT payload)") == [(90_000, 90_000)]
 
 
-def test_the_lines_of_a_huge_order_are_joined_by_many_tasks(spark, tmp_path):
+def test_the_lines_of_a_huge_order_are_joined_by_many_tasks(spark, lake, tmp_path):
     lines = [line(f"L{number}", "S1") for number in range(4_000)]
     source = write_sources(tmp_path, a_orders=[order("S1")], a_order_items=lines)
     sales = Replay(spark, source).sales()
     assert largest_task_share(sales) < 0.2
     assert sales.count() == len(lines)
+    silver_order_items(spark, source, lake.root)
+    assert lake.clean_lines()[1] == ["S1-store-a"]
+
+
+def test_a_history_merge_opens_no_file_with_an_expired_version(spark, lake, tmp_path):
+    moves = [customer("C1", day, city=f"Town {day.month}") for day in (DAY_1, DAY_2, DAY_3)]
+    source = write_sources(tmp_path / "source", a_customers=[*moves, customer("C2")])
+    assert silver_customers(spark, source, lake.root).count() == 4
+    table, load = lake.silver_table(CUSTOMERS), Replay(spark, source).source_rows(CUSTOMERS)
+    with settings(spark, NO_BROADCASTS):
+        opened = [f for f in CUSTOMERS.next_versions(table, load).inputFiles() if "/silver/" in f]
+        assert "Exchange" not in executed_plan(table.read())
+    assert len(table.loads()) == 3
+    assert rows_of(spark.read.parquet(*opened), "city") == [("Oldtown",), ("Town 9",)]
 
 
 def test_each_task_drops_its_duplicates_before_the_shuffle(skewed):
@@ -109,5 +125,6 @@ def test_a_revenue_report_reads_three_fact_columns_and_shuffles_only_totals(spar
 def test_periods_and_key_searches_reach_the_scan(spark, loaded):
     january = Period(date(2025, 1, 1), date(2025, 1, 31))
     assert "GreaterThanOrEqual(fk_date_key,20250101)" in executed_plan(loaded.sales(january))
+    assert {file.split("/")[-2] for file in loaded.sales(january).inputFiles()} == {"month=202501"}
     lookup = customer_history_lookup(spark, loaded.root, "C000000")
     assert "StringStartsWith(customer_key,C000000)" in executed_plan(lookup)

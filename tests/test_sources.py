@@ -8,13 +8,15 @@ from tests.support.results import rows_of
 from tests.support.sources import (
     CONFIG_HEADER,
     DAY_1,
+    DAY_2,
+    PROVIDER_HEADER,
     order,
     review,
     write_review_file,
     write_sources,
 )
 from tillhouse.jobs.bronze import extract_from_databases
-from tillhouse.sources.database import Database, StoreDatabases, id_slices
+from tillhouse.sources.database import Database, StoreDatabases, id_ranges, id_slices
 from tillhouse.sources.folder import SchemaMismatch, SourceFolder
 from tillhouse.sources.load_config import LoadEntry, active_entries, read_load_config
 from tillhouse.sources.review_files import read_review_files
@@ -44,6 +46,8 @@ def test_missing_and_extra_columns_stop_a_load(spark, tmp_path):
     pq.write_table(drifted, tmp_path / f"{A_CATEGORIES.name}.parquet")
     with pytest.raises(SchemaMismatch, match="missing.*parent_category.*extra.*colour"):
         SourceFolder(spark, str(tmp_path)).read(A_CATEGORIES)
+    with pytest.raises(SchemaMismatch):
+        SourceFolder(spark, str(tmp_path)).stream_common([A_CATEGORIES])
 
 
 def test_only_distinct_usable_active_entries_are_loaded(spark, tmp_path):
@@ -84,6 +88,30 @@ def test_review_fields_survive_unchanged(spark, tmp_path, record_end):
     assert rows_of(read_review_files(spark, str(tmp_path))) == [tuple(r.values()) for r in reviews]
 
 
+def test_each_file_has_its_own_record_end_and_header(spark, tmp_path):
+    folder, expected = tmp_path / "the [1] 100% + landing" / f"{DAY_2:%Y/%m/%d}", []
+    for record_end in ("\n", "\r\n"):
+        for header, day in ((PROVIDER_HEADER, DAY_2), ([*PROVIDER_HEADER, "batch_date"], DAY_1)):
+            texts = [*AWKWARD_TEXTS, "ends in a return\r", None]
+            reviews = [review(f"R{day}", day, review_text=text, datasource=text) for text in texts]
+            write_review_file(folder, reviews, record_end, header)
+            expected += [tuple(row.values()) for row in reviews]
+    found = rows_of(read_review_files(spark, str(tmp_path)))
+    assert sorted(found, key=repr) == sorted(expected, key=repr)
+
+
+def test_a_review_file_that_nothing_dates_is_refused(spark, tmp_path):
+    write_review_file(tmp_path, [review("R1")], header=PROVIDER_HEADER)
+    with pytest.raises(Exception, match="lies in no dated folder"):
+        read_review_files(spark, str(tmp_path)).collect()
+
+
+def test_every_id_falls_into_exactly_one_range():
+    ids = duckdb.from_arrow(pa.table({"id": [None, "A", "B", "C", "O'D", "Z"]}))
+    parts = [ids.filter(condition).fetchall() for condition in id_ranges("id", ["B", "O'D"])]
+    assert parts == [[(None,), ("A",)], [("B",), ("C",)], [("O'D",), ("Z",)]]
+
+
 def test_a_review_file_with_another_header_is_refused(spark, tmp_path):
     header = "review_id,customer_id,product_id,rating,review_text,review_date,datasource,batch_date"
     (tmp_path / "swapped.csv").write_text(f"{header}\nR1,C1,P1,4,Fine,,store-a,2025-03-31\n")

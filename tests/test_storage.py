@@ -1,14 +1,17 @@
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
 
 from tests.support.results import rows_of
 from tests.support.sources import DAY_1, DAY_2, DAY_3
+from tillhouse.parallel import together
 from tillhouse.storage.extract import Extract
+from tillhouse.storage.files import Files
 from tillhouse.storage.frames import small_frame
-from tillhouse.storage.scratch import materialize, shared_folder
+from tillhouse.storage.scratch import materialize, shared_folder, working_copies
 from tillhouse.storage.table import Table
 
 SCHEMA = {"key": "string", "value": "int"}
@@ -78,6 +81,38 @@ def test_compaction_keeps_rows_and_labels_and_deletes_nothing(keyed):
     assert [Path(folder).is_dir() for folder in keyed.unused_folders()] == [True] * 3
 
 
+def test_small_loads_are_merged_without_rewriting_a_large_one(spark, table):
+    table.compact_after = 3
+    table.append(spark.range(20_000).selectExpr("sha(string(id)) AS key", "0 AS value"))
+    (large,) = table.loads()
+    for number in (1, 2, 3):
+        table.append_rows([("a", number)])
+    assert [load == large for load in table.loads()] == [True, False]
+    assert (table.read().count(), table.version()) == (20_003, 4)
+    assert rows_of(table.read_between(2, 3)) == [("a", 2)]
+
+
+def test_only_folders_that_this_program_created_are_removed(spark, table, tmp_path):
+    files, foreign = Files(spark, str(tmp_path)), tmp_path / "foreign"
+    foreign.mkdir()
+    table.append_rows([("a", 1)])
+    (load,) = table.loads()
+    files.move(str(foreign), f"{foreign} moved")
+    for folder in (f"{foreign} moved", table.path, f"{load.path}/..", str(tmp_path)):
+        assert not files.discard(folder) and Path(folder).exists()
+    with pytest.raises(FileExistsError):
+        files.claim(f"{foreign} moved")
+    assert files.discard(load.path) and not Path(load.path).exists()
+
+
+def test_working_copies_go_at_the_end_of_their_block_whichever_thread_made_them(spark):
+    kept = materialize(spark.range(1))
+    with working_copies(spark):
+        (copy,) = together(spark, lambda: materialize(kept))
+        paths = [Path(urlparse(rows.inputFiles()[0]).path) for rows in (kept, copy)]
+    assert [path.exists() for path in paths] == [True, False]
+
+
 def test_an_extract_is_archived_under_the_day_that_replaces_it(spark, tmp_path):
     extract = Extract(spark, str(tmp_path), "orders", SCHEMA)
     for value, day in enumerate([DAY_1, DAY_2, DAY_2]):

@@ -11,6 +11,7 @@ from tests.support.sources import (
     DAY_1,
     DAY_2,
     DAY_3,
+    PROVIDER_HEADER,
     add_sources,
     line,
     midnight,
@@ -24,10 +25,12 @@ from tillhouse.expected_sql import expected_sql
 from tillhouse.plans.silver import ORDERS
 from tillhouse.sources.folder import SourceFolder
 from tillhouse.sources.schemas import BATCHED_STORE_TABLES
+from tillhouse.storage.scratch import materialize, shared_folder
 from tillhouse.storage.table import Table
 from tillhouse.streaming.live_orders import order_status_table, start_order_status
 from tillhouse.streaming.order_lines import distinct_line_table, stream_order_items_dedup
 from tillhouse.streaming.silver_feeds import stream_landed_reviews
+from tillhouse.streaming.sinks import start_loads
 
 
 def in_date_order(row):
@@ -112,7 +115,8 @@ def test_landed_reviews_are_appended_once_and_the_first_batch_wins(spark, lake,
         return stream_landed_reviews(spark, lake.root)
 
     assert rows_of(catch_up()) == []
-    write_review_file(lake.review_landing(DAY_1), [review("R1", DAY_1, rating="1"), review(None)])
+    first = [review("R1", DAY_1, rating="1"), review(None)]
+    write_review_file(lake.review_landing(DAY_1), first, "\r\n", PROVIDER_HEADER)
     write_review_file(lake.review_landing(DAY_2), [review("R1", DAY_2), review(None, DAY_2)])
     catch_up()
     late = review("R2", DAY_3, rating="N/A", review_date="2020-01-01")
@@ -126,6 +130,28 @@ def test_landed_reviews_are_appended_once_and_the_first_batch_wins(spark, lake,
     ]
 
 
+def test_forty_micro_batches_leave_few_loads_and_no_working_copies(
+    spark, lake, tmp_path, stop_after_a_write
+):
+    feed, table = tmp_path / "feed", lake.table("numbers", {"value": "int"})
+    feed.mkdir()
+    for number in range(40):
+        (feed / f"{number}.txt").write_text(str(number))
+
+    def catch_up():
+        stream = spark.readStream.option("maxFilesPerTrigger", 1).text(str(feed))
+        start_loads(
+            lake, "numbers", stream, lambda rows, label: table.append(materialize(rows), label)
+        ).awaitTermination()
+
+    copies = set(Path(shared_folder(spark)).glob("rows-*"))
+    stop_after_a_write(catch_up)
+    catch_up()
+    assert rows_of(table.read()) == [(number,) for number in range(40)]
+    assert len(table.loads()) <= table.compact_after
+    assert set(Path(shared_folder(spark)).glob("rows-*")) == copies
+
+
 def test_a_stream_with_an_interval_keeps_running(spark, lake, tmp_path):
     source = write_sources(tmp_path / "feed", a_orders=[order("S1", DAY_1)])
     feed = SourceFolder(spark, source).stream_common(ORDERS.sources)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions import exprs
 from tillhouse.functions.money import TOTAL_TYPE, as_total, total, total_or_zero
-from tillhouse.jobs.gold import publish
+from tillhouse.jobs.publishing import publish
 from tillhouse.operators.joins import skew_join
 from tillhouse.plans.calendar import CALENDAR, fiscal_year
 from tillhouse.plans.silver import LATEST_ORDERS
@@ -139,5 +139,6 @@ def revenue_cube(spark: SparkSession, location: str, lake_root: str | None = Non
     lake = warehouse.result_lake(lake_root)
     stored = lake.table("gold/revenue_cube", _CUBE_SCHEMA)
     stored.replace(cube)
-    publish(lake, "revenue_cube", stored, "Sales and subtotals by store, year, category and state")
+    comment = "Sales and subtotals by store, year, category and state"
+    publish(lake, "gold", "revenue_cube", stored, comment)
     return stored.read()

@@ -16,7 +16,7 @@ from tillhouse.analytics import (
     revenue,
     reviews,
 )
-from tillhouse.jobs import bronze, daily, export, gold, incremental, silver
+from tillhouse.jobs import bronze, daily, export, gold, incremental, release, silver
 from tillhouse.models import demand, propensity, recommendations, segments, texts, topics
 from tillhouse.quality import integrity, loads, profile, quarantine
 from tillhouse.reports import business, history
@@ -70,6 +70,7 @@ GROUPS: dict[str, tuple[Query, ...]] = {
         quarantine.silver_flag_counts,
         quarantine.quarantine_worklist,
         quarantine.quarantine_blocked_corrections,
+        release.quarantine_release,
         integrity.gold_fact_preview,
         integrity.orphan_keys,
         integrity.history_integrity,

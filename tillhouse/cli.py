@@ -12,10 +12,11 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.catalog import GROUPS, QUERIES
-from tillhouse.jobs.daily import run_day
+from tillhouse.jobs.daily import RunSettings, run_day
+from tillhouse.jobs.erasure import dormant_customers, erase_customers
 from tillhouse.jobs.notices import webhook
-from tillhouse.jobs.upkeep import compact_lake, restore_table
-from tillhouse.plans.silver import CATEGORIES, OPTIONAL_TABLES, SILVER_TABLES
+from tillhouse.jobs.upkeep import maintain_lake, publish_all, removable_folders, restore_table
+from tillhouse.plans.silver import CATEGORIES, LATEST_ORDERS, OPTIONAL_TABLES, SILVER_TABLES
 from tillhouse.plans.warehouse import Lake
 from tillhouse.reports.views import register_views
 from tillhouse.session import build_session
@@ -58,18 +59,15 @@ def _print_catalog() -> None:
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
+    lake = Lake(spark, options.lake, options.schema_prefix)
+    settings = RunSettings(
+        databases=read_connections(options.connections) if options.connections else None,
+        schemas=json.loads(Path(options.schemas).read_text("utf-8")) if options.schemas else {},
+        further_tables=[_OPTIONAL[name] for name in sorted({LATEST_ORDERS.name, *options.also})],
+        on_failure=webhook(options.alert_url) if options.alert_url else None,
+    )
     for day in sorted(options.day or [datetime.now(UTC).date()]):
-        sizes = run_day(
-            spark,
-            options.source,
-            options.lake,
-            day,
-            database=options.database,
-            databases=read_connections(options.connections) if options.connections else None,
-            further_tables=[_OPTIONAL[name] for name in sorted(set(options.also))],
-            on_failure=webhook(options.alert_url) if options.alert_url else None,
-        )
-        sizes.orderBy("table_name").show(truncate=False)
+        run_day(lake, options.source, day, settings).orderBy("table_name").show(truncate=False)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -90,13 +88,31 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
     entries = active_entries(read_load_config(spark, options.source))
-    rows = restore_table(Lake(spark, options.lake), entries, _REBUILDABLE[options.table])
+    lake = Lake(spark, options.lake)
+    rows = restore_table(lake, entries, _REBUILDABLE[options.table])
+    publish_all(lake)
     print(f"{options.table}: {rows.count()} rows")
 
 
-def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    for folder in compact_lake(Lake(spark, options.lake)):
-        print(folder)
+def _maintain(spark: SparkSession, options: argparse.Namespace) -> None:
+    lake, day = Lake(spark, options.lake), options.day or datetime.now(UTC).date()
+    maintain_lake(lake, day, options.retention_days).show(truncate=False)
+    _print_removable(lake, "These folders are no longer needed:")
+
+
+def _erase(spark: SparkSession, options: argparse.Namespace) -> None:
+    lake = Lake(spark, options.lake)
+    found = erase_customers(lake, dormant_customers(lake, options.dormant_since))
+    found.groupBy("place").sum().show(truncate=False)
+    if _print_removable(lake, "The erasure is not complete until these folders are removed:"):
+        raise SystemExit(1)
+
+
+def _print_removable(lake: Lake, heading: str) -> bool:
+    folders = sorted(folder for (folder,) in removable_folders(lake).read().collect())
+    if folders:
+        print(heading, *folders, sep="\n")
+    return bool(folders)
 
 
 def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
@@ -120,7 +136,8 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", parents=[folders], help="do or resume a scheduled run")
     run.add_argument("--day", type=date.fromisoformat, nargs="+", help="default: today in UTC")
-    run.add_argument("--database", help="catalog database for the gold tables")
+    run.add_argument("--schema-prefix", help="goes before silver, gold and audit in the catalog")
+    run.add_argument("--schemas", help="JSON file with the columns of further source tables")
     run.add_argument("--connections", help="JSON file that says how to reach the stores over JDBC")
     run.add_argument("--also", nargs="+", default=[], choices=_OPTIONAL, help="more silver tables")
     run.add_argument("--alert-url", help="webhook that is told about a failure")
@@ -143,7 +160,14 @@ def _parser() -> argparse.ArgumentParser:
     rebuild.add_argument("table", choices=_REBUILDABLE)
     rebuild.set_defaults(command=_rebuild)
 
-    compact = commands.add_parser("compact", help="merge small loads and list unused folders")
-    compact.add_argument("lake")
-    compact.set_defaults(command=_compact)
+    maintain = commands.add_parser("maintain", help="compact tables and list unneeded folders")
+    maintain.add_argument("lake")
+    maintain.add_argument("--day", type=date.fromisoformat, help="default: today in UTC")
+    maintain.add_argument("--retention-days", type=int, default=180, help="for the bronze archive")
+    maintain.set_defaults(command=_maintain)
+
+    erase = commands.add_parser("erase", help="erase the personal details of dormant customers")
+    erase.add_argument("lake")
+    erase.add_argument("--dormant-since", type=date.fromisoformat, required=True)
+    erase.set_defaults(command=_erase)
     return parser

@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import exprs
-from tillhouse.functions.dates import date_literal, date_of_key
+from tillhouse.functions.dates import date_literal, date_of_key, midnight_utc
 from tillhouse.functions.money import TOTAL_TYPE, total
 from tillhouse.jobs.silver import merge_batches
-from tillhouse.operators.joins import hot_keys, skew_join
-from tillhouse.operators.merges import new_rows
+from tillhouse.operators.joins import skew_join
 from tillhouse.parallel import for_each, together
 from tillhouse.plans import star
 from tillhouse.plans.calendar import in_calendar
 from tillhouse.plans.silver import ORDER_ITEMS, ORDERS
 from tillhouse.plans.warehouse import Lake
 from tillhouse.sources.folder import SourceFolder, batch_days
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.layouts import MonthlyTable
+from tillhouse.storage.scratch import materialize, working_copies
 from tillhouse.storage.table import Table
 
 _MONTHLY_SCHEMA = {
@@ -35,43 +35,86 @@ class GrowingFacts:
     A clean line whose order is unknown waits in a table of its own, so a late order never causes a
     scan of all stored lines. Once the order is stored the line leaves that table for good: as a
     fact if the order is clean, and as nothing if it is quarantined.
+
+    Each job has both tables under its own `name`, and tells new rows by what silver holds. So it
+    makes no difference which job wrote silver.
     """
 
-    def __init__(self, lake: Lake) -> None:
+    def __init__(self, lake: Lake, name: str) -> None:
         self.spark = lake.spark
         self.orders = lake.silver_table(ORDERS)
         self.lines = lake.silver_table(ORDER_ITEMS)
         line_schema = {name: ORDER_ITEMS.schema[name] for name in star.LINE_COLUMNS}
-        self.waiting = lake.table("silver/waiting_order_items", line_schema)
+        self.waiting = lake.table(f"gold/{name}_waiting_lines", line_schema)
         fact_schema = {**star.FACT_SCHEMA, "came_after_order": "boolean"}
-        self.facts = lake.table("gold/fact_orders_incremental", fact_schema)
+        self.facts = MonthlyTable(lake.spark, f"{lake.root}/gold/{name}_facts", fact_schema)
+
+    def add_day(self, day: date) -> None:
+        """Take in the silver rows that were inserted since the last day taken, up to this one."""
+        label, is_old = str(day), "false"
+        if earlier := self.waiting.loads(before=label):
+            is_old = _inserted_by(date.fromisoformat(earlier[-1].label))
+        is_new = f"{_inserted_by(day)} AND NOT {is_old}"
+        lines, orders = self.lines.read(), self.orders.read()
+        self._extend(label, lines.where(is_new), orders.where(is_new), orders.where(is_old))
 
-    def extend(self, label: str) -> None:
-        """Append the facts that one load completes, once it is merged into orders and lines.
+    def catch_up(self) -> None:
+        """Take in all that silver has gained. If it was rebuilt or corrected, start over from it.
 
-        Most lines come in the same load as their order. Only the others are looked up among the
-        orders stored before, which therefore need no shuffle.
+        A label is the pair of silver versions taken in. An interrupted step is finished first.
         """
-        arrived = self.lines.read_load(label).where("NOT is_quarantined")
-        open_lines = arrived.select(*star.LINE_COLUMNS).union(self.waiting.read(before=label))
-        new_orders, old_orders = self.orders.read_load(label), self.orders.read(before=label)
-        unmatched = skew_join(open_lines, _keys(new_orders), ["fk_order_key"], "left_anti")
-        others, hot = together(
-            self.spark, lambda: materialize(unmatched), lambda: hot_keys(open_lines, "fk_order_key")
-        )
-        facts = _facts(open_lines, new_orders, hot, late=False).union(
-            _facts(others, old_orders, hot, late=True)
+        begun = [load.label for table in (self.facts, self.waiting) for load in table.loads()[-1:]]
+        present = f"{self.orders.version():09d}-{self.lines.version():09d}"
+        for label in sorted({*begun, present} - {f"{0:09d}-{0:09d}"}):
+            if self.facts.holds(label) and self.waiting.holds(label):
+                continue
+            earlier = self.waiting.loads(before=label)
+            orders_from, lines_from = map(int, earlier[-1].label.split("-")) if earlier else (0, 0)
+            known = ((self.orders, orders_from), (self.lines, lines_from))
+            if any(table.was_replaced_after(version) for table, version in known):
+                self._extend(present, self.lines.read(), self.orders.read(), old_orders=None)
+                return
+            orders_to, lines_to = map(int, label.split("-"))
+            self._extend(
+                label,
+                self.lines.read_between(lines_from, lines_to),
+                self.orders.read_between(orders_from, orders_to),
+                self.orders.read_between(0, orders_from),
+            )
+
+    def _extend(
+        self, label: str, lines: DataFrame, new_orders: DataFrame, old_orders: DataFrame | None
+    ) -> None:
+        """Append the facts that new lines and orders complete; without `old_orders`, replace all.
+
+        Most lines come with their order. Only the others are looked up among the old orders, in
+        one scan that needs no shuffle while they are few.
+        """
+        lines = lines.where("NOT is_quarantined").select(*star.LINE_COLUMNS)
+        hot, store = self.lines.hot_keys(), self.facts.replace
+        if old_orders is not None:
+            lines, store = lines.union(self.waiting.read(before=label)), self.facts.append
+        facts, waiting = _facts(lines, new_orders, hot, late=False), _without(lines, new_orders)
+        if old_orders is not None:
+            waiting = materialize(waiting)
+            wanted = waiting.selectExpr("fk_order_key AS order_key").distinct()
+            found = materialize(skew_join(old_orders, wanted, ["order_key"], "left_semi"))
+            facts = facts.union(_facts(waiting, found, hot, late=True))
+            waiting = _without(waiting, found)
+        together(
+            self.spark,
+            lambda: store(self.facts.arranged(facts), label),
+            lambda: self.waiting.replace(waiting, label),
         )
 
-        def keep_waiting() -> None:
-            if not self.waiting.holds(label):
-                self.waiting.replace(new_rows(_keys(old_orders), others, "fk_order_key"), label)
 
-        together(self.spark, lambda: self.facts.append(facts, label), keep_waiting)
+def _inserted_by(day: date) -> str:
+    return f"(inserted_date <= {midnight_utc(date_literal(day))})"
 
 
-def _keys(orders: DataFrame) -> DataFrame:
-    return orders.selectExpr("order_key AS fk_order_key")
+def _without(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    keys = orders.selectExpr("order_key AS fk_order_key")
+    return skew_join(lines, keys, ["fk_order_key"], "left_anti")
 
 
 def _facts(lines: DataFrame, orders: DataFrame, hot: list[str], *, late: bool) -> DataFrame:
@@ -80,17 +123,27 @@ def _facts(lines: DataFrame, orders: DataFrame, hot: list[str], *, late: bool) -
     return facts.withColumn("came_after_order", F.lit(late))
 
 
-def update_monthly_totals(totals: Table, facts: Table, day: date) -> None:
+def counted_orders(facts: MonthlyTable, label: str) -> DataFrame:
+    """The orders of a load's facts that earlier loads have facts of.
+
+    Only late lines can follow such a load, so only the months of their orders are read.
+    """
+    late = facts.read_load(label).where("came_after_order")
+    months = {month for (month,) in late.selectExpr("fk_date_key DIV 100").distinct().collect()}
+    earlier, wanted = facts.read_months(months, before=label), late.select("order_key").distinct()
+    return skew_join(earlier, wanted, ["order_key"], "left_semi").select("order_key").distinct()
+
+
+def update_monthly_totals(totals: Table, facts: MonthlyTable, day: date) -> None:
     """Add the facts of one day's load to the previous totals, and store them as of that day."""
     label, order_date = str(day), date_of_key("fk_date_key")
-    added = facts.read_load(label).where(in_calendar(order_date))
-    # An order counts in the first load with a fact of it. Only late lines can follow such a load.
-    late = added.where("came_after_order").select("order_key").distinct()
-    counted = skew_join(facts.read(before=label), late, ["order_key"], "left_semi")
+    counted = counted_orders(facts, label).selectExpr("*", "true AS is_counted")
     figures = (
-        added.groupBy("order_key")
+        facts.read_load(label)
+        .where(in_calendar(order_date))
+        .groupBy("order_key")
         .agg(*exprs(fk_date_key="max(fk_date_key)", total_revenue="sum(line_total)"))
-        .join(counted.selectExpr("order_key", "true AS is_counted").distinct(), "order_key", "left")
+        .join(counted, "order_key", "left")
         .selectExpr(
             f"year({order_date}) AS year",
             f"month({order_date}) AS month_number",
@@ -114,13 +167,18 @@ def update_monthly_totals(totals: Table, facts: Table, day: date) -> None:
 def monthly_revenue_incremental(
     spark: SparkSession, source_dir: str, lake_root: str | None = None
 ) -> DataFrame:
-    """Apply each batch of orders and lines, and return the monthly figures after every one."""
+    """Apply each batch of orders and lines, and return the monthly figures after every one.
+
+    The figures of a day stay as they were stored, even if silver is corrected afterwards.
+    """
     lake, folder = Lake(spark, lake_root), SourceFolder(spark, source_dir)
-    growing, totals = GrowingFacts(lake), lake.table("gold/monthly_revenue", _MONTHLY_SCHEMA)
+    growing = GrowingFacts(lake, "monthly")
+    totals = lake.table("gold/monthly_revenue", _MONTHLY_SCHEMA)
     sources = {entity: folder.read_common(entity.sources) for entity in (ORDERS, ORDER_ITEMS)}
     for_each(spark, lambda entity: merge_batches(lake, entity, sources[entity]), sources)
     for day in batch_days(*sources.values()):
         if not totals.holds(str(day)):
-            growing.extend(str(day))
+            with working_copies(spark):
+                growing.add_day(day)
             update_monthly_totals(totals, growing.facts, day)
     return totals.read()

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_literal
+from tillhouse.jobs.publishing import publish
 from tillhouse.operators.columns import stack
-from tillhouse.parallel import JobPool, for_each, try_twice
+from tillhouse.parallel import JobPool, for_each
 from tillhouse.plans import silver
 from tillhouse.plans.entity import Entity
 from tillhouse.plans.warehouse import Lake
+from tillhouse.retries import Retries
 from tillhouse.sources.folder import SourceFolder, batch_days, common_rows
 from tillhouse.storage.extract import Extract
 from tillhouse.storage.scratch import materialize
@@ -32,6 +34,12 @@ class JobSkipped(RuntimeError):
     """A job did not start because one that it depends on failed."""
 
 
+def publish_entity(lake: Lake, entity: Entity) -> None:
+    """Name a silver table in the catalog."""
+    comment = f"Both stores' {entity.name}, expired and quarantined rows included"
+    publish(lake, "silver", entity.name, lake.silver_table(entity), comment)
+
+
 def merge_load(lake: Lake, entity: Entity, rows: DataFrame, label: str) -> None:
     """Merge source rows as one load, unless the table already holds a load of that label."""
     table = lake.silver_table(entity)
@@ -58,17 +66,18 @@ def run_in_order(
     spark: SparkSession,
     job: Callable[[Entity], None],
     entities: Sequence[Entity] = silver.SILVER_TABLES,
+    retries: Retries = Retries(),
 ) -> None:
     """Run a job for each silver table as soon as its prerequisites are done.
 
-    A failed job is tried once more. If it fails again, the jobs that depend on it are skipped, the
-    others still finish, and all failures are raised together.
+    Once a job's retries are used up, the jobs that depend on it are skipped, the others still
+    finish, and all failures are raised together.
     """
 
     def attempt(entity: Entity, prerequisites: list[Future]) -> None:
         if any(future.exception() for future in prerequisites):
             raise JobSkipped(entity.name)
-        try_twice(f"the silver job for {entity.name}", lambda: job(entity))
+        retries.run(f"the silver job for {entity.name}", lambda: job(entity))
 
     runs: dict[Entity, Future] = {}
     with JobPool(spark, len(entities)) as pool:
@@ -111,6 +120,8 @@ def rebuild_from_archive(
     for source in (source for source in entity.sources if source.datasource in store_folders):
         schema = {**source.schema, "datasource": "string"}
         extract = Extract(lake.spark, store_folders[source.datasource], source.name, schema)
+        if not extract.is_whole():
+            raise FileNotFoundError(f"old extracts of {source.name} have expired")
         datasource = F.coalesce("datasource", F.lit(source.datasource))
         rows = extract.read_stored().withColumns(
             {"batch_date": F.col("run_day"), "datasource": datasource}

@@ -1,22 +1,35 @@
-"""Housekeeping for a lake, to be run while no load is in progress."""
+"""Housekeeping for a lake, to be run while no load is in progress and no report is reading it.
 
-from collections.abc import Iterable
+The library removes only folders that the running program wrote. It lists all others that are no
+longer needed in `audit/removable_folders`, for whoever is entitled to remove them.
+"""
+
+import logging
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
+from tillhouse.jobs import gold, silver
 from tillhouse.jobs.bronze import review_extract
-from tillhouse.jobs.daily import run_summaries
-from tillhouse.jobs.gold import expectation_log
-from tillhouse.jobs.load_logs import AuditLog
-from tillhouse.jobs.silver import rebuild_from_archive
+from tillhouse.jobs.daily import attempt_log, publish_audit_log, run_summaries, standard_tables
+from tillhouse.operators.columns import stack
 from tillhouse.parallel import for_each
 from tillhouse.plans.entity import Entity
 from tillhouse.plans.silver import OPTIONAL_TABLES, SILVER_TABLES
 from tillhouse.plans.star import GOLD_TABLES
 from tillhouse.plans.warehouse import Lake
 from tillhouse.sources.load_config import LoadEntry
+from tillhouse.sources.schemas import STORE_TABLES
+from tillhouse.storage.extract import Extract
+from tillhouse.storage.files import Files, literal_path
+from tillhouse.storage.frames import small_frame
 from tillhouse.storage.table import Table
 
+logger = logging.getLogger(__name__)
+
+_FIGURES = ("rows_before", "rows_after", "rows_on_disk", "files_before", "files_after")
+
 
 def restore_table(lake: Lake, entries: Iterable[LoadEntry], entity: Entity) -> DataFrame:
     """Rebuild a lost silver table from the bronze folders that the load entries fill."""
@@ -25,20 +38,89 @@ def restore_table(lake: Lake, entries: Iterable[LoadEntry], entity: Entity) -> D
         for entry in entries
         if entry.table in entity.sources
     }
-    return rebuild_from_archive(lake, entity, {**folders, None: review_extract(lake).store_folder})
+    folders[None] = review_extract(lake).store_folder
+    return silver.rebuild_from_archive(lake, entity, folders)
+
 
+def removable_folders(lake: Lake) -> Table:
+    """The folders that nothing needs any more, and that an earlier program wrote."""
+    return lake.table("audit/removable_folders", {"folder": "string"})
 
-def compact_lake(lake: Lake) -> list[str]:
-    """Rewrite the scheduled run's tables as one load each, and list the folders now unused.
 
-    Nothing is deleted, as reports that started earlier may still be reading those folders.
+def give_up(lake: Lake, folders: Iterable[str]) -> list[str]:
+    """Remove those of the folders that this program wrote. List and return all that are left."""
+    files, listed = Files(lake.spark, lake.root), removable_folders(lake)
+    earlier = {folder for (folder,) in listed.read().collect()}
+    left = {files.absolute(folder) for folder in folders if not files.discard(folder)}
+    left |= set(filter(files.exists, earlier))
+    if left != earlier:
+        listed.replace(small_frame(lake.spark, listed.schema, [(folder,) for folder in left]))
+    if left:
+        logger.warning("%d folders wait to be removed; see %s", len(left), listed.path)
+    return sorted(left)
+
+
+def maintain_lake(lake: Lake, day: date, retention_days: int = 180) -> DataFrame:
+    """Compact the scheduled run's tables, and give up replaced copies and old bronze archives.
+
+    No table's rows change. An archive goes once its folder's date is more than `retention_days`
+    before `day`, after which silver can no longer be rebuilt from bronze. Returns the rows and data
+    files of each standard table and of the stores' live and archived extracts, before and after.
     """
-    tables = [
-        *map(lake.silver_table, (*SILVER_TABLES, *OPTIONAL_TABLES)),
-        *map(lake.gold_table, GOLD_TABLES),
-        AuditLog(lake).table,
-        expectation_log(lake),
-        run_summaries(lake),
-    ]
+    if retention_days < 0:
+        raise ValueError("the retention period cannot be negative")
+    named, extracts = standard_tables(lake), lake.stored_extracts()
+    logs = [gold.expectation_log(lake), run_summaries(lake), attempt_log(lake)]
+    tables = [*named.values(), *map(lake.silver_table, OPTIONAL_TABLES), *logs]
+    rows_before, _, files_before = _measure(lake, named, extracts)
+
     for_each(lake.spark, Table.compact, tables)
-    return [folder for table in tables for folder in table.unused_folders()]
+    publish_all(lake)
+    unused = [folder for table in tables for folder in table.unused_folders()]
+    for extract in extracts:
+        unused += extract.unused_folders() + extract.expire(day - timedelta(days=retention_days))
+    give_up(lake, unused)
+
+    rows_after, rows_on_disk, files_after = _measure(lake, named, extracts)
+    figures = (rows_before, rows_after, rows_on_disk, files_before, files_after)
+    rows = [(name, *(figure.get(name, 0) for figure in figures)) for name in files_after]
+    schema = {"object_name": "string", **dict.fromkeys(_FIGURES, "bigint")}
+    return small_frame(lake.spark, schema, rows)
+
+
+def publish_all(lake: Lake) -> None:
+    """Point the catalog at the present rows of every loaded table."""
+    for entity in (*SILVER_TABLES, *OPTIONAL_TABLES):
+        if lake.silver_table(entity).loads():
+            silver.publish_entity(lake, entity)
+    for table in GOLD_TABLES:
+        if lake.gold_table(table).loads():
+            gold.publish_table(lake, table)
+    publish_audit_log(lake)
+
+
+def _measure(
+    lake: Lake, tables: Mapping[str, Table], extracts: Sequence[Extract]
+) -> tuple[dict[str, int], ...]:
+    """By object: the rows that readers get, the rows in all its data files, and those files."""
+
+    def scan(folders: Iterable[str]) -> DataFrame:
+        reader = lake.spark.read.schema("unused int").option("recursiveFileLookup", "true")
+        return reader.parquet(*map(literal_path, folders))
+
+    def counted(frames: Mapping[str, DataFrame]) -> dict[str, int]:
+        names = stack(rows.selectExpr(f"'{name}' AS name") for name, rows in frames.items())
+        return dict(names.groupBy("name").count().collect())
+
+    live, archived, attempts = [], [], []
+    for extract in (extract for extract in extracts if extract.name in STORE_TABLES):
+        attempts += extract.unused_folders()
+        for folder, _ in extract.stored():
+            kind = live if folder == extract.name else archived
+            kind.append(f"{extract.store_folder}/{folder}")
+    visible = {name: table.read() for name, table in tables.items()}
+    visible |= {"bronze_live": scan(live), "bronze_archive": scan(archived)}
+    on_disk = {name: scan(t.folders() + t.unused_folders()) for name, t in tables.items()}
+    on_disk |= {"bronze_live": scan(live + attempts), "bronze_archive": visible["bronze_archive"]}
+    files = {name: len(rows.inputFiles()) for name, rows in on_disk.items()}
+    return (*for_each(lake.spark, counted, [visible, on_disk]), files)

@@ -1,11 +1,13 @@
 """Joins for keys that may be very unevenly spread."""
 
+import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import name_list, quote_name
+from tillhouse.storage.frames import observed
 
 MAX_HOT_KEYS = 50
 """A key is hot if it is on one in this many rows, so there cannot be more hot keys than that."""
@@ -43,23 +45,48 @@ def skew_join(
 
 def hot_keys(rows: DataFrame, key: str) -> list:
     """The keys that are worth salting, from one pass that shuffles only fixed-size sketches."""
+    return _worth_salting(*rows.select(*_key_sketch(key)).first())
+
+
+class KeyWatch:
+    """Finds the same keys as `hot_keys`, during a pass over the rows that runs anyway."""
+
+    def __init__(self, key: str) -> None:
+        self.key = key
+        self._observation = Observation()
+
+    def over(self, rows: DataFrame) -> DataFrame:
+        """The same rows, watched during the next action on them."""
+        return rows.observe(self._observation, *_key_sketch(self.key))
+
+    def hot_keys(self) -> list:
+        """The keys that are worth salting. This waits until that action has finished."""
+        figures = observed(self._observation)
+        return _worth_salting(**figures) if figures else []
+
+
+def _key_sketch(key: str) -> list:
     top = f"approx_top_k({quote_name(key)}, {MAX_HOT_KEYS}, {20 * MAX_HOT_KEYS})"
-    commonest, total = rows.selectExpr(top, "count(*)").first()
-    return [value for value, count in commonest if count >= max(total / MAX_HOT_KEYS, SALTS)]
+    return [F.expr(f"to_json({top}) AS commonest"), F.expr("count(*) AS total")]
+
+
+def _worth_salting(commonest: str, total: int) -> list:
+    least = max(total / MAX_HOT_KEYS, SALTS)
+    return [key["item"] for key in json.loads(commonest) if key["count"] >= least and "item" in key]
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str, hot: Sequence, spread_by: str
+    rows: DataFrame, lookup: DataFrame, key: str, hot: Sequence, spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """An inner `skew_join` that spreads the rows of the `hot` keys from the start.
+    """A `skew_join` that spreads the rows of the `hot` keys from the start.
 
     Adaptive execution steps in only once a partition holds hundreds of megabytes. Here the rows of
     a hot key are split by a hash of the column `spread_by`, and its lookup rows are repeated for
     every part. Which keys count as hot makes no difference to the result.
     """
     if not hot:
-        return skew_join(rows, lookup, [key])
+        return skew_join(rows, lookup, [key], how)
     parts = F.when(F.col(key).isin(*hot), SALTS).otherwise(1)
     spread = rows.withColumn("_salt", F.pmod(F.hash(spread_by), parts))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
-    return skew_join(spread, repeated, [key, "_salt"]).drop("_salt")
+    return skew_join(spread, repeated, [key, "_salt"], how).drop("_salt")

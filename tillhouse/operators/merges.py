@@ -1,7 +1,7 @@
 """The three ways in which a load changes a table: insert-only, upsert and type-2 history.
 
 Each comes in two forms that give the same table. One takes the stored rows and a load, and returns
-only the rows to write. The other replays any number of loads from nothing, in a fixed number of
+the rows to write. The other replays any number of loads from nothing, in a fixed number of
 passes. Rows carry the stamps of `stamp_load`, and `inserted_date` tells the loads apart.
 """
 
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions import exprs
 from tillhouse.functions.text import name_list, quote_name
-from tillhouse.operators.joins import skew_join
+from tillhouse.operators.joins import KeyWatch, skew_join
 from tillhouse.storage.scratch import materialize
 
 
@@ -27,15 +27,16 @@ def new_rows(stored: DataFrame, load: DataFrame, key: str) -> DataFrame:
     return skew_join(load, resent, [key], "left_anti")
 
 
-def replay_inserts(loads: DataFrame, key: str) -> DataFrame:
+def replay_inserts(loads: DataFrame, key: str, watch: KeyWatch | None = None) -> DataFrame:
     """Every row of each key's first load, repeats within that load included.
 
     A window would bring all rows of a key into one task. This aggregates the keys instead, and
     joins back only those that came in more than one load. These are stored first, so that Spark
-    knows their size and leaves the rows unshuffled if they are few.
+    knows their size and leaves the rows unshuffled if they are few. A `watch` shares that pass.
     """
+    keys = watch.over(loads.select(key, "inserted_date", watch.key)) if watch else loads
     resent = materialize(
-        loads.groupBy(key)
+        keys.groupBy(key)
         .agg(*exprs(_first_load="min(inserted_date)", _last_load="max(inserted_date)"))
         .where("_first_load < _last_load")
     )
@@ -69,29 +70,30 @@ def replay_upserts(
     )
 
 
-def history_changes(
+def next_versions(
     current: DataFrame, load: DataFrame, key: str, tracked: Sequence[str], null_safe: bool = False
 ) -> DataFrame:
-    """What a load changes in a type-2 history: the versions it expires and those it opens.
+    """The current versions of a type-2 history after a load, and the versions that it expires.
 
     Both sides hold each key once. A row opens a version if its key has no current one, or if a
     tracked column differs. Null against a value counts as a difference only with `null_safe`.
     """
     record = f"struct({name_list(load.columns)})"
     expired = _fields(load.columns, "old", modified_date="new.inserted_date", is_current="false")
+    opens = f"new IS NOT NULL AND (old IS NULL OR {_differs('old', 'new', tracked, null_safe)})"
     both = f"array(struct({', '.join(expired)}), new)"
+    opened = f"if(old.inserted_date <> new.inserted_date, {both}, array(new))"
     return (
         load.selectExpr(quote_name(key), f"{record} AS new")
-        .join(current.selectExpr(quote_name(key), f"{record} AS old"), key, "left")
-        .where(f"old IS NULL OR {_differs('old', 'new', tracked, null_safe)}")
-        .selectExpr(f"inline(if(old.inserted_date <> new.inserted_date, {both}, array(new)))")
+        .join(current.selectExpr(quote_name(key), f"{record} AS old"), key, "full")
+        .selectExpr(f"inline(if({opens}, {opened}, array(old)))")
     )
 
 
 def replay_history(
     loads: DataFrame, key: str, tracked: Sequence[str], null_safe: bool = False
 ) -> DataFrame:
-    """All versions that `history_changes` gives load by load. A load holds each key once.
+    """All versions that `next_versions` gives load by load. A load holds each key once.
 
     A row is compared with the last version that was kept, which need not be the previous row.
     So this is a fold over each key's rows, of which there is at most one per load.

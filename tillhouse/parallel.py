@@ -1,15 +1,13 @@
-"""Submitting independent Spark jobs side by side, and trying them again."""
+"""Submitting independent Spark jobs side by side."""
 
-import logging
 from collections.abc import Callable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-logger = logging.getLogger(__name__)
-
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -22,7 +20,8 @@ class JobPool(ThreadPoolExecutor):
         self._spark = spark
 
     def submit(self, job: Callable, /, *args: object) -> Future:
-        return super().submit(inheritable_thread_target(self._spark)(job), *args)
+        in_job_group = inheritable_thread_target(self._spark)(job)
+        return super().submit(copy_context().run, in_job_group, *args)
 
 
 def for_each(
@@ -38,12 +37,3 @@ def for_each(
 def together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """Run different jobs at once."""
     return for_each(spark, lambda job: job(), jobs)
-
-
-def try_twice(name: str, job: Callable[[], Result]) -> Result:
-    """Run a job that is safe to repeat, and once more if it fails."""
-    try:
-        return job()
-    except Exception:
-        logger.warning("%s failed; trying once more", name, exc_info=True)
-        return job()

@@ -4,15 +4,17 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.dates import midnight_utc
 from tillhouse.operators import merges
 from tillhouse.operators.columns import add_keys, derive, stamp_load, tidy_text
 from tillhouse.operators.dedup import keep_first, keep_latest
+from tillhouse.operators.joins import KeyWatch
 from tillhouse.operators.rules import Rules, flag_defects
 from tillhouse.sources.schemas import SourceTable
 from tillhouse.storage.frames import Schema
+from tillhouse.storage.layouts import HistoryTable, WatchedTable
 from tillhouse.storage.table import Table
 
 SOURCE_DATE_PREFIX = "src_"
@@ -43,10 +45,9 @@ class Entity(ABC):
     def key(self) -> str:
         return next(iter(self.schema))
 
-    @property
-    def row_identity(self) -> tuple[str, ...]:
-        """The columns by which a load updates stored rows; none if it never does."""
-        return ()
+    def table(self, spark: SparkSession, path: str) -> Table:
+        """The entity as stored at a path, in the layout that suits its merges."""
+        return Table(spark, path, self.schema)
 
     def conform(self, rows: DataFrame, *, several_loads: bool = False) -> DataFrame:
         """Silver rows as a load offers them, before they meet what is stored."""
@@ -94,10 +95,6 @@ class Entity(ABC):
             rows = stamp_load(rows, midnight_utc("batch_date"))
         return rows.selectExpr(*self.schema)
 
-    def _stored_matches(self, table: Table, rows: DataFrame) -> DataFrame:
-        keys = add_keys(rows, self.composed_keys).selectExpr(self.key).distinct()
-        return table.read_matching(keys)
-
     def _only(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         return rows.selectExpr(*(columns or self.schema))
 
@@ -110,15 +107,16 @@ class HistoryEntity(Entity):
     null_safe: bool = False
     """Whether a value that appears or disappears is a change."""
 
-    @property
-    def row_identity(self) -> tuple[str, ...]:
-        return (self.key, "inserted_date")
+    def table(self, spark: SparkSession, path: str) -> HistoryTable:
+        return HistoryTable(spark, path, self.schema)
 
-    def merge(self, table: Table, rows: DataFrame, label: str) -> None:
-        current = self._stored_matches(table, rows).where("is_current")
-        load = self.conform(rows)
-        changes = merges.history_changes(current, load, self.key, self.tracked, self.null_safe)
-        table.append(changes, label)
+    def merge(self, table: HistoryTable, rows: DataFrame, label: str) -> None:
+        table.append(self.next_versions(table, rows), label)
+
+    def next_versions(self, table: HistoryTable, rows: DataFrame) -> DataFrame:
+        """What a load writes. Of the stored versions, it reads only the current ones."""
+        current, load = table.read_current(), self.conform(rows)
+        return merges.next_versions(current, load, self.key, self.tracked, self.null_safe)
 
     def replay(self, rows: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
         loads = self.conform(rows, several_loads=True)
@@ -135,6 +133,14 @@ class HistoryEntity(Entity):
 class InsertOnlyEntity(Entity):
     """A key's first load wins, and later loads never change what is stored."""
 
+    uneven_key: str | None = None
+    """A foreign key of which one value may hold a large share of the rows."""
+
+    def table(self, spark: SparkSession, path: str) -> Table:
+        if self.uneven_key:
+            return WatchedTable(spark, path, self.schema, self.uneven_key)
+        return super().table(spark, path)
+
     def merge(self, table: Table, rows: DataFrame, label: str) -> None:
         table.append(self.conform(self._unstored(table, rows)), label)
 
@@ -142,9 +148,12 @@ class InsertOnlyEntity(Entity):
         """Apply any number of loads to the stored table in one write."""
         table.append(self.replay(self._unstored(table, rows)), label)
 
-    def replay(self, rows: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    def replay(
+        self, rows: DataFrame, columns: Sequence[str] = (), watch: KeyWatch | None = None
+    ) -> DataFrame:
+        """A table that keeps repeats needs a pass over its keys first, which `watch` can share."""
         if not self.recency:
-            return self._only(merges.replay_inserts(self.conform(rows), self.key), columns)
+            return self._only(merges.replay_inserts(self.conform(rows), self.key, watch), columns)
         rows, groups = add_keys(rows, self.composed_keys), [self.key]
         if self.key not in self.composed_keys:
             # A plain id may be null. That matches no stored row, so each load adds one.
@@ -163,12 +172,12 @@ class InsertOnlyEntity(Entity):
 class UpsertEntity(Entity):
     """Keeps each key's latest state. A row that is older than the stored one changes nothing."""
 
-    @property
-    def row_identity(self) -> tuple[str, ...]:
-        return (self.key,)
+    def table(self, spark: SparkSession, path: str) -> Table:
+        return Table(spark, path, self.schema, [self.key])
 
     def merge(self, table: Table, rows: DataFrame, label: str) -> None:
-        stored, version = self._stored_matches(table, rows), self._stored_name(self.recency)
+        keys = add_keys(rows, self.composed_keys).selectExpr(self.key).distinct()
+        stored, version = table.read_matching(keys), self._stored_name(self.recency)
         table.append(merges.upsert_changes(stored, self.conform(rows), self.key, version), label)
 
     def replay(self, rows: DataFrame, columns: Sequence[str] = ()) -> DataFrame:

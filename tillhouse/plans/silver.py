@@ -114,6 +114,7 @@ ORDER_ITEMS = InsertOnlyEntity(
     },
     rules={**required("order_item_id", "order_id", "product_id"), "quantity": "quantity > 0"},
     recency=None,
+    uneven_key="fk_order_key",
 )
 
 CATEGORIES = SnapshotEntity(
@@ -149,7 +150,7 @@ REVIEWS = InsertOnlyEntity(
 )
 
 SILVER_TABLES = (CUSTOMERS, PRODUCTS, CATEGORIES, ORDERS, REVIEWS, ORDER_ITEMS)
-"""The tables that every scheduled run maintains."""
+"""The standard tables, which every scheduled run maintains."""
 
 # Two further tables, for teams that need what the standard merges overlook.
 NULL_SAFE_CUSTOMERS = replace(CUSTOMERS, name="customers_null_safe", null_safe=True)

@@ -12,7 +12,7 @@ from tillhouse.operators.rules import Expectation
 from tillhouse.parallel import together
 from tillhouse.plans.calendar import calendar_days
 from tillhouse.plans.entity import Entity
-from tillhouse.plans.silver import CATEGORIES, CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
+from tillhouse.plans.silver import CATEGORIES, CUSTOMERS, ORDERS, PRODUCTS
 from tillhouse.storage.frames import Schema
 
 
@@ -24,8 +24,8 @@ class Silver(Protocol):
     def clean(self, entity: Entity, *columns: str) -> DataFrame:
         """The entity's current rows that are not quarantined."""
 
-    def hot_orders(self) -> list[str]:
-        """The keys of the orders that hold a large share of all lines."""
+    def clean_lines(self) -> tuple[DataFrame, list[str]]:
+        """The `LINE_COLUMNS` of the clean lines, and the orders that hold a large share of them."""
 
 
 @dataclass(frozen=True, kw_only=True, eq=False)
@@ -40,8 +40,8 @@ class GoldTable:
     expectations: tuple[Expectation, ...] = ()
     is_stamped: bool = False
     """Whether stored rows also carry `refreshed_at`."""
-    sorted_by: str | None = None
-    """Each file is sorted by this column, so that a filter on it skips most of the file."""
+    by_month: bool = False
+    """Whether each month has a folder, so that a report on a period opens no other files."""
 
     @property
     def stored_schema(self) -> Schema:
@@ -139,11 +139,8 @@ def lines_with_orders(lines: DataFrame, orders: DataFrame, hot: Sequence[str] =
 
 def clean_sales(silver: Silver, order_columns: Sequence[str]) -> DataFrame:
     """All clean lines that have a clean order, with some of its columns."""
-    lines, orders, hot = together(
-        silver.spark,
-        lambda: silver.clean(ORDER_ITEMS, *LINE_COLUMNS),
-        lambda: silver.clean(ORDERS, *order_columns),
-        silver.hot_orders,
+    (lines, hot), orders = together(
+        silver.spark, silver.clean_lines, lambda: silver.clean(ORDERS, *order_columns)
     )
     return lines_with_orders(lines, orders, hot)
 
@@ -165,7 +162,7 @@ FACT_ORDERS = GoldTable(
         Expectation("positive_amount", "line_total > 0", "warn"),
     ),
     is_stamped=True,
-    sorted_by="fk_date_key",
+    by_month=True,
 )
 
 GOLD_TABLES = (DIM_CUSTOMER, DIM_PRODUCT, DIM_CATEGORY, DIM_DATE, FACT_ORDERS)

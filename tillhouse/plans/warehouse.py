@@ -1,16 +1,17 @@
 """Access to silver and gold, whether they are stored in a lake or derived from source tables."""
 
 import hashlib
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from datetime import date
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions import exprs
 from tillhouse.functions.dates import Period, date_key, date_literal, date_of_key, is_within
-from tillhouse.operators.columns import add_keys
-from tillhouse.operators.joins import hot_keys, skew_join
+from tillhouse.operators.joins import KeyWatch, skew_join
 from tillhouse.operators.rules import drop_violations
 from tillhouse.parallel import together
 from tillhouse.plans import star
@@ -18,13 +19,22 @@ from tillhouse.plans.entity import Entity, HistoryEntity
 from tillhouse.plans.silver import ORDER_ITEMS, ORDERS
 from tillhouse.plans.star import FACT_ORDERS, GoldTable
 from tillhouse.sources.folder import SourceFolder
-from tillhouse.sources.schemas import SourceTable
-from tillhouse.storage.extract import Extract
+from tillhouse.sources.schemas import STORE_TABLES, SourceTable, declare_table
+from tillhouse.storage.extract import RUN_MARKER, Extract
 from tillhouse.storage.files import Files
 from tillhouse.storage.frames import Schema
+from tillhouse.storage.layouts import MonthlyTable
 from tillhouse.storage.scratch import new_folder
 from tillhouse.storage.table import Table
 
+MAX_BRONZE_DEPTH = 12
+"""An archived extract lies five folders below its target path, which may have some of its own."""
+
+_PREFIX_LOCK = Lock()
+# The target path, and the table's name in an attempt's folder or else in a live or archived one.
+_EXTRACT_FOLDER = re.compile(
+    r"(.*?)/(?:_attempts/(.+)-\w{32}(?:-replaced)?|(?:archive/[\d/]{11})?([^/]+))"
+)
 _LINE_VIEW = (
     "order_item_key",
     "fk_product_key AS product_key",
@@ -57,8 +67,8 @@ class Warehouse(ABC):
         return rows.where("NOT is_quarantined").drop("is_quarantined")
 
     @abstractmethod
-    def hot_orders(self) -> list[str]:
-        """The keys of the orders that hold a large share of all lines."""
+    def clean_lines(self) -> tuple[DataFrame, list[str]]:
+        """The clean lines as the star needs them, and the orders that hold a large share."""
 
     @abstractmethod
     def gold(self, table: GoldTable) -> DataFrame:
@@ -111,9 +121,10 @@ class Replay(Warehouse):
     def current(self, entity: Entity, *columns: str) -> DataFrame:
         return entity.replay_current(self.source_rows(entity), columns)
 
-    def hot_orders(self) -> list[str]:
-        lines = add_keys(self.source_rows(ORDER_ITEMS), ORDER_ITEMS.composed_keys)
-        return hot_keys(lines, "fk_order_key")
+    def clean_lines(self) -> tuple[DataFrame, list[str]]:
+        watch = KeyWatch(ORDER_ITEMS.uneven_key)
+        lines = ORDER_ITEMS.replay(self.source_rows(ORDER_ITEMS), watch=watch)
+        return lines.where("NOT is_quarantined").select(*star.LINE_COLUMNS), watch.hot_keys()
 
     def gold(self, table: GoldTable) -> DataFrame:
         return drop_violations(table.candidates(self), table.expectations)
@@ -137,17 +148,32 @@ class Replay(Warehouse):
 class Lake(Warehouse):
     """The stored layers below one root: `landing`, `bronze`, `silver`, `gold` and `audit`.
 
-    Without a root, the lake is a new folder in the cluster's shared working space. `database` is
-    where the gold tables appear in the catalog. By default it is named after the root, so that a
-    trial run cannot take over the tables of another lake.
+    Without a root, the lake is a new folder in the cluster's shared working space. In the catalog,
+    its schemas are `silver`, `gold` and `audit` behind a `schema_prefix`. By default that is made
+    from the root, so that a trial run cannot take over the names of another lake.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str | None = None, database: str | None = None
+        self, spark: SparkSession, root: str | None = None, schema_prefix: str | None = None
     ) -> None:
         self.spark = spark
         self.root = (root or new_folder(spark, "lake")).rstrip("/")
-        self.database = database or f"gold_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
+        self._schema_prefix = schema_prefix
+
+    def schema_name(self, layer: str) -> str:
+        """A layer's schema in the catalog. A lake keeps the first prefix that it is given."""
+        files, note = Files(self.spark, self.root), f"{self.root}/audit/_schema_prefix"
+        with _PREFIX_LOCK:
+            if files.exists(note):
+                prefix = files.read_text(note)
+            elif (prefix := self._schema_prefix) is not None:
+                files.write_text(note, prefix)
+            else:
+                digest = hashlib.sha256(files.absolute(self.root).encode()).hexdigest()
+                prefix = f"lake_{digest[:12]}_"
+        if self._schema_prefix not in (None, prefix):
+            raise ValueError(f"{self.root} is already published under the prefix {prefix!r}")
+        return prefix + layer
 
     def review_landing(self, run_day: date | None = None) -> str:
         """The folder in which review files land, or its subfolder for one run day."""
@@ -159,31 +185,46 @@ class Lake(Warehouse):
         schema = {**source.schema, "datasource": "string"}
         return Extract(self.spark, f"{self.root}/bronze/{target_path}", source.name, schema)
 
+    def stored_extracts(self) -> list[Extract]:
+        """Every extract found in bronze, with interrupted corrections finished."""
+        files, places, extracts = Files(self.spark, self.root), set(), []
+        for depth in range(2, MAX_BRONZE_DEPTH + 1):
+            for marker in files.find(f"{self.root}/bronze", f"{'*/' * depth}{RUN_MARKER}*"):
+                found = _EXTRACT_FOLDER.fullmatch(marker.rpartition("/")[0])
+                places.add((found[1], found[2] or found[3]))
+        for target_path, name in sorted(places):
+            source = STORE_TABLES.get(name, declare_table(name, {}))
+            extracts.append(self.extract(target_path, source))
+            extracts[-1].finish_corrections()
+        return extracts
+
     def table(self, path: str, schema: Schema, key: Sequence[str] = ()) -> Table:
         """The table at a path below the root."""
         return Table(self.spark, f"{self.root}/{path}", schema, key)
 
     def silver_table(self, entity: Entity) -> Table:
         """Where an entity is stored."""
-        return self.table(f"silver/{entity.name}", entity.schema, entity.row_identity)
+        return entity.table(self.spark, f"{self.root}/silver/{entity.name}")
 
     def gold_table(self, table: GoldTable) -> Table:
         """Where a table of the star is stored."""
-        return self.table(f"gold/{table.name}", table.stored_schema)
+        layout = MonthlyTable if table.by_month else Table
+        return layout(self.spark, f"{self.root}/gold/{table.name}", table.stored_schema)
 
     def silver(self, entity: Entity, *columns: str) -> DataFrame:
-        return _loaded(self.silver_table(entity)).selectExpr(*(columns or ["*"]))
+        return _loaded(self.silver_table(entity)).read().selectExpr(*(columns or ["*"]))
 
     def current(self, entity: Entity, *columns: str) -> DataFrame:
         if not isinstance(entity, HistoryEntity):
             return self.silver(entity, *columns)
-        return self.silver(entity).where("is_current").selectExpr(*(columns or ["*"]))
+        return _loaded(self.silver_table(entity)).read_current().selectExpr(*(columns or ["*"]))
 
-    def hot_orders(self) -> list[str]:
-        return hot_keys(self.silver(ORDER_ITEMS), "fk_order_key")
+    def clean_lines(self) -> tuple[DataFrame, list[str]]:
+        lines = self.clean(ORDER_ITEMS, *star.LINE_COLUMNS)
+        return lines, self.silver_table(ORDER_ITEMS).hot_keys()
 
     def gold(self, table: GoldTable) -> DataFrame:
-        return _loaded(self.gold_table(table)).drop("refreshed_at")
+        return _loaded(self.gold_table(table)).read().drop("refreshed_at")
 
     def sales(self, period: Period | None = None) -> DataFrame:
         return self._facts(period).selectExpr(*_ORDER_VIEW, *_LINE_VIEW)
@@ -197,10 +238,13 @@ class Lake(Warehouse):
         return days.agg(*exprs(orders="count(DISTINCT order_key)", revenue="sum(line_total)"))
 
     def _facts(self, period: Period | None) -> DataFrame:
-        facts = self.gold(FACT_ORDERS)
         if period:
+            months = range(int(f"{period.first:%Y%m}"), int(f"{period.last:%Y%m}") + 1)
             first, last = (date_key(date_literal(day)) for day in period)
+            facts = _loaded(self.gold_table(FACT_ORDERS)).read_months(months)
             facts = facts.where(f"fk_date_key BETWEEN {first} AND {last}")
+        else:
+            facts = self.gold(FACT_ORDERS)
         order_date = f"{date_of_key('fk_date_key')} AS order_date"
         return facts.selectExpr("*", order_date, "order_total_amount AS total_amount")
 
@@ -218,8 +262,8 @@ def _qualifying(rows: DataFrame, period: Period | None) -> DataFrame:
     return rows.where(is_within("order_date", *period)) if period else rows
 
 
-def _loaded(table: Table) -> DataFrame:
+def _loaded(table: Table) -> Table:
     """A report on a table that no job has written would look like a report on no business."""
     if not table.loads():
         raise LookupError(f"{table.path} has not been loaded yet")
-    return table.read()
+    return table

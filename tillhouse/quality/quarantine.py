@@ -59,7 +59,7 @@ def _judged_columns(entity: Entity) -> list[str]:
 def quarantine_blocked_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders and lines that stay quarantined although the store has since sent a valid row.
 
-    The insert-only merge ignores such corrections, so these need to be repaired by hand.
+    The insert-only merge ignores such corrections until `quarantine_release` applies them.
     """
     replay = Replay(spark, source_dir)
     return stack(_blocked_corrections(replay, entity) for entity in (ORDERS, ORDER_ITEMS))

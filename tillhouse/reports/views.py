@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.jobs.daily import run_summaries
+from tillhouse.jobs.daily import attempt_log, run_summaries
 from tillhouse.jobs.gold import expectation_log
 from tillhouse.jobs.load_logs import AuditLog
 from tillhouse.jobs.notices import failure_notices
+from tillhouse.jobs.upkeep import removable_folders
 from tillhouse.plans.silver import OPTIONAL_TABLES, SILVER_TABLES
 from tillhouse.plans.star import GOLD_TABLES
 from tillhouse.plans.warehouse import Lake, Warehouse, open_warehouse
@@ -39,6 +40,8 @@ def _stored(lake: Lake) -> dict[str, DataFrame]:
         "expectation_log": expectation_log(lake),
         "run_summaries": run_summaries(lake),
         "failure_notices": failure_notices(lake),
+        "stage_attempts": attempt_log(lake),
+        "removable_folders": removable_folders(lake),
     }
     loaded = {name: table for name, table in tables.items() if table.loads()}
     return {name: table.read() for name, table in (loaded | logs).items()}

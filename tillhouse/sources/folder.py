@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.operators.columns import stack, to_common_model
 from tillhouse.parallel import for_each
 from tillhouse.sources.schemas import BATCHED_STORE_TABLES, SourceTable
-from tillhouse.storage.files import literal_path
+from tillhouse.storage.files import Files, literal_path
 from tillhouse.storage.frames import ddl
 
 PORTION_BYTES = 256 * 2**30
@@ -63,7 +63,8 @@ class SourceFolder:
         """Like `read_common`, as a stream of the files that are there and those still to come.
 
         By default each step takes all waiting files, which keeps batches whole. A job that does not
-        need that can take a backlog `in_portions`, and so lose less work when it stops.
+        need that can take a backlog `in_portions`, and so lose less work when it stops. The
+        columns of the files that are there at the start are checked as in `read`.
         """
         options = {"maxBytesPerTrigger": PORTION_BYTES} if in_portions else {}
         return stack(common_rows(table, self._stream(table, options)) for table in tables)
@@ -73,6 +74,9 @@ class SourceFolder:
         return batch_days(*for_each(self.spark, self.read, BATCHED_STORE_TABLES))
 
     def _stream(self, table: SourceTable, options: Mapping[str, int]) -> DataFrame:
+        files, path = Files(self.spark, self.path), f"{self.path}/{table.name}.parquet"
+        if files.is_file(path) or files.find(path, "[!_.]*"):
+            self.read(table)
         # A stream takes a plain path for a folder; as a pattern, it may also name a single file.
         pattern = f"{literal_path(self.path)}/{{{table.name}.parquet}}"
         return self.spark.readStream.schema(ddl(table.schema)).options(**options).parquet(pattern)

@@ -36,6 +36,11 @@ class SourceTable:
         return "batch_date" in self.schema
 
 
+def declare_table(name: str, schema: Schema) -> SourceTable:
+    """A further source table, which is copied to bronze under its own column names."""
+    return SourceTable(name, dict(schema), tuple(schema))
+
+
 def _store_a(name: str, **schema: str) -> SourceTable:
     return SourceTable(name, schema, tuple(schema), STORE_A)
 

@@ -10,7 +10,7 @@ from tillhouse.functions.text import quote_text
 from tillhouse.storage.files import Files, literal_path
 from tillhouse.storage.frames import Schema, ddl, small_frame
 
-RUN_MARKER = "_RUN_"
+RUN_MARKER, EXPIRY_MARKER, TARGET_NOTE = "_RUN_", "_EXPIRED_", "_TARGET"
 ARCHIVE_FOLDERS = "archive/[0-9][0-9][0-9][0-9]/[0-9][0-9]/[0-9][0-9]"
 
 
@@ -45,7 +45,18 @@ class Extract:
         folders = [self.name]
         if not self.holds(run_day):
             folders = [extract.folder for extract in self.stored() if extract.run_day == run_day]
-        return self._scan(folders) if folders else small_frame(self.spark, self.schema)
+        return self.read_folders(folders)
+
+    def read_live(self) -> DataFrame:
+        """The live extract; no rows before the first."""
+        return self.read_folders([self.name] if self._files.exists(self.live_path) else [])
+
+    def read_folders(self, folders: list[str]) -> DataFrame:
+        """The rows in some of the folders that `stored` names."""
+        if not folders:
+            return small_frame(self.spark, self.schema)
+        paths = [literal_path(f"{self.store_folder}/{folder}") for folder in folders]
+        return self.spark.read.schema(ddl(self.schema)).parquet(*paths)
 
     def replace(self, rows: DataFrame, run_day: date) -> None:
         """Write a new extract aside, then archive the live one and put the new one in its place.
@@ -53,8 +64,8 @@ class Extract:
         Archiving renames a folder, so it copies no data. A second attempt on the same day sets the
         first one aside and leaves the day's archive as it is.
         """
-        attempt = f"{self.store_folder}/_attempts/{self.name}-{uuid.uuid4().hex}"
-        rows.write.parquet(attempt, compression="snappy")
+        self.finish_corrections()
+        attempt = self._write_aside(rows)
         self._files.touch(f"{attempt}/{RUN_MARKER}{run_day}")
         if self.holds(run_day):
             self._files.move(self.live_path, f"{attempt}-replaced")
@@ -63,13 +74,44 @@ class Extract:
             self._files.move(self.live_path, archive)
         self._files.move(attempt, self.live_path)
 
+    def correct(self, folder: str, rows: DataFrame) -> None:
+        """Put other rows in the place of a live or archived extract, for the same run day."""
+        attempt, target = self._write_aside(rows), f"{self.store_folder}/{folder}"
+        for marker in self._files.find(target, f"{RUN_MARKER}*"):
+            self._files.touch(f"{attempt}/{marker}")
+        self._files.write_text(f"{attempt}/{TARGET_NOTE}", folder)
+        self._files.move(target, f"{attempt}-replaced")
+        self._files.move(attempt, target)
+
+    def finish_corrections(self) -> None:
+        """Complete a correction that stopped between its two renames."""
+        for note in self._files.find(self.store_folder, f"_attempts/{self.name}-*/{TARGET_NOTE}"):
+            attempt = f"{self.store_folder}/{note.removesuffix(f'/{TARGET_NOTE}')}"
+            if self._files.exists(f"{attempt}-replaced"):
+                folder = self._files.read_text(f"{attempt}/{TARGET_NOTE}")
+                self._files.move(attempt, f"{self.store_folder}/{folder}")
+
+    def unused_folders(self) -> list[str]:
+        """Replaced and abandoned attempts. This is only true while nothing is being written."""
+        attempts = self._files.find(self.store_folder, f"_attempts/{self.name}-*")
+        return [f"{self.store_folder}/{attempt}" for attempt in attempts]
+
+    def expire(self, before: date) -> list[str]:
+        """The archive folders dated before a day. If there are any, mark the archive as cut."""
+        archived = self._files.find(self.store_folder, f"{ARCHIVE_FOLDERS}/{self.name}")
+        expired = [f"{self.store_folder}/{f}" for f in archived if _folder_date(f) < before]
+        if expired and self.is_whole():
+            self._files.touch(f"{self.store_folder}/archive/{EXPIRY_MARKER}{self.name}")
+        return expired
+
+    def is_whole(self) -> bool:
+        """Whether no extract has ever expired."""
+        return not self._files.exists(f"{self.store_folder}/archive/{EXPIRY_MARKER}{self.name}")
+
     def stored(self) -> list[StoredExtract]:
         """All extracts, oldest first. One without a marker belongs to the date of its folder."""
         archived = f"{ARCHIVE_FOLDERS}/{self.name}"
-        days = {
-            folder: date(*map(int, folder.split("/")[1:4]))
-            for folder in self._files.find(self.store_folder, archived)
-        }
+        days = {f: _folder_date(f) for f in self._files.find(self.store_folder, archived)}
         for pattern in (archived, self.name):
             for marker in self._files.find(self.store_folder, f"{pattern}/{RUN_MARKER}*"):
                 folder, day = marker.split(f"/{RUN_MARKER}")
@@ -86,11 +128,16 @@ class Extract:
         above = "substring_index(substring_index(_metadata.file_path, '/', -6), '/', 5)"
         folder = f"if({above} LIKE 'archive/____/__/__/%', {above}, {quote_text(self.name)})"
         return (
-            self._scan([extract.folder for extract in stored])
+            self.read_folders([extract.folder for extract in stored])
             .selectExpr("*", f"{folder} AS folder")
             .join(small_frame(self.spark, labels, stored), "folder")
         )
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        paths = [literal_path(f"{self.store_folder}/{folder}") for folder in folders]
-        return self.spark.read.schema(ddl(self.schema)).parquet(*paths)
+    def _write_aside(self, rows: DataFrame) -> str:
+        attempt = self._files.claim(f"{self.store_folder}/_attempts/{self.name}-{uuid.uuid4().hex}")
+        rows.write.parquet(attempt, compression="snappy")
+        return attempt
+
+
+def _folder_date(archive_folder: str) -> date:
+    return date(*map(int, archive_folder.split("/")[1:4]))

@@ -4,6 +4,9 @@ import re
 
 from pyspark.sql import SparkSession
 
+_own_folders: set[str] = set()
+"""The folders that this program has created. No other is ever removed."""
+
 
 def literal_path(path: str) -> str:
     """Escape a path for readers, which would otherwise expand wildcards in it."""
@@ -25,6 +28,10 @@ class Files:
         """Whether a file or folder is there."""
         return self._system.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        """Whether a file, and no folder, is there."""
+        return self._system.isFile(self._path(path))
+
     def find(self, folder: str, pattern: str) -> list[str]:
         """The paths that match a wildcard pattern below a folder, relative to it and sorted."""
         matches = self._system.globStatus(self._path(f"{literal_path(folder)}/{pattern}")) or []
@@ -39,6 +46,42 @@ class Files:
         """Create an empty marker file."""
         self._system.create(self._path(path), False).close()
 
+    def write_text(self, path: str, text: str) -> None:
+        """Create a small file."""
+        stream = self._system.create(self._path(path), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def read_text(self, path: str) -> str:
+        """The content of a small file."""
+        stream = self._system.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def size(self, path: str) -> int:
+        """The bytes of all files below a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
+    def claim(self, new_folder: str) -> str:
+        """Note that this program is about to create a folder that is not there, and return it."""
+        if self.exists(new_folder):
+            raise FileExistsError(new_folder)
+        _own_folders.add(self.absolute(new_folder))
+        return new_folder
+
+    def discard(self, folder: str) -> bool:
+        """Remove a folder if this program created it or its parent, and say whether it did."""
+        full = self.absolute(folder)
+        if _own_folders.isdisjoint([full, full.rpartition("/")[0]]):
+            return False
+        _own_folders.discard(full)
+        self._system.cancelDeleteOnExit(self._path(folder))
+        return self._system.delete(self._path(folder), True)
+
     def move(self, source: str, target: str) -> None:
         """Rename a folder. An existing target is an error and stays as it is."""
         destination = self._path(target)
@@ -47,6 +90,9 @@ class Files:
         self._system.mkdirs(destination.getParent())
         if not self._system.rename(self._path(source), destination):
             raise OSError(f"could not move {source} to {target}")
+        if (old := self.absolute(source)) in _own_folders:
+            _own_folders.remove(old)
+            _own_folders.add(self.absolute(target))
 
     def remove_at_exit(self, own_folder: str) -> None:
         """Have a working folder that this program created removed when the program ends."""

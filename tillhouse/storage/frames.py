@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from tillhouse.functions.text import quote_name
 
@@ -16,6 +16,11 @@ def ddl(schema: Schema) -> str:
     return ", ".join(f"{quote_name(name)} {kind}" for name, kind in schema.items())
 
 
+def observed(observation: Observation) -> dict:
+    """The figures of a finished action; none if Spark dropped the step for having no rows."""
+    return observation.get if observation._jo.getRow().length() else {}
+
+
 def small_frame(spark: SparkSession, schema: Schema, rows: Sequence[tuple] = ()) -> DataFrame:
     """A frame of a few Python rows, or none. Through Arrow, it needs no Python worker."""
     columns = {name: [row[index] for row in rows] for index, name in enumerate(schema)}

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +12,8 @@ from tillhouse.storage.files import Files, literal_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_copies: ContextVar[list[str] | None] = ContextVar("copies", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -27,6 +32,18 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def working_copies(spark: SparkSession) -> Iterator[None]:
+    """Remove what `materialize` writes inside this block at its end, not at the program's."""
+    token = _copies.set(folders := [])
+    try:
+        yield
+    finally:
+        _copies.reset(token)
+        for folder in folders:
+            Files(spark, folder).discard(folder)
+
+
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute rows once and cut their lineage, in a way that survives the loss of executors.
 
@@ -38,6 +55,9 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     folder = new_folder(spark, "rows")
     if partition_by:
         rows = rows.hint("rebalance", partition_by)
-    rows.write.parquet(folder, partitionBy=partition_by)
-    Files(spark, folder).remove_at_exit(folder)
+    files = Files(spark, folder)
+    if (copies := _copies.get()) is not None:
+        copies.append(folder)
+    rows.write.parquet(files.claim(folder), partitionBy=partition_by)
+    files.remove_at_exit(folder)
     return spark.read.schema(rows.schema).parquet(literal_path(folder))

@@ -1,19 +1,21 @@
 """A Parquet table that changes by whole loads."""
 
+import math
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.functions.text import quote_name
+from tillhouse.functions.text import name_list, quote_name
 from tillhouse.operators.dedup import keep_latest
 from tillhouse.storage.files import Files, literal_path
 from tillhouse.storage.frames import Schema, ddl, small_frame
 
 COMMITS_FOLDER = "_commits"
 LOAD_COLUMN = "_load"
-FULL, CHANGES = "full", "changes"
+FULL, CHANGES, MERGED = "full", "changes", "merged"
+COMPACTED_FILE_BYTES = 128 * 2**20
 
 
 class Load(NamedTuple):
@@ -24,21 +26,28 @@ class Load(NamedTuple):
     label: str
     path: str
 
+    @property
+    def first(self) -> int:
+        """The number of the oldest load that this one stands for."""
+        if self.kind.startswith(MERGED):
+            return int(self.kind.removeprefix(MERGED))
+        return 0 if self.kind == FULL else self.number
+
 
 class Table:
     """A folder with one subfolder per load, for one writer at a time.
 
     A load counts once an empty file of its name is in `_commits`. Each attempt writes a folder of
-    its own, so an interrupted one is never seen and never in the way. The table consists of its
-    newest full load and all later ones. With a `key`, which is never null, a later row replaces
-    the earlier one of that key, so that an update writes only the rows it changes.
+    its own, so an interrupted one is never seen and never in the way. A full load takes the place
+    of all earlier ones, and a merged load of those that it was made from. With a `key`, which is
+    never null, a later row replaces the earlier one of that key, so an update writes only changes.
 
     A label names the input of a load and makes a retry harmless. It is a run day, or a series and
     a position in it, such as "stream.000000007". The labels of one series must ascend.
     """
 
     compact_after = 30
-    """A keyed table is rewritten as one load once it consists of more loads than this."""
+    """Once a table consists of more loads than this, the small ones are merged."""
 
     def __init__(
         self, spark: SparkSession, path: str, schema: Schema, key: Sequence[str] = ()
@@ -51,9 +60,17 @@ class Table:
 
     def loads(self, before: str | None = None) -> list[Load]:
         """The loads that make up the table, now or as it was before a label; oldest first."""
-        loads = [load for load in self._committed() if before is None or load.label < before]
-        start = max((i for i, load in enumerate(loads) if load.kind == FULL), default=0)
-        return loads[start:]
+        loads = []
+        for load in reversed(self._committed()):
+            is_covered = bool(loads) and load.number >= loads[0].first
+            if not is_covered and (before is None or load.label < before):
+                loads.insert(0, load)
+        return loads
+
+    def version(self) -> int:
+        """A number that grows whenever the rows change; 0 before the first load."""
+        changes = (load for load in self._committed() if not load.kind.startswith(MERGED))
+        return max((load.number for load in changes), default=0)
 
     def holds(self, label: str) -> bool:
         """Whether that input is in the table. A full load stands for all labels up to its own."""
@@ -62,24 +79,28 @@ class Table:
             for load in self._series_of(label)
         )
 
+    def was_replaced_after(self, version: int) -> bool:
+        """Whether a full load has come since, so that rows known by then may have changed."""
+        return any(load.kind == FULL and load.number > version for load in self._committed())
+
     def read(self, before: str | None = None) -> DataFrame:
-        """The table's rows, now or as they were before a label; none before the first load.
+        """The table's rows, now or as they were before a label; none before the first load."""
+        return self._latest(self.loads(before)).drop(LOAD_COLUMN)
 
-        Replaced rows are found by the keys of the later loads. While those are few, the bulk of
-        the table is read without a shuffle.
-        """
-        loads = self.loads(before)
-        rows = self._scan(loads)
-        if self.key and len(loads) > 1:
-            later = self._scan(loads[1:])
-            same_key = [rows[name] == later[name] for name in self.key]
-            rows = rows.join(later, [*same_key, rows[LOAD_COLUMN] < later[LOAD_COLUMN]], "anti")
-        return rows.drop(LOAD_COLUMN)
+    def read_between(self, after: int, through: int) -> DataFrame:
+        """The rows written after one version and up to another. Other loads are not opened."""
+        loads = [load for load in self.loads() if after < load.number and load.first <= through]
+        rows = self._scan(self._folders(loads))
+        return rows.where(f"{LOAD_COLUMN} BETWEEN {after + 1} AND {through}").drop(LOAD_COLUMN)
 
-    def read_matching(self, keys: DataFrame) -> DataFrame:
-        """The rows with some values of key columns, so that a merge sorts only what it touches."""
+    def read_matching(self, keys: DataFrame, condition: str = "true") -> DataFrame:
+        """The rows with some values of key columns, so that a merge sorts only what it touches.
+
+        A `condition` on key columns reaches the scan.
+        """
         loads = self.loads()
-        rows = self._scan(loads).join(keys, keys.columns, "left_semi")
+        rows = self._scan(self._folders(loads)).where(condition)
+        rows = rows.join(keys, keys.columns, "left_semi")
         if self.key and len(loads) > 1:
             rows = keep_latest(rows, self.key, [LOAD_COLUMN])
         return rows.drop(LOAD_COLUMN)
@@ -87,7 +108,31 @@ class Table:
     def read_load(self, label: str) -> DataFrame:
         """The rows that the first load of a label wrote."""
         loads = [load for load in self._committed() if load.label == label]
-        return self._scan(loads[:1]).drop(LOAD_COLUMN)
+        return self._scan(self._folders(loads[:1])).drop(LOAD_COLUMN)
+
+    def as_sql(self) -> str:
+        """A statement that gives the table's present rows in any session."""
+
+        def scan(loads: Sequence[Load]) -> str:
+            paths = [literal_path(self._files.absolute(folder)) for folder in self._folders(loads)]
+            columns = name_list([*self.schema, LOAD_COLUMN])
+            scans = (f"SELECT {columns} FROM parquet.{quote_name(path)}" for path in paths)
+            return " UNION ALL ".join(scans)
+
+        loads = self.loads()
+        if not (stored := scan(loads)):
+            nulls = [f"cast(NULL AS {kind}) AS {quote_name(n)}" for n, kind in self.schema.items()]
+            return f"SELECT {', '.join(nulls)} WHERE false"
+        statement = f"SELECT {name_list(self.schema)} FROM ({stored}) stored"
+        if self.key and len(loads) > 1:
+            same_key = " AND ".join(f"stored.{n} = later.{n}" for n in map(quote_name, self.key))
+            statement += f" ANTI JOIN ({scan(loads[1:])}) later ON {same_key}"
+            statement += f" AND stored.{LOAD_COLUMN} < later.{LOAD_COLUMN}"
+        return statement
+
+    def arranged(self, rows: DataFrame) -> DataFrame:
+        """Rows dealt to tasks in the way that gives this table the fewest files."""
+        return rows
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add rows, or update them by key. Nothing happens if the table holds the label."""
@@ -95,9 +140,12 @@ class Table:
             if self.holds(label):
                 return
             raise ValueError(f"{self.path} already holds a load that comes after {label}")
-        self._write(rows, CHANGES, label)
-        if self.key and len(self.loads()) > self.compact_after:
-            self.compact()
+        number = self._write(rows, CHANGES, label)
+        if number > self.compact_after and len(loads := self.loads()) > self.compact_after:
+            # A load is rewritten only with later ones of at least its size, and so only rarely.
+            sizes = [self._files.size(load.path) for load in loads]
+            small = (i for i, size in enumerate(sizes[:-1]) if size <= sum(sizes[i + 1 :]))
+            self._merge(loads[next(small, -2) :])
 
     def append_rows(self, rows: Sequence[tuple], label: str = "") -> None:
         """Add a few Python rows, such as log entries, as one file."""
@@ -107,18 +155,23 @@ class Table:
         """Make these rows the whole table. They may be derived from the table itself."""
         self._write(rows, FULL, label)
 
+    def correct(self, rows: DataFrame) -> None:
+        """Replace the rows of a loaded table, which goes on holding the same labels."""
+        self.replace(rows, self.loads()[-1].label)
+
     def compact(self) -> None:
         """Rewrite the table as one load, to be read from fewer and larger files."""
-        loads = self.loads()
-        if len(loads) > 1:
-            self.replace(self.read(), loads[-1].label)
+        if len(loads := self.loads()) > 1:
+            self._merge(loads)
+
+    def folders(self) -> list[str]:
+        """The folders that readers of the table open."""
+        return self._folders(self.loads())
 
     def unused_folders(self) -> list[str]:
-        """Replaced loads and abandoned attempts, which a retention policy may remove."""
-        loads = self.loads()
-        newest = loads[-1].number if loads else 0
-        names = [n for n in self._files.find(self.path, "[0-9]*") if int(n.split("_")[0]) <= newest]
-        return sorted({f"{self.path}/{name}" for name in names} - {load.path for load in loads})
+        """Replaced loads and abandoned attempts, provided that nothing is being written."""
+        folders = {f"{self.path}/{name}" for name in self._files.find(self.path, "[0-9]*")}
+        return sorted(folders - {load.path for load in self.loads()})
 
     def _committed(self) -> list[Load]:
         loads = []
@@ -131,18 +184,42 @@ class Table:
         series = label.rpartition(".")[0]
         return [load for load in self._committed() if load.label.rpartition(".")[0] == series]
 
-    def _scan(self, loads: Sequence[Load]) -> DataFrame:
+    def _folders(self, loads: Sequence[Load]) -> list[str]:
+        return [load.path for load in loads]
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
         schema = {**self.schema, LOAD_COLUMN: "int"}
-        if not loads:
+        if not folders:
             return small_frame(self.spark, schema)
-        return self.spark.read.schema(ddl(schema)).parquet(*(literal_path(x.path) for x in loads))
+        reader = self.spark.read.schema(ddl(schema))
+        return reader.parquet(*map(literal_path, folders), recursiveFileLookup=True)
 
-    def _write(self, rows: DataFrame, kind: str, label: str) -> None:
+    def _latest(self, loads: Sequence[Load]) -> DataFrame:
+        """Replaced rows are found by the later loads' keys, without a shuffle while few."""
+        rows = self._scan(self._folders(loads))
+        if self.key and len(loads) > 1:
+            later = self._scan(self._folders(loads[1:]))
+            same_key = [rows[name] == later[name] for name in self.key]
+            rows = rows.join(later, [*same_key, rows[LOAD_COLUMN] < later[LOAD_COLUMN]], "anti")
+        return rows
+
+    def _merge(self, loads: Sequence[Load]) -> None:
+        rows = self._latest(loads)
+        wanted = math.ceil(sum(map(self._files.size, self._folders(loads))) / COMPACTED_FILE_BYTES)
+        files = max(min(wanted, len(rows.inputFiles())), 1)
+        self._write(rows.coalesce(files), f"{MERGED}{loads[0].first}", loads[-1].label)
+
+    def _write(self, rows: DataFrame, kind: str, label: str) -> int:
         number = max((load.number for load in self._committed()), default=0) + 1
         name = f"{number:06d}_{kind}_{uuid.uuid4().hex[:8]}_{label}"
         typed = [f"cast({quote_name(n)} AS {t}) AS {quote_name(n)}" for n, t in self.schema.items()]
-        rows.selectExpr(*typed, f"{number} AS {LOAD_COLUMN}").write.parquet(f"{self.path}/{name}")
+        origin = LOAD_COLUMN if kind.startswith(MERGED) else f"{number} AS {LOAD_COLUMN}"
+        self._save(rows.selectExpr(*typed, origin), self._files.claim(f"{self.path}/{name}"))
         self._commit(name)
+        return number
+
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        rows.write.parquet(folder, compression="snappy")
 
     def _commit(self, name: str) -> None:
         self._files.touch(f"{self.path}/{COMMITS_FOLDER}/{name}")

@@ -16,6 +16,7 @@ from tillhouse.plans.silver import ORDER_ITEMS, ORDERS
 from tillhouse.plans.star import FACT_SCHEMA
 from tillhouse.plans.warehouse import Lake
 from tillhouse.sources.folder import SourceFolder
+from tillhouse.storage.scratch import working_copies
 from tillhouse.storage.table import Table
 from tillhouse.streaming.sinks import STATE_ON_DISK, default_settings, start_loads, start_upserts
 
@@ -71,6 +72,11 @@ def stream_order_status(
     return order_status_table(lake).read()
 
 
+def live_facts(lake: Lake) -> GrowingFacts:
+    """The facts that the stream has matched, and the lines that still wait."""
+    return GrowingFacts(lake, "live")
+
+
 def start_facts(
     lake: Lake, orders: DataFrame, lines: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
@@ -78,9 +84,9 @@ def start_facts(
 
     Within each feed, batches must arrive whole and in date order; either feed may run ahead. A join
     of the two streams would hold every row in state for ever, since a line may wait for any length
-    of time. Here the stored tables are the state.
+    of time. Here the stored tables are the state, and what other jobs stored there counts too.
     """
-    growing = GrowingFacts(lake)
+    growing = live_facts(lake)
     both = orders.selectExpr("*", "true AS is_order").unionByName(
         lines.selectExpr("*", "false AS is_order"), allowMissingColumns=True
     )
@@ -93,8 +99,10 @@ def start_facts(
             lambda: ORDERS.merge_several(growing.orders, new_orders, label),
             lambda: ORDER_ITEMS.merge_several(growing.lines, new_lines, label),
         )
-        growing.extend(label)
+        growing.catch_up()
 
+    with working_copies(lake.spark):
+        growing.catch_up()
     return start_loads(lake, "fact_orders", both, add, interval)
 
 
@@ -105,7 +113,7 @@ def stream_fact_orders(
     lake, folder = Lake(spark, lake_root), SourceFolder(spark, source_dir)
     feeds = folder.stream_common(ORDERS.sources), folder.stream_common(ORDER_ITEMS.sources)
     start_facts(lake, *feeds).awaitTermination()
-    return GrowingFacts(lake).facts.read().select(*FACT_SCHEMA)
+    return live_facts(lake).facts.read().select(*FACT_SCHEMA)
 
 
 def quarantine_rate_table(lake: Lake) -> Table:

@@ -80,14 +80,20 @@ def start_product_totals(
         new = add_keys(counted.read_load(label), {"product_key": ["product_id"]}).selectExpr(
             *totals.key, "1L AS line_count", "quantity AS units", "line_total AS revenue"
         )
-        touched = totals.read_matching(new.selectExpr(*totals.key).distinct())
-        sums = exprs(*(f"sum({name}) AS {name}" for name in ("line_count", "units", "revenue")))
-        totals.append(new.unionByName(touched).groupBy(*totals.key).agg(*sums), label)
+        totals.append(raised_totals(totals, new), label)
 
     valid = lines.where(meets_all(ORDER_ITEMS.rules.values()))
     return start_loads(lake, "daily_product_revenue", valid, add, interval)
 
 
+def raised_totals(totals: Table, new: DataFrame) -> DataFrame:
+    """The totals that new amounts change. Files are sorted by day, and only theirs are read."""
+    touched = totals.read_matching(new.selectExpr(*totals.key).distinct(), _on_days_of(new))
+    sums = exprs(*(f"sum({name}) AS {name}" for name in ("line_count", "units", "revenue")))
+    raised = new.unionByName(touched).groupBy(*totals.key).agg(*sums)
+    return raised.sortWithinPartitions("insert_date")
+
+
 def stream_daily_product_revenue(
     spark: SparkSession, source_dir: str, lake_root: str | None = None
 ) -> DataFrame:
@@ -98,6 +104,11 @@ def stream_daily_product_revenue(
     return product_day_table(lake).read()
 
 
+def _on_days_of(rows: DataFrame) -> str:
+    days = [date_literal(day) for (day,) in rows.select("insert_date").distinct().collect()]
+    return f"insert_date IN ({', '.join(days) or 'NULL'})"
+
+
 def _append_unseen(table: Table, rows: DataFrame, label: str) -> None:
     """A repeat has the `insert_date` of its original, so only the arriving days are looked at.
 
@@ -105,8 +116,7 @@ def _append_unseen(table: Table, rows: DataFrame, label: str) -> None:
     """
     unseen = rows.selectExpr(*table.schema).distinct()
     if table.loads():
-        days = [date_literal(day) for (day,) in rows.select("insert_date").distinct().collect()]
-        seen = table.read().where(f"insert_date IN ({', '.join(days) or 'NULL'})")
+        seen = table.read().where(_on_days_of(rows))
         unseen = (
             rows.selectExpr(*table.schema, "true AS is_new")
             .union(seen.selectExpr("*", "false"))

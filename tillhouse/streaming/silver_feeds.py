@@ -4,17 +4,15 @@ Batches must arrive in date order, each of them whole. Several that wait at once
 loads of their own.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.jobs.silver import merge_batches
-from tillhouse.plans.entity import Entity, InsertOnlyEntity
+from tillhouse.plans.entity import Entity
 from tillhouse.plans.silver import CUSTOMERS, REVIEWS
 from tillhouse.plans.warehouse import Lake
 from tillhouse.sources.folder import SourceFolder
-from tillhouse.sources.review_files import stream_review_files
+from tillhouse.sources.review_files import read_review_files, watch_review_files
 from tillhouse.storage.files import Files
 from tillhouse.streaming.sinks import start_loads
 
@@ -30,12 +28,16 @@ def start_merges(
     return start_loads(lake, entity.name, feed, merge, interval)
 
 
-def start_inserts(
-    lake: Lake, entity: InsertOnlyEntity, feed: DataFrame, interval: str | None = None
-) -> StreamingQuery:
-    """Append a feed's new keys to a silver table, with one write for all batches that wait."""
-    insert = partial(entity.merge_several, lake.silver_table(entity))
-    return start_loads(lake, entity.name, feed, insert, interval)
+def start_reviews(lake: Lake, interval: str | None = None) -> StreamingQuery:
+    """Append the new reviews of each file that lands, with one write for all files that wait."""
+
+    def insert(files: DataFrame, label: str) -> None:
+        rows = read_review_files(lake.spark, *(file.path for file in files.collect()))
+        REVIEWS.merge_several(lake.silver_table(REVIEWS), rows, label)
+
+    Files(lake.spark, lake.root).make_folder(lake.review_landing())
+    landed = watch_review_files(lake.spark, lake.review_landing())
+    return start_loads(lake, REVIEWS.name, landed, insert, interval)
 
 
 def stream_customer_history(
@@ -50,7 +52,5 @@ def stream_customer_history(
 def stream_landed_reviews(spark: SparkSession, lake_root: str) -> DataFrame:
     """Validate and append the review files that have newly landed, and return all reviews."""
     lake = Lake(spark, lake_root)
-    Files(spark, lake.root).make_folder(lake.review_landing())
-    feed = stream_review_files(spark, lake.review_landing())
-    start_inserts(lake, REVIEWS, feed).awaitTermination()
+    start_reviews(lake).awaitTermination()
     return lake.silver_table(REVIEWS).read()

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.plans.warehouse import Lake
+from tillhouse.storage.scratch import working_copies
 from tillhouse.storage.table import Table
 
 # State that grows with the data belongs on disk, and only its changes in the checkpoint.
@@ -28,11 +29,16 @@ def start_loads(
     """Hand each micro-batch to `load`, with a label that stays the same when it is retried.
 
     With an `interval` such as "1 minute" the stream keeps running. Without one it stops once it has
-    processed what was waiting.
+    processed what was waiting. A micro-batch's working copies go as soon as it is stored.
     """
+
+    def step(rows: DataFrame, number: int) -> None:
+        with working_copies(lake.spark):
+            load(rows, f"stream.{number:09d}")
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(lambda rows, number: load(rows, f"stream.{number:09d}"))
+        stream.writeStream.foreachBatch(step)
         .option("checkpointLocation", f"{lake.root}/checkpoints/{name}")
         .outputMode("update")
         .trigger(**trigger)
