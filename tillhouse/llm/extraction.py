@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions import exprs
 from tillhouse.llm.frames import staged, unwrapped, wrapped
 from tillhouse.llm.page_blocks import Page
-from tillhouse.operators.joins import skew_join
+from tillhouse.operators.joins import hot_keys, salted_join
 
 _HOST = r"""nullif(regexp_extract(
     lower(cast(url AS string)), r'^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(?:www\.)?([^/?#:\s]*)'
@@ -30,7 +30,7 @@ def host_paths(pages: DataFrame, paths_per_host: int = 3, min_votes: int = 2) ->
     @F.arrow_udf("string")
     def best_path(batch: pa.Array) -> pa.Array:
         best = (Page(html.as_py()).best() for html in batch)
-        return pa.array([element.path() if element.score else None for element in best], pa.string())
+        return pa.array([e.path() if e.score else None for e in best], pa.string())
 
     ballots = pages.selectExpr(f"{_HOST} AS host", f"{_HTML.format('html')} AS html").dropna()
     place = "row_number() OVER (PARTITION BY host ORDER BY votes DESC, path)"
@@ -66,8 +66,9 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
 
     paths = staged(host_paths(pages)) if paths is None else paths.select("host", "paths")
     # Pages without a host get a key of their own, so that they do not meet in one task.
-    host = F.expr(f"coalesce({_HOST}, '/' || xxhash64(url, html)) AS host")
-    rows = skew_join(wrapped(pages, host), paths, ["host"], "left")
+    keys = exprs(host=f"coalesce({_HOST}, '/' || xxhash64(url, html))", lot="xxhash64(url, html)")
+    rows = wrapped(pages, *keys)
+    rows = salted_join(rows, paths, "host", hot_keys(rows, "host"), "lot", "left")
     found = rows.select("row", article(F.expr(_HTML.format("row.html")), "paths").alias("found"))
     return unwrapped(found, text="found.text", path="found.path", by_consensus="found.by_consensus")
 

@@ -31,12 +31,12 @@ CLUTTER_ROLES = frozenset(
     search""".split()
 )
 CLUTTER_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement adverts banner breadcrumb breadcrumbs comment comments
-    consent cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice
-    pager pagination popup promo related replies share sharing sidebar signup social sponsor
-    sponsored subscribe toolbar widget""".split()
+    """ad ads adsbygoogle advert advertisement adverts banner breadcrumb breadcrumbs comment
+    comments consent cookie cookies footer header masthead menu modal nav navbar navigation
+    newsletter notice pager pagination popup promo related replies share sharing sidebar signup
+    social sponsor sponsored subscribe toolbar widget""".split()
 )
-# Words that mark the article itself, and first words of classes that only describe a state or topic.
+# Words that mark the article itself, and first words of classes that only name a state or topic.
 CONTENT_WORDS = frozenset("article content entry main post story".split())
 STATE_WORDS = frozenset("category has is no tag with without".split())
 
@@ -48,6 +48,7 @@ MENU_LINKS, MENU_LINK_SHARE = 3, 0.9
 PATH_STEPS = 12
 """A path names at most so many containers, the innermost ones."""
 
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _NUMBERED = re.compile(r"[^\W_]*\d[^\W_]*")
 
@@ -96,8 +97,8 @@ class Page(HTMLParser):
         self._elements = [Element("body", {}, None, 0)]
         self._open, self._open_blocks = self._elements[:], self._elements[:]
         self._open_tags = Counter()
-        # The parser rejects marked sections that it does not know; browsers take them as comments.
-        self.feed(html.replace("<![", "<!?["))
+        # The parser rejects unknown marked sections and endless numbers, which browsers pass over.
+        self.feed(_ENDLESS_REFERENCE.sub("\ufffd", html.replace("<![", "<!?[")))
         self.close()
         self._close(self._elements[0])
         self._drop_clutter()
@@ -190,8 +191,8 @@ def _looks_like_clutter(element: Element, root: Element) -> bool:
         # Some sites wrap the whole page in a form, or in a class such as "sidebar-layout".
         return not (element.has_title and 2 * element.chars > root.chars)
     is_group = element.tag in CONTAINER_TAGS or element.tag in ("ul", "ol")
-    is_linked = element.links >= MENU_LINKS and element.link_chars >= MENU_LINK_SHARE * element.chars
-    return is_group and is_linked
+    is_linked = element.link_chars >= MENU_LINK_SHARE * element.chars
+    return is_group and is_linked and element.links >= MENU_LINKS
 
 
 def _is_hidden(attributes: dict) -> bool:
