@@ -1,4 +1,4 @@
-"""Web archives: writing pages as WARC files, and reading them back as one nested row per capture."""
+"""Web archives: writing pages as WARC files, and reading them as one nested row per capture."""
 
 import gzip
 from collections.abc import Iterator
@@ -13,7 +13,7 @@ from tillhouse.functions import exprs
 from tillhouse.llm.frames import staged
 from tillhouse.llm.warc_records import CAPTURE_TYPES, RECORD, capture_bytes, parse_records
 from tillhouse.operators.joins import hot_keys, salted_join, skew_join
-from tillhouse.storage.files import literal_path
+from tillhouse.storage.files import Files, literal_path
 
 PAGES_PER_FILE = 10_000
 COMPANIONS_PER_ROW = 1_000
@@ -31,7 +31,9 @@ def write_warc(
     min_revisit_bytes: int = 0,
     gzip_level: int = 1,
 ) -> None:
-    """Archive `pages` (`page_id`, `url`, `html`) in a new folder, with one gzip member per record.
+    """Archive `pages` (`page_id`, `url`, `html`) as `.warc.gz` files in a new folder.
+
+    Each record is a gzip member of its own, so that other tools can seek to it.
 
     A page gets a request, a response and a metadata record, the last with its id and exact URL. Of
     pages with equal payloads of `min_revisit_bytes` or more, the one with the largest `page_id` has
@@ -60,6 +62,9 @@ def write_warc(
     lines = rows.join(revisits, "capture", "left").mapInArrow(archive, "value binary")
     writer = lines.selectExpr("cast(value AS string)").write
     writer.option("maxRecordsPerFile", PAGES_PER_FILE).text(folder, "none", lineSep="\0")
+    files = Files(pages.sparkSession, folder)
+    for name in files.find(folder, "part-*.txt"):
+        files.move(f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.warc.gz")
 
 
 def read_records(spark: SparkSession, path: str, bodies: bool = True) -> DataFrame:
@@ -81,7 +86,9 @@ def read_records(spark: SparkSession, path: str, bodies: bool = True) -> DataFra
     return files.select("path", "content").mapInArrow(parse, from_arrow_type(RECORD))
 
 
-def assemble_captures(records: DataFrame, companions_per_row: int = COMPANIONS_PER_ROW) -> DataFrame:
+def assemble_captures(
+    records: DataFrame, companions_per_row: int = COMPANIONS_PER_ROW
+) -> DataFrame:
     """Join the records of each fetch through their concurrent-to identifiers, across all files.
 
     Returns `capture_id`, the `response` (or revisit or resource) and the arrays `requests` and
@@ -117,8 +124,8 @@ def read_pages(spark: SparkSession, path: str, bodies: bool = True) -> DataFrame
     """One row per capture, in which a revisit has the payload of the response that it refers to.
 
     Returns `page_id`, `url`, `html` (null without `bodies`), `payload_bytes`, `payload_digest`,
-    `record_type` and `refers_to`, the response's `page_id`. Ids are null in other writers' archives,
-    and so is all that concerns the payload if a revisit's response is not there.
+    `record_type` and `refers_to`, the response's `page_id`. Ids are null in other writers'
+    archives, and so is all that concerns the payload if a revisit's response is not there.
     """
     facts = "from_json(string(get(metadata, 0).payload), 'page_id bigint, url string')"
     captures = staged(
@@ -153,14 +160,15 @@ def _revisits(rows: DataFrame) -> DataFrame:
         .where("copies > 1")
     )
     copies = salted_join(rows, originals, "digest", hot_keys(rows, "digest"), "capture")
-    return staged(copies.where("capture <> original.capture").select("capture", "original").distinct())
+    revisits = copies.where("capture <> original.capture")
+    return staged(revisits.select("capture", "original").distinct())
 
 
 def _as_line(members: bytes) -> bytes:
     """Gzip members without their last byte, a zero that the writer puts back as the line's end.
 
     So Spark's text writer can store them, with its commit protocol and on any file system. A member
-    ends in its length, whose last byte is zero below 16 MB; a larger one gets an empty one after it.
+    ends in its length, whose last byte is zero below 16 MB; an empty one follows a larger one.
     """
     return (members + gzip.compress(b"", mtime=0) if members[-1] else members)[:-1]
 
@@ -170,7 +178,7 @@ def _owners(records: DataFrame) -> DataFrame:
     stated = records.selectExpr("record_id", "explode(concurrent_to) AS other")
     links = stated.selectExpr("stack(2, record_id, other, other, record_id) AS (record_id, other)")
     companions = records.where(_IS_COMPANION).select("record_id")
-    captures = records.where(_IS_CAPTURE).selectExpr("record_id AS other", "record_id AS capture_id")
+    captures = records.where(_IS_CAPTURE).selectExpr("record_id AS other", "other AS capture_id")
     links = skew_join(links, companions, ["record_id"], "left_semi")
     links = staged(skew_join(links, captures.distinct(), ["other"], "left").distinct())
     direct = links.where("capture_id IS NOT NULL").drop("other")
