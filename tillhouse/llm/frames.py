@@ -1,9 +1,12 @@
 """DataFrame steps that several corpus operators share."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+from contextvars import copy_context
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import materialize, working_copies
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -53,6 +56,13 @@ def staged(rows: DataFrame) -> DataFrame:
         conf.set(SHUFFLE_CLEANUP, before)
 
 
+def staged_alone(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """Stage the result of a step, and free everything that the step staged on its way."""
+    outside = copy_context()
+    with working_copies(spark):
+        return outside.run(staged, step())
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """How many tasks the session gives a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

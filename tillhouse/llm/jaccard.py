@@ -10,8 +10,8 @@
 
 Words are runs of anything but ASCII white space, with A-Z lower-cased. A text with fewer words than
 a shingle has its whole sequence as its one shingle. A null or blank text has none and links with
-nothing, and neither does a row without a `doc_id`. Rows that share a `doc_id` are one node. Shingles
-are compared by 56-bit hashes.
+nothing, and neither does a row without a `doc_id`. Rows that share a `doc_id` are one node.
+Shingles are compared by 56-bit hashes.
 """
 
 from dataclasses import dataclass
@@ -161,9 +161,9 @@ def _crowd_roles(
 
 
 def _tiles(seats: DataFrame, roles: DataFrame, sets: DataFrame, chunk_shingles: int) -> DataFrame:
-    """Deal each cell's sets into chunks by role, and copy a set to each tile that its chunk is in."""
+    """Deal each cell's sets into chunks by role, and copy a set to every tile of its chunk."""
     seats = seats.join(roles, ["cell", "doc_id"], "left").fillna({"role": _OPEN})
-    counts = [f"int(ceil(sum(if(role = {role}, weight, 0)) / {chunk_shingles}))" for role in range(3)]
+    counts = [f"int(ceil(sum(if(role = {r}, weight, 0)) / {chunk_shingles}))" for r in range(3)]
     bounds = ", ".join(" + ".join(["0", *counts[:role]]) for role in range(4))
     layouts = seats.groupBy("cell").agg(*exprs(bounds=f"array({bounds})"))
     first, stop = "bounds[role]", "bounds[role + 1]"

@@ -29,7 +29,7 @@ _WORD = r"([\p{L}\p{N}]++(?:\.(?!0\b)\d++)*+)(?:\.0\b)?"
 def licence_matches(
     docs: DataFrame, templates: DataFrame | None = None, threshold: float = 0.8
 ) -> DataFrame:
-    """Match the parts of each `text` to `templates` (`licence`, `text`), by default the standard ones.
+    """Match the parts of each `text` to `templates` (`licence`, `text`), or to the standard ones.
 
     Returns `doc_id`, `row_key`, `licence`, `dice` and the `passage`, for each distinct part whose
     best template reaches `threshold`. Of equally good licences the first by name wins. Null texts,
@@ -139,7 +139,8 @@ def _mentioning(texts: DataFrame, index: DataFrame, size_ratio: Fraction) -> Dat
     A match has at least `size_ratio` of its template's bigrams, so it cannot lack all of the rest
     and one more. The longest bigrams are taken for these, as they tend to be the rarest.
     """
-    longer = "row_number() OVER (PARTITION BY licence, template ORDER BY -length(bigram), bigram) - 1"
+    longest_first = "PARTITION BY licence, template ORDER BY length(bigram) DESC, bigram"
+    longer = f"row_number() OVER ({longest_first}) - 1"
     ranked = index.selectExpr("bigram", "template_size", f"{longer} AS longer")
     telling = ranked.where(_at_least("template_size - longer", size_ratio, "template_size"))
     hashed = "xxhash64(substring_index(bigram, ' ', 1), substring_index(bigram, ' ', -1))"

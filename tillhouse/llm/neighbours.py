@@ -13,7 +13,8 @@ from itertools import groupby, islice
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from tillhouse.llm.frames import shuffle_partitions
 from tillhouse.llm.words import offsets_of
@@ -47,13 +48,14 @@ def nearest_neighbours(
     # With few queries, smaller blocks of candidates keep more tasks busy.
     parts = max(parts, min(shuffle_partitions(queries) // query_blocks, MERGE_FAN_IN))
 
-    def dealt(rows: DataFrame, own: str, count: int, other: str, copies: int):
-        return _usable(rows).selectExpr(
+    def dealt(rows: DataFrame, own: str, count: int, other: str, copies: int) -> GroupedData:
+        copied = _usable(rows).selectExpr(
             "*",
             f"int(pmod(xxhash64(vec_id), {count})) AS {own}",
             f"explode(sequence(0, {copies - 1})) AS {other}",
             "size(embedding) AS width",
-        ).groupBy("query_block", "part", "width")
+        )
+        return copied.groupBy("query_block", "part", "width")
 
     lists = (
         dealt(queries, "query_block", query_blocks, "part", parts)
@@ -65,7 +67,7 @@ def nearest_neighbours(
     while parts > 1:
         parts = math.ceil(parts / MERGE_FAN_IN)
         lists = (
-            lists.selectExpr(f"{spread} AS query_block", f"part % {parts} AS part", *lists.columns[2:])
+            lists.withColumns({"query_block": F.expr(spread), "part": F.col("part") % parts})
             .groupBy("query_block", "part")
             .applyInArrow(lambda group: _merge_lists(group, k), _LISTS)
         )
@@ -146,7 +148,7 @@ def _search_tile(query_rows: pa.Table, candidate_rows: pa.Table, k: int) -> pa.T
 def _best_exactly(
     queries: _Block, candidates: _Block, rows: np.ndarray, columns: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each query's `k` best of the given pairs. Summing in order gives equal vectors equal scores."""
+    """Each query's `k` best of the given pairs. Summed in order, equal vectors tie exactly."""
     scores = np.zeros(len(rows))
     for left, right in zip(queries.vectors.T, candidates.vectors.T, strict=True):
         scores += left[rows] * right[columns]

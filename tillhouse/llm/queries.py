@@ -100,7 +100,9 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     return flagged.select("doc_id", "contaminated", "n_items", "longest_overlap")
 
 
-def token_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_round_trip(
+    spark: SparkSession, folder: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Encode every document and decode it again, with digests of the ids and of the bytes."""
     ranks = production_ranks(tokenizer_dir)
     encoded = bpe.encode(read_table(spark, folder, "documents"), ranks)
@@ -121,5 +123,11 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         "crc32(coalesce(text, '')) AS text_crc32",
     )
     return assign_shards(docs, shards=24, size="size", group="text_md5").selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+        "doc_id",
+        "size",
+        "text_crc32",
+        "'bytes' AS law",
+        "shard",
+        "slot",
+        "int(NULL) AS grown_shard",
     )

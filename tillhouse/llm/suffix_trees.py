@@ -84,7 +84,8 @@ class SuffixTree:
             found = [
                 (node.passage(), node.depth, node.occurrences, node.first_id)
                 for node in _build_nodes(group)
-                if node.depth >= max(min_depth, node.cut) and node.occurrences > 1 and not node.before
+                if node.depth >= max(min_depth, node.cut)
+                if node.occurrences > 1 and not node.before
             ]
             return pa.Table.from_struct_array(pa.array(found, kind))
 
@@ -163,9 +164,10 @@ class _Node:
 
 
 def _build_nodes(group: pa.Table) -> list[_Node]:
-    """Build a group's subtrees from its sorted leaves. The leaves come first, in the rows' order."""
+    """Build a group's subtrees by sorting its leaves, which come first and in the rows' order."""
     texts = [suffix + b" " for suffix in group["suffix"].cast(pa.large_binary()).to_numpy()]
-    facts = [group[name].to_numpy().tolist() for name in ("cut", "first_id", "occurrences", "before")]
+    names = ("cut", "first_id", "occurrences", "before")
+    facts = [group[name].to_numpy().tolist() for name in names]
     nodes = [_Node(*row, row[0].count(b" ")) for row in zip(texts, *facts, strict=True)]
     root = _Node(b"", 0, 0, 0, 0, 0)
     path = [root]

@@ -1,8 +1,8 @@
 """Toxicity scores from the votes of a text's nearest labelled examples.
 
-Nearness is the exact cosine of TF-IDF vectors. Over all words it would find texts on the same topic,
-as an insult is a few words among hundreds. So the vectors span the terms whose use differs between
-the labels, and their document frequencies come from the whole corpus.
+Nearness is the exact cosine of TF-IDF vectors. Over all words it would find texts on the same
+topic, as an insult is a few words among hundreds. So the vectors span the terms whose use differs
+between the labels, and their document frequencies come from the whole corpus.
 """
 
 import math
@@ -45,7 +45,7 @@ class ToxicityModel:
     intercept: float = 0.0
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Add `score`, the probability that `text` is toxic, and the nearest examples as `evidence`.
+        """Add `score`, the chance that `text` is toxic, and the nearest examples as `evidence`.
 
         Both depend on the text alone and replace columns of the same name. Every row stays. A text
         that is null, empty or without any of the model's terms has no evidence, and scores as the
@@ -56,7 +56,7 @@ class ToxicityModel:
         return unwrapped(voted, score=score, evidence="poll.evidence")
 
     def votes(self, text: Column, without: Column | None = None) -> Column:
-        """A struct of the toxic share of the `vote` and its `evidence`, perhaps without one example.
+        """A struct of the toxic share of the `vote` and its `evidence`, `without` one example.
 
         A neighbour's weight falls with its cosine distance d as (1 - d) squared.
         """
@@ -77,7 +77,8 @@ class ToxicityModel:
                 others = np.flatnonzero(ids[rows] != left_out)[:k]
                 rows, cosines = rows[others], cosines[others]
                 share = cosines**2 @ labels[rows] / (cosines @ cosines + DOUBT)
-                return share, list(zip(ids[rows], labels[rows], cosines, strict=True))[:EVIDENCE_ROWS]
+                evidence = list(zip(ids[rows], labels[rows], cosines, strict=True))
+                return share, evidence[:EVIDENCE_ROWS]
 
             for texts, left_out in batches:
                 yield pa.array(map(vote, (t.as_py() for t in texts), left_out.to_pylist()), kind)
@@ -127,7 +128,7 @@ def _unit_weights(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
 
 
 def _examples(texts: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
-    """Up to `limit` rows of `doc_id`, `toxic` and `text`, one per label and family of near copies."""
+    """Up to `limit` rows of `doc_id`, `toxic` and `text`, one per label and family of copies."""
 
     @F.arrow_udf("bigint")
     def family(batch: pa.Array) -> pa.Array:
