@@ -4,11 +4,12 @@
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.llm import stages
-from tillhouse.llm.frames import staged
+from tillhouse.llm.frames import staged_alone
 from tillhouse.llm.queries import read_table
 from tillhouse.session import build_session
 
@@ -29,7 +30,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
+        docs = staged_alone(spark, partial(stage, spark, docs, sf_dir))
     return docs
 
 
