@@ -18,10 +18,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from tillhouse.llm.frames import keyed_texts, shuffle_partitions
-from tillhouse.llm.words import offsets_of
+from tillhouse.llm.words import offsets_of, slices
 
 BLOCK_BYTES = 6 << 20
 """The text that a task holds at a time, unless a single document is longer."""
+LEAST_BLOCK_BYTES = 256 << 10
+"""A small corpus gets smaller blocks, down to this size, so that every task has one."""
 TEXT_PER_BUCKET = 8 << 20
 """There is a bucket for every so many bytes of the corpus, so buckets do not grow with it."""
 
@@ -56,10 +58,16 @@ class BlockJoin(Protocol):
 def join_blocks(docs: DataFrame, join: BlockJoin, schema: str) -> DataFrame:
     """Run the steps over all documents: one pass over the texts, and two shuffles."""
     text_bytes = docs.selectExpr("sum(octet_length(cast(text AS string)))").first()[0] or 0
-    buckets = max(text_bytes // TEXT_PER_BUCKET, 2 * shuffle_partitions(docs))
+    tasks = shuffle_partitions(docs)
+    buckets = max(text_bytes // TEXT_PER_BUCKET, 2 * tasks)
+    block_bytes = min(max(text_bytes // tasks, LEAST_BLOCK_BYTES), BLOCK_BYTES)
 
     def pack_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = (block for batch in batches for block in text_blocks(batch))
+        blocks = (
+            pa.table(batch[rows])
+            for batch in batches
+            for rows in slices(pc.binary_length(batch["text"]).to_numpy(), block_bytes)
+        )
         for number, block in enumerate(blocks, TaskContext.get().partitionId() << 32):
             keys = join.keys(block, buckets)
             kept = _compressed(keys.kept)
@@ -80,6 +88,7 @@ def join_blocks(docs: DataFrame, join: BlockJoin, schema: str) -> DataFrame:
             return pa.table({})
         if block["entries"].to_pylist() != [answers["entries"].to_numpy().sum()]:
             raise RuntimeError("the documents changed between two attempts; store them first")
+        pa.default_memory_pool().release_unused()
         kept = pa.ipc.open_stream(block["data"][0].as_buffer()).read_all()
         return join.rows(kept, _end_to_end(answers.sort_by("source")))
 
@@ -91,14 +100,6 @@ def join_blocks(docs: DataFrame, join: BlockJoin, schema: str) -> DataFrame:
     return by_target.cogroup(answered.groupBy("target")).applyInArrow(finish_block, schema)
 
 
-def text_blocks(batch: pa.RecordBatch) -> Iterator[pa.Table]:
-    """Cut a batch into blocks of about `BLOCK_BYTES` of its column `text`."""
-    starts = offsets_of(pc.binary_length(batch["text"]).to_numpy())[:-1]
-    _, firsts, sizes = np.unique(starts // BLOCK_BYTES, return_index=True, return_counts=True)
-    for first, size in zip(firsts, sizes, strict=True):
-        yield pa.table(batch.slice(first, size))
-
-
 def buckets_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
     """The bucket of each 64-bit hash. It follows the upper half, so it keeps the hashes' order."""
     half = np.uint64(32)

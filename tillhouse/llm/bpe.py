@@ -18,13 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.block_join import Keys, buckets_of, join_blocks
-from tillhouse.llm.words import offsets_of, ranges
+from tillhouse.llm.words import offsets_of, ranges, slices
 
 # The pre-token pattern that the public 50k byte-level vocabularies were trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MAX_TOKEN_ID = 2_000_000
 """The vocabulary is broadcast, so a larger one is refused."""
 
+_IDS_AT_ONCE = 1 << 19
 _WORD_END = b"\xff"  # No UTF-8 text holds this byte.
 
 Ranks = Mapping[bytes, int]
@@ -63,10 +64,12 @@ def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
     def token_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         ids = pa.array(vocabulary.value.values(), pa.int32())
         tokens = pa.array(vocabulary.value.keys(), pa.binary())
-        for lists in batches:
-            found = tokens.take(pc.index_in(lists.flatten(), ids))
-            offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-            yield pc.binary_join(pa.ListArray.from_arrays(offsets, found, mask=lists.is_null()), b"")
+        for batch in batches:
+            lengths = batch.value_lengths().fill_null(0).to_numpy()
+            for rows in slices(lengths, _IDS_AT_ONCE):
+                found = tokens.take(pc.index_in(batch[rows].flatten(), ids))
+                offsets, is_null = offsets_of(lengths[rows]), batch[rows].is_null()
+                yield pc.binary_join(pa.ListArray.from_arrays(offsets, found, mask=is_null), b"")
 
     return encoded.withColumn("decoded", token_bytes(F.col("token_ids").cast("array<int>")))
 

@@ -1,5 +1,6 @@
 """Words and n-gram hashes for a block of texts at a time, inside a task."""
 
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -21,6 +22,15 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
 
 
+def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Cut rows of these sizes into runs of about `limit`, to be worked on one after the other."""
+    _, firsts = np.unique(offsets_of(sizes)[:-1] // limit, return_index=True)
+    for first, stop in pairwise([*firsts, len(sizes)]):
+        yield slice(first, stop)
+        # Arrow would keep freed memory, also while the worker process idles.
+        pa.default_memory_pool().release_unused()
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All words of the texts, split at ASCII white space, and each text's offset among them."""
     pieces = pc.ascii_split_whitespace(texts)
