@@ -13,6 +13,7 @@ Words are runs of anything but ASCII white space, compared unchanged.
 """
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,10 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import exprs
-from tillhouse.llm.block_join import Keys, buckets_of, join_blocks
+from tillhouse.llm.block_join import BLOCK_BYTES, Keys, buckets_of, join_blocks
 from tillhouse.llm.frames import staged, unwrapped, with_findings
 from tillhouse.llm.suffix_trees import SUBTREE_BYTES, SUFFIX_ID, SuffixTree
-from tillhouse.llm.words import gram_hashes, offsets_of, ranges, split_words, word_hashes
+from tillhouse.llm.words import gram_hashes, offsets_of, ranges, slices, split_words, word_hashes
 from tillhouse.operators.joins import skew_join
 
 _UNIQUE, _CONTINUES, _STARTS = range(3)
@@ -57,7 +58,7 @@ def remove_repeats(
         .groupBy("doc_id", "row_key")
         .agg(*exprs(spans="collect_set(struct(start, stop))"))
     )
-    cut = F.arrow_udf(_cut_texts, f"text string, n_words bigint, spans {_SPANS}")
+    cut = F.arrow_udf(_cut_batches, f"text string, n_words bigint, spans {_SPANS}")
     text = F.make_valid_utf8(F.col("row.text").cast("string"))
     return unwrapped(
         with_findings(docs, spans).select("row", cut(text, "spans").alias("cut")),
@@ -159,14 +160,19 @@ def _agreed(values: np.ndarray, group: np.ndarray) -> np.ndarray:
     return agreed
 
 
+def _cut_batches(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    for texts, spans in batches:
+        for rows in slices(pc.binary_length(texts).fill_null(0).to_numpy(), BLOCK_BYTES // 4):
+            yield _cut_texts(texts[rows], spans[rows])
+
+
 def _cut_texts(texts: pa.Array, spans: pa.Array) -> pa.Array:
     """Merge each text's spans and cut them out. The new text is null where there are none."""
     word_counts = np.diff(split_words(texts.fill_null(""))[1])
     shortened, merged = [None] * len(texts), [[]] * len(texts)
     for row in np.flatnonzero(spans.is_valid()):
-        starts, stops = (
-            np.bincount(edge, minlength=word_counts[row] + 1) for edge in spans[row].values.flatten()
-        )
+        size = word_counts[row] + 1
+        starts, stops = (np.bincount(edge, minlength=size) for edge in spans[row].values.flatten())
         covered = np.cumsum(starts - stops) > 0
         edges = np.flatnonzero(np.diff(covered, prepend=False)).tolist()
         merged[row] = list(zip(edges[::2], edges[1::2], strict=True))
