@@ -5,6 +5,7 @@ from hypothesis import strategies as st
 
 from tests.llm.support import documents, prose
 from tests.support.results import executed_plan, rows_of
+from tests.support.results import settings as spark_settings
 from tillhouse.llm import bpe
 from tillhouse.llm.queries import production_ranks
 from tillhouse.storage.frames import small_frame
@@ -54,6 +55,14 @@ def test_texts_are_split_once_and_shuffled_once(spark, ranks):
     assert plan.count("MapInArrow") == plan.count("ReusedExchange") == 1
 
 
+def test_blocks_that_are_computed_again_fit_their_answers(spark, small_blocks, ranks, library):
+    # Without reuse, the two readers of the shuffle each get a computation of their own.
+    rows = list(enumerate(TEXTS[-30:]))
+    with spark_settings(spark, {"spark.sql.exchange.reuse": "false"}):
+        encoded = rows_of(bpe.encode(documents(spark, rows).repartition(3, "text"), ranks))
+    assert encoded == [(doc_id, library.encode_ordinary(text)) for doc_id, text in rows]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]], ids=["no rows", "no words"])
 def test_a_corpus_without_words_has_no_ids(spark, ranks, rows):
     assert rows_of(bpe.encode(documents(spark, rows), ranks)) == [(i, []) for i, _ in rows]

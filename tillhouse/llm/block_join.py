@@ -124,7 +124,8 @@ def _joined(entries: Entries, counts: np.ndarray) -> pa.Array:
 
 
 def _end_to_end(rows: pa.Table) -> bytes:
-    return b"".join(rows["data"].to_numpy())
+    data = rows["data"].combine_chunks()
+    return pc.binary_join(pa.ListArray.from_arrays([0, len(data)], data), b"")[0].as_py()
 
 
 def _compressed(table: pa.Table) -> bytes:

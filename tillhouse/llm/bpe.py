@@ -48,6 +48,8 @@ def encode(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN) -> DataF
     A null or empty text has no ids. Repeated rows and null ids stay, other columns are left out,
     and the strings of special tokens are ordinary text. Texts and words may be of any length.
     """
+    if regex.compile(pattern).groups:
+        raise ValueError("the split pattern must not capture; write its groups as (?:...)")
     join = _DistinctWords(_broadcast(docs, ranks), pattern)
     return join_blocks(docs, join, "doc_id bigint, token_ids array<int>")
 
