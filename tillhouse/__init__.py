@@ -4,4 +4,4 @@ It takes the tables of two stores and an outside review file through bronze (raw
 silver (one common model, with history) and gold (a star schema), and reports on the result.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

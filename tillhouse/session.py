@@ -15,6 +15,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # Unlike the default, this type has statistics, so a filter on a load's stamp skips files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A few years of month folders are listed sooner than a job to list them starts.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
