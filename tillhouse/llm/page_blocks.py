@@ -36,6 +36,8 @@ CLUTTER_WORDS = frozenset(
     newsletter notice pager pagination popup promo related replies share sharing sidebar signup
     social sponsor sponsored subscribe toolbar widget""".split()
 )
+# In and below these, a class or id describes the text ("comment" in code), not the page.
+TEXT_TAGS = frozenset("code h1 h2 h3 h4 h5 h6 pre".split())
 # Words that mark the article itself, and first words of classes that only name a state or topic.
 CONTENT_WORDS = frozenset("article content entry main post story".split())
 STATE_WORDS = frozenset("category has is no tag with without".split())
@@ -68,7 +70,8 @@ class Element:
             names = " ".join([*self.classes, attributes.get("id") or ""])
             words = {word.lower() for word in _NAME_WORD.findall(names)}
             self.is_clutter |= _is_hidden(attributes) or attributes.get("role") in CLUTTER_ROLES
-        self.is_suspect = tag == "form" or not CLUTTER_WORDS.isdisjoint(words)
+        self.is_text = tag in TEXT_TAGS or bool(parent and parent.is_text)
+        self.is_suspect = tag == "form" or not (self.is_text or CLUTTER_WORDS.isdisjoint(words))
         self.is_content = tag in CONTENT_WORDS or not CONTENT_WORDS.isdisjoint(words)
 
     @property
