@@ -72,11 +72,21 @@ def test_similarities_are_tf_idf_cosines_with_frequencies_from_all_documents(spa
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     docs = documents(spark, enumerate(texts))
     labels = small_frame(spark, LABEL_SCHEMA, [(i, i % 2) for i in range(30)])
-    scored = fit_toxicity(docs, labels, min_evidence=0).score(docs)
+    scored = fit_toxicity(docs, labels, min_evidence=0, min_odds_ratio=1).score(docs)
     found = [row[1] for row in rows_of(scored, "doc_id", "evidence.similarity")]
     assert np.allclose(found, -np.sort(-vectors @ vectors[:30].T)[:, :3])
 
 
+def test_a_common_word_with_a_slight_leaning_is_no_evidence(spark):
+    docs = spark.range(8_000).selectExpr(
+        "id AS doc_id",
+        "int(id % 2) AS toxic",
+        "concat(id, if(id % 20 < 10 + 4 * toxic, ' the', ''), repeat(' snarf', toxic)) AS text",
+    )
+    scored = fit_toxicity(docs, docs).score(documents(spark, [(1, "the"), (2, "snarf")]))
+    assert rows_of(scored, "doc_id", "size(evidence)") == [(1, 0), (2, 3)]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "snarf")]], ids=["no documents", "no labels"])
 def test_without_examples_nothing_is_toxic(spark, rows):
     docs = documents(spark, rows)

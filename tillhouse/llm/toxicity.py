@@ -92,20 +92,22 @@ def fit_toxicity(
     neighbours: int = 15,
     max_examples: int = 40_000,
     min_evidence: float | None = None,
+    min_odds_ratio: float = 3,
 ) -> ToxicityModel:
     """Index the documents that `labels` (`doc_id`, `toxic` 0 or 1) covers, and calibrate the votes.
 
     At most `max_examples` labelled rows are used, drawn by a hash of their id. Near copies count
-    once. A term is used if its G statistic against the label reaches `min_evidence`; the default is
-    what chance reaches among that many terms, and 0 keeps every term. The curve is fitted to the
-    votes that each example gets from the others (Platt, 1999).
+    once. A term is used if it changes the odds of "toxic" by the factor `min_odds_ratio`, up or
+    down, and its G statistic reaches `min_evidence`, by default what chance reaches among that many
+    terms. With 1 and 0, every term is used. The curve is fitted to the votes that each example gets
+    from the others (Platt, 1999).
 
     Null ids and labels are ignored, and of conflicting labels "toxic" wins. Without any example,
-    every text scores as if none had been toxic in a handful.
+    every text scores 0.1.
     """
     texts = keyed_texts(docs)
     examples = _examples(texts, labels, max_examples)
-    vocabulary = _telling_terms(examples, min_evidence)
+    vocabulary = _telling_terms(examples, min_evidence, min_odds_ratio)
     share = docs.sparkSession.sparkContext.broadcast
     idf = _inverse_frequencies(texts, share(vocabulary))
     index, ids, toxic = _index(examples, share(vocabulary), idf)
@@ -148,8 +150,13 @@ def _examples(texts: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     return staged(chosen.drop("chosen"))
 
 
-def _telling_terms(examples: DataFrame, min_evidence: float | None) -> dict[str, int]:
-    """Number the terms that tell the labels apart."""
+def _telling_terms(
+    examples: DataFrame, min_evidence: float | None, min_odds_ratio: float
+) -> dict[str, int]:
+    """Number the terms that tell the labels apart.
+
+    Evidence alone is not enough: among many examples, even "the" leans measurably one way.
+    """
 
     @F.arrow_udf("array<string>")
     def terms(batch: pa.Array) -> pa.Array:
@@ -171,7 +178,11 @@ def _telling_terms(examples: DataFrame, min_evidence: float | None) -> dict[str,
 
     apart = [log_likelihood("toxic", "used"), log_likelihood(f"{toxic} - toxic", f"{total} - used")]
     evidence = f"2 * ({' + '.join(apart)} - ({log_likelihood(str(toxic), str(total))}))"
-    telling = uses.where(f"greatest({evidence}, 0) >= {min_evidence}")
+    odds_with = "(toxic + 0.5D) / (used - toxic + 0.5D)"
+    odds_without = f"({toxic} - toxic + 0.5D) / ({total - toxic} - (used - toxic) + 0.5D)"
+    telling = uses.where(f"greatest({evidence}, 0) >= {min_evidence}").where(
+        f"abs(ln({odds_with}) - ln({odds_without})) >= ln({min_odds_ratio})"
+    )
     if (telling.selectExpr("sum(used)").first()[0] or 0) > MAX_INDEX_ENTRIES:
         raise ValueError("the index would be too large; lower max_examples or raise min_evidence")
     names = sorted(telling.select("term").toArrow()["term"].to_pylist())
