@@ -67,5 +67,6 @@ class BlockMaxIndex(NamedTuple):
     def _products(self, runs: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         counts = self.run_postings[runs + 1] - self.run_postings[runs]
         postings = ranges(self.run_postings[runs], counts)
-        rows, slots = np.unique(self.rows[postings], return_inverse=True)
-        return rows, np.bincount(slots, self.weights[postings] * np.repeat(factors, counts))
+        sums = np.bincount(self.rows[postings], self.weights[postings] * np.repeat(factors, counts))
+        rows = np.flatnonzero(sums > 0)
+        return rows, sums[rows]
