@@ -162,7 +162,8 @@ def test_complaints_about_different_things_get_different_topics(spark):
     assert garden[2] == home[2] == 30
 
 
-def test_every_complaint_counts_however_many_words_there_are(spark):
+def test_every_complaint_counts_however_many_words_there_are(spark, monkeypatch):
+    monkeypatch.setattr("tillhouse.models.topics.FEATURES", 1_000)
     reviews = spark.range(12_001).selectExpr(
         "if(id < 10000, 'Home', 'Garden') AS category",
         "1 AS rating",

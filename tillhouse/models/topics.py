@@ -1,7 +1,7 @@
 """What customers complain about."""
 
 from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import HashingTF, StopWordsRemover
+from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,14 +9,14 @@ from tillhouse.analytics.reviews import IS_LOW_RATING
 from tillhouse.functions import exprs
 from tillhouse.functions.text import quote_text, word_sequence
 from tillhouse.operators.joins import skew_join
+from tillhouse.operators.running import running_total
 from tillhouse.plans.silver import REVIEWS
 from tillhouse.plans.star import DIM_PRODUCT
 from tillhouse.plans.warehouse import open_warehouse
 from tillhouse.storage.scratch import materialize
 
-HASHED_WORDS = 2**16
-"""All complaint words are hashed into so many features, whatever their number."""
-TOPIC_PRIOR = 50
+FEATURES = 2**16
+"""Every complaint word counts. So many get a feature each, and rarer ones are hashed onto these."""
 COMPLAINT_LIFT = 1.5
 """A complaint word is at least this many times as common in low-rated reviews as in the others."""
 TERMS_PER_TOPIC = 4
@@ -50,30 +50,27 @@ def complaint_topics(reviews: DataFrame, topics: int) -> DataFrame:
         .groupBy(*exprs("category", topic="int(NULL)", top_terms="string(NULL)"))
         .agg(*exprs(mentions="count(*)", weight="double(NULL)"))
     )
-    if words.isEmpty():
+    features = [str(number) for number in range(min(words.count(), FEATURES))]
+    if not features:
         return unspecific
-    hashing = HashingTF(
-        numFeatures=HASHED_WORDS, binary=True, inputCol="terms", outputCol="features"
-    )
-    complaints = hashing.transform(low.where("size(terms) > 0"))
+    counter = CountVectorizerModel.from_vocabulary(features, "terms", "features", binary=True)
+    complaints = counter.transform(low.where("size(terms) > 0"))
     model = LDA(
         k=topics,
         maxIter=12,
         subsamplingRate=1.0,
-        # The first pass replaces the random start, whose weight lies mostly on unused features.
-        learningOffset=1e-9,
+        learningOffset=1.0,
         docConcentration=[0.5],
-        # The prior is spread over all features, so it must not drown the few that are in use.
-        topicConcentration=TOPIC_PRIOR / HASHED_WORDS,
         optimizeDocConcentration=False,
         seed=1,
     ).fit(complaints)
     return (
         model.transform(complaints)
         .select("category", vector_to_array("topicDistribution").alias("shares"))
-        .selectExpr("category", "array_max(shares) AS main", "posexplode(shares) AS (topic, share)")
+        .selectExpr("*", "array_position(shares, array_max(shares)) - 1 AS main")
+        .selectExpr("category", "main", "posexplode(shares) AS (topic, share)")
         .groupBy("category", "topic")
-        .agg(*exprs(mentions="count_if(share = main)", weight="avg(share)"))
+        .agg(*exprs(mentions="count_if(topic = main)", weight="avg(share)"))
         .join(_descriptions(model, words), "topic", "left")
         .select(unspecific.columns)
         .union(unspecific)
@@ -94,17 +91,20 @@ def _sentences(reviews: DataFrame) -> DataFrame:
 
 
 def _complaint_words(sentences: DataFrame) -> DataFrame:
-    """Every recurring `word` that sets low-rated reviews apart, with its uses there as `low`."""
+    """Every recurring `word` that sets low-rated reviews apart, with its `place` and `term`."""
     low, other = sentences.selectExpr("count_if(is_low)", "count_if(NOT is_low)").first()
     stop_words = ", ".join(map(quote_text, StopWordsRemover.loadDefaultStopWords("english")))
-    return (
+    words = materialize(
         sentences.selectExpr("is_low", "explode(words) AS word")
         .groupBy("word")
         .agg(*exprs(low="count_if(is_low)", other="count_if(NOT is_low)"))
         .where(f"word NOT IN ({stop_words})")
         .where(f"low > 1 AND low / {max(low, 1)} >= {COMPLAINT_LIFT}D * other / {max(other, 1)}")
-        .selectExpr("word", "low", "hash(word) AS term")
+        .selectExpr("word", "low", "true AS is_complaint")
     )
+    placed = running_total(words, ["is_complaint"], ["-low", "word"], "1")
+    feature = f"if(place < {FEATURES}, place, pmod(hash(word), {FEATURES}))"
+    return placed.selectExpr("word", "running_total - 1 AS place", f"string({feature}) AS term")
 
 
 def _with_terms(sentences: DataFrame, words: DataFrame) -> DataFrame:
@@ -121,12 +121,8 @@ def _descriptions(model: LDAModel, words: DataFrame) -> DataFrame:
     """Each `topic` with its `top_terms`: the commonest words behind its heaviest features."""
     heaviest = (
         model.describeTopics(TERMS_PER_TOPIC)
-        .selectExpr("topic", "termWeights", "posexplode(termIndices) AS (place, feature)")
-        .where(f"termWeights[place] >= {MINOR_TERM_SHARE} * termWeights[0]")
-    )
-    # For an integer, HashingTF and the SQL function give the same hash.
-    names = words.groupBy(*exprs(feature=f"pmod(hash(term), {HASHED_WORDS})")).agg(
-        *exprs(word="min(struct(-low, word)).word")
+        .selectExpr("topic", "termWeights", "posexplode(termIndices) AS (rank, place)")
+        .where(f"termWeights[rank] >= {MINOR_TERM_SHARE} * termWeights[0]")
     )
-    in_order = "array_join(array_sort(collect_list(struct(place, word))).word, ', ')"
-    return heaviest.join(names, "feature").groupBy("topic").agg(*exprs(top_terms=in_order))
+    in_order = "array_join(array_sort(collect_list(struct(rank, word))).word, ', ')"
+    return heaviest.join(words, "place").groupBy("topic").agg(*exprs(top_terms=in_order))
