@@ -70,18 +70,21 @@ def watermark_missed_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     identity = ["table_name", "fingerprint", "content"]
     # Few rows are skipped, so only they, and rows with their fingerprints, are compared in full.
-    skipped = materialize(rows.where("is_skipped").groupBy(*identity, "batch_date").count())
+    if_skipped = {name: f"if(is_skipped, {name}, NULL)" for name in ("fingerprint", "content")}
+    groups = exprs("table_name", "batch_date", "is_skipped", **if_skipped)
+    counts = materialize(rows.groupBy(*groups).count())
+    skipped = counts.where("is_skipped")
     fingerprints = skipped.select("fingerprint")
     in_time = skew_join(rows.where("NOT is_skipped"), fingerprints, ["fingerprint"], "left_semi")
     lost = skipped.join(in_time.select(*identity).distinct(), identity, "left_anti")
     return (
-        rows.selectExpr("table_name", "batch_date", "is_skipped", "0L AS lost")
-        .union(lost.selectExpr("table_name", "batch_date", "boolean(NULL)", "count"))
+        counts.selectExpr("table_name", "batch_date", "is_skipped", "count", "0L AS lost")
+        .union(lost.selectExpr("table_name", "batch_date", "false", "0L", "count"))
         .groupBy("table_name", "batch_date")
         .agg(
             *exprs(
-                arrived_rows="count(is_skipped)",
-                skipped_rows="count_if(is_skipped)",
+                arrived_rows="sum(count)",
+                skipped_rows="sum(if(is_skipped, count, 0))",
                 lost_rows="sum(lost)",
             )
         )
