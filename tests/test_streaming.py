@@ -13,6 +13,7 @@ from tests.support.sources import (
     DAY_3,
     PROVIDER_HEADER,
     add_sources,
+    customer,
     line,
     midnight,
     order,
@@ -101,6 +102,21 @@ def test_a_resumed_stream_neither_loses_nor_doubles_rows(
     assert_same_rows(catch_up().toArrow(), run_duckdb(rough_dir, expected_sql(name)))
 
 
+def test_a_stream_takes_over_a_loaded_history_but_not_the_other_way_around(spark, lake, tmp_path):
+    moves = [customer("C1", day, city=f"Town {day.month}") for day in (DAY_1, DAY_2, DAY_3)]
+    source = write_sources(tmp_path / "feed", a_customers=moves[:2])
+    QUERIES["silver_customers"](spark, source, lake.root)
+    add_sources(source, a_customers=moves[2:])
+    history = QUERIES["stream_customer_history"](spark, source, lake.root)
+    assert rows_of(history, "city", "is_current") == [
+        ("Town 3", False),
+        ("Town 6", False),
+        ("Town 9", True),
+    ]
+    with pytest.raises(ValueError, match="a stream feeds"):
+        QUERIES["silver_customers"](spark, source, lake.root)
+
+
 def test_a_backlog_taken_in_portions_gives_the_same_rows(spark, lake, tmp_path, monkeypatch):
     monkeypatch.setattr("tillhouse.sources.folder.PORTION_BYTES", 1)
     source, sent = str(tmp_path / "feed"), line("L1", "S1", discount=None)

@@ -48,12 +48,16 @@ def merge_load(lake: Lake, entity: Entity, rows: DataFrame, label: str) -> None:
 
 
 def merge_batches(lake: Lake, entity: Entity, rows: DataFrame, label_prefix: str = "") -> None:
-    """Merge each batch date of the source rows as a load of its own, oldest first."""
+    """Merge each batch date of the source rows as a load of its own, oldest first.
+
+    A stream, which has a `label_prefix`, passes over the days that scheduled jobs have merged.
+    """
     table = lake.silver_table(entity)
     if "batch_date" not in rows.columns:
         entity.merge(table, rows, label_prefix)
         return
-    days = [day for day in batch_days(rows) if not table.holds(f"{label_prefix}{day}")]
+    prefixes = {"", label_prefix}
+    days = [d for d in batch_days(rows) if not any(table.holds(f"{p}{d}") for p in prefixes)]
     if len(days) > MAX_SOURCE_SCANS:
         rows = materialize(rows.where(f"batch_date >= {date_literal(days[0])}"), "batch_date")
     for day in days:

@@ -111,6 +111,9 @@ class HistoryEntity(Entity):
         return HistoryTable(spark, path, self.schema)
 
     def merge(self, table: HistoryTable, rows: DataFrame, label: str) -> None:
+        # A day's label cannot tell what a stream has merged, and a repeat would turn history back.
+        if "." not in label and any("." in load.label for load in table.loads()[-1:]):
+            raise ValueError(f"a stream feeds {table.path}, so scheduled loads no longer can")
         table.append(self.next_versions(table, rows), label)
 
     def next_versions(self, table: HistoryTable, rows: DataFrame) -> DataFrame:
