@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from tillhouse.llm.frames import keyed_texts, shuffle_partitions
 from tillhouse.llm.words import offsets_of, slices
 
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 3 << 20
 """The text that a task holds at a time, unless a single document is longer."""
 LEAST_BLOCK_BYTES = 256 << 10
 """A small corpus gets smaller blocks, down to this size, so that every task has one."""
@@ -55,12 +55,15 @@ class BlockJoin(Protocol):
         """Make a block's result from the answers, which come in the order of its keys."""
 
 
-def join_blocks(docs: DataFrame, join: BlockJoin, schema: str) -> DataFrame:
-    """Run the steps over all documents: one pass over the texts, and two shuffles."""
+def join_blocks(docs: DataFrame, join: BlockJoin, schema: str, block_scale: int = 1) -> DataFrame:
+    """Run the steps over all documents: one pass over the texts, and two shuffles.
+
+    Where keys repeat a lot, a larger `block_scale` spends memory to shuffle fewer of them.
+    """
     text_bytes = docs.selectExpr("sum(octet_length(cast(text AS string)))").first()[0] or 0
     tasks = shuffle_partitions(docs)
     buckets = max(text_bytes // TEXT_PER_BUCKET, 2 * tasks)
-    block_bytes = min(max(text_bytes // tasks, LEAST_BLOCK_BYTES), BLOCK_BYTES)
+    block_bytes = min(max(text_bytes // tasks, LEAST_BLOCK_BYTES), block_scale * BLOCK_BYTES)
 
     def pack_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = (

@@ -51,7 +51,7 @@ def encode(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN) -> DataF
     if regex.compile(pattern).groups:
         raise ValueError("the split pattern must not capture; write its groups as (?:...)")
     join = _DistinctWords(_broadcast(docs, ranks), pattern)
-    return join_blocks(docs, join, "doc_id bigint, token_ids array<int>")
+    return join_blocks(docs, join, "doc_id bigint, token_ids array<int>", block_scale=2)
 
 
 def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:

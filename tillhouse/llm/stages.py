@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import bpe
 from tillhouse.llm.decontamination import flag_contamination
-from tillhouse.llm.frames import unwrapped, wrapped
+from tillhouse.llm.frames import staged, unwrapped, wrapped
 from tillhouse.llm.jaccard import drop_near_duplicates
 from tillhouse.llm.queries import TOXIC_FROM, production_ranks, read_table, toxicity_model
 from tillhouse.llm.substrings import remove_repeats
@@ -47,7 +47,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def tokenise(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Give `doc_id`, `token_ids`, `n_tokens`, and a digest of what the ids decode to."""
     ranks = production_ranks()
-    return bpe.decode(bpe.encode(docs, ranks), ranks).selectExpr(
+    # Stored in between, the two steps need one Python worker per task instead of two.
+    return bpe.decode(staged(bpe.encode(docs, ranks)), ranks).selectExpr(
         "doc_id",
         "token_ids",
         "bigint(size(token_ids)) AS n_tokens",

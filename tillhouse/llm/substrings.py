@@ -162,7 +162,7 @@ def _agreed(values: np.ndarray, group: np.ndarray) -> np.ndarray:
 
 def _cut_batches(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     for texts, spans in batches:
-        for rows in slices(pc.binary_length(texts).fill_null(0).to_numpy(), BLOCK_BYTES // 4):
+        for rows in slices(pc.binary_length(texts).fill_null(0).to_numpy(), BLOCK_BYTES // 2):
             yield _cut_texts(texts[rows], spans[rows])
 
 
