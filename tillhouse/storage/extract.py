@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.text import quote_text
 from tillhouse.storage.files import Files, literal_path
-from tillhouse.storage.frames import Schema, ddl, small_frame
+from tillhouse.storage.frames import Schema, ddl, small_frame, write_folder
 
 RUN_MARKER, EXPIRY_MARKER, TARGET_NOTE = "_RUN_", "_EXPIRED_", "_TARGET"
 ARCHIVE_FOLDERS = "archive/[0-9][0-9][0-9][0-9]/[0-9][0-9]/[0-9][0-9]"
@@ -135,7 +135,7 @@ class Extract:
 
     def _write_aside(self, rows: DataFrame) -> str:
         attempt = self._files.claim(f"{self.store_folder}/_attempts/{self.name}-{uuid.uuid4().hex}")
-        rows.write.parquet(attempt, compression="snappy")
+        write_folder(rows, attempt)
         return attempt
 
 

@@ -1,4 +1,4 @@
-"""Declared schemas, and frames for the few control rows that jobs log."""
+"""Declared schemas, plain writes, and frames for the few control rows that jobs log."""
 
 from collections.abc import Mapping, Sequence
 
@@ -21,6 +21,12 @@ def observed(observation: Observation) -> dict:
     return observation.get if observation._jo.getRow().length() else {}
 
 
+def write_folder(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
+    """Write Snappy Parquet to a new folder. Callers mark success themselves, so Spark need not."""
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    writer.parquet(folder, partitionBy=partition_by, compression="snappy")
+
+
 def small_frame(spark: SparkSession, schema: Schema, rows: Sequence[tuple] = ()) -> DataFrame:
     """A frame of a few Python rows, or none. Through Arrow, it needs no Python worker."""
     columns = {name: [row[index] for row in rows] for index, name in enumerate(schema)}

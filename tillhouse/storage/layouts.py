@@ -6,7 +6,7 @@ from collections.abc import Container, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.joins import KeyWatch
-from tillhouse.storage.frames import Schema
+from tillhouse.storage.frames import Schema, write_folder
 from tillhouse.storage.table import LOAD_COLUMN, Load, Table
 
 _CURRENT, _EXPIRED = "versions=current", "versions=expired"
@@ -35,7 +35,7 @@ class HistoryTable(Table):
 
     def _save(self, rows: DataFrame, folder: str) -> None:
         rows = rows.selectExpr("*", "if(is_current, 'current', 'expired') AS versions")
-        rows.write.parquet(folder, partitionBy="versions", compression="snappy")
+        write_folder(rows, folder, "versions")
 
 
 class MonthlyTable(Table):
@@ -57,7 +57,7 @@ class MonthlyTable(Table):
 
     def _save(self, rows: DataFrame, folder: str) -> None:
         ordered = rows.selectExpr("*", _MONTH).sortWithinPartitions("month", "fk_date_key")
-        ordered.write.parquet(folder, partitionBy="month", compression="snappy")
+        write_folder(ordered, folder, "month")
         if not self._files.find(folder, "month=*"):
             # SQL readers take the columns from a file, so there has to be one.
             rows.limit(0).write.parquet(folder, mode="append")

@@ -9,6 +9,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.storage.files import Files, literal_path
+from tillhouse.storage.frames import write_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -58,6 +59,6 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     files = Files(spark, folder)
     if (copies := _copies.get()) is not None:
         copies.append(folder)
-    rows.write.parquet(files.claim(folder), partitionBy=partition_by)
+    write_folder(rows, files.claim(folder), partition_by)
     files.remove_at_exit(folder)
     return spark.read.schema(rows.schema).parquet(literal_path(folder))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.functions.text import name_list, quote_name
 from tillhouse.operators.dedup import keep_latest
 from tillhouse.storage.files import Files, literal_path
-from tillhouse.storage.frames import Schema, ddl, small_frame
+from tillhouse.storage.frames import Schema, ddl, small_frame, write_folder
 
 COMMITS_FOLDER = "_commits"
 LOAD_COLUMN = "_load"
@@ -219,7 +219,7 @@ class Table:
         return number
 
     def _save(self, rows: DataFrame, folder: str) -> None:
-        rows.write.parquet(folder, compression="snappy")
+        write_folder(rows, folder)
 
     def _commit(self, name: str) -> None:
         self._files.touch(f"{self.path}/{COMMITS_FOLDER}/{name}")
