@@ -1,3 +1,6 @@
+import sys
+
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -18,6 +21,7 @@ TEXTS = [
     "It's they'll WE'RE  two  spaces \n\n\ttabs    \x1c\x85 end  ",
     "naïve 東京 العربية हिन्दी 🙂👩‍👧 ÿ\x00\x7f 12345.678 ½",
     "<|endoftext|>",
+    "\U000323b0's new\ua7ce'll 1\U00011de0't",
     "a" * 50_001,
     "ab" * 20_000 + " " * 3_000,
     prose(1, 60_000),
@@ -50,6 +54,15 @@ def test_any_word_is_merged_as_by_tiktoken(ranks, library, word):
     assert bpe.merge_bytes(word.encode(), ranks) == library.encode_ordinary(word)
 
 
+@pytest.mark.parametrize("pattern", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_character_is_of_the_class_that_tiktoken_gives_it(pattern):
+    text = "".join(chr(code) for code in range(sys.maxunicode + 1) if not 0xD800 <= code <= 0xDFFF)
+    ranks = {bytes([byte]): byte for byte in range(256)}
+    library = tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    (found,) = bpe.pre_tokens(pa.chunked_array([[text]]), pattern)
+    assert not set(found) ^ set(bytes(library.encode_ordinary(text)).decode())
+
+
 def test_texts_are_split_once_and_shuffled_once(spark, ranks):
     plan = executed_plan(bpe.encode(documents(spark, [(1, "one"), (2, "two")]), ranks))
     assert plan.count("MapInArrow") == plan.count("ReusedExchange") == 1

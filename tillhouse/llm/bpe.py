@@ -22,10 +22,25 @@ from tillhouse.llm.words import offsets_of, ranges, slices
 
 # The pre-token pattern that the public 50k byte-level vocabularies were trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The letters and numbers that Unicode 17 and 18 added. tiktoken splits by Unicode 16, in which they
+# are unassigned, so there they belong to no word or number.
+RECENT_CHARACTERS = (
+    "[\u0558\u058b-\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce-\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2"
+    "\ua7f1\uab6c-\uab6d\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7"
+    "\U00010ed9-\U00010eee\U00011b0a\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f"
+    "\U00012475-\U0001247f\U00012550-\U00012686\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3"
+    "\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda\U00018d09-\U00018d20"
+    "\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2\U0001b123-\U0001b128\U0001b168"
+    "\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81\U0001df90-\U0001df96\U0001dfcd-\U0001dfff"
+    "\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2\U0001e6e4-\U0001e6e5\U0001e6e7-\U0001e6ed"
+    "\U0001e6f0-\U0001e6f4\U0001e6fe-\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead"
+    "\U000323b0-\U00033479\U0003d000-\U0003fc3f]"
+)
 MAX_TOKEN_ID = 2_000_000
 """The vocabulary is broadcast, so a larger one is refused."""
 
 _IDS_AT_ONCE = 1 << 19
+_UNASSIGNED = "\uffff"  # No version of Unicode will assign it.
 _WORD_END = b"\xff"  # No UTF-8 text holds this byte.
 
 Ranks = Mapping[bytes, int]
@@ -76,6 +91,18 @@ def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
     return encoded.withColumn("decoded", token_bytes(F.col("token_ids").cast("array<int>")))
 
 
+def pre_tokens(texts: pa.ChunkedArray, pattern: str = SPLIT_PATTERN) -> Iterator[list[str]]:
+    """Each text's matches of the pattern, with letters and numbers as Unicode 16 has them."""
+    splitter = regex.compile(pattern)
+    has_recent = pc.match_substring_regex(texts, RECENT_CHARACTERS).to_pylist()
+    for text, is_recent in zip(texts.to_numpy(), has_recent, strict=True):
+        if is_recent:
+            matches = splitter.finditer(regex.sub(RECENT_CHARACTERS, _UNASSIGNED, text))
+            yield [text[match.start() : match.end()] for match in matches]
+        else:
+            yield splitter.findall(text)
+
+
 def merge_bytes(word: bytes, ranks: Ranks) -> list[int]:
     """The ids of one word: join the neighbours whose union ranks lowest, leftmost first."""
     rank_of, size = ranks.get, len(word)
@@ -119,10 +146,10 @@ class _DistinctWords:
     pattern: str
 
     def keys(self, block: pa.Table, buckets: int) -> Keys:
-        split, numbers = regex.compile(self.pattern).findall, defaultdict(count().__next__)
+        numbers = defaultdict(count().__next__)
         texts = [
-            np.fromiter(map(numbers.__getitem__, filter(None, split(text))), np.int32)
-            for text in block["text"].to_numpy()
+            np.fromiter(map(numbers.__getitem__, filter(None, words)), np.int32)
+            for words in pre_tokens(block["text"], self.pattern)
         ]
         words = [word.encode() + _WORD_END for word in numbers]
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
