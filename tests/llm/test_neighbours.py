@@ -12,7 +12,16 @@ def vectors(spark, rows):
     return with_clashes(frame, "part", "score")
 
 
-@pytest.mark.parametrize("block_values", [400, 1 << 19], ids=["two merges", "one merge"])
+def brute_force(matrix, every, k):
+    found = []
+    for query in range(0, len(matrix), every):
+        scores = np.cumsum(matrix * matrix[query], axis=1)[:, -1]
+        best = [i for i in np.argsort(-scores, kind="stable")[: k + 1] if i != query][:k]
+        found += [(query, rank, i, scores[i]) for rank, i in enumerate(best, 1)]
+    return found
+
+
+@pytest.mark.parametrize("block_values", [500, 1 << 19], ids=["waves of two merges", "one merge"])
 def test_recall_is_complete_even_where_eight_bits_cannot_tell_vectors_apart(spark, block_values):
     chance = np.random.default_rng(1)
     matrix = chance.normal(size=(600, 16)) * chance.lognormal(0, 1, (600, 1))
@@ -20,13 +29,19 @@ def test_recall_is_complete_even_where_eight_bits_cannot_tell_vectors_apart(spar
     matrix[200:400] = 9 * matrix[20]
     matrix[400:450, 0] *= 1_000
     table = vectors(spark, enumerate(matrix.tolist()))
-    expected = []
-    for query in range(0, 600, 20):
-        scores = np.cumsum(matrix * matrix[query], axis=1)[:, -1]
-        best = [i for i in np.argsort(-scores, kind="stable") if i != query][:10]
-        expected += [(query, rank, i, scores[i]) for rank, i in enumerate(best, 1)]
     found = nearest_neighbours(table.where("vec_id % 20 = 0"), table, 10, block_values)
-    assert rows_of(found) == expected
+    assert rows_of(found) == brute_force(matrix, 20, 10)
+
+
+@pytest.mark.parametrize("decades", [0, 100], ids=["whole numbers that tie", "any magnitude"])
+def test_tiles_of_many_strips_lose_no_neighbour(spark, decades):
+    chance = np.random.default_rng(2)
+    matrix = chance.integers(1, 9, (40_000, 6)) * 10 ** chance.uniform(-decades, 0, (40_000, 1))
+    # For a query that points away from all others, the smallest vectors are the nearest.
+    matrix[0] *= -1
+    table = vectors(spark, enumerate(matrix.tolist()))
+    found = nearest_neighbours(table.where("vec_id % 200 = 0"), table, 5)
+    assert rows_of(found) == brute_force(matrix, 200, 5)
 
 
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):

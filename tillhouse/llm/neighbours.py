@@ -2,30 +2,40 @@
 
 Queries and candidates are dealt into blocks, and each pair of blocks is a tile. A tile multiplies
 the int8 codes, and bounds the error of each product from what the rounding left over. Only pairs
-whose upper bound reaches the k-th best lower bound are computed again from the original vectors.
+whose upper bound reaches the query's k-th best so far are computed again from the original vectors.
 The bounds never cut a true neighbour, so recall is 1.
+
+Every block of queries needs its own copy of the candidates. So the tiles run in waves, each of
+which is stored and frees its shuffle before the next one starts.
 """
 
 import heapq
 import math
+from collections.abc import Iterator
+from functools import reduce
 from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import shuffle_partitions
+from tillhouse.llm.frames import shuffle_partitions, staged
 from tillhouse.llm.words import offsets_of
 
-BLOCK_VALUES = 1 << 19
-"""A block holds about so many vector components."""
+BLOCK_VALUES = 1 << 23
+"""A block holds at most about so many vector components."""
 MERGE_FAN_IN = 16
 """One task merges the lists of at most so many tiles, and further passes merge the rest."""
 
-_PRODUCTS_AT_ONCE = 1 << 20
+# A tile is multiplied in strips of so many queries and candidates, which fit a processor's cache.
+_QUERY_STRIP, _CANDIDATE_STRIP = 128, 8_192
+_VALUES_AT_ONCE = 1 << 20
+_VALUES_PER_NEIGHBOUR = 4
+_MERGES_PER_BLOCK = 64
 _EXACT_FLOAT32_SUM = (1 << 24) // 127**2
+_TILE = ("query_block", "part", "width")
 _LISTS = "query_block int, part int, query_id bigint, ids array<bigint>, scores array<double>"
 
 
@@ -43,34 +53,17 @@ def nearest_neighbours(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    parts = _block_count(candidates, block_values, 1)
-    query_blocks = _block_count(queries, block_values, k)
+    queries, candidates = staged(_usable(queries)), staged(_usable(candidates))
+    tasks = shuffle_partitions(queries)
+    query_blocks = _block_count(queries, block_values, _VALUES_PER_NEIGHBOUR * k)
     # With few queries, smaller blocks of candidates keep more tasks busy.
-    parts = max(parts, min(shuffle_partitions(queries) // query_blocks, MERGE_FAN_IN))
-
-    def dealt(rows: DataFrame, own: str, count: int, other: str, copies: int) -> GroupedData:
-        copied = _usable(rows).selectExpr(
-            "*",
-            f"int(pmod(xxhash64(vec_id), {count})) AS {own}",
-            f"explode(sequence(0, {copies - 1})) AS {other}",
-            "size(embedding) AS width",
-        )
-        return copied.groupBy("query_block", "part", "width")
+    parts = max(_block_count(candidates, block_values, 0), min(tasks // query_blocks, MERGE_FAN_IN))
+    queries = _dealt(queries, "query_block", query_blocks)
+    candidates = _dealt(candidates, "part", parts)
 
-    lists = (
-        dealt(queries, "query_block", query_blocks, "part", parts)
-        .cogroup(dealt(candidates, "part", parts, "query_block", query_blocks))
-        .applyInArrow(lambda left, right: _search_tile(left, right, k), _LISTS)
-    )
-    # Merging is spread more finely than the tiles, so that it too is bounded per task.
-    spread = f"int(pmod(xxhash64(query_id), {max(query_blocks, shuffle_partitions(queries))}))"
-    while parts > 1:
-        parts = math.ceil(parts / MERGE_FAN_IN)
-        lists = (
-            lists.withColumns({"query_block": F.expr(spread), "part": F.col("part") % parts})
-            .groupBy("query_block", "part")
-            .applyInArrow(lambda group: _merge_lists(group, k), _LISTS)
-        )
+    blocks, step = range(query_blocks), math.ceil(tasks / parts)
+    waves = (blocks[first : first + step] for first in blocks[::step])
+    lists = reduce(DataFrame.union, (_search_wave(queries, candidates, w, parts, k) for w in waves))
     return lists.selectExpr("query_id", "posexplode(arrays_zip(ids, scores))").selectExpr(
         "query_id", "pos + 1 AS rank", "col.ids AS vec_id", "col.scores AS score"
     )
@@ -94,67 +87,156 @@ def _block_count(rows: DataFrame, block_values: int, per_row: int) -> int:
     return max(math.ceil((values or 0) / block_values), 1)
 
 
-class _Block:
-    """Vectors by ascending id. Each is `scale` times its int8 `codes`, plus a small remainder."""
+def _dealt(rows: DataFrame, block: str, blocks: int) -> DataFrame:
+    number = f"int(pmod(xxhash64(vec_id), {blocks})) AS {block}"
+    return rows.selectExpr("*", number, "size(embedding) AS width")
 
-    def __init__(self, rows: pa.Table) -> None:
-        rows = rows.sort_by("vec_id")
-        self.ids = rows["vec_id"].to_numpy()
-        values = pc.list_flatten(rows["embedding"]).to_numpy()
-        self.vectors = values.astype(np.float64).reshape(len(rows), -1)
-        largest = np.abs(self.vectors).max(axis=1)
-        scaled = self.vectors / largest[:, None] * 127
-        self.scales, self.codes = largest / 127, np.rint(scaled).astype(np.int8)
+
+def _search_wave(
+    queries: DataFrame, candidates: DataFrame, blocks: range, parts: int, k: int
+) -> DataFrame:
+    """The finished and stored lists of some blocks of queries."""
+    queries = queries.where(f"query_block BETWEEN {blocks[0]} AND {blocks[-1]}")
+    left = queries.selectExpr("*", f"explode(sequence(0, {parts - 1})) AS part")
+    right = candidates.selectExpr("*", f"explode(sequence({blocks[0]}, {blocks[-1]})) query_block")
+    tiles = left.groupBy(*_TILE).cogroup(right.groupBy(*_TILE))
+    lists = tiles.applyInArrow(lambda own, other: _search_tile(own, other, k), _LISTS)
+    # Merging is spread more finely than the tiles, so that it too is bounded per task.
+    spread = F.expr(f"pmod(hash(query_id), {_MERGES_PER_BLOCK * len(blocks)})")
+    while parts > 1:
+        parts = math.ceil(parts / MERGE_FAN_IN)
+        lists = (
+            lists.withColumns({"query_block": spread, "part": F.col("part") % parts})
+            .groupBy("query_block", "part")
+            .applyInArrow(lambda group: _merge_lists(group, k), _LISTS)
+        )
+    return staged(lists)
+
+
+class _Strip:
+    """Some vectors. Each is its scale times its int8 `codes`, plus a small remainder."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray) -> None:
+        self.ids, self.vectors = ids, vectors
+        largest = np.abs(vectors).max(axis=1).astype(np.float64)
+        scaled = vectors / largest[:, None] * 127
+        # BLAS multiplies the codes exactly, as long as every sum fits the mantissa.
+        kind = np.float32 if vectors.shape[1] <= _EXACT_FLOAT32_SUM else np.float64
+        self.scales, self.codes = largest / 127, np.rint(scaled).astype(np.int8).astype(kind)
         self.norms = np.linalg.norm(scaled, axis=1)
         # The slack covers the rounding of the floating-point steps.
-        self.remainders = np.linalg.norm(scaled - self.codes, axis=1) + 1e-9 * self.norms
+        self.remainders = np.linalg.norm(scaled - self.codes, axis=1) + 1e-6 * self.norms
+        self.unit, self.shares = self.scales.max(), largest / largest.max()
+        self.reach = np.stack([self.remainders, self.norms + self.remainders]) * self.shares
+
+
+class _Search:
+    """A strip of queries with their best candidates so far, ordered by query and then by rank."""
+
+    def __init__(self, queries: _Strip, k: int) -> None:
+        self.queries, self.k = queries, k
+        self.rows, self.ids, self.scores = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+        self.floors = np.full(len(queries.ids), -np.inf)
+
+    def meet(self, candidates: _Strip) -> None:
+        # A floor far beyond a strip's reach may overflow, and as infinity still compares right.
+        with np.errstate(over="ignore"):
+            rows, columns = self._survivors(candidates)
+        if not len(rows):
+            return
+        scores = np.append(self.scores, _exact_products(self.queries, candidates, rows, columns))
+        rows, ids = np.append(self.rows, rows), np.append(self.ids, candidates.ids[columns])
+        order = np.lexsort((ids, -scores, rows))
+        places = _places(rows[order])
+        best, last = order[places < self.k], order[places == self.k - 1]
+        self.rows, self.ids, self.scores = rows[best], ids[best], scores[best]
+        self.floors[rows[last]] = scores[last]
+
+    def lists(self) -> pa.Table:
+        offsets = offsets_of(np.bincount(self.rows, minlength=len(self.queries.ids)))
+        ids, scores = (pa.ListArray.from_arrays(offsets, part) for part in (self.ids, self.scores))
+        return pa.table({"query_id": self.queries.ids, "ids": ids, "scores": scores})
+
+    def _survivors(self, candidates: _Strip) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs that the error bounds cannot rule out.
+
+        Products are measured in the query's scale times the candidates' `unit`.
+        """
+        queries = self.queries
+        estimates = queries.codes @ candidates.codes.T
+        estimates *= candidates.shares.astype(estimates.dtype)
+        sizes = np.stack([queries.norms, queries.remainders])
+        largest_errors = candidates.reach.max(axis=1) @ sizes
+        floors = self.floors / queries.scales / candidates.unit
+        if np.isneginf(self.floors).any() and len(candidates.ids) > self.k:
+            # One more than k, as a query's own row may be among the best.
+            kth = np.partition(estimates, -self.k - 1, axis=1)[:, -self.k - 1]
+            floors = np.maximum(floors, kth - largest_errors)
+
+        least = (floors - largest_errors).astype(estimates.dtype)
+        rows, columns = np.divmod(np.flatnonzero(estimates >= least[:, None]), len(candidates.ids))
+        errors = (sizes[:, rows] * candidates.reach[:, columns]).sum(axis=0)
+        survives = estimates[rows, columns] + errors >= floors[rows]
+        survives &= queries.ids[rows] != candidates.ids[columns]
+        return rows[survives], columns[survives]
 
 
 def _search_tile(query_rows: pa.Table, candidate_rows: pa.Table, k: int) -> pa.Table:
     if not len(query_rows) or not len(candidate_rows):
         return pa.table({})
-    queries, candidates = _Block(query_rows), _Block(candidate_rows)
-    # BLAS multiplies the codes exactly, as long as every sum fits the mantissa.
-    kind = np.float32 if queries.codes.shape[1] <= _EXACT_FLOAT32_SUM else np.float64
-    codes, scales = candidates.codes.T.astype(kind), candidates.scales
-    reach = np.stack([candidates.remainders, candidates.norms + candidates.remainders]) * scales
-    kth, step = min(k, len(scales)), max(_PRODUCTS_AT_ONCE // len(scales), 1)
-
-    found = []
-    for start in range(0, len(queries.ids), step):
-        some = slice(start, start + step)
-        # A query's own scale multiplies its whole row, and so can be left out.
-        estimates = (queries.codes[some].astype(kind) @ codes) * scales
-        errors = np.column_stack([queries.norms[some], queries.remainders[some]]) @ reach
-        is_own = queries.ids[some, None] == candidates.ids
-        estimates[is_own] = -np.inf
-        floor = np.partition(estimates - errors, -kth, axis=1)[:, -kth, None]
-        rows, columns = np.nonzero((estimates + errors >= floor) & ~is_own)
-        found.append(_best_exactly(queries, candidates, rows + start, columns, k))
-
-    rows, columns, scores = map(np.concatenate, zip(*found, strict=True))
-    offsets = offsets_of(np.bincount(rows, minlength=len(queries.ids)))
-    return pa.table(
-        {
-            "query_block": query_rows["query_block"],
-            "part": query_rows["part"],
-            "query_id": queries.ids,
-            "ids": pa.ListArray.from_arrays(offsets, candidates.ids[columns]),
-            "scores": pa.ListArray.from_arrays(offsets, scores),
-        }
-    )
+    searches = [_Search(strip, k) for strip in _strips(query_rows, _QUERY_STRIP)]
+    for candidates in _strips(_contenders(candidate_rows, k), _CANDIDATE_STRIP):
+        for search in searches:
+            search.meet(candidates)
+    lists = pa.concat_tables(search.lists() for search in searches)
+    for position, name in enumerate(["query_block", "part"]):
+        lists = lists.add_column(position, name, query_rows[name])
+    return lists.combine_chunks()
 
 
-def _best_exactly(
-    queries: _Block, candidates: _Block, rows: np.ndarray, columns: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each query's `k` best of the given pairs. Summed in order, equal vectors tie exactly."""
-    scores = np.zeros(len(rows))
-    for left, right in zip(queries.vectors.T, candidates.vectors.T, strict=True):
-        scores += left[rows] * right[columns]
-    order = np.lexsort((columns, -scores, rows))
-    best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-    return rows[best], columns[best], scores[best]
+def _matrix(rows: pa.Table) -> np.ndarray:
+    return pc.list_flatten(rows["embedding"]).to_numpy().reshape(len(rows), -1)
+
+
+def _contenders(rows: pa.Table, k: int) -> pa.Table:
+    """Equal vectors tie, so only their `k` + 1 least ids can be among any query's neighbours."""
+    vectors = _matrix(rows)
+    _, copies = np.unique(vectors.view(f"V{vectors[0].nbytes}").ravel(), return_inverse=True)
+    order = np.lexsort((rows["vec_id"].to_numpy(), copies))
+    return rows.take(order[_places(copies[order]) <= k])
+
+
+def _strips(rows: pa.Table, length: int) -> Iterator[_Strip]:
+    """Strips of vectors of like size, largest first: floors rise early and bounds are tight.
+
+    The scales within a strip are close enough for single precision to hold their ratios.
+    """
+    ids, vectors = rows["vec_id"].to_numpy(), _matrix(rows)
+    largest = np.maximum(vectors.max(axis=1), -vectors.min(axis=1))
+    order = np.argsort(-largest, kind="stable")
+    length = min(length, math.ceil(_VALUES_AT_ONCE / vectors.shape[1]))
+    bands = (np.frexp(largest[order])[1] + 32) // 64
+    for band in np.split(order, np.flatnonzero(np.diff(bands)) + 1):
+        for start in range(0, len(band), length):
+            some = band[start : start + length]
+            yield _Strip(ids[some], vectors[some])
+
+
+def _places(groups: np.ndarray) -> np.ndarray:
+    """Each entry's place in its group, from 0. The groups are in ascending order."""
+    return np.arange(len(groups)) - np.searchsorted(groups, groups)
+
+
+def _exact_products(
+    queries: _Strip, candidates: _Strip, rows: np.ndarray, columns: np.ndarray
+) -> np.ndarray:
+    """The pairs' inner products in double precision. Summed in order, equal vectors tie exactly."""
+    scores, step = np.zeros(len(rows)), math.ceil(_VALUES_AT_ONCE / queries.vectors.shape[1])
+    for start in range(0, len(rows), step):
+        some = slice(start, start + step)
+        terms = queries.vectors[rows[some]].astype(np.float64) * candidates.vectors[columns[some]]
+        scores[some] += terms.cumsum(axis=1)[:, -1]
+    return scores
 
 
 def _merge_lists(group: pa.Table, k: int) -> pa.Table:
