@@ -27,14 +27,16 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import exprs
 from tillhouse.llm.block_join import Keys, buckets_of, join_blocks
-from tillhouse.llm.frames import numbers, staged, unwrapped, wrapped
+from tillhouse.llm.frames import numbers, shuffle_partitions, staged, unwrapped, wrapped
 from tillhouse.llm.jaccard_tiles import LINKS, ceiling, tile_links
 from tillhouse.llm.words import offsets_of, shingle_sets
 from tillhouse.operators.graph import connected_components
 from tillhouse.operators.joins import skew_join
 
 CHUNK_SHINGLES = 400_000
-"""A tile holds two chunks of sets with about so many shingles each."""
+"""A tile holds two chunks of sets with at most about so many shingles each."""
+LEAST_CHUNK_SHINGLES = 50_000
+"""A chunk is no larger than a task's even share of all sets, down to this size."""
 
 _SET_OVERHEAD = 100
 # In a crowded cell, two followers are connected through its leader already. Two outliers cannot be
@@ -110,6 +112,8 @@ def _join(
 
     sets = sets.drop("set_id")
     seats = staged(_cell_seats(sets, threshold))
+    even_share = (seats.selectExpr("sum(weight)").first()[0] or 0) // shuffle_partitions(seats)
+    chunk_shingles = min(chunk_shingles, max(even_share, LEAST_CHUNK_SHINGLES))
     roles = staged(_crowd_roles(seats, sets, threshold, chunk_shingles, spanning))
     tiles = _tiles(seats, roles, sets, chunk_shingles).groupBy("cell", "low", "high")
     pairs = tiles.applyInArrow(lambda tile: tile_links(tile, threshold, spanning), LINKS)
