@@ -87,6 +87,19 @@ def test_records_are_assembled_across_files_whichever_side_states_the_link(spark
     ]
 
 
+def test_a_page_stored_as_it_came_over_the_wire_is_decoded(spark, tmp_path):
+    packed = gzip.compress("<p>Привет</p>".encode("koi8-r"))
+    payload = b"%x\r\n%s\r\n0\r\n\r\n" % (len(packed), packed)
+    head = (
+        b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=KOI8-R\r\n"
+        b"Content-Encoding: gzip\r\nTransfer-Encoding: chunked\r\n\r\n"
+    )
+    response = record("response\r\nContent-Type: application/http", "a", block=head + payload)
+    (tmp_path / "wire.warc").write_bytes(response)
+    found = rows_of(read_pages(spark, str(tmp_path)), "page_id", "html", "payload_bytes")
+    assert found == [(None, "<p>Привет</p>", len(payload))]
+
+
 def test_a_capture_with_countless_companions_continues_in_further_rows(spark, tmp_path):
     notes = [record("metadata", f"note{number}", "hot") for number in range(500)]
     (tmp_path / "hot.warc").write_bytes(b"".join([record("response", "hot"), *notes]))

@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from tillhouse.functions import exprs
 from tillhouse.llm.frames import staged
+from tillhouse.llm.http_bodies import body_text
 from tillhouse.llm.warc_records import CAPTURE_TYPES, RECORD, capture_bytes, parse_records
 from tillhouse.operators.joins import hot_keys, salted_join, skew_join
 from tillhouse.storage.files import Files, literal_path
@@ -126,19 +127,29 @@ def read_pages(spark: SparkSession, path: str, bodies: bool = True) -> DataFrame
     Returns `page_id`, `url`, `html` (null without `bodies`), `payload_bytes`, `payload_digest`,
     `record_type` and `refers_to`, the response's `page_id`. Ids are null in other writers'
     archives, and so is all that concerns the payload if a revisit's response is not there.
+
+    `html` is decoded as `http_bodies.body_text` says; size and digest are of the stored payload.
     """
+
+    @F.arrow_udf("string")
+    def decoded(heads: pa.Array, payloads: pa.Array) -> pa.Array:
+        pairs = zip(heads, payloads, strict=True)
+        return pa.array((body_text(head.as_py(), raw.as_py()) for head, raw in pairs), pa.string())
+
+    html = decoded("http_head", "payload") if bodies else F.lit(None).cast("string")
     facts = "from_json(string(get(metadata, 0).payload), 'page_id bigint, url string')"
     captures = staged(
         assemble_captures(read_records(spark, path, bodies))
         .where("response IS NOT NULL")
         .selectExpr("response.*", f"{facts} AS facts")
+        .withColumn("html", html)
         .selectExpr(
             "record_id",
             "record_type",
             "refers_to",
             "facts.page_id",
             "coalesce(facts.url, nullif(target_uri, 'about:blank')) AS url",
-            "struct(string(payload) AS html, payload_bytes, payload_digest) AS body",
+            "struct(html, payload_bytes, payload_digest) AS body",
         )
     )
     responses = captures.where("record_type <> 'revisit'")
