@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from datetime import date
+from decimal import Decimal
 
 import pytest
 
@@ -18,7 +19,9 @@ from tillhouse.plans.silver import CUSTOMERS
 from tillhouse.plans.warehouse import Lake, Replay
 from tillhouse.reports.business import report_store_comparison
 from tillhouse.reports.history import customer_history_lookup
+from tillhouse.storage.frames import small_frame
 from tillhouse.storage.scratch import materialize
+from tillhouse.streaming.order_lines import product_day_table, raised_totals
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 TINY_PARTITIONS = {
@@ -128,3 +131,14 @@ def test_periods_and_key_searches_reach_the_scan(spark, loaded):
     assert {file.split("/")[-2] for file in loaded.sales(january).inputFiles()} == {"month=202501"}
     lookup = customer_history_lookup(spark, loaded.root, "C000000")
     assert "StringStartsWith(customer_key,C000000)" in executed_plan(lookup)
+
+
+def test_an_update_of_the_totals_asks_the_scan_for_its_own_days_only(spark, lake):
+    totals = product_day_table(lake)
+    totals.append_rows([("P1", day, 1, 2, Decimal("3.00")) for day in (DAY_1, DAY_2, DAY_3)])
+    new = small_frame(spark, totals.schema, [("P1", DAY_2, 1, 5, Decimal("0.50"))])
+    raised = raised_totals(totals, new)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = executed_plan(raised)
+    assert re.search(rf"PushedFilters: \[[^\]]*EqualTo\(insert_date,{DAY_2}\)", plan)
+    assert rows_of(raised) == [("P1", DAY_2, 2, 7, Decimal("3.50"))]
