@@ -3,8 +3,12 @@
 Exploding a corpus into a row per word, grouping and joining back would shuffle ten times its text,
 and send every use of a common word to one task. Here a task takes a block of a few megabytes,
 reduces it to its distinct keys, and packs those bound for the same hash bucket into one row. Each
-bucket answers its keys, and the answers are cogrouped with the block that asked. However often a
-key is used, its bucket sees it once per block.
+bucket answers its keys, and the answers are cogrouped with the block that asked.
+
+With millions of blocks and buckets, a row would hold a single key, and a common key would reach its
+bucket millions of times. So the blocks of a large corpus are dealt into lanes. A lane has a relay
+for each run of buckets, which merges the equal keys of its blocks and asks in their place. However
+often a key is used, a relay sees it once per block of its lane, and its bucket once per lane.
 """
 
 from collections.abc import Iterator
@@ -15,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from tillhouse.llm.frames import keyed_texts, shuffle_partitions
 from tillhouse.llm.words import offsets_of, slices
@@ -26,9 +30,13 @@ LEAST_BLOCK_BYTES = 256 << 10
 """A small corpus gets smaller blocks, down to this size, so that every task has one."""
 TEXT_PER_BUCKET = 8 << 20
 """There is a bucket for every so many bytes of the corpus, so buckets do not grow with it."""
+TEXT_PER_LANE = 32 << 30
+"""There is a lane for every so many bytes of the corpus. A single lane needs no relays."""
 
-# `target` is a bucket (0 or more) or a block (negative); `entries` counts the keys or answers.
-_PACKED = "target bigint, source bigint, entries bigint, data binary"
+# `target` is a bucket or relay (0 or more) or a block (negative); `entries` counts the keys or
+# answers. `routes` tells a relay which of its buckets each key is bound for.
+_PACKED = "target bigint, source bigint, entries bigint, data binary, routes binary"
+_CHANGED = "the documents changed between two attempts; store them first"
 
 Entries = np.ndarray | pa.LargeBinaryArray
 """Keys or answers, either of one width or of many."""
@@ -43,7 +51,7 @@ class Keys(NamedTuple):
 
 
 class BlockJoin(Protocol):
-    """The three steps that an operator supplies."""
+    """The three steps that an operator supplies, and the two that relays need."""
 
     def keys(self, block: pa.Table, buckets: int) -> Keys:
         """Reduce a block of `doc_id`, `row_key` and `text` to its keys."""
@@ -54,15 +62,22 @@ class BlockJoin(Protocol):
     def rows(self, kept: pa.Table, answers: bytes) -> pa.Table:
         """Make a block's result from the answers, which come in the order of its keys."""
 
+    def merge(self, keys: bytes, buckets: np.ndarray) -> tuple[Entries, np.ndarray]:
+        """Make one key of each group that `equal_keys` finds, and say which each key went into."""
+
+    def split(self, answers: bytes) -> Entries:
+        """Take apart answers that come end to end."""
+
 
 def join_blocks(docs: DataFrame, join: BlockJoin, schema: str, block_scale: int = 1) -> DataFrame:
-    """Run the steps over all documents: one pass over the texts, and two shuffles.
+    """Run the steps over all documents: one pass over the texts, two shuffles, four with relays.
 
     Where keys repeat a lot, a larger `block_scale` spends memory to shuffle fewer of them.
     """
     text_bytes = docs.selectExpr("sum(octet_length(cast(text AS string)))").first()[0] or 0
     tasks = shuffle_partitions(docs)
     buckets = max(text_bytes // TEXT_PER_BUCKET, 2 * tasks)
+    lanes = text_bytes // TEXT_PER_LANE + 1
     block_bytes = min(max(text_bytes // tasks, LEAST_BLOCK_BYTES), block_scale * BLOCK_BYTES)
 
     def pack_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,31 +90,26 @@ def join_blocks(docs: DataFrame, join: BlockJoin, schema: str, block_scale: int
             keys = join.keys(block, buckets)
             kept = _compressed(keys.kept)
             name = ~(xxhash.xxh3_64_intdigest(kept, number) >> 1)
-            targets, counts = np.unique(keys.buckets, return_counts=True)
             yield _packed([name], [name], [len(keys.entries)], pa.array([kept]))
-            yield _packed(targets, [name] * len(targets), counts, _joined(keys.entries, counts))
-
-    def answer_bucket(bucket: pa.Table) -> pa.Table:
-        if bucket["target"][0].as_py() < 0:
-            return bucket.schema.empty_table()
-        counts = bucket["entries"].to_numpy()
-        answers = _joined(join.answer(_end_to_end(bucket)), counts)
-        return pa.table(_packed(bucket["source"], bucket["target"], counts, answers))
+            routes = keys.buckets % lanes
+            targets = keys.buckets - routes + name % lanes
+            routes = routes.astype(np.min_scalar_type(lanes)) if lanes > 1 else None
+            yield _questions(name, targets, keys.entries, routes)
 
     def finish_block(block: pa.Table, answers: pa.Table) -> pa.Table:
         if len(block) and block["target"][0].as_py() >= 0:
             return pa.table({})
         if block["entries"].to_pylist() != [answers["entries"].to_numpy().sum()]:
-            raise RuntimeError("the documents changed between two attempts; store them first")
+            raise RuntimeError(_CHANGED)
         pa.default_memory_pool().release_unused()
         kept = pa.ipc.open_stream(block["data"][0].as_buffer()).read_all()
-        return join.rows(kept, _end_to_end(answers.sort_by("source")))
+        return join.rows(kept, _end_to_end(answers.sort_by("source")["data"]))
 
-    # Sorting makes a repeated task cut the same blocks. Both groupings read one shuffle, which is
+    # Sorting makes a repeated task cut the same blocks. All groupings read one shuffle, which is
     # why the functions skip the rows that are not theirs: a filter would be pushed below it.
     ordered = keyed_texts(docs).sortWithinPartitions("doc_id", "row_key")
     by_target = ordered.mapInArrow(pack_keys, _PACKED).groupBy("target")
-    answered = by_target.applyInArrow(answer_bucket, _PACKED)
+    answered = _relayed(by_target, join, lanes) if lanes > 1 else _answered(by_target, join)
     return by_target.cogroup(answered.groupBy("target")).applyInArrow(finish_block, schema)
 
 
@@ -109,25 +119,98 @@ def buckets_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return ((hashes >> half) * np.uint64(buckets) >> half).astype(np.int64)
 
 
-def _packed(targets, sources, counts, data: pa.Array) -> pa.RecordBatch:
+def equal_keys(buckets: np.ndarray, names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Group keys by ascending bucket and 32-bit name: a key of each group, and each key's group."""
+    return np.unique(buckets << 32 | names, return_index=True, return_inverse=True)[1:]
+
+
+def pieces(data: bytes | np.ndarray | pa.Buffer, offsets: np.ndarray) -> pa.LargeBinaryArray:
+    """The bytes from each offset to the next, without a copy."""
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
+def _answered(by_bucket: GroupedData, join: BlockJoin) -> DataFrame:
+    """The buckets' answers, addressed to the blocks or relays that asked."""
+
+    def answer_bucket(bucket: pa.Table) -> pa.Table:
+        if bucket["target"][0].as_py() < 0:
+            return bucket.schema.empty_table()
+        return _replies(bucket, join.answer(_end_to_end(bucket["data"])))
+
+    return by_bucket.applyInArrow(answer_bucket, _PACKED)
+
+
+def _relayed(by_relay: GroupedData, join: BlockJoin, lanes: int) -> DataFrame:
+    """The answers that the relays fetch from the buckets, addressed to the blocks that asked."""
+
+    def merged(relay: pa.Table) -> tuple[Entries, np.ndarray, np.ndarray]:
+        routes = np.frombuffer(_end_to_end(relay["routes"]), np.min_scalar_type(lanes))
+        buckets = relay["target"][0].as_py() // lanes * lanes + routes.astype(np.int64)
+        keys, group = join.merge(_end_to_end(relay["data"]), buckets)
+        targets = np.empty(len(keys), np.int64)
+        targets[group] = buckets
+        return keys, targets, group
+
+    def ask_buckets(relay: pa.Table) -> pa.Table:
+        if (name := relay["target"][0].as_py()) < 0:
+            return relay.schema.empty_table()
+        keys, targets, _ = merged(relay.sort_by("source"))
+        return pa.table(_questions(name, targets, keys))
+
+    def answer_blocks(relay: pa.Table, answers: pa.Table) -> pa.Table:
+        if not len(relay) or relay["target"][0].as_py() < 0:
+            return relay.schema.empty_table()
+        # Merging again, in the same order, is cheaper than shuffling what went into which key.
+        relay = relay.sort_by("source")
+        keys, _, group = merged(relay)
+        answers = join.split(_end_to_end(answers.sort_by("source")["data"]))
+        if len(answers) != len(keys):
+            raise RuntimeError(_CHANGED)
+        return _replies(relay, answers.take(group))
+
+    answered = _answered(by_relay.applyInArrow(ask_buckets, _PACKED).groupBy("target"), join)
+    return by_relay.cogroup(answered.groupBy("target")).applyInArrow(answer_blocks, _PACKED)
+
+
+def _questions(
+    source: int, targets: np.ndarray, keys: Entries, routes: np.ndarray | None = None
+) -> pa.RecordBatch:
+    """Pack keys, which come by ascending target, into one row per target."""
+    targets, counts = np.unique(targets, return_counts=True)
+    routes = None if routes is None else _joined(routes, counts)
+    return _packed(targets, [source] * len(targets), counts, _joined(keys, counts), routes)
+
+
+def _replies(questions: pa.Table, answers: Entries) -> pa.Table:
+    """Send each row's share of the answers back to where the row came from."""
+    counts = questions["entries"].to_numpy()
+    data = _joined(answers, counts)
+    return pa.table(_packed(questions["source"], questions["target"], counts, data))
+
+
+def _packed(
+    targets, sources, counts, data: pa.Array, routes: pa.Array | None = None
+) -> pa.RecordBatch:
     numbers = [pa.array(np.asarray(column, np.int64)) for column in (targets, sources, counts)]
-    return pa.record_batch([*numbers, data], ["target", "source", "entries", "data"])
+    routes = pa.nulls(len(data), pa.binary()) if routes is None else routes
+    names = ["target", "source", "entries", "data", "routes"]
+    return pa.record_batch([*numbers, data, routes], names)
 
 
 def _joined(entries: Entries, counts: np.ndarray) -> pa.Array:
     """Join every so many entries into one binary value."""
     bounds = offsets_of(counts)
     if isinstance(entries, np.ndarray):
-        offsets, data = bounds * entries.itemsize, pa.py_buffer(entries.view(np.uint8))
+        offsets, data = bounds * entries.itemsize, entries.view(np.uint8)
     else:
         offsets = offsets_of(pc.binary_length(entries).to_numpy())[bounds]
         data = entries.buffers()[2]
-    buffers = [None, pa.py_buffer(offsets), data]
-    return pa.Array.from_buffers(pa.large_binary(), len(counts), buffers).cast(pa.binary())
+    return pieces(data, offsets).cast(pa.binary())
 
 
-def _end_to_end(rows: pa.Table) -> bytes:
-    data = rows["data"].combine_chunks()
+def _end_to_end(column: pa.ChunkedArray) -> bytes:
+    data = column.combine_chunks()
     return pc.binary_join(pa.ListArray.from_arrays([0, len(data)], data), b"")[0].as_py()
 
 

@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.block_join import Keys, buckets_of, join_blocks
+from tillhouse.llm.block_join import Keys, buckets_of, equal_keys, join_blocks, pieces
 from tillhouse.llm.words import offsets_of, ranges, slices
 
 # The pre-token pattern that the public 50k byte-level vocabularies were trained with.
@@ -177,9 +177,7 @@ class _DistinctWords:
             ids += merge_bytes(word, ranks)
             ids[-1] = ~ids[-1]
             offsets.append(4 * len(ids))
-        buffers = [None, pa.py_buffer(np.array(offsets)), pa.py_buffer(np.array(ids, "<i4"))]
-        encoded = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
-        return encoded.take(words.indices)
+        return pieces(np.array(ids, "<i4"), np.array(offsets)).take(words.indices)
 
     def rows(self, kept: pa.Table, answers: bytes) -> pa.Table:
         doc_ids, lengths, planes, slots = (column[0].values for column in kept.columns)
@@ -190,3 +188,13 @@ class _DistinctWords:
         ids = np.where(marked < 0, ~marked, marked)[ranges(starts[words], sizes)]
         offsets = offsets_of(sizes)[offsets_of(lengths.to_numpy())]
         return pa.table({"doc_id": doc_ids, "token_ids": pa.ListArray.from_arrays(offsets, ids)})
+
+    def merge(self, keys: bytes, buckets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+        ends = np.flatnonzero(np.frombuffer(keys, np.uint8) == ord(_WORD_END)) + 1
+        words = pieces(keys, np.append(0, ends))
+        firsts, group = equal_keys(buckets, words.dictionary_encode().indices.to_numpy())
+        return words.take(firsts), group
+
+    def split(self, answers: bytes) -> pa.Array:
+        ends = np.flatnonzero(np.frombuffer(answers, "<i4") < 0) + 1
+        return pieces(answers, 4 * np.append(0, ends))

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import exprs
-from tillhouse.llm.block_join import Keys, buckets_of, join_blocks
+from tillhouse.llm.block_join import Keys, buckets_of, equal_keys, join_blocks
 from tillhouse.llm.frames import numbers, shuffle_partitions, staged, unwrapped, wrapped
 from tillhouse.llm.jaccard_tiles import LINKS, ceiling, tile_links
 from tillhouse.llm.words import offsets_of, shingle_sets
@@ -192,6 +192,7 @@ class _RareFirst:
 
     Grade 0 means one document, and four more grades twice as many. Within a bucket, a shingle goes
     by 32 bits. A clash makes it look commoner to all its holders alike, which loses no pair.
+    Neither does it that a block or relay reports at most 65,535 documents for a shingle.
     """
 
     width: int
@@ -214,7 +215,7 @@ class _RareFirst:
     def rows(self, kept: pa.Table, answers: bytes) -> pa.Table:
         sets = shingle_sets(kept["text"].combine_chunks(), self.width)
         hashes, sizes = np.concatenate(sets), np.array([len(shingles) for shingles in sets])
-        grades = np.frombuffer(answers, np.uint8)[np.unique(hashes, return_inverse=True)[1]]
+        grades = self.split(answers)[np.unique(hashes, return_inverse=True)[1]]
         ranked = grades.astype(np.int64) << 56 | (hashes >> np.uint64(8)).astype(np.int64)
         ranked, offsets = ranked[grades > 0], offsets_of(grades > 0)[offsets_of(sizes)]
         # A set whose whole prefix is its own can meet no other, and most sets end here.
@@ -232,3 +233,13 @@ class _RareFirst:
                 "shared": pa.array(shared, pa.list_(pa.int64())),
             }
         )
+
+    def merge(self, keys: bytes, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        entries = np.frombuffer(keys, self.entry)
+        firsts, group = equal_keys(buckets, entries["key"])
+        merged = entries[firsts]
+        merged["documents"] = np.bincount(group, entries["documents"]).clip(max=0xFFFF)
+        return merged, group
+
+    def split(self, answers: bytes) -> np.ndarray:
+        return np.frombuffer(answers, np.uint8)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import exprs
-from tillhouse.llm.block_join import BLOCK_BYTES, Keys, buckets_of, join_blocks
+from tillhouse.llm.block_join import BLOCK_BYTES, Keys, buckets_of, equal_keys, join_blocks
 from tillhouse.llm.frames import staged, unwrapped, with_findings
 from tillhouse.llm.suffix_trees import SUBTREE_BYTES, SUFFIX_ID, SuffixTree
 from tillhouse.llm.words import gram_hashes, offsets_of, ranges, slices, split_words, word_hashes
@@ -112,14 +112,14 @@ class _Starts:
     def answer(self, keys: bytes) -> np.ndarray:
         entries = np.frombuffer(keys, self.entry)
         _, group = np.unique(entries["key"], return_inverse=True)
-        shared = np.bincount(group, 1 + (entries["context"] & 1)) > 1
-        kinds = np.where(_agreed(entries["context"] >> 1, group), _CONTINUES, _STARTS)
-        return np.where(shared, kinds, _UNIQUE).astype(np.uint8)[group]
+        contexts = _joint_contexts(entries["context"], group)
+        kinds = np.where(contexts >> 1, _CONTINUES, _STARTS)
+        return np.where(contexts & 1, kinds, _UNIQUE).astype(np.uint8)[group]
 
     def rows(self, kept: pa.Table, answers: bytes) -> pa.Table:
         words, offsets = split_words(kept["text"].combine_chunks())
         positions, rows, hashes, before = self._windows(words, offsets)
-        kinds = np.frombuffer(answers, np.uint8)[np.unique(hashes, return_inverse=True)[1]]
+        kinds = self.split(answers)[np.unique(hashes, return_inverse=True)[1]]
         chosen = np.flatnonzero(kinds == _STARTS)
 
         # Count the windows from each chosen one to the end of its shared run, and to the next.
@@ -142,6 +142,16 @@ class _Starts:
             }
         )
 
+    def merge(self, keys: bytes, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        entries = np.frombuffer(keys, self.entry)
+        firsts, group = equal_keys(buckets, entries["key"])
+        merged = entries[firsts]
+        merged["context"] = _joint_contexts(entries["context"], group)
+        return merged, group
+
+    def split(self, answers: bytes) -> np.ndarray:
+        return np.frombuffer(answers, np.uint8)
+
     def _windows(self, words: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
         """For each window: its first word's position, its row, its hash and the word before it."""
         hashes = word_hashes(words)
@@ -152,6 +162,12 @@ class _Starts:
         return positions, rows, gram_hashes(hashes, self.window)[positions], before
 
 
+def _joint_contexts(contexts: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """The context of each group of equal windows, which come from different documents."""
+    is_shared = np.bincount(group, 1 + (contexts & 1)) > 1
+    return _agreed(contexts >> 1, group) << 1 | is_shared
+
+
 def _agreed(values: np.ndarray, group: np.ndarray) -> np.ndarray:
     """For each group, the value that all its members have, or 0."""
     agreed = np.zeros(group.max(initial=-1) + 1, values.dtype)
