@@ -1,4 +1,5 @@
 import random
+import re
 import textwrap
 from itertools import pairwise
 
@@ -47,6 +48,9 @@ def test_notices_and_whole_texts_are_found_wherever_they_stand(spark):
         (3, "Licensed under CC BY 4.0"): ["CC-BY-4.0"],
         (4, "Released under the MIT License.\nDistributed under the ISC License."): ["ISC", "MIT"],
         (None, "Licensed under the GNU General Public License, version 3."): ["GPL-3.0"],
+        (8, f"// SPDX-License-Identifier: GPL-2.0-only\n{prose(8, 99)}"): ["GPL-2.0"],
+        (9, "# SPDX-License-Identifier: Zlib"): [],
+        (10, "This work is licensed under CC BY-SA 3.0."): ["CC-BY-SA-3.0"],
         (5, "She studied at MIT and got a driving license under the bridge."): [],
         (6, None): [],
         (7, ""): [],
@@ -67,6 +71,37 @@ def test_the_closest_of_similar_licences_wins_and_is_quoted(spark):
     ]
 
 
+def spaced_bsd(third_clause):
+    return re.sub(r"\s(?=\d\. )", "\n\n", BSD_TEXT.format(third_clause=third_clause))
+
+
+def test_a_licence_of_several_paragraphs_is_found_in_a_long_file(spark):
+    # The company is made up for the test.
+    two, three = map(spaced_bsd, ["", BSD_THIRD_CLAUSE.replace("the copyright holder", "Vell Ltd")])
+    code = prose(1, 3_000)
+    texts = [
+        textwrap.indent(f"All rights reserved.\n\n{three}\n\n", "# ", lambda _: True) + code,
+        f"{code}\n\n{two}\n\n\n{code}".replace("\n", "\r\n"),
+        f"{two}\n\n{code}\n\n{three}",
+        f"Licensed under the Apache License, Version 2.0\n\n{MIT_TEXT}",
+    ]
+    scanned = scan_licences(documents(spark, enumerate(texts)))
+    assert rows_of(scanned, "doc_id", "licence", "licences") == [
+        (0, "BSD-3-Clause", ["BSD-3-Clause", "LicenseRef-All-Rights-Reserved"]),
+        (1, "BSD-2-Clause", ["BSD-2-Clause"]),
+        (2, "BSD-3-Clause", ["BSD-2-Clause", "BSD-3-Clause"]),
+        (3, "MIT", ["Apache-2.0", "MIT"]),
+    ]
+
+
+def test_a_template_of_very_many_paragraphs_is_quoted_from_amid_other_text(spark):
+    terms = "\n\n".join(f"clause number {n} {prose(n, 40, vocabulary=900)}" for n in range(30))
+    other = prose(99, 5_000).replace("w", "z")
+    table = small_frame(spark, TEMPLATE_SCHEMA, [("Long", terms)])
+    matches = licence_matches(documents(spark, [(1, f"{other}\n\n{terms}\n\n{other}")]), table)
+    assert rows_of(matches, "licence", "dice", "passage") == [("Long", 1.0, terms)]
+
+
 def test_empty_tables_have_no_matches(spark):
     assert rows_of(scan_licences(documents(spark, []))) == []
     docs = documents(spark, [(1, "All rights reserved.")])

@@ -23,7 +23,7 @@ LICENCE_NAMES = {
     "MPL-2.0": ["the Mozilla Public License, version 2.0"],
 }
 
-# The Creative Commons licences, and the long forms of their elements.
+# The Creative Commons licences, the long forms of their elements, and their versions' names.
 CREATIVE_COMMONS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
 CREATIVE_COMMONS_ELEMENTS = {
     "BY": "Attribution",
@@ -31,6 +31,12 @@ CREATIVE_COMMONS_ELEMENTS = {
     "ND": "NoDerivatives",
     "SA": "ShareAlike",
 }
+CREATIVE_COMMONS_VERSIONS = {
+    "2.0": "Generic",
+    "2.5": "Generic",
+    "3.0": "Unported",
+    "4.0": "International",
+}
 
 # The standard file headers of long licences, and the whole text of short ones.
 APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use
@@ -109,10 +115,12 @@ def standard_templates() -> list[tuple[str, str]]:
     names = dict(LICENCE_NAMES)
     for short in CREATIVE_COMMONS:
         long = "-".join(CREATIVE_COMMONS_ELEMENTS[element] for element in short.split("-"))
-        names[f"CC-{short}-4.0"] = [
-            f"CC {short} 4.0",
-            f"a Creative Commons {long} 4.0 International License",
-        ]
+        for version, scope in CREATIVE_COMMONS_VERSIONS.items():
+            names[f"CC-{short}-{version}"] = [
+                f"CC {short} {version}",
+                f"a Creative Commons {long} {version} {scope} License",
+            ]
+    tags = [(licence, f"SPDX-License-Identifier: {licence}") for licence in names]
     notices = [
         (licence, f"{opening} {name}")
         for licence, spellings in names.items()
@@ -131,4 +139,4 @@ def standard_templates() -> list[tuple[str, str]]:
     for licence, (name, version) in GNU_LICENCES.items():
         texts[licence] = GNU_HEADER.format(name=name, version=version)
     openings = [(licence, text.partition("\n\n")[0]) for licence, text in texts.items()]
-    return sorted({*notices, *texts.items(), *openings})
+    return sorted({*tags, *notices, *texts.items(), *openings})

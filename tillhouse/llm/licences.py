@@ -1,8 +1,10 @@
 """Licence texts and notices in documents, by the Dice coefficient over word bigrams.
 
-A text is compared as a whole and by its paragraphs, lines and sentences, so a notice is found in a
-long page. Normalising drops case, punctuation and comment marks, and evens out "licence", "https"
-and the ways to write a version. Only built-in Spark functions are used.
+A text is compared as a whole, by its paragraphs, lines and sentences, and by runs of paragraphs
+that begin and end with a template's wording. So a notice is found in a long page, and a licence of
+several clauses at the top of a long file. Normalising drops case, punctuation and comment marks,
+and evens out "licence", "https" and the ways to write a version. Only built-in Spark functions are
+used.
 """
 
 from fractions import Fraction
@@ -17,9 +19,13 @@ from tillhouse.storage.frames import small_frame
 
 MAX_TEMPLATE_BIGRAMS = 500_000
 """The templates are broadcast, so a larger set is refused."""
+RUN_PARAGRAPHS = 8
+"""Runs have up to so many paragraphs, or reach from the first such wording to the last."""
 
 # Where paragraphs, lines and sentences end.
 _BREAKS = (r"\n[^\p{L}\p{N}\n]*\n", r"\R", r"(?<=[.!?])\s+|\R")
+# The end of a paragraph again, for a split that leaves nothing out.
+_BEFORE_BLANK_LINE = r"(?=(?:\n[^\p{L}\p{N}\n]*+){2}[\p{L}\p{N}])"
 # Spellings that mean the same, as patterns over lower-case text.
 _EQUIVALENTS = {"licence": "license", "https:": "http:", r"v(?<!\wv)\.? ?(?=\d)": "version "}
 # A word, or a version number without a final ".0".
@@ -31,10 +37,13 @@ def licence_matches(
 ) -> DataFrame:
     """Match the parts of each `text` to `templates` (`licence`, `text`), or to the standard ones.
 
-    Returns `doc_id`, `row_key`, `licence`, `dice` and the `passage`, for each distinct part whose
-    best template reaches `threshold`. Of equally good licences the first by name wins. Null texts,
-    texts of under two words and templates without a name match nothing. Repeated rows count once,
-    and null ids are carried along.
+    Returns `doc_id`, `row_key`, `licence`, `dice`, the number of `common` bigrams and the
+    `passage`, for each distinct part whose best template reaches `threshold`. Of equally good
+    licences the first by name wins. Of parts that overlap, the one with most common bigrams counts,
+    so the first clauses of a licence are not taken for a shorter one.
+
+    Null texts, texts of under two words and templates without a name match nothing. Repeated rows
+    count once, and null ids are carried along.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
@@ -45,15 +54,17 @@ def licence_matches(
     # Two sets can reach the threshold only if the smaller is at least this share of the larger.
     size_ratio = dice / (2 - dice)
     index = _template_index(templates)
+    telling = _telling_bigrams(index, size_ratio)
     pieces = ", ".join(f"split(text, r'{pattern}')" for pattern in _BREAKS)
-    parts = f"array_distinct(concat(array(text), {pieces}))"
-    suspects = staged(_mentioning(keyed_texts(docs), index, size_ratio))
+    parts = f"array_distinct(concat(array(text), {pieces}, runs))"
+    suspects = keyed_texts(docs).where(_has_any("text", telling)).distinct()
+    suspects = staged(_with_runs(suspects, telling))
     bigrams = _with_bigrams(
         suspects.selectExpr("row_key", f"posexplode_outer({parts}) AS (number, part)"), "part"
     ).selectExpr("row_key", "number", "size(bigrams) AS size", "explode(bigrams) AS bigram")
 
     sizes = "size, template_size"
-    best = "min(struct(-2 * common / (size + template_size) AS lack, licence, number))"
+    best = "min(struct(-2 * common / (size + template_size) AS lack, licence, number, common))"
     matches = (
         bigrams.join(F.broadcast(index), "bigram")
         .where(_at_least(f"least({sizes})", size_ratio, f"greatest({sizes})"))
@@ -65,12 +76,8 @@ def licence_matches(
         .groupBy("row_key")
         .agg(*exprs(matches="collect_list(best)"))
     )
-    described = "struct(m.licence, -m.lack AS dice, parts[m.number] AS passage)"
-    return (
-        suspects.join(matches, "row_key")
-        .selectExpr("doc_id", "row_key", "matches", f"explode(array({parts})) AS parts")
-        .selectExpr("doc_id", "row_key", f"inline(transform(matches, m -> {described}))")
-    )
+    matched = suspects.join(matches, "row_key")
+    return _without_overlaps(matched.selectExpr("*", f"explode(array({parts})) AS parts"))
 
 
 def scan_licences(
@@ -78,10 +85,11 @@ def scan_licences(
 ) -> DataFrame:
     """Add a text's best `licence`, its `dice` and its `passage`, and all its `licences`.
 
-    Of equally close matches the longest is the best. Without a match the first three are null and
-    the list is empty. Every row stays, and these replace columns of the same name.
+    The best match has most bigrams in common with its template, and of such the closest wins.
+    Without a match the first three are null and the list is empty. Every row stays, and these
+    replace columns of the same name.
     """
-    best = "min(struct(-dice AS lack, -length(passage) AS brevity, licence, dice, passage))"
+    best = "min(struct(-common AS brevity, -dice AS lack, licence, dice, passage))"
     findings = staged(
         licence_matches(docs, templates, threshold)
         .groupBy("doc_id", "row_key")
@@ -133,8 +141,8 @@ def _template_index(templates: DataFrame) -> DataFrame:
     return index
 
 
-def _mentioning(texts: DataFrame, index: DataFrame, size_ratio: Fraction) -> DataFrame:
-    """The distinct documents that can match at all, found in one pass without a shuffle.
+def _telling_bigrams(index: DataFrame, size_ratio: Fraction) -> list[int]:
+    """The hashes of bigrams without which no text can match, to rule most out before a shuffle.
 
     A match has at least `size_ratio` of its template's bigrams, so it cannot lack all of the rest
     and one more. The longest bigrams are taken for these, as they tend to be the rarest.
@@ -144,7 +152,50 @@ def _mentioning(texts: DataFrame, index: DataFrame, size_ratio: Fraction) -> Dat
     ranked = index.selectExpr("bigram", "template_size", f"{longer} AS longer")
     telling = ranked.where(_at_least("template_size - longer", size_ratio, "template_size"))
     hashed = "xxhash64(substring_index(bigram, ' ', 1), substring_index(bigram, ' ', -1))"
-    hashes = ", ".join(f"{row[0]}L" for row in telling.selectExpr(hashed).distinct().collect())
-    is_telling = f"xxhash64(words[i - 1], words[i]) IN ({hashes or 'NULL'})"
-    has_one = f"exists({numbers('1', 'size(words)')}, i -> {is_telling})"
-    return texts.where(f"exists(array({_words('text')}), words -> {has_one})").distinct()
+    return [row[0] for row in telling.selectExpr(hashed).distinct().collect()]
+
+
+def _has_any(text: str, bigram_hashes: list[int]) -> str:
+    hashes = ", ".join(f"{value}L" for value in bigram_hashes)
+    is_listed = f"xxhash64(words[i - 1], words[i]) IN ({hashes or 'NULL'})"
+    has_one = f"exists({numbers('1', 'size(words)')}, i -> {is_listed})"
+    return f"exists(array({_words(text)}), words -> {has_one})"
+
+
+def _with_runs(texts: DataFrame, telling: list[int]) -> DataFrame:
+    """Add the `runs` of paragraphs whose first and last one have a telling bigram."""
+    marked = f"filter(sequence(1, size(paragraphs)), n -> {_has_any('paragraphs[n - 1]', telling)})"
+    near = f"filter(slice(marked, k + 2, {RUN_PARAGRAPHS}), n -> n - head < {RUN_PARAGRAPHS})"
+    tails = f"if(k = 0 AND size(marked) > 1, array_append({near}, array_max(marked)), {near})"
+    run = r"btrim(array_join(slice(paragraphs, head, tail - head + 1), ''), '\r\n')"
+    runs = f"flatten(transform(marked, (head, k) -> transform({tails}, tail -> {run})))"
+    return (
+        texts.selectExpr("*", f"explode(array(split(text, r'{_BEFORE_BLANK_LINE}'))) AS paragraphs")
+        .selectExpr("*", f"explode(array({marked})) AS marked")
+        .selectExpr(*texts.columns, f"{runs} AS runs")
+    )
+
+
+def _without_overlaps(matched: DataFrame) -> DataFrame:
+    """Go through a text's `matches` from the fullest, and give a row for each that is clear so far.
+
+    A part that stands in the text several times counts at its first place.
+    """
+    placed = """array_sort(transform(matches, m -> struct(
+        -m.common AS brevity, m.lack, m.number, m.licence,
+        instr(text, parts[m.number]) AS start, length(parts[m.number]) AS length
+    )))"""
+    overlaps = "exists(kept, k -> k.start < m.start + m.length AND m.start < k.start + k.length)"
+    step = f"(kept, m) -> if({overlaps}, kept, array_append(kept, m))"
+    return (
+        matched.selectExpr("doc_id", "row_key", "parts", f"explode(array({placed})) AS placed")
+        .selectExpr("*", f"inline(aggregate(placed, slice(placed, 1, 0), {step}))")
+        .selectExpr(
+            "doc_id",
+            "row_key",
+            "licence",
+            "-lack AS dice",
+            "-brevity AS common",
+            "parts[number] AS passage",
+        )
+    )
