@@ -1,5 +1,6 @@
 """The stages on a made-up corpus with one planted case for each."""
 
+from concurrent.futures import ThreadPoolExecutor, wait
 from hashlib import sha256
 
 import pytest
@@ -66,5 +67,21 @@ def test_the_token_ids_stand_for_the_cleaned_texts(outputs):
     ]
 
 
+def test_the_result_is_the_same_when_shuffle_outputs_keep_getting_lost(spark, tmp_path, outputs):
+    """Spark is made to forget all shuffle outputs, as it does those of an executor that died."""
+    folder, context = write_tables(spark, tmp_path, CLEAN | TOXIC | PLANTED), spark.sparkContext
+    process, losses, last_hit = context._jsc.sc().env(), 0, -1
+    with ThreadPoolExecutor(1) as pool:
+        run = pool.submit(lambda: rows_of(corpus_pipeline.run(spark, folder)))
+        while not wait([run], timeout=0.02).done:
+            # No job is hit twice, as Spark gives up on a stage after a few failures in a row.
+            jobs = context.statusTracker().getActiveJobsIds()
+            if jobs and min(jobs) > last_hit:
+                process.mapOutputTracker().removeOutputsOnExecutor(process.executorId())
+                losses, last_hit = losses + 1, max(jobs)
+    assert losses > 20
+    assert run.result() == rows_of(outputs[-1])
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, write_tables(spark, tmp_path, {}))) == []
