@@ -7,9 +7,10 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.support import documents, edited, prose
-from tests.support.results import rows_of
+from tests.support.results import executed_plan, rows_of
 from tillhouse.llm.frames import staged
 from tillhouse.llm.queries import read_table
+from tillhouse.llm.stages import cut_repeats
 from tillhouse.storage.frames import small_frame
 
 PASSAGE, ITEM = prose(900, 60), prose(901, 25)
@@ -67,6 +68,11 @@ def test_the_token_ids_stand_for_the_cleaned_texts(outputs):
     ]
 
 
+def test_dropping_emptied_documents_does_not_cut_the_texts_a_second_time(spark):
+    cut = cut_repeats(spark, documents(spark, PLANTED.items()), "")
+    assert executed_plan(cut).count("ArrowEvalPython") == 1
+
+
 def test_the_result_is_the_same_when_shuffle_outputs_keep_getting_lost(spark, tmp_path, outputs):
     """Spark is made to forget all shuffle outputs, as it does those of an executor that died."""
     folder, context = write_tables(spark, tmp_path, CLEAN | TOXIC | PLANTED), spark.sparkContext

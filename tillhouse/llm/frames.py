@@ -38,6 +38,11 @@ def unwrapped(rows: DataFrame, **results: str) -> DataFrame:
     return rows.select(*columns.values())
 
 
+def once(result: Column) -> Column:
+    """The same result, which Spark does not compute again in a second worker for a later filter."""
+    return F.explode(F.array(result))
+
+
 def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Wrap documents and left-join `findings`, which has one row per `doc_id` and `row_key`."""
     keys = [F.expr("cast(doc_id AS bigint) AS own_id"), F.expr(f"{ROW_KEY} AS own_key")]

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import exprs
 from tillhouse.llm.block_join import BLOCK_BYTES, Keys, buckets_of, equal_keys, join_blocks
-from tillhouse.llm.frames import staged, unwrapped, with_findings
+from tillhouse.llm.frames import once, staged, unwrapped, with_findings
 from tillhouse.llm.suffix_trees import SUBTREE_BYTES, SUFFIX_ID, SuffixTree
 from tillhouse.llm.words import gram_hashes, offsets_of, ranges, slices, split_words, word_hashes
 from tillhouse.operators.joins import skew_join
@@ -61,7 +61,7 @@ def remove_repeats(
     cut = F.arrow_udf(_cut_batches, f"text string, n_words bigint, spans {_SPANS}")
     text = F.make_valid_utf8(F.col("row.text").cast("string"))
     return unwrapped(
-        with_findings(docs, spans).select("row", cut(text, "spans").alias("cut")),
+        with_findings(docs, spans).select("row", once(cut(text, "spans")).alias("cut")),
         text="coalesce(cut.text, row.text)",
         n_words="cut.n_words",
         n_removed="aggregate(cut.spans, 0L, (total, span) -> total + span.stop - span.start)",
