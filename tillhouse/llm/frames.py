@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from tillhouse.storage.scratch import materialize, working_copies
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_WHILE_STAGING = {SHUFFLE_CLEANUP: "true", ARROW_BATCH_BYTES: "6m"}
 
 TEXT = "make_valid_utf8(coalesce(cast(text AS string), ''))"
 """A document's text as operators see it: null is empty, and bytes that are no UTF-8 are U+FFFD."""
@@ -51,14 +53,19 @@ def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
 
 
 def staged(rows: DataFrame) -> DataFrame:
-    """Write rows to the shared folder, and free the shuffle files that went into them at once."""
+    """Write rows to the shared folder, and free the shuffle files that went into them at once.
+
+    Python workers get small batches, since each lies outside the executor's heap in several copies.
+    """
     conf = rows.sparkSession.conf
-    before = conf.get(SHUFFLE_CLEANUP)
-    conf.set(SHUFFLE_CLEANUP, "true")
+    before = {name: conf.get(name) for name in _WHILE_STAGING}
+    for name, value in _WHILE_STAGING.items():
+        conf.set(name, value)
     try:
         return materialize(rows)
     finally:
-        conf.set(SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            conf.set(name, value)
 
 
 def staged_alone(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
