@@ -76,16 +76,17 @@ def test_dropping_emptied_documents_does_not_cut_the_texts_a_second_time(spark):
 def test_the_result_is_the_same_when_shuffle_outputs_keep_getting_lost(spark, tmp_path, outputs):
     """Spark is made to forget all shuffle outputs, as it does those of an executor that died."""
     folder, context = write_tables(spark, tmp_path, CLEAN | TOXIC | PLANTED), spark.sparkContext
-    process, losses, last_hit = context._jsc.sc().env(), 0, -1
+    process, status, hit = context._jsc.sc().env(), context.statusTracker(), []
     with ThreadPoolExecutor(1) as pool:
         run = pool.submit(lambda: rows_of(corpus_pipeline.run(spark, folder)))
-        while not wait([run], timeout=0.02).done:
+        while not wait([run], timeout=0.005).done:
             # No job is hit twice, as Spark gives up on a stage after a few failures in a row.
-            jobs = context.statusTracker().getActiveJobsIds()
-            if jobs and min(jobs) > last_hit:
+            jobs = status.getActiveJobsIds()
+            if jobs and min(jobs) > max(hit, default=-1):
                 process.mapOutputTracker().removeOutputsOnExecutor(process.executorId())
-                losses, last_hit = losses + 1, max(jobs)
-    assert losses > 20
+                hit += jobs
+    stages = [status.getStageInfo(n) for job in hit for n in status.getJobInfo(job).stageIds]
+    assert any(stage and stage.currentAttemptId > 0 for stage in stages)
     assert run.result() == rows_of(outputs[-1])
 
 
