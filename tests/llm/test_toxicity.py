@@ -8,7 +8,7 @@ import pytest
 from tests.llm.support import documents, prose
 from tests.support.results import rows_of
 from tillhouse.llm.block_max import BlockMaxIndex
-from tillhouse.llm.queries import read_table, toxicity_scores
+from tillhouse.llm.queries import TOXIC_FROM, read_table, toxicity_scores
 from tillhouse.llm.toxicity import fit_toxicity
 from tillhouse.storage.frames import small_frame
 
@@ -87,6 +87,19 @@ def test_a_common_word_with_a_slight_leaning_is_no_evidence(spark):
     assert rows_of(scored, "doc_id", "size(evidence)") == [(1, 0), (2, 3)]
 
 
+def test_a_rare_insult_counts_and_a_chance_word_does_not_convict(spark):
+    training = [(i, sample_text(i, i % 8 == 0)) for i in range(400)]
+    training += [(400 + i, f"{sample_text(400 + i, False)} blorvat") for i in range(4)]
+    training += [(404, f"{sample_text(404, True)} teapot")]
+    # A wide vocabulary raises the evidence that chance alone reaches.
+    training += [(405, prose(405, 30_000, vocabulary=10**6))]
+    labels = [(i, int(i % 8 == 0 or 400 <= i <= 404)) for i in range(406)]
+    model = fit_toxicity(documents(spark, training), small_frame(spark, LABEL_SCHEMA, labels))
+    texts = [f"{sample_text(999, False)} {word}" for word in ("blorvat", "teapot", "")]
+    scored = model.score(documents(spark, enumerate(texts)))
+    assert rows_of(scored, "doc_id", f"int(score >= {TOXIC_FROM})") == [(0, 1), (1, 0), (2, 0)]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "snarf")]], ids=["no documents", "no labels"])
 def test_without_examples_nothing_is_toxic(spark, rows):
     docs = documents(spark, rows)

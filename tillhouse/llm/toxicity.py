@@ -2,7 +2,8 @@
 
 Nearness is the exact cosine of TF-IDF vectors. Over all words it would find texts on the same
 topic, as an insult is a few words among hundreds. So the vectors span the terms whose use differs
-between the labels, and their document frequencies come from the whole corpus.
+between the labels, each weighted by how certain that difference is, and their document frequencies
+come from the whole corpus. A text with only doubtful terms has its cosines scaled down.
 """
 
 import math
@@ -66,14 +67,15 @@ class ToxicityModel:
 
         @F.arrow_udf(f"vote double, evidence {_EVIDENCE}")
         def poll(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-            vocabulary, idf, arrays, ids, labels = examples.value
+            vocabulary, idf, certainty, arrays, ids, labels = examples.value
             index = BlockMaxIndex(*arrays)
 
             def vote(text: str, left_out: int | None) -> tuple[float, list]:
                 terms, counts = _term_counts(text, vocabulary)
                 if not len(terms):
                     return 0.0, []
-                rows, cosines = index.nearest(terms, _unit_weights(counts, idf[terms]), k + 1)
+                weights = _weights(counts, idf[terms], certainty[terms])
+                rows, cosines = index.nearest(terms, weights, k + 1)
                 others = np.flatnonzero(ids[rows] != left_out)[:k]
                 rows, cosines = rows[others], cosines[others]
                 share = cosines**2 @ labels[rows] / (cosines @ cosines + DOUBT)
@@ -97,21 +99,23 @@ def fit_toxicity(
     """Index the documents that `labels` (`doc_id`, `toxic` 0 or 1) covers, and calibrate the votes.
 
     At most `max_examples` labelled rows are used, drawn by a hash of their id. Near copies count
-    once. A term is used if it changes the odds of "toxic" by the factor `min_odds_ratio`, up or
-    down, and its G statistic reaches `min_evidence`, by default what chance reaches among that many
-    terms. With 1 and 0, every term is used. The curve is fitted to the votes that each example gets
-    from the others (Platt, 1999).
+    once. A term is used, however rare, if only toxic examples have it or if it changes the odds of
+    "toxic" by the factor `min_odds_ratio`, up or down. Its weight grows with its G statistic and is
+    full from `min_evidence` on, by default what chance reaches among that many terms. With 1 and 0,
+    every term counts in full. The curve is fitted to the votes that each example gets from the
+    others (Platt, 1999).
 
     Null ids and labels are ignored, and of conflicting labels "toxic" wins. Without any example,
     every text scores 0.1.
     """
     texts = keyed_texts(docs)
     examples = _examples(texts, labels, max_examples)
-    vocabulary = _telling_terms(examples, min_evidence, min_odds_ratio)
+    vocabulary, certainty = _telling_terms(examples, min_evidence, min_odds_ratio)
     share = docs.sparkSession.sparkContext.broadcast
-    idf = _inverse_frequencies(texts, share(vocabulary))
-    index, ids, toxic = _index(examples, share(vocabulary), idf)
-    model = ToxicityModel(share((vocabulary, idf, tuple(index), ids, toxic)), neighbours)
+    known = share(vocabulary)
+    idf = _inverse_frequencies(texts, known)
+    index, ids, toxic = _index(examples, known, idf, certainty)
+    model = ToxicityModel(share((vocabulary, idf, certainty, tuple(index), ids, toxic)), neighbours)
     vote = model.votes(F.col("text"), without=F.col("doc_id"))["vote"]
     held_out = examples.select(vote.alias("vote"), "toxic").toArrow()
     slope, intercept = _logistic_curve(held_out["vote"].to_numpy(), held_out["toxic"].to_numpy())
@@ -124,9 +128,14 @@ def _term_counts(text: str, vocabulary: Mapping[str, int]) -> tuple[np.ndarray,
     return terms, np.fromiter(counts.values(), np.int64, len(counts))
 
 
-def _unit_weights(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    weights = (1 + np.log(counts)) * idf
-    return weights / math.sqrt(weights @ weights)
+def _weights(counts: np.ndarray, idf: np.ndarray, certainty: np.ndarray) -> np.ndarray:
+    """A text's vector, whose length is the certainty of its surest term.
+
+    At unit length, two texts that share nothing but one chance word would be as near as can be.
+    Certainty is squared so that the many chance words of a long text do not drown one insult.
+    """
+    weights = (1 + np.log(counts)) * idf * certainty**2
+    return weights * (certainty.max() / math.sqrt(weights @ weights))
 
 
 def _examples(texts: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
@@ -152,8 +161,8 @@ def _examples(texts: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
 
 def _telling_terms(
     examples: DataFrame, min_evidence: float | None, min_odds_ratio: float
-) -> dict[str, int]:
-    """Number the terms that tell the labels apart.
+) -> tuple[dict[str, int], np.ndarray]:
+    """Number the terms that tell the labels apart, and give each a certainty above 0 and up to 1.
 
     Evidence alone is not enough: among many examples, even "the" leans measurably one way.
     """
@@ -180,13 +189,20 @@ def _telling_terms(
     evidence = f"2 * ({' + '.join(apart)} - ({log_likelihood(str(toxic), str(total))}))"
     odds_with = "(toxic + 0.5D) / (used - toxic + 0.5D)"
     odds_without = f"({toxic} - toxic + 0.5D) / ({total - toxic} - (used - toxic) + 0.5D)"
-    telling = uses.where(f"greatest({evidence}, 0) >= {min_evidence}").where(
-        f"abs(ln({odds_with}) - ln({odds_without})) >= ln({min_odds_ratio})"
+    # Where one label is rare, smoothing alone can tilt a term towards the label that it lacks.
+    side = f"signum(toxic * {total} - used * {toxic})"
+    leaning = f"greatest({side} * (ln({odds_with}) - ln({odds_without})), 0)"
+    certainty = f"least({evidence} / {min_evidence}, 1)" if min_evidence > 0 else "1D"
+    telling = (
+        uses.where(f"toxic = used OR {leaning} >= ln({min_odds_ratio})")
+        .selectExpr("term", "used", f"{certainty} AS certainty")
+        .where("certainty > 0")
     )
     if (telling.selectExpr("sum(used)").first()[0] or 0) > MAX_INDEX_ENTRIES:
-        raise ValueError("the index would be too large; lower max_examples or raise min_evidence")
-    names = sorted(telling.select("term").toArrow()["term"].to_pylist())
-    return {term: number for number, term in enumerate(names)}
+        raise ValueError("the index would be too large; lower max_examples or raise min_odds_ratio")
+    table = telling.select("term", "certainty").toArrow().sort_by("term")
+    vocabulary = {term: number for number, term in enumerate(table["term"].to_pylist())}
+    return vocabulary, table["certainty"].to_numpy()
 
 
 def _vectors(vocabulary: Broadcast) -> Column:
@@ -210,7 +226,7 @@ def _inverse_frequencies(texts: DataFrame, vocabulary: Broadcast) -> np.ndarray:
 
 
 def _index(
-    examples: DataFrame, vocabulary: Broadcast, idf: np.ndarray
+    examples: DataFrame, vocabulary: Broadcast, idf: np.ndarray, certainty: np.ndarray
 ) -> tuple[BlockMaxIndex, np.ndarray, np.ndarray]:
     """The index with its rows' ids and labels. Rows with the same heaviest term share blocks."""
     table = examples.select(
@@ -219,7 +235,8 @@ def _index(
     table = table.flatten().sort_by([("lot", "ascending"), ("toxic", "ascending")])
     table = table.filter(pc.greater(pc.list_value_length(table["vector.terms"]), 0))
     terms, counts = table["vector.terms"].to_numpy(), table["vector.counts"].to_numpy()
-    weights = [_unit_weights(count, idf[term]) for term, count in zip(terms, counts, strict=True)]
+    vectors = zip(terms, counts, strict=True)
+    weights = [_weights(count, idf[term], certainty[term]) for term, count in vectors]
     heaviest = [term[weight.argmax()] for term, weight in zip(terms, weights, strict=True)]
     order = np.argsort(heaviest, kind="stable")
     index = BlockMaxIndex.build(
