@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import exprs
 from tillhouse.llm.frames import staged, unwrapped, wrapped
-from tillhouse.llm.page_blocks import Page
-from tillhouse.operators.joins import hot_keys, salted_join
+from tillhouse.llm.page_blocks import Element, Page
+from tillhouse.operators.joins import hot_keys, salted_join, skew_join
+
+CARRIED_PATHS = 16
+"""So many of a host's paths travel with each of its pages. The others are looked up by a join."""
 
 _HOST = r"""nullif(regexp_extract(
     lower(cast(url AS string)), r'^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(?:www\.)?([^/?#:\s]*)'
@@ -19,31 +22,14 @@ _HOST = r"""nullif(regexp_extract(
 _HTML = "make_valid_utf8(coalesce(cast({} AS string), ''))"
 
 
-def host_paths(pages: DataFrame, paths_per_host: int = 3, min_votes: int = 2) -> DataFrame:
+def host_paths(pages: DataFrame, min_votes: int = 2) -> DataFrame:
     """Let every page vote for the tag-class path of its best container.
 
     Returns each `host` with its winning `paths`: those with at least `min_votes`, most votes first
     and ties by name. Pages without a host or without text do not vote. Votes are counted before
     the shuffle, so a host of any size costs one row per path.
     """
-
-    @F.arrow_udf("string")
-    def best_path(batch: pa.Array) -> pa.Array:
-        best = (Page(html.as_py()).best() for html in batch)
-        return pa.array([e.path() if e.score else None for e in best], pa.string())
-
-    ballots = pages.selectExpr(f"{_HOST} AS host", f"{_HTML.format('html')} AS html").dropna()
-    place = "row_number() OVER (PARTITION BY host ORDER BY votes DESC, path)"
-    return (
-        ballots.groupBy("host", best_path("html").alias("path"))
-        .agg(*exprs(votes="count(*)"))
-        .selectExpr("host", "path", "if(path IS NULL, 0, votes) AS votes")
-        .where(f"votes >= {max(min_votes, 1)}")
-        .selectExpr("*", f"{place} AS place")
-        .where(f"place <= {paths_per_host}")
-        .groupBy("host")
-        .agg(*exprs(paths="array_sort(collect_list(struct(place, path))).path"))
-    )
+    return _listed(_ranked_paths(pages, min_votes))
 
 
 def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataFrame:
@@ -64,21 +50,81 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
         pairs = zip(batch, winners.to_pylist(), strict=True)
         return pa.array([_article(Page(html.as_py()), known or []) for html, known in pairs], kind)
 
-    paths = staged(host_paths(pages)) if paths is None else paths.select("host", "paths")
+    if paths is None:
+        ranked = staged(_ranked_paths(pages))
+    else:
+        ranked = staged(paths.selectExpr("host", "posexplode(paths) AS (place, path)"))
+    carried = _listed(ranked.where(f"place < {CARRIED_PATHS}"))
+    further = ranked.where(f"place >= {CARRIED_PATHS}")
     # Pages without a host get a key of their own, so that they do not meet in one task.
     keys = exprs(host=f"coalesce({_HOST}, '/' || xxhash64(url, html))", lot="xxhash64(url, html)")
     rows = wrapped(pages, *keys)
-    rows = salted_join(rows, paths, "host", hot_keys(rows, "host"), "lot", "left")
+    rows = salted_join(rows, carried, "host", hot_keys(rows, "host"), "lot", "left")
+    if not further.isEmpty():
+        rows = _with_further_path(rows, further)
     found = rows.select("row", article(F.expr(_HTML.format("row.html")), "paths").alias("found"))
     return unwrapped(found, text="found.text", path="found.path", by_consensus="found.by_consensus")
 
 
-def _article(page: Page, winners: list[str]) -> tuple[str, str, bool]:
-    best, by_path = page.best(), {}
-    for container in page.containers() if winners else []:
+def _ranked_paths(pages: DataFrame, min_votes: int = 2) -> DataFrame:
+    """One row per `host` and winning `path`, with its `place` from 0."""
+
+    @F.arrow_udf("string")
+    def best_path(batch: pa.Array) -> pa.Array:
+        best = (Page(html.as_py()).best() for html in batch)
+        return pa.array([e.path() if e.score else None for e in best], pa.string())
+
+    ballots = pages.selectExpr(f"{_HOST} AS host", f"{_HTML.format('html')} AS html").dropna()
+    place = "row_number() OVER (PARTITION BY host ORDER BY votes DESC, path) - 1"
+    return (
+        ballots.groupBy("host", best_path("html").alias("path"))
+        .agg(*exprs(votes="count(*)"))
+        .selectExpr("host", "path", "if(path IS NULL, 0, votes) AS votes")
+        .where(f"votes >= {max(min_votes, 1)}")
+        .selectExpr("host", "path", f"{place} AS place")
+    )
+
+
+def _listed(ranked: DataFrame) -> DataFrame:
+    in_order = "array_sort(collect_list(struct(place, path))).path"
+    return ranked.groupBy("host").agg(*exprs(paths=in_order))
+
+
+def _with_further_path(rows: DataFrame, further: DataFrame) -> DataFrame:
+    """Append to each page's `paths` the first of its host's `further` ones that the page has."""
+
+    @F.arrow_udf("array<string>")
+    def own_paths(batch: pa.Array) -> pa.Array:
+        found = [list(_candidates(Page(html.as_py()))) for html in batch]
+        return pa.array(found, pa.list_(pa.string()))
+
+    offers = rows.where(f"size(paths) = {CARRIED_PATHS}").select(
+        "host", "lot", F.explode_outer(own_paths(F.expr(_HTML.format("row.html")))).alias("path")
+    )
+    firsts = staged(
+        skew_join(offers, further, ["host", "path"])
+        .groupBy("host", "lot")
+        .agg(*exprs(further="min_by(path, place)"))
+    )
+    paths = F.expr("if(further IS NULL, paths, array_append(paths, further))")
+    return skew_join(rows, firsts, ["host", "lot"], "left").withColumn("paths", paths)
+
+
+def _candidates(page: Page) -> dict[str, list[Element]]:
+    """The containers that a host's vote can choose, by their path."""
+    by_path = {}
+    for container in page.containers():
         by_path.setdefault(container.path(), []).append(container)
     # Every page has a body, so that path is no reason to overrule a page with a layout of its own.
+    if page.best().path() != "/":
+        by_path.pop("/", None)
+    return by_path
+
+
+def _article(page: Page, winners: list[str]) -> tuple[str, str, bool]:
+    by_path = _candidates(page) if winners else {}
     for path in winners:
-        if path in by_path and (path != "/" or best.path() == "/"):
+        if path in by_path:
             return page.text(by_path[path]), path, True
+    best = page.best()
     return page.text([best]), best.path(), False
