@@ -1,7 +1,7 @@
 import random
 import re
 import textwrap
-from itertools import pairwise
+from itertools import combinations_with_replacement, pairwise
 
 import pytest
 
@@ -102,6 +102,42 @@ def test_a_template_of_very_many_paragraphs_is_quoted_from_amid_other_text(spark
     assert rows_of(matches, "licence", "dice", "passage") == [("Long", 1.0, terms)]
 
 
+def test_a_long_licence_is_found_with_other_notices_far_away(spark):
+    terms = "\n\n".join(f"clause number {n} {prose(n, 40, vocabulary=900)}" for n in range(30))
+    notice, other = "Shared under the short terms", prose(99, 5_000).replace("w", "z")
+    table = small_frame(spark, TEMPLATE_SCHEMA, [("Long", terms), ("Short", notice)])
+    text = "\n\n".join([notice, other, terms, other, notice])
+    matches = licence_matches(documents(spark, [(1, text)]), table)
+    found = rows_of(matches, "licence", "dice", "passage")
+    assert found == [("Long", 1.0, terms), ("Short", 1.0, notice)]
+
+
+def test_the_best_run_is_the_one_that_a_full_search_finds(spark):
+    chance, texts, expected = random.Random(5), [], []
+    clauses = [f"clause number {prose(n, 8, vocabulary=40)}" for n in range(14)]
+    terms = "\n\n".join(clauses)
+    for doc_id in range(40):
+        paragraphs = [clause for clause in clauses if chance.random() < 0.9]
+        for seed in range(6):
+            other = f"clause number {prose(50 + seed, chance.choice([3, 9, 60]))}"
+            extra = chance.choice([other, other, chance.choice(clauses)])
+            paragraphs.insert(chance.randrange(len(paragraphs) + 1), extra)
+        texts.append("\n\n".join(paragraphs))
+        ends = combinations_with_replacement(range(len(paragraphs)), 2)
+        runs = [" ".join(paragraphs[head : tail + 1]) for head, tail in ends]
+        scores = [
+            (len(set(pairwise(run.split())) & set(pairwise(terms.split()))), dice(run, terms))
+            for run in runs
+            if dice(run, terms) >= 0.8
+        ]
+        if scores:
+            expected.append((doc_id, max(scores)[0], pytest.approx(max(scores)[1])))
+    table = small_frame(spark, TEMPLATE_SCHEMA, [("Long", terms)])
+    matches = licence_matches(documents(spark, enumerate(texts)), table)
+    assert 5 < len(expected) < 35
+    assert rows_of(matches, "doc_id", "common", "dice") == expected
+
+
 def test_empty_tables_have_no_matches(spark):
     assert rows_of(scan_licences(documents(spark, []))) == []
     docs = documents(spark, [(1, "All rights reserved.")])

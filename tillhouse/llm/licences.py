@@ -19,13 +19,12 @@ from tillhouse.storage.frames import small_frame
 
 MAX_TEMPLATE_BIGRAMS = 500_000
 """The templates are broadcast, so a larger set is refused."""
-RUN_PARAGRAPHS = 8
-"""Runs have up to so many paragraphs, or reach from the first such wording to the last."""
 
 # Where paragraphs, lines and sentences end.
 _BREAKS = (r"\n[^\p{L}\p{N}\n]*\n", r"\R", r"(?<=[.!?])\s+|\R")
 # The end of a paragraph again, for a split that leaves nothing out.
 _BEFORE_BLANK_LINE = r"(?=(?:\n[^\p{L}\p{N}\n]*+){2}[\p{L}\p{N}])"
+_PARAGRAPHS = f"split(text, r'{_BEFORE_BLANK_LINE}')"
 # Spellings that mean the same, as patterns over lower-case text.
 _EQUIVALENTS = {"licence": "license", "https:": "http:", r"v(?<!\wv)\.? ?(?=\d)": "version "}
 # A word, or a version number without a final ".0".
@@ -56,28 +55,37 @@ def licence_matches(
     index = _template_index(templates)
     telling = _telling_bigrams(index, size_ratio)
     pieces = ", ".join(f"split(text, r'{pattern}')" for pattern in _BREAKS)
-    parts = f"array_distinct(concat(array(text), {pieces}, runs))"
+    parts = f"array_distinct(concat(array(text), {pieces}))"
     suspects = keyed_texts(docs).where(_has_any("text", telling)).distinct()
-    suspects = staged(_with_runs(suspects, telling))
+    suspects = staged(_with_marks(suspects, telling))
     bigrams = _with_bigrams(
         suspects.selectExpr("row_key", f"posexplode_outer({parts}) AS (number, part)"), "part"
     ).selectExpr("row_key", "number", "size(bigrams) AS size", "explode(bigrams) AS bigram")
 
     sizes = "size, template_size"
-    best = "min(struct(-2 * common / (size + template_size) AS lack, licence, number, common))"
-    matches = (
+    part_counts = (
         bigrams.join(F.broadcast(index), "bigram")
         .where(_at_least(f"least({sizes})", size_ratio, f"greatest({sizes})"))
         .groupBy("row_key", "number", "size", "licence", "template", "template_size")
         .agg(*exprs(common="count(*)"))
+        .selectExpr("*", "0 AS head", "0 AS tail")
+    )
+    run_counts = _run_counts(suspects, index, size_ratio).selectExpr("*", "0 AS number")
+    lack = "-2 * common / (size + template_size)"
+    best = f"min(struct({lack} AS lack, licence, head, tail, number, common))"
+    matches = (
+        part_counts.unionByName(run_counts)
         .where(_at_least("2 * common", dice, "size + template_size"))
-        .groupBy("row_key", "number")
+        .groupBy("row_key", "head", "tail", "number")
         .agg(*exprs(best=best))
         .groupBy("row_key")
         .agg(*exprs(matches="collect_list(best)"))
     )
-    matched = suspects.join(matches, "row_key")
-    return _without_overlaps(matched.selectExpr("*", f"explode(array({parts})) AS parts"))
+    return _without_overlaps(
+        suspects.join(matches, "row_key")
+        .selectExpr("*", f"explode(array({parts})) AS parts")
+        .selectExpr("*", f"explode(array({_PARAGRAPHS})) AS paragraphs")
+    )
 
 
 def scan_licences(
@@ -162,40 +170,118 @@ def _has_any(text: str, bigram_hashes: list[int]) -> str:
     return f"exists(array({_words(text)}), words -> {has_one})"
 
 
-def _with_runs(texts: DataFrame, telling: list[int]) -> DataFrame:
-    """Add the `runs` of paragraphs whose first and last one have a telling bigram."""
+def _with_marks(texts: DataFrame, telling: list[int]) -> DataFrame:
+    """Add the numbers, from 1, of the paragraphs that are `marked` by a telling bigram."""
     marked = f"filter(sequence(1, size(paragraphs)), n -> {_has_any('paragraphs[n - 1]', telling)})"
-    near = f"filter(slice(marked, k + 2, {RUN_PARAGRAPHS}), n -> n - head < {RUN_PARAGRAPHS})"
-    tails = f"if(k = 0 AND size(marked) > 1, array_append({near}, array_max(marked)), {near})"
-    run = r"btrim(array_join(slice(paragraphs, head, tail - head + 1), ''), '\r\n')"
-    runs = f"flatten(transform(marked, (head, k) -> transform({tails}, tail -> {run})))"
+    split = texts.selectExpr("*", f"explode(array({_PARAGRAPHS})) AS paragraphs")
+    return split.selectExpr(*texts.columns, f"{marked} AS marked")
+
+
+def _run_counts(texts: DataFrame, index: DataFrame, size_ratio: Fraction) -> DataFrame:
+    """The `size` of each run of paragraphs, and the bigrams that it has in `common` with templates.
+
+    A run reaches from the `head`-th marked paragraph to the `tail`-th, however many lie between.
+    A long licence has thousands of runs, so their bigrams are summed up without forming their
+    texts. A tail that adds no bigram gives no run of its own.
+    """
+    largest = index.selectExpr("max(template_size)").first()[0] or 0
+    max_size = int(largest / size_ratio)
+    uses = staged(_run_bigrams(texts, max_size))
+
+    def totals(rows: DataFrame, *keys: str) -> DataFrame:
+        onwards = f"OVER (PARTITION BY {', '.join(keys)}, head ORDER BY tail)"
+        return (
+            rows.groupBy(*keys, "first_head", "last_head", "tail")
+            .agg(*exprs(gain="count(*)"))
+            .selectExpr("*", "explode(sequence(first_head, last_head)) AS head")
+            .groupBy(*keys, "head", "tail")
+            .agg(*exprs(gain="sum(gain)"))
+            .selectExpr("*", f"sum(gain) {onwards} AS total", f"lead(tail) {onwards} AS next_tail")
+        )
+
+    keys = ("row_key", "licence", "template", "template_size")
+    commons = (
+        totals(uses.join(F.broadcast(index), "bigram"), *keys)
+        .where(_at_least("total", size_ratio, "template_size"))
+        .selectExpr(*keys, "head", "tail AS first_tail", "next_tail", "total AS common")
+    )
     return (
-        texts.selectExpr("*", f"explode(array(split(text, r'{_BEFORE_BLANK_LINE}'))) AS paragraphs")
-        .selectExpr("*", f"explode(array({marked})) AS marked")
-        .selectExpr(*texts.columns, f"{runs} AS runs")
+        totals(uses, "row_key")
+        .where(f"head < tail AND total <= {max_size}")
+        .selectExpr("row_key", "head", "tail", "total AS size")
+        .join(commons, ["row_key", "head"])
+        .where("first_tail <= tail AND (next_tail IS NULL OR tail < next_tail)")
+        .drop("first_tail", "next_tail")
     )
 
 
+def _run_bigrams(texts: DataFrame, max_size: int) -> DataFrame:
+    """Each use of a `bigram` that is new at `tail` to the runs from `first_head` to `last_head`.
+
+    Heads from which a run surely has more than `max_size` bigrams by then are left out.
+    """
+
+    def placed(text: str, tail: str) -> str:
+        return f"transform({_words(text)}, word -> struct(word, k + 1 AS head, {tail} AS tail))"
+
+    gap = "array_join(slice(paragraphs, n + 1, coalesce(get(marked, k + 1) - n - 1, 0)), '')"
+    stretch = f"concat({placed('paragraphs[n - 1]', 'k + 1')}, {placed(gap, 'k + 2')})"
+    use = """struct(
+        words[i - 1].word || ' ' || words[i].word AS bigram,
+        words[i - 1].head AS last_head, words[i].tail AS tail
+    )"""
+    before = "lag(last_head, 1, 0) OVER (PARTITION BY row_key, bigram ORDER BY last_head, tail)"
+    uses = (
+        texts.where("size(marked) > 1")
+        .selectExpr("row_key", "marked", f"explode(array({_PARAGRAPHS})) AS paragraphs")
+        .selectExpr("*", f"explode(array(flatten(transform(marked, (n, k) -> {stretch})))) words")
+        .selectExpr("row_key", f"inline(transform({numbers('1', 'size(words)')}, i -> {use}))")
+        .selectExpr("*", f"{before} AS used_before")
+    )
+    # A run has at least the bigrams that the whole text uses for the first time within it.
+    known = "sum(novel) OVER (PARTITION BY row_key ORDER BY tail)"
+    near = f"PARTITION BY row_key ORDER BY known RANGE BETWEEN {max_size} PRECEDING AND CURRENT ROW"
+    reaches = (
+        uses.groupBy("row_key", "tail")
+        .agg(*exprs(novel="count_if(used_before = 0)"))
+        .selectExpr("*", f"{known} AS known")
+        .selectExpr("row_key", "tail", f"min(tail) OVER ({near}) AS reach")
+    )
+    return (
+        uses.join(reaches, ["row_key", "tail"])
+        .selectExpr("*", "greatest(used_before + 1, reach) AS first_head")
+        .where("first_head <= last_head")
+        .drop("used_before", "reach")
+    )
+
+
+def _passage(match: str) -> str:
+    """The text of a match: one of the `parts`, or a run if it has a head."""
+    first, last = f"marked[{match}.head - 1]", f"marked[{match}.tail - 1]"
+    run = rf"btrim(array_join(slice(paragraphs, {first}, {last} - {first} + 1), ''), '\r\n')"
+    return f"if({match}.head = 0, parts[{match}.number], {run})"
+
+
 def _without_overlaps(matched: DataFrame) -> DataFrame:
     """Go through a text's `matches` from the fullest, and give a row for each that is clear so far.
 
     A part that stands in the text several times counts at its first place.
     """
-    placed = """array_sort(transform(matches, m -> struct(
-        -m.common AS brevity, m.lack, m.number, m.licence,
-        instr(text, parts[m.number]) AS start, length(parts[m.number]) AS length
+    placed = f"""array_sort(transform(matches, m -> struct(
+        -m.common AS brevity, m.lack, m.head, m.tail, m.number, m.licence,
+        instr(text, {_passage("m")}) AS start, length({_passage("m")}) AS length
     )))"""
     overlaps = "exists(kept, k -> k.start < m.start + m.length AND m.start < k.start + k.length)"
     step = f"(kept, m) -> if({overlaps}, kept, array_append(kept, m))"
     return (
-        matched.selectExpr("doc_id", "row_key", "parts", f"explode(array({placed})) AS placed")
-        .selectExpr("*", f"inline(aggregate(placed, slice(placed, 1, 0), {step}))")
+        matched.selectExpr("*", f"explode(array({placed})) AS placed")
+        .selectExpr("*", f"explode(aggregate(placed, slice(placed, 1, 0), {step})) AS found")
         .selectExpr(
             "doc_id",
             "row_key",
-            "licence",
-            "-lack AS dice",
-            "-brevity AS common",
-            "parts[number] AS passage",
+            "found.licence",
+            "-found.lack AS dice",
+            "-found.brevity AS common",
+            f"{_passage('found')} AS passage",
         )
     )
