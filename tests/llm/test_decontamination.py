@@ -46,7 +46,8 @@ def test_odd_rows_and_short_items(spark):
     rows = {
         (1, f"{prose(9, 50_000)} {item.upper().replace(' ', ', ')}!"): (True, 2, 30),
         (2, edited(item, {5, 15, 25})): (True, 2, 30),
-        (2, "the same id, too short"): (False, 0, 0),
+        (2, "the same id, too short"): (True, 1, 2),
+        (2, "the same id, too long"): (False, 0, 0),
         (None, f"a {short} b"): (True, 1, 8),
         (4, edited(short, {7})): (False, 0, 0),
         (5, None): (False, 0, 0),
@@ -60,6 +61,28 @@ def test_odd_rows_and_short_items(spark):
     assert sorted(found, key=repr) == sorted(expected, key=repr)
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, 1_000], ids=["shuffled", "broadcast"])
+def test_items_shorter_than_every_mask_are_found_whole(spark, broadcast_limit):
+    items = [(size, prose(size, size)) for size in range(1, 8)]
+    rows = [(size, f"a b {item}") for size, item in items]
+    rows += [(-size, edited(item, {size // 2})) for size, item in items]
+    overlaps = benchmark_overlaps(
+        documents(spark, rows), benchmark(spark, items), max_broadcast_tokens=broadcast_limit
+    )
+    found = rows_of(overlaps, "doc_id", "item_id", "doc_start", "n_tokens")
+    assert found == [(size, size, 2, size) for size, _ in items]
+
+
+def test_scripts_without_spaces_are_compared_by_character(spark):
+    # The questions are made up for the test.
+    chinese, japanese = "小明有五个苹果，吃了两个以后还剩几个", "これは何のコーヒー"
+    thai = "แมวมีกี่ขา"
+    texts = [f"请问{chinese}呢", chinese.replace("两", "三"), f"Q{japanese}2", f"ถาม{thai}นะ", "小明有"]
+    items = benchmark(spark, enumerate([chinese, japanese, thai]))
+    flagged = flag_contamination(documents(spark, enumerate(texts)), items)
+    assert rows_of(flagged, "doc_id", "longest_overlap") == list(enumerate([17, 17, 9, 7, 0]))
+
+
 def test_empty_tables_have_no_overlaps(spark):
     rows = [(1, prose(1, 20))]
     assert rows_of(flag_contamination(documents(spark, []), benchmark(spark, rows))) == []

@@ -18,7 +18,13 @@ from tillhouse.operators.joins import skew_join
 MAX_BROADCAST_TOKENS = 500_000
 """A benchmark up to this size is broadcast. A larger one is joined by a shuffle."""
 
-_WORDS = rf"regexp_extract_all(lower({TEXT}), r'[\p{{L}}\p{{M}}\p{{N}}]+', 0)"
+_LETTER = r"\p{L}\p{M}\p{N}"
+_UNSPACED_SCRIPTS = ("Han", "Hiragana", "Katakana", "Yi", "Thai", "Lao", "Khmer", "Myanmar")
+# The Japanese marks for a long vowel belong to no script.
+_UNSPACED = "".join(rf"\p{{Is{script}}}" for script in _UNSPACED_SCRIPTS) + r"\x{30FC}\x{FF70}"
+# Naming ASCII first spares most characters the search for their script.
+_WORD = rf"[a-z0-9[{_LETTER}&&[^{_UNSPACED}]]]+|[{_LETTER}]\p{{M}}*"
+_WORDS = f"regexp_extract_all(lower({TEXT}), r'{_WORD}', 0)"
 _TOKENS = f"transform({_WORDS}, word -> xxhash64(word))"
 
 
@@ -68,25 +74,36 @@ def benchmark_overlaps(
     positions `doc_start` and `item_start` of the first matching window, `n_tokens` from there to
     the end of the last one, and the `substitutions` among them.
 
-    Tokens are lower-cased runs of letters and digits. An item shorter than the window must occur
-    whole and unchanged, and one shorter than every mask is too short to tell. Null and empty texts
-    match nothing. Repeated rows count once, and null ids are carried along.
+    Tokens are lower-cased runs of letters and digits, or single characters in scripts written
+    without spaces, such as Chinese, Japanese and Thai. An item shorter than the window must occur
+    whole and unchanged, and then counts even if it is one token. Null and empty texts match
+    nothing. Repeated rows count once, and null ids are carried along.
     """
     items = staged(
         benchmark.selectExpr("item_id", f"{_TOKENS} AS item")
         .distinct()
         .selectExpr("*", "xxhash64(item_id, item) AS item_key")
     )
-    is_small = (items.selectExpr("sum(size(item) + 1)").first()[0] or 0) <= max_broadcast_tokens
+    too_short = f"size(item) BETWEEN 1 AND {min(map(len, rule.masks)) - 1}"
+    n_tokens, short_sizes = items.selectExpr(
+        "sum(size(item) + 1)", f"collect_set(size(item)) FILTER (WHERE {too_short})"
+    ).first()
+    is_small = (n_tokens or 0) <= max_broadcast_tokens
+    # An item that none of the rule's masks fits into is a seed as a whole.
+    whole_masks = ["1" * size for size in sorted(short_sizes)]
 
     def join_items(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
         return rows.join(F.broadcast(lookup), key) if is_small else skew_join(rows, lookup, [key])
 
     texts = keyed_texts(docs)
-    item_seeds = _seeds(items.selectExpr("item_key", "item AS tokens"), rule, "item_position")
+    item_tokens = items.selectExpr("item_key", "item AS tokens")
+    item_seeds = _seeds(item_tokens, rule.masks, "item_position")
+    for mask in whole_masks:
+        short = item_tokens.where(f"size(tokens) = {len(mask)}")
+        item_seeds = item_seeds.unionByName(_seeds(short, [mask], "item_position"))
     tokenised = texts.selectExpr("row_key", f"{_TOKENS} AS tokens")
     hits = staged(
-        join_items(_seeds(tokenised, rule, "position"), item_seeds, "seed")
+        join_items(_seeds(tokenised, [*rule.masks, *whole_masks], "position"), item_seeds, "seed")
         .selectExpr("row_key", "item_key", "position - item_position AS shift")
         .distinct()
     )
@@ -115,13 +132,13 @@ def flag_contamination(
     )
 
 
-def _seeds(rows: DataFrame, rule: OverlapRule, position: str) -> DataFrame:
+def _seeds(rows: DataFrame, masks: Sequence[str], position: str) -> DataFrame:
     """In place of `tokens`, a `seed` for every mask and every position at which it fits."""
     seeds = []
-    for number, mask in enumerate(rule.masks):
+    for mask in masks:
         tokens = ", ".join(f"tokens[{position} + {offset}]" for offset in _ones(mask))
         fits = f"{position} + {len(mask)} <= size(tokens)"
-        seeds.append(f"if({fits}, xxhash64({number}, {tokens}), NULL)")
+        seeds.append(f"if({fits}, xxhash64('{mask}', {tokens}), NULL)")
     # An outer explode keeps Spark from tokenising a second time to test for an empty array.
     return (
         rows.selectExpr("*", f"posexplode_outer(tokens) AS ({position}, token)")
