@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.functions import exprs
 from tillhouse.functions.text import plain_letters
 from tillhouse.operators.graph import connected_components
-from tillhouse.operators.joins import skew_join
+from tillhouse.operators.joins import large_join, sift
 from tillhouse.operators.similarity import edit_similarity, one_typo_variants
 from tillhouse.plans.star import DIM_CUSTOMER
 from tillhouse.plans.warehouse import open_warehouse
@@ -27,7 +27,7 @@ def shared_contacts(accounts: DataFrame) -> DataFrame:
         .agg(*exprs(first_holder="min(customer_key)", holders="count(*)"))
         .where(f"holders BETWEEN 2 AND {MAX_CONTACT_HOLDERS}")
     )
-    return skew_join(contacts, shared, ["contact", "kind"])
+    return large_join(contacts, shared, ["contact", "kind"])
 
 
 def customer_identity_groups(spark: SparkSession, location: str) -> DataFrame:
@@ -87,12 +87,12 @@ def link_lookalikes(customers: DataFrame) -> DataFrame:
         .groupBy("customer_key")
         .agg(*exprs(contacts="collect_list(struct(kind, contact))"))
     )
-    details = accounts.join(contacts, "customer_key", "left").selectExpr(
+    details = accounts.join(contacts.hint("merge"), "customer_key", "left").selectExpr(
         "customer_key", "struct(name, concat(house, street) AS address, contacts) AS own"
     )
     linked = details.toDF("linked_key", "linked")
     return (
-        skew_join(links.join(details, "customer_key"), linked, ["linked_key"])
+        large_join(links.join(details.hint("merge"), "customer_key"), linked, ["linked_key"])
         .where("arrays_overlap(own.contacts, linked.contacts) IS NOT true")
         .selectExpr(
             "customer_key",
@@ -108,12 +108,12 @@ def _lookalike_links(accounts: DataFrame) -> DataFrame:
     place = ["zip_code", "house"]
     spelling = [*place, "street", "first_name", "name"]
     spellings = materialize(accounts.groupBy(*spelling).agg(*exprs(node="min(customer_key)")))
-    equal = skew_join(accounts, spellings, spelling).selectExpr("node", "customer_key AS other")
+    equal = large_join(accounts, spellings, spelling).selectExpr("node", "customer_key AS other")
 
     shared_places = spellings.groupBy(*place).count().where("count > 1")
     names, streets = one_typo_variants("name"), one_typo_variants("street")
     signatures = (
-        skew_join(spellings, shared_places, place, "left_semi")
+        large_join(spellings, shared_places, place, "left_semi")
         .selectExpr(
             "node",
             *place,
@@ -122,9 +122,10 @@ def _lookalike_links(accounts: DataFrame) -> DataFrame:
         .selectExpr("* EXCEPT (variants)", "explode(variants) AS variant")
     )
     signature = ["variant", "fixed_part", *place]
-    shared = (
+    shared = materialize(
         signatures.groupBy(*signature)
         .agg(*exprs(other="min(node)", holders="count(*)"))
         .where("holders > 1")
     )
-    return equal.union(skew_join(signatures, shared, signature).select("node", "other"))
+    candidates, _ = sift(signatures, shared, signature)
+    return equal.union(large_join(candidates, shared, signature).select("node", "other"))

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tillhouse.functions import exprs
 from tillhouse.functions.text import name_list, quote_name
 from tillhouse.storage.frames import observed
 
@@ -13,6 +14,8 @@ MAX_HOT_KEYS = 50
 """A key is hot if it is on one in this many rows, so there cannot be more hot keys than that."""
 SALTS = 1_024
 """Into how many parts the rows of a hot key are split."""
+SIEVE_WORDS = 2**18
+"""The most 64-bit words that `sift` broadcasts, for any number of keys. A power of two."""
 
 
 def skew_join(
@@ -43,6 +46,33 @@ def skew_join(
     return joined.drop("_key_hash", *renames.values())
 
 
+def large_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A `skew_join` that broadcasts neither side.
+
+    Spark judges a side by the compressed files behind it. Exploded rows and texts may take a
+    hundred times as much of the driver's memory.
+    """
+    return skew_join(rows, lookup.hint("merge"), keys, how)
+
+
+def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split rows, without shuffling them, into those whose keys may be `wanted` and all others.
+
+    This is a Bloom filter, kept as a table of bounded size. No wanted row is among the others.
+    Unwanted rows that pass are rare up to some millions of keys, and beyond that only cost time.
+    The keys must have the same types on both sides.
+    """
+    digest = f"xxhash64({name_list(keys)})"
+    word = f"(shiftright({digest}, 18) & {SIEVE_WORDS - 1})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {at}) & 63))" for at in (0, 6, 12))
+    sieve = wanted.groupBy(*exprs(_word=word)).agg(*exprs(_bits=f"bit_or({bits})"))
+    marked = rows.join(F.broadcast(sieve), F.expr(f"{word} = _word"), "left")
+    passes = F.expr(f"(coalesce(_bits, 0L) & ({bits})) = ({bits})")
+    return marked.where(passes).drop(*sieve.columns), marked.where(~passes).drop(*sieve.columns)
+
+
 def hot_keys(rows: DataFrame, key: str) -> list:
     """The keys that are worth salting, from one pass that shuffles only fixed-size sketches."""
     return _worth_salting(*rows.select(*_key_sketch(key)).first())
