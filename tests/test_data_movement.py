@@ -1,14 +1,23 @@
 """Jobs move only the rows that they have to. All names and addresses are made up."""
 
+import pytest
+
 from tests.support.exchanges import Traffic, traffic_of_writes
-from tests.support.results import rows_of
+from tests.support.results import rows_of, settings
 from tests.support.sources import customer, write_sources
 from tillhouse.analytics.identity import customer_fuzzy_linkage
-from tillhouse.operators.joins import sift
+from tillhouse.operators.joins import sift, skew_join
 
 MANY = 300
 
 
+@pytest.fixture
+def large(spark):
+    """Plans as for tables that are too large to broadcast."""
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
 def test_linking_accounts_sends_none_of_their_texts_through_the_driver(spark, tmp_path):
     typo, same_email = customer("B", last_name="Vall"), customer("C", email="A@shop.example")
     source = write_sources(tmp_path, a_customers=[customer("A"), typo, same_email])
@@ -25,3 +34,9 @@ def test_an_overfull_sieve_stays_small_and_loses_no_row(spark, monkeypatch):
     assert rows_of(passed.union(others)) == rows_of(rows)
     assert others.where("key % 10 = 0").count() == 0 < others.count() < 900
     assert Traffic().run(passed).broadcast() == 4
+
+
+def test_a_join_shuffles_only_its_columns_and_leaves_rows_in_key_order(spark, large):
+    joined = skew_join(spark.range(MANY).toDF("key"), spark.range(1, MANY).toDF("key"), ["key"])
+    assert [len(columns) for _, columns, _ in Traffic().run(joined).exchanges] == [1, 1]
+    assert [row.key for row in joined.collect()] == list(range(1, MANY))
