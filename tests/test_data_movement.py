@@ -4,8 +4,9 @@ import pytest
 
 from tests.support.exchanges import Traffic, traffic_of_writes
 from tests.support.results import rows_of, settings
-from tests.support.sources import customer, write_sources
+from tests.support.sources import customer, review, write_review_file, write_sources
 from tillhouse.analytics.identity import customer_fuzzy_linkage
+from tillhouse.jobs.bronze import convert_deliveries
 from tillhouse.operators.joins import sift, skew_join
 
 MANY = 300
@@ -40,3 +41,17 @@ def test_a_join_shuffles_only_its_columns_and_leaves_rows_in_key_order(spark, la
     joined = skew_join(spark.range(MANY).toDF("key"), spark.range(1, MANY).toDF("key"), ["key"])
     assert [len(columns) for _, columns, _ in Traffic().run(joined).exchanges] == [1, 1]
     assert [row.key for row in joined.collect()] == list(range(1, MANY))
+
+
+def test_a_stored_table_is_much_smaller_than_its_rows_as_snappy(spark, lake, tmp_path):
+    rows = spark.range(0, 50_000, numPartitions=1).selectExpr("concat('S', id, '-store-a') AS key")
+    rows.write.parquet(str(tmp_path / "snappy"), compression="snappy")
+    lake.table("silver/keys", {"key": "string"}).append(rows)
+    stored, plain = (next((tmp_path / name).rglob("*.parquet")) for name in ("lake", "snappy"))
+    assert stored.stat().st_size < plain.stat().st_size / 2
+
+
+def test_review_deliveries_stay_snappy_like_the_rest_of_bronze(lake, tmp_path):
+    write_review_file(lake.review_landing(DAY_1), [review("R1")])
+    assert convert_deliveries(lake, lake.review_landing()).count() == 1
+    assert {file.suffixes[-2] for file in tmp_path.rglob("*.parquet")} == {".snappy"}
