@@ -7,7 +7,10 @@ from tests.support.results import rows_of, settings
 from tests.support.sources import customer, review, write_review_file, write_sources
 from tillhouse.analytics.identity import customer_fuzzy_linkage
 from tillhouse.jobs.bronze import convert_deliveries
+from tillhouse.jobs.erasure import erase_customers
+from tillhouse.jobs.silver import silver_customers
 from tillhouse.operators.joins import sift, skew_join
+from tillhouse.plans.silver import CUSTOMERS
 
 MANY = 300
 
@@ -55,3 +58,13 @@ def test_review_deliveries_stay_snappy_like_the_rest_of_bronze(lake, tmp_path):
     write_review_file(lake.review_landing(DAY_1), [review("R1")])
     assert convert_deliveries(lake, lake.review_landing()).count() == 1
     assert {file.suffixes[-2] for file in tmp_path.rglob("*.parquet")} == {".snappy"}
+
+
+def test_an_erasure_shuffles_only_the_rows_of_listed_customers(spark, lake, tmp_path, large):
+    source = write_sources(tmp_path, a_customers=[customer(f"C{n}") for n in range(MANY)])
+    listed = silver_customers(spark, source, lake.root).where("customer_id = 'C7'")
+    with traffic_of_writes() as traffic:
+        found = erase_customers(lake, listed)
+    assert rows_of(found) == [("C7-store-a", "customers", 1, 4)]
+    assert lake.silver(CUSTOMERS).where("email <> 'erased'").count() == MANY - 1
+    assert traffic.shuffled("email") == 1

@@ -14,7 +14,7 @@ from tillhouse.jobs import gold
 from tillhouse.jobs.release import replaced_rows
 from tillhouse.jobs.upkeep import give_up, publish_all
 from tillhouse.operators.columns import derive, stack
-from tillhouse.operators.joins import skew_join
+from tillhouse.operators.joins import sparse_join
 from tillhouse.parallel import JobPool
 from tillhouse.plans.silver import CUSTOMERS, LATEST_ORDERS, NULL_SAFE_CUSTOMERS, ORDERS
 from tillhouse.plans.star import DIM_CUSTOMER
@@ -38,7 +38,8 @@ class _Details(NamedTuple):
     def of(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
         keyed = rows.selectExpr("*", f"{self.key} AS _customer")
         listed = keys.selectExpr("customer_key AS _customer", "true AS _is_listed")
-        return skew_join(keyed, listed, ["_customer"], how)
+        # The list compresses so well that Spark would take millions of keys for a small table.
+        return sparse_join(keyed, listed.hint("merge"), ["_customer"], how)
 
     def are_left(self, rows: DataFrame, keys: DataFrame) -> bool:
         readable = " OR ".join(f"{name} <> '{ERASED}'" for name in self.columns)

@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -70,6 +71,24 @@ def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataF
     return marked.where(passes).drop(*sieve.columns), marked.where(~passes).drop(*sieve.columns)
 
 
+def sparse_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: Literal["left", "left_semi", "left_anti"],
+    condition: str = "true",
+) -> DataFrame:
+    """A `skew_join` for a lookup that matches few of the rows. The others are not shuffled.
+
+    Both sides may be read twice, so they should be stored or cheap to derive.
+    """
+    candidates, others = sift(rows, lookup, keys)
+    joined = skew_join(candidates, lookup, keys, how, condition)
+    if how == "left_semi":
+        return joined
+    return joined.unionByName(others, allowMissingColumns=True)
+
+
 def hot_keys(rows: DataFrame, key: str) -> list:
     """The keys that are worth salting, from one pass that shuffles only fixed-size sketches."""
     return _worth_salting(*rows.select(*_key_sketch(key)).first())
