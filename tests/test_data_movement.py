@@ -1,16 +1,27 @@
 """Jobs move only the rows that they have to. All names and addresses are made up."""
 
+from datetime import date
+
 import pytest
 
 from tests.support.exchanges import Traffic, traffic_of_writes
 from tests.support.results import rows_of, settings
-from tests.support.sources import customer, review, write_review_file, write_sources
+from tests.support.sources import (
+    DAY_1,
+    DAY_2,
+    customer,
+    line,
+    review,
+    write_review_file,
+    write_sources,
+)
 from tillhouse.analytics.identity import customer_fuzzy_linkage
 from tillhouse.jobs.bronze import convert_deliveries
 from tillhouse.jobs.erasure import erase_customers
 from tillhouse.jobs.silver import silver_customers
 from tillhouse.operators.joins import sift, skew_join
 from tillhouse.plans.silver import CUSTOMERS
+from tillhouse.quality.loads import watermark_missed_rows
 
 MANY = 300
 
@@ -68,3 +79,11 @@ def test_an_erasure_shuffles_only_the_rows_of_listed_customers(spark, lake, tmp_
     assert rows_of(found) == [("C7-store-a", "customers", 1, 4)]
     assert lake.silver(CUSTOMERS).where("email <> 'erased'").count() == MANY - 1
     assert traffic.shuffled("email") == 1
+
+
+def test_only_rows_like_a_skipped_one_are_shuffled_for_comparison(spark, tmp_path, large):
+    late = [line(name, "S1", DAY_2, insert_date=date(2025, 1, 1)) for name in ("resent", "lost")]
+    in_time = [late[0] | {"batch_date": DAY_1}, *(line(f"L{n}", "S1") for n in range(MANY))]
+    missed = watermark_missed_rows(spark, write_sources(tmp_path, a_order_items=in_time + late))
+    assert Traffic().run(missed).shuffled("content") < 10
+    assert [row[1:] for row in rows_of(missed)] == [(DAY_1, MANY + 1, 0, 0), (DAY_2, 2, 2, 1)]

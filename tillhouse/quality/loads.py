@@ -11,7 +11,7 @@ from tillhouse.functions.dates import date_literal, utc_day
 from tillhouse.functions.text import name_list
 from tillhouse.jobs.load_logs import FIRST_WATERMARK
 from tillhouse.operators.columns import add_keys, stack
-from tillhouse.operators.joins import skew_join
+from tillhouse.operators.joins import sparse_join
 from tillhouse.plans.entity import Entity
 from tillhouse.plans.silver import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from tillhouse.plans.warehouse import Replay
@@ -75,7 +75,7 @@ def watermark_missed_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     counts = materialize(rows.groupBy(*groups).count())
     skipped = counts.where("is_skipped")
     fingerprints = skipped.select("fingerprint")
-    in_time = skew_join(rows.where("NOT is_skipped"), fingerprints, ["fingerprint"], "left_semi")
+    in_time = sparse_join(rows.where("NOT is_skipped"), fingerprints, ["fingerprint"], "left_semi")
     lost = skipped.join(in_time.select(*identity).distinct(), identity, "left_anti")
     return (
         counts.selectExpr("table_name", "batch_date", "is_skipped", "count", "0L AS lost")
