@@ -20,6 +20,7 @@ from tillhouse.jobs.bronze import convert_deliveries
 from tillhouse.jobs.erasure import erase_customers
 from tillhouse.jobs.silver import silver_customers
 from tillhouse.operators.joins import sift, skew_join
+from tillhouse.operators.merges import new_rows
 from tillhouse.plans.silver import CUSTOMERS
 from tillhouse.quality.loads import watermark_missed_rows
 
@@ -87,3 +88,11 @@ def test_only_rows_like_a_skipped_one_are_shuffled_for_comparison(spark, tmp_pat
     missed = watermark_missed_rows(spark, write_sources(tmp_path, a_order_items=in_time + late))
     assert Traffic().run(missed).shuffled("content") < 10
     assert [row[1:] for row in rows_of(missed)] == [(DAY_1, MANY + 1, 0, 0), (DAY_2, 2, 2, 1)]
+
+
+def test_a_large_load_shuffles_only_the_rows_that_it_resends(spark, large):
+    stored = spark.range(MANY).toDF("key")
+    load = spark.range(MANY - 2, 2 * MANY).selectExpr(f"nullif(id, {MANY}) AS key", "id AS value")
+    new = new_rows(stored, load, "key")
+    assert Traffic().run(new).shuffled("value") == 2
+    assert rows_of(new, "value") == [(n,) for n in range(MANY, 2 * MANY)]

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions import exprs
 from tillhouse.functions.text import name_list, quote_name
-from tillhouse.operators.joins import KeyWatch, skew_join
+from tillhouse.operators.joins import KeyWatch, skew_join, sparse_join
 from tillhouse.storage.scratch import materialize
 
 
@@ -20,11 +20,11 @@ def new_rows(stored: DataFrame, load: DataFrame, key: str) -> DataFrame:
 
     A plain anti-join would shuffle every stored key, however small the load. Narrowing the stored
     keys to those of the load comes first, because that join can broadcast a small load's keys. It
-    leaves the few re-sent keys, so the load's own rows seldom need a shuffle either.
+    leaves the few re-sent keys, and of the load's own rows only those need a shuffle.
     """
     offered = load.select(quote_name(key)).distinct()
-    resent = skew_join(stored.select(quote_name(key)), offered, [key], "left_semi").distinct()
-    return skew_join(load, resent, [key], "left_anti")
+    resent = stored.select(quote_name(key)).distinct().join(offered, key, "left_semi")
+    return sparse_join(load, resent, [key], "left_anti")
 
 
 def replay_inserts(loads: DataFrame, key: str, watch: KeyWatch | None = None) -> DataFrame:
