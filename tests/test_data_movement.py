@@ -9,6 +9,7 @@ from tests.support.results import rows_of, settings
 from tests.support.sources import (
     DAY_1,
     DAY_2,
+    add_sources,
     customer,
     line,
     review,
@@ -96,3 +97,17 @@ def test_a_large_load_shuffles_only_the_rows_that_it_resends(spark, large):
     new = new_rows(stored, load, "key")
     assert Traffic().run(new).shuffled("value") == 2
     assert rows_of(new, "value") == [(n,) for n in range(MANY, 2 * MANY)]
+
+
+def test_a_history_merge_shuffles_only_the_versions_a_load_names(spark, lake, tmp_path, large):
+    source = write_sources(tmp_path, a_customers=[customer(f"C{n}") for n in range(MANY)])
+    silver_customers(spark, source, lake.root)
+    add_sources(source, a_customers=[customer("C7", DAY_2, city="Newtown")])
+    with traffic_of_writes() as traffic:
+        history = silver_customers(spark, source, lake.root)
+    assert rows_of(history.groupBy("city", "is_current").count()) == [
+        ("Newtown", True, 1),
+        ("Oldtown", False, 1),
+        ("Oldtown", True, MANY - 1),
+    ]
+    assert traffic.shuffled() < 10

@@ -10,7 +10,7 @@ from tillhouse.functions.dates import midnight_utc
 from tillhouse.operators import merges
 from tillhouse.operators.columns import add_keys, derive, stamp_load, tidy_text
 from tillhouse.operators.dedup import keep_first, keep_latest
-from tillhouse.operators.joins import KeyWatch
+from tillhouse.operators.joins import KeyWatch, sift
 from tillhouse.operators.rules import Rules, flag_defects
 from tillhouse.sources.schemas import SourceTable
 from tillhouse.storage.frames import Schema
@@ -117,9 +117,14 @@ class HistoryEntity(Entity):
         table.append(self.next_versions(table, rows), label)
 
     def next_versions(self, table: HistoryTable, rows: DataFrame) -> DataFrame:
-        """What a load writes. Of the stored versions, it reads only the current ones."""
-        current, load = table.read_current(), self.conform(rows)
-        return merges.next_versions(current, load, self.key, self.tracked, self.null_safe)
+        """What a load writes. Of the stored versions, it reads only the current ones.
+
+        Those whose key the load does not name are carried over without a shuffle.
+        """
+        named, others = sift(table.read_current(), add_keys(rows, self.composed_keys), [self.key])
+        load = self.conform(rows)
+        merged = merges.next_versions(named, load, self.key, self.tracked, self.null_safe)
+        return merged.unionByName(others)
 
     def replay(self, rows: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
         loads = self.conform(rows, several_loads=True)
