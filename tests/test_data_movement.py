@@ -12,6 +12,8 @@ from tests.support.sources import (
     add_sources,
     customer,
     line,
+    order,
+    product,
     review,
     write_review_file,
     write_sources,
@@ -19,6 +21,7 @@ from tests.support.sources import (
 from tillhouse.analytics.identity import customer_fuzzy_linkage
 from tillhouse.jobs.bronze import convert_deliveries
 from tillhouse.jobs.erasure import erase_customers
+from tillhouse.jobs.incremental import monthly_revenue_incremental
 from tillhouse.jobs.silver import silver_customers
 from tillhouse.operators.joins import sift, skew_join
 from tillhouse.operators.merges import new_rows
@@ -35,6 +38,19 @@ def large(spark):
         yield
 
 
+@pytest.fixture
+def shop(tmp_path):
+    """Many lines of one order. One of them is sent again, and another line has no order."""
+    lines = [line(f"L{n}", "S1") for n in range(MANY)]
+    return write_sources(
+        tmp_path / "source",
+        a_customers=[customer("C1")],
+        a_products=[product("P1")],
+        a_orders=[order("S1")],
+        a_order_items=[*lines, line("L0", "S1", DAY_2, line_total=99), line("stray", "S2")],
+    )
+
+
 def test_linking_accounts_sends_none_of_their_texts_through_the_driver(spark, tmp_path):
     typo, same_email = customer("B", last_name="Vall"), customer("C", email="A@shop.example")
     source = write_sources(tmp_path, a_customers=[customer("A"), typo, same_email])
@@ -111,3 +127,11 @@ def test_a_history_merge_shuffles_only_the_versions_a_load_names(spark, lake, tm
         ("Oldtown", True, MANY - 1),
     ]
     assert traffic.shuffled() < 10
+
+
+def test_finding_the_waiting_lines_does_not_shuffle_the_others(spark, shop, large):
+    with traffic_of_writes() as traffic:
+        totals = monthly_revenue_incremental(spark, shop)
+    assert rows_of(totals) == [(day, 2025, 3, 1, 10 * MANY) for day in (DAY_1, DAY_2)]
+    # Once to meet their orders, and once into their months.
+    assert traffic.shuffled("unit_price") // MANY == 2

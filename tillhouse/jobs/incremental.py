@@ -9,7 +9,7 @@ from tillhouse.functions import exprs
 from tillhouse.functions.dates import date_literal, date_of_key, midnight_utc
 from tillhouse.functions.money import TOTAL_TYPE, total
 from tillhouse.jobs.silver import merge_batches
-from tillhouse.operators.joins import skew_join
+from tillhouse.operators.joins import skew_join, sparse_join
 from tillhouse.parallel import for_each, together
 from tillhouse.plans import star
 from tillhouse.plans.calendar import in_calendar
@@ -88,17 +88,17 @@ class GrowingFacts:
         """Append the facts that new lines and orders complete; without `old_orders`, replace all.
 
         Most lines come with their order. Only the others are looked up among the old orders, in
-        one scan that needs no shuffle while they are few.
+        one scan that shuffles only the orders they ask for.
         """
         lines = lines.where("NOT is_quarantined").select(*star.LINE_COLUMNS)
         hot, store = self.lines.hot_keys(), self.facts.replace
         if old_orders is not None:
             lines, store = lines.union(self.waiting.read(before=label)), self.facts.append
-        facts, waiting = _facts(lines, new_orders, hot, late=False), _without(lines, new_orders)
+        facts, waiting = _facts(lines, new_orders, hot, late=False), _strays(lines, new_orders)
         if old_orders is not None:
             waiting = materialize(waiting)
             wanted = waiting.selectExpr("fk_order_key AS order_key").distinct()
-            found = materialize(skew_join(old_orders, wanted, ["order_key"], "left_semi"))
+            found = materialize(sparse_join(old_orders, wanted, ["order_key"], "left_semi"))
             facts = facts.union(_facts(waiting, found, hot, late=True))
             waiting = _without(waiting, found)
         together(
@@ -112,6 +112,13 @@ def _inserted_by(day: date) -> str:
     return f"(inserted_date <= {midnight_utc(date_literal(day))})"
 
 
+def _strays(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Like `_without`, where most lines have their order. Of those, only the keys are shuffled."""
+    known = orders.selectExpr("order_key AS fk_order_key").hint("merge")
+    absent = lines.select("fk_order_key").distinct().join(known, "fk_order_key", "left_anti")
+    return sparse_join(lines, materialize(absent), ["fk_order_key"], "left_semi")
+
+
 def _without(lines: DataFrame, orders: DataFrame) -> DataFrame:
     keys = orders.selectExpr("order_key AS fk_order_key")
     return skew_join(lines, keys, ["fk_order_key"], "left_anti")
