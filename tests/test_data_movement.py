@@ -23,6 +23,7 @@ from tillhouse.jobs.bronze import convert_deliveries
 from tillhouse.jobs.erasure import erase_customers
 from tillhouse.jobs.incremental import monthly_revenue_incremental
 from tillhouse.jobs.silver import silver_customers
+from tillhouse.models.recommendations import recommend
 from tillhouse.operators.joins import sift, skew_join
 from tillhouse.operators.merges import new_rows
 from tillhouse.plans.silver import CUSTOMERS
@@ -135,3 +136,13 @@ def test_finding_the_waiting_lines_does_not_shuffle_the_others(spark, shop, larg
     assert rows_of(totals) == [(day, 2025, 3, 1, 10 * MANY) for day in (DAY_1, DAY_2)]
     # Once to meet their orders, and once into their months.
     assert traffic.shuffled("unit_price") // MANY == 2
+
+
+def test_only_the_busiest_customers_have_their_candidates_shuffled(spark):
+    products = spark.range(MANY).selectExpr("id product_key", "'a' datasource", "'Home' category")
+    usual = spark.range(MANY).selectExpr("id AS customer_key", "0L AS product_key")
+    busiest = spark.range(200).selectExpr("-1L", "id")
+    lists = recommend(usual.union(busiest), products, top=2)
+    assert Traffic().run(lists).shuffled("score") < 10
+    expected = [(buyer, rank, rank) for buyer in range(MANY) for rank in (1, 2)]
+    assert rows_of(lists) == [(-1, 1, 200), (-1, 2, 201), *expected]

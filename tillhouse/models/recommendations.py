@@ -6,17 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions import exprs
 from tillhouse.functions.dates import date_literal
-from tillhouse.operators.joins import skew_join
+from tillhouse.operators.joins import sift, skew_join
 from tillhouse.operators.running import running_total
 from tillhouse.parallel import for_each
 from tillhouse.plans.star import DIM_CUSTOMER, DIM_PRODUCT
 from tillhouse.plans.warehouse import open_warehouse
+from tillhouse.storage.frames import shuffle_width
 from tillhouse.storage.scratch import materialize
 
 PRIOR_PURCHASES = 3
 """A customer's taste is drawn towards the store's as by this many purchases."""
 ROW_LENGTH = 16
 """A shelf is looked at in rows of this many places, with one bit for each that was bought."""
+FRONT_ROWS = 8
+"""All but the busiest customers need no more than this many rows of any shelf."""
+
+_PLACE_BIT = f"shiftleft(1, int(place % {ROW_LENGTH}))"
 
 
 def product_recommendations(
@@ -45,13 +50,29 @@ def recommend(purchases: DataFrame, products: DataFrame, top: int) -> DataFrame:
     Among products of one category, and among those of all categories new to a customer, the score
     follows popularity. Only a shelf's first `top` places, and one more for each purchase from it,
     can therefore reach the list. Scoring these gives exactly what scoring all products would.
+
+    Nearly everyone wants the same front rows, so a join by row would leave the scoring to a few
+    tasks. These rows are stored apart, small enough to broadcast, and tasks share the customers.
     """
     places = materialize(_shelf_places(purchases, products))
-    shelf_rows = places.groupBy("shelf", "row").agg(
-        *exprs(offers="collect_list(struct(place, product_key, store_share, category_share))")
-    )
+    counts = purchases.groupBy("customer_key").count()
+    busy = materialize(counts.where(f"count + {top} > {FRONT_ROWS * ROW_LENGTH}"))
+    busiest, usual = sift(purchases, busy, ["customer_key"])
+    front = materialize(_shelf_rows(places.where(f"row < {FRONT_ROWS}")))
+    all_rows = _shelf_rows(places).hint("merge")
+    lists = _best_offers(_wanted_front_rows(usual, places, top), front, top)
+    return lists.union(_best_offers(_wanted_rows(busiest, places, top), all_rows, top))
+
+
+def _shelf_rows(places: DataFrame) -> DataFrame:
+    offers = exprs(offers="collect_list(struct(place, product_key, store_share, category_share))")
+    return places.groupBy("shelf", "row").agg(*offers)
+
+
+def _best_offers(wanted: DataFrame, shelf_rows: DataFrame, top: int) -> DataFrame:
+    """Each customer's list, from the unbought places of the shelf rows that they want."""
     candidates = (
-        skew_join(_wanted_rows(purchases, places, top), shelf_rows, ["shelf", "row"])
+        skew_join(wanted, shelf_rows, ["shelf", "row"])
         .selectExpr("customer_key", "visits", "bought", "inline(offers)")
         .where(f"place < visits + {top} AND bit_get(bought, int(place % {ROW_LENGTH})) = 0")
         .selectExpr(
@@ -98,9 +119,7 @@ def _wanted_rows(purchases: DataFrame, places: DataFrame, top: int) -> DataFrame
     """The shelf rows that could reach a customer's list, with a mask of the places `bought`."""
     bought = skew_join(purchases, places, ["product_key"])
     visit = ["customer_key", "shelf"]
-    masks = bought.groupBy(*visit, "row").agg(
-        *exprs(bought=f"bit_or(shiftleft(1, int(place % {ROW_LENGTH})))")
-    )
+    masks = bought.groupBy(*visit, "row").agg(*exprs(bought=f"bit_or({_PLACE_BIT})"))
     return (
         bought.groupBy(*visit)
         .agg(*exprs(visits="count(*)"))
@@ -108,3 +127,18 @@ def _wanted_rows(purchases: DataFrame, places: DataFrame, top: int) -> DataFrame
         .join(masks, [*visit, "row"], "left")
         .fillna({"bought": 0})
     )
+
+
+def _wanted_front_rows(purchases: DataFrame, places: DataFrame, top: int) -> DataFrame:
+    """`_wanted_rows` for customers who need only front rows, partitioned by customer."""
+    bought = skew_join(purchases, places, ["product_key"])
+    masks = ", ".join(f"bit_or(if(row = {row}, {_PLACE_BIT}, 0))" for row in range(FRONT_ROWS))
+    wanted = f"slice(masks, 1, int((visits + {top - 1}) DIV {ROW_LENGTH}) + 1)"
+    # A stated number keeps Spark from merging partitions that are about to grow many times over.
+    return (
+        bought.repartition(shuffle_width(bought), "customer_key")
+        .groupBy("customer_key", "shelf")
+        .agg(*exprs(visits="count(*)", masks=f"array({masks})"))
+        .selectExpr("customer_key", "shelf", "visits", f"posexplode({wanted}) AS (row, bought)")
+        .selectExpr("* EXCEPT (row)", "bigint(row) AS row")
+    )

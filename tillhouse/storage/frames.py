@@ -21,6 +21,11 @@ def observed(observation: Observation) -> dict:
     return observation.get if observation._jo.getRow().length() else {}
 
 
+def shuffle_width(rows: DataFrame) -> int:
+    """The number of partitions that a shuffle of these rows starts with."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def write_folder(
     rows: DataFrame, folder: str, partition_by: str | None = None, compression: str = "snappy"
 ) -> None:
