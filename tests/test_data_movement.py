@@ -24,6 +24,7 @@ from tillhouse.jobs.erasure import erase_customers
 from tillhouse.jobs.incremental import monthly_revenue_incremental
 from tillhouse.jobs.silver import silver_customers
 from tillhouse.models.recommendations import recommend
+from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.joins import sift, skew_join
 from tillhouse.operators.merges import new_rows
 from tillhouse.plans.silver import CUSTOMERS
@@ -146,3 +147,13 @@ def test_only_the_busiest_customers_have_their_candidates_shuffled(spark):
     assert Traffic().run(lists).shuffled("score") < 10
     expected = [(buyer, rank, rank) for buyer in range(MANY) for rank in (1, 2)]
     assert rows_of(lists) == [(-1, 1, 200), (-1, 2, 201), *expected]
+
+
+def test_page_rank_does_not_shuffle_the_links_in_every_iteration(spark, large, monkeypatch):
+    monkeypatch.setattr("tillhouse.operators.baskets.PIECE_SIZE", 16, raising=False)
+    links = spark.range(MANY).selectExpr("'a' AS store", "id DIV 2 AS basket", "id % 4 AS item")
+    baskets = Baskets(links)
+    with traffic_of_writes() as traffic:
+        ranks = baskets.page_rank(iterations=2, damping=0.85)
+    assert [score for (score,) in rows_of(ranks, "score")] == pytest.approx([0.25] * 4)
+    assert traffic.shuffled("basket_id", "item_id") == 0

@@ -1,14 +1,20 @@
 """Which items occur together."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 
 from tillhouse.functions import exprs
 from tillhouse.operators.joins import skew_join
 from tillhouse.parallel import together
+from tillhouse.storage.frames import shuffle_width
 from tillhouse.storage.scratch import materialize
 
 BLOCK_SIZE = 256
 """A basket with more items than this is large, and is never gathered in one task."""
+PIECE_SIZE = 4_096
+"""The links of a common item are dealt to tasks in pieces of about this many."""
 
 
 class Baskets:
@@ -111,6 +117,9 @@ class Baskets:
         Returns `store`, `item` and `score` for the items that share a basket. No pair is formed:
         each basket pools what its items give out, and an item receives its baskets' pools less its
         own part in them. An iteration is thus linear in the rows, however large a basket is.
+
+        The links are partitioned once by item and once by basket, and stay in place while only the
+        sums travel. Those of large baskets are joined anew each time, so that they can be split.
         """
         items = (
             self.links.groupBy("item_id")
@@ -120,17 +129,26 @@ class Baskets:
         stores = items.groupBy("store").agg(*exprs(start="1 / count(*)"))
         scores = materialize(skew_join(items, stores, ["store"]).selectExpr("*", "start AS score"))
         score = f"(1 - {damping}D) * start + {damping}D * (received - pools * score / weight)"
-        for _ in range(iterations):
-            parts = scores.selectExpr("item_id", "score / weight AS part")
-            given = skew_join(self.links, parts, ["item_id"], "left")
-            pools = given.groupBy("basket_id").agg(*exprs(pool="sum(part)"))
-            scores = materialize(
-                skew_join(self.links, pools, ["basket_id"], "left")
-                .groupBy("item_id")
-                .agg(*exprs(received="sum(pool)"))
-                .join(scores, "item_id")
-                .selectExpr("* EXCEPT (score, received)", f"{score} AS score")
-            )
+        pieces = f"(pools DIV {PIECE_SIZE} + 1)"
+        givers = skew_join(self.links, scores, ["item_id"], "left").selectExpr(
+            "item_id", "basket_id", f"pmod(hash(basket_id), {pieces}) AS piece"
+        )
+        large = self.links.where(self._is_large).drop("basket_size")
+        small = self.links.where(f"NOT {self._is_large}").drop("basket_size")
+        each_piece = f"explode(sequence(0, {pieces} - 1)) AS piece"
+        with _kept_by(givers, "item_id", "piece") as givers, _kept_by(small, "basket_id") as small:
+            for _ in range(iterations):
+                parts = scores.selectExpr("item_id", "score / weight AS part", each_piece)
+                given = givers.join(parts.hint("merge"), ["item_id", "piece"], "left")
+                pools = given.groupBy("basket_id").agg(*exprs(pool="sum(part)")).hint("merge")
+                scores = materialize(
+                    small.join(pools, "basket_id", "left")
+                    .unionByName(skew_join(large, pools, ["basket_id"], "left"))
+                    .groupBy("item_id")
+                    .agg(*exprs(received="sum(pool)"))
+                    .join(scores, "item_id")
+                    .selectExpr("* EXCEPT (score, received)", f"{score} AS score")
+                )
         return scores.select("store", "item", "score")
 
     def _pairs(self, links: DataFrame) -> DataFrame:
@@ -165,6 +183,18 @@ class Baskets:
         )
 
 
+@contextmanager
+def _kept_by(rows: DataFrame, *keys: str) -> Iterator[DataFrame]:
+    """The rows cached in such a way that joins on these keys neither shuffle nor sort them."""
+    kept = rows.repartition(shuffle_width(rows), *keys).sortWithinPartitions(*keys).persist()
+    try:
+        # Spark relies on the partitioning of a cache only once it is filled.
+        kept.count()
+        yield kept
+    finally:
+        kept.unpersist()
+
+
 def _with_skipped_baskets(pairs: DataFrame, skipped: DataFrame, links: DataFrame) -> DataFrame:
     """Add to `together` the common baskets in which either item was not paired up."""
     lists = skipped.groupBy("item_id").agg(*exprs("collect_list(basket_id)"))
