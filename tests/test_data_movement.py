@@ -22,7 +22,7 @@ from tillhouse.analytics.identity import customer_fuzzy_linkage
 from tillhouse.jobs.bronze import convert_deliveries
 from tillhouse.jobs.erasure import erase_customers
 from tillhouse.jobs.incremental import monthly_revenue_incremental
-from tillhouse.jobs.silver import silver_customers
+from tillhouse.jobs.silver import silver_customers, silver_layer_run
 from tillhouse.models.recommendations import recommend
 from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.joins import sift, skew_join
@@ -157,3 +157,12 @@ def test_page_rank_does_not_shuffle_the_links_in_every_iteration(spark, large, m
         ranks = baskets.page_rank(iterations=2, damping=0.85)
     assert [score for (score,) in rows_of(ranks, "score")] == pytest.approx([0.25] * 4)
     assert traffic.shuffled("basket_id", "item_id") == 0
+
+
+def test_the_silver_layer_stores_new_lines_without_shuffling_them(spark, tmp_path, large):
+    lines = [line("L0", "S1"), *(line(f"L{n}", "S1", DAY_2) for n in range(MANY))]
+    source = write_sources(tmp_path, a_order_items=lines)
+    with traffic_of_writes() as traffic:
+        counts = silver_layer_run(spark, source)
+    assert dict(rows_of(counts))["order_items"] == MANY
+    assert traffic.shuffled("line_total") == 1
