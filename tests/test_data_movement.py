@@ -29,6 +29,7 @@ from tillhouse.operators.joins import sift, skew_join
 from tillhouse.operators.merges import new_rows
 from tillhouse.plans.silver import CUSTOMERS
 from tillhouse.quality.loads import watermark_missed_rows
+from tillhouse.reports.history import fact_point_in_time
 
 MANY = 300
 
@@ -166,3 +167,10 @@ def test_the_silver_layer_stores_new_lines_without_shuffling_them(spark, tmp_pat
         counts = silver_layer_run(spark, source)
     assert dict(rows_of(counts))["order_items"] == MANY
     assert traffic.shuffled("line_total") == 1
+
+
+def test_dropping_resent_lines_does_not_shuffle_the_others(spark, shop, large):
+    sales = fact_point_in_time(spark, shop)
+    # Once each to meet their orders, products and customers.
+    assert Traffic().run(sales).shuffled("line_total") // MANY == 3
+    assert rows_of(sales, "line_total", "category", "state_code") == [(10, "Home", "NO1")] * MANY

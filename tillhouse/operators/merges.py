@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions import exprs
 from tillhouse.functions.text import name_list, quote_name
-from tillhouse.operators.joins import KeyWatch, skew_join, sparse_join
+from tillhouse.operators.joins import KeyWatch, sparse_join
 from tillhouse.storage.scratch import materialize
 
 
@@ -31,8 +31,8 @@ def replay_inserts(loads: DataFrame, key: str, watch: KeyWatch | None = None) ->
     """Every row of each key's first load, repeats within that load included.
 
     A window would bring all rows of a key into one task. This aggregates the keys instead, and
-    joins back only those that came in more than one load. These are stored first, so that Spark
-    knows their size and leaves the rows unshuffled if they are few. A `watch` shares that pass.
+    joins back only those that came in more than one load. The rows of all other keys stay
+    unshuffled. A `watch` shares the pass over the keys.
     """
     keys = watch.over(loads.select(key, "inserted_date", watch.key)) if watch else loads
     resent = materialize(
@@ -40,7 +40,7 @@ def replay_inserts(loads: DataFrame, key: str, watch: KeyWatch | None = None) ->
         .agg(*exprs(_first_load="min(inserted_date)", _last_load="max(inserted_date)"))
         .where("_first_load < _last_load")
     )
-    return skew_join(loads, resent, [key], "left_anti", "inserted_date > _first_load")
+    return sparse_join(loads, resent, [key], "left_anti", "inserted_date > _first_load")
 
 
 def upsert_changes(stored: DataFrame, load: DataFrame, key: str, version: str) -> DataFrame:
