@@ -30,6 +30,7 @@ from tillhouse.operators.merges import new_rows
 from tillhouse.plans.silver import CUSTOMERS
 from tillhouse.quality.loads import watermark_missed_rows
 from tillhouse.reports.history import fact_point_in_time
+from tillhouse.streaming.live_orders import stream_fact_orders
 
 MANY = 300
 
@@ -174,3 +175,10 @@ def test_dropping_resent_lines_does_not_shuffle_the_others(spark, shop, large):
     # Once each to meet their orders, products and customers.
     assert Traffic().run(sales).shuffled("line_total") // MANY == 3
     assert rows_of(sales, "line_total", "category", "state_code") == [(10, "Home", "NO1")] * MANY
+
+
+def test_a_stream_shuffles_lines_only_to_their_orders_and_months(spark, shop, large):
+    with traffic_of_writes() as traffic:
+        facts = stream_fact_orders(spark, shop)
+    assert rows_of(facts, "line_total") == [(10,)] * MANY
+    assert traffic.shuffled("line_total") // MANY == 2
