@@ -19,6 +19,7 @@ from tests.support.sources import (
     write_sources,
 )
 from tillhouse.analytics.identity import customer_fuzzy_linkage
+from tillhouse.analytics.revenue import revenue_cube
 from tillhouse.jobs.bronze import convert_deliveries
 from tillhouse.jobs.erasure import erase_customers
 from tillhouse.jobs.incremental import monthly_revenue_incremental
@@ -182,3 +183,10 @@ def test_a_stream_shuffles_lines_only_to_their_orders_and_months(spark, shop, la
         facts = stream_fact_orders(spark, shop)
     assert rows_of(facts, "line_total") == [(10,)] * MANY
     assert traffic.shuffled("line_total") // MANY == 2
+
+
+def test_the_cube_shuffles_lines_only_to_their_orders_and_dimensions(spark, shop, large):
+    with traffic_of_writes() as traffic:
+        cube = revenue_cube(spark, shop)
+    assert rows_of(cube, "orders", "units", "revenue") == [(1, MANY, 10 * MANY)] * 16
+    assert traffic.shuffled("line_total") // MANY == 3
