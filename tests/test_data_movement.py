@@ -1,5 +1,6 @@
 """Jobs move only the rows that they have to. All names and addresses are made up."""
 
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -23,12 +24,13 @@ from tillhouse.analytics.revenue import revenue_cube
 from tillhouse.jobs.bronze import convert_deliveries
 from tillhouse.jobs.erasure import erase_customers
 from tillhouse.jobs.incremental import monthly_revenue_incremental
-from tillhouse.jobs.silver import silver_customers, silver_layer_run
+from tillhouse.jobs.silver import load_entity, silver_customers, silver_layer_run
 from tillhouse.models.recommendations import recommend
 from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.joins import sift, skew_join
 from tillhouse.operators.merges import new_rows
-from tillhouse.plans.silver import CUSTOMERS
+from tillhouse.plans.silver import CUSTOMERS, ORDERS, REVIEWS
+from tillhouse.plans.warehouse import Replay
 from tillhouse.quality.loads import watermark_missed_rows
 from tillhouse.reports.history import fact_point_in_time
 from tillhouse.streaming.live_orders import stream_fact_orders
@@ -43,6 +45,12 @@ def large(spark):
         yield
 
 
+@pytest.fixture
+def large_loads(large, monkeypatch):
+    """Merges as for loads that are too large to shuffle whole."""
+    monkeypatch.setattr("tillhouse.plans.entity.LARGE_LOAD_ROWS", 0, raising=False)
+
+
 @pytest.fixture
 def shop(tmp_path):
     """Many lines of one order. One of them is sent again, and another line has no order."""
@@ -190,3 +198,39 @@ def test_the_cube_shuffles_lines_only_to_their_orders_and_dimensions(spark, shop
         cube = revenue_cube(spark, shop)
     assert rows_of(cube, "orders", "units", "revenue") == [(1, MANY, 10 * MANY)] * 16
     assert traffic.shuffled("line_total") // MANY == 3
+
+
+def test_a_sieve_widens_with_its_keys_and_loses_no_row(spark, monkeypatch):
+    monkeypatch.setattr("tillhouse.operators.joins.SIEVE_WORDS", 4)
+    rows = spark.range(2_000).selectExpr("nullif(id, 0) AS key", "id")
+    passed, others = sift(rows, rows.where("id % 10 = 0"), ["key"], size=200)
+    assert rows_of(passed.union(others)) == rows_of(rows)
+    assert passed.where("id % 10 = 0").count() == 200 <= passed.count() < 250
+
+
+def test_a_large_load_leaves_the_stored_keys_that_it_does_not_name(spark, large):
+    stored, load = spark.range(10 * MANY), spark.range(10 * MANY - 2, 11 * MANY)
+    new = new_rows(stored.selectExpr("string(id) key"), load.selectExpr("string(id) key"), "key")
+    assert Traffic().run(new).shuffled("key") < 3 * MANY
+    assert rows_of(new, "int(key)") == [(n,) for n in range(10 * MANY, 11 * MANY)]
+
+
+def test_the_silver_layer_shuffles_only_rows_that_share_a_key(spark, lake, tmp_path, large_loads):
+    source = write_sources(
+        tmp_path / "source",
+        a_customers=[*(customer(f"C{n}") for n in range(MANY)), customer("C7", city="Uptown")],
+        a_orders=[*(order(f"S{n}") for n in range(MANY)), order("S7", total_amount=9_999)],
+        product_reviews=[*(review(f"R{n}") for n in range(MANY)), review(None), review(None)],
+    )
+    with traffic_of_writes() as traffic:
+        silver_layer_run(spark, source, lake.root)
+    assert rows_of(lake.silver(CUSTOMERS), "count(*)", "count_if(city = 'Uptown')") == [(MANY, 1)]
+    assert rows_of(lake.silver(ORDERS), "count(*)", "max(total_amount)") == [(MANY, 9_999)]
+    assert rows_of(lake.silver(REVIEWS), "count(*)", "count(review_id)") == [(MANY + 1, MANY)]
+    assert list(map(traffic.shuffled, ["email", "shipping_address", "review_text"])) == [1, 1, 1]
+
+
+@pytest.mark.parametrize("entity", [CUSTOMERS, ORDERS, REVIEWS])
+def test_large_loads_merge_into_what_a_replay_gives(spark, rough_dir, large_loads, entity):
+    merged = load_entity(spark, rough_dir, entity)
+    assert Counter(merged.collect()) == Counter(Replay(spark, rough_dir).silver(entity).collect())

@@ -17,7 +17,7 @@ from tillhouse.plans.warehouse import Lake
 from tillhouse.retries import Retries
 from tillhouse.sources.folder import SourceFolder, batch_days, common_rows
 from tillhouse.storage.extract import Extract
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import materialize, working_copies
 
 MAX_SOURCE_SCANS = 8
 """With more batches waiting, the source is split by batch once instead of scanned for each."""
@@ -61,7 +61,9 @@ def merge_batches(lake: Lake, entity: Entity, rows: DataFrame, label_prefix: str
     if len(days) > MAX_SOURCE_SCANS:
         rows = materialize(rows.where(f"batch_date >= {date_literal(days[0])}"), "batch_date")
     for day in days:
-        entity.merge(table, rows.where(f"batch_date = {date_literal(day)}"), f"{label_prefix}{day}")
+        load = rows.where(f"batch_date = {date_literal(day)}")
+        with working_copies(lake.spark):
+            entity.merge(table, load, f"{label_prefix}{day}")
     if not table.loads():
         table.append_rows([])
 

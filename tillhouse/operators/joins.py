@@ -16,7 +16,11 @@ MAX_HOT_KEYS = 50
 SALTS = 1_024
 """Into how many parts the rows of a hot key are split."""
 SIEVE_WORDS = 2**18
-"""The most 64-bit words that `sift` broadcasts, for any number of keys. A power of two."""
+"""The 64-bit words in one lane of the filter that `sift` broadcasts. A power of two."""
+SIEVE_KEYS_PER_WORD = 4
+"""At this load, under one in a hundred unwanted rows passes."""
+MAX_SIEVE_LANES = 16
+"""Bounds the filter at 32 MB of bits, for any number of keys."""
 
 
 def skew_join(
@@ -55,19 +59,26 @@ def large_join(
     return skew_join(rows, lookup.hint("merge"), keys, how)
 
 
-def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def sift(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], size: int = 0
+) -> tuple[DataFrame, DataFrame]:
     """Split rows, without shuffling them, into those whose keys may be `wanted` and all others.
 
     This is a Bloom filter, kept as a table of bounded size. No wanted row is among the others.
     Unwanted rows that pass are rare up to some millions of keys, and beyond that only cost time.
+    Given the `size` of `wanted`, the filter widens to stay sharp for sixteen times as many.
     The keys must have the same types on both sides.
     """
+    lanes = min(size // (SIEVE_WORDS * SIEVE_KEYS_PER_WORD) + 1, MAX_SIEVE_LANES)
     digest = f"xxhash64({name_list(keys)})"
+    lane = f"int(shiftrightunsigned({digest}, 48) % {lanes})" if lanes > 1 else "0"
     word = f"(shiftright({digest}, 18) & {SIEVE_WORDS - 1})"
     bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {at}) & 63))" for at in (0, 6, 12))
-    sieve = wanted.groupBy(*exprs(_word=word)).agg(*exprs(_bits=f"bit_or({bits})"))
+    words = ", ".join(f"bit_or(if(_lane = {number}, _bits, 0L))" for number in range(lanes))
+    marks = wanted.select(*exprs(_word=word, _lane=lane, _bits=bits))
+    sieve = marks.groupBy("_word").agg(*exprs(_bits=f"array({words})"))
     marked = rows.join(F.broadcast(sieve), F.expr(f"{word} = _word"), "left")
-    passes = F.expr(f"(coalesce(_bits, 0L) & ({bits})) = ({bits})")
+    passes = F.expr(f"(coalesce(_bits[{lane}], 0L) & ({bits})) = ({bits})")
     return marked.where(passes).drop(*sieve.columns), marked.where(~passes).drop(*sieve.columns)
 
 
@@ -77,12 +88,14 @@ def sparse_join(
     keys: Sequence[str],
     how: Literal["left", "left_semi", "left_anti"],
     condition: str = "true",
+    size: int = 0,
 ) -> DataFrame:
     """A `skew_join` for a lookup that matches few of the rows. The others are not shuffled.
 
-    Both sides may be read twice, so they should be stored or cheap to derive.
+    Both sides may be read twice, so they should be stored or cheap to derive. `size` is that of
+    the lookup, as for `sift`.
     """
-    candidates, others = sift(rows, lookup, keys)
+    candidates, others = sift(rows, lookup, keys, size)
     joined = skew_join(candidates, lookup, keys, how, condition)
     if how == "left_semi":
         return joined

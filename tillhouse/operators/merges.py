@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions import exprs
 from tillhouse.functions.text import name_list, quote_name
-from tillhouse.operators.joins import KeyWatch, sparse_join
+from tillhouse.operators.joins import KeyWatch, sift, sparse_join
 from tillhouse.storage.scratch import materialize
 
 
@@ -19,11 +19,12 @@ def new_rows(stored: DataFrame, load: DataFrame, key: str) -> DataFrame:
     """The rows of a load whose key is not stored yet. A null key matches nothing.
 
     A plain anti-join would shuffle every stored key, however small the load. Narrowing the stored
-    keys to those of the load comes first, because that join can broadcast a small load's keys. It
-    leaves the few re-sent keys, and of the load's own rows only those need a shuffle.
+    keys to those of the load comes first, by a filter that leaves the others where they lie. That
+    gives the few re-sent keys, and of the load's own rows only those need a shuffle.
     """
     offered = load.select(quote_name(key)).distinct()
-    resent = stored.select(quote_name(key)).distinct().join(offered, key, "left_semi")
+    named, _ = sift(stored.select(quote_name(key)), load, [key], load.count())
+    resent = named.distinct().join(offered, key, "left_semi")
     return sparse_join(load, resent, [key], "left_anti")
 
 
@@ -40,7 +41,8 @@ def replay_inserts(loads: DataFrame, key: str, watch: KeyWatch | None = None) ->
         .agg(*exprs(_first_load="min(inserted_date)", _last_load="max(inserted_date)"))
         .where("_first_load < _last_load")
     )
-    return sparse_join(loads, resent, [key], "left_anti", "inserted_date > _first_load")
+    is_later = "inserted_date > _first_load"
+    return sparse_join(loads, resent, [key], "left_anti", is_later, resent.count())
 
 
 def upsert_changes(stored: DataFrame, load: DataFrame, key: str, version: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The kinds of silver table: how source rows are conformed, and what a load does to stored rows."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +15,12 @@ from tillhouse.operators.rules import Rules, flag_defects
 from tillhouse.sources.schemas import SourceTable
 from tillhouse.storage.frames import Schema
 from tillhouse.storage.layouts import HistoryTable, WatchedTable
+from tillhouse.storage.scratch import materialize
 from tillhouse.storage.table import Table
 
 SOURCE_DATE_PREFIX = "src_"
+LARGE_LOAD_ROWS = 200_000
+"""A smaller load is shuffled sooner than a pass over its keys finds what need not be."""
 
 
 @dataclass(frozen=True, kw_only=True, eq=False)
@@ -72,6 +75,28 @@ class Entity(ABC):
         """Like `replay`, without expired versions."""
         return self.replay(rows, columns)
 
+    def _settle(
+        self,
+        load: DataFrame,
+        decide: Callable[[DataFrame], DataFrame],
+        *,
+        only: DataFrame | None = None,
+        stored: DataFrame | None = None,
+    ) -> DataFrame:
+        """The silver rows that `decide` makes of a load's source rows, or of `only` some of them.
+
+        A row whose key is neither repeated in the load nor among the `stored` rows has no rival.
+        In a large load, such rows are conformed where they lie, and only the others are shuffled.
+        """
+        rows = add_keys(load if only is None else only, self.composed_keys)
+        if load.count() < LARGE_LOAD_ROWS:
+            return decide(rows)
+        counts = add_keys(load, self.composed_keys).groupBy(self.key).count()
+        keys = counts.where("count > 1").select(self.key)
+        contested = materialize(keys if stored is None else keys.union(stored.select(self.key)))
+        rivals, others = sift(rows, contested, [self.key], contested.count())
+        return decide(rivals).unionByName(self._finish(others))
+
     def _precedence(self, columns: Sequence[str] = ()) -> list[str]:
         """The greatest row by these wins within a load: by recency, then by its raw values.
 
@@ -121,10 +146,16 @@ class HistoryEntity(Entity):
 
         Those whose key the load does not name are carried over without a shuffle.
         """
-        named, others = sift(table.read_current(), add_keys(rows, self.composed_keys), [self.key])
-        load = self.conform(rows)
-        merged = merges.next_versions(named, load, self.key, self.tracked, self.null_safe)
-        return merged.unionByName(others)
+        offered = add_keys(rows, self.composed_keys)
+        named = others = table.read_current()
+        if table.loads():
+            named, others = sift(named, offered, [self.key], offered.count())
+
+        def versions(rivals: DataFrame) -> DataFrame:
+            load = self.conform(rivals)
+            return merges.next_versions(named, load, self.key, self.tracked, self.null_safe)
+
+        return self._settle(rows, versions, stored=named).unionByName(others)
 
     def replay(self, rows: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
         loads = self.conform(rows, several_loads=True)
@@ -150,7 +181,7 @@ class InsertOnlyEntity(Entity):
         return super().table(spark, path)
 
     def merge(self, table: Table, rows: DataFrame, label: str) -> None:
-        table.append(self.conform(self._unstored(table, rows)), label)
+        table.append(self._inserts(table, rows, self.conform), label)
 
     def merge_several(self, table: Table, rows: DataFrame, label: str) -> None:
         """Apply any number of loads to the stored table in one write."""
@@ -170,6 +201,12 @@ class InsertOnlyEntity(Entity):
         order = ["batch_date", *(f"{column} DESC" for column in self._precedence(columns))]
         return self._only(self._finish(keep_first(rows, groups, order)), columns)
 
+    def _inserts(
+        self, table: Table, rows: DataFrame, decide: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        unstored = self._unstored(table, rows)
+        return self._settle(rows, decide, only=unstored) if self.recency else decide(unstored)
+
     def _unstored(self, table: Table, rows: DataFrame) -> DataFrame:
         if not table.loads():
             return rows
