@@ -24,12 +24,12 @@ from tillhouse.analytics.revenue import revenue_cube
 from tillhouse.jobs.bronze import convert_deliveries
 from tillhouse.jobs.erasure import erase_customers
 from tillhouse.jobs.incremental import monthly_revenue_incremental
-from tillhouse.jobs.silver import load_entity, silver_customers, silver_layer_run
+from tillhouse.jobs.silver import load_entity, orders_upsert, silver_customers, silver_layer_run
 from tillhouse.models.recommendations import recommend
 from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.joins import sift, skew_join
 from tillhouse.operators.merges import new_rows
-from tillhouse.plans.silver import CUSTOMERS, ORDERS, REVIEWS
+from tillhouse.plans.silver import CUSTOMERS, LATEST_ORDERS, ORDERS, REVIEWS
 from tillhouse.plans.warehouse import Replay
 from tillhouse.quality.loads import watermark_missed_rows
 from tillhouse.reports.history import fact_point_in_time
@@ -230,7 +230,17 @@ def test_the_silver_layer_shuffles_only_rows_that_share_a_key(spark, lake, tmp_p
     assert list(map(traffic.shuffled, ["email", "shipping_address", "review_text"])) == [1, 1, 1]
 
 
-@pytest.mark.parametrize("entity", [CUSTOMERS, ORDERS, REVIEWS])
+@pytest.mark.parametrize("entity", [CUSTOMERS, ORDERS, REVIEWS, LATEST_ORDERS])
 def test_large_loads_merge_into_what_a_replay_gives(spark, rough_dir, large_loads, entity):
     merged = load_entity(spark, rough_dir, entity)
     assert Counter(merged.collect()) == Counter(Replay(spark, rough_dir).silver(entity).collect())
+
+
+def test_an_upsert_shuffles_only_the_orders_that_it_changes(spark, tmp_path, large_loads):
+    later = [order(f"S{n}", DAY_2, total_amount=5) for n in range(MANY)]
+    source = write_sources(tmp_path, a_orders=[order("S7"), *later])
+    with traffic_of_writes() as traffic:
+        latest = orders_upsert(spark, source)
+    figures = ("count(*)", "sum(total_amount)", "count_if(inserted_date < modified_date)")
+    assert rows_of(latest, *figures) == [(MANY, 5 * MANY, 1)]
+    assert traffic.shuffled("shipping_address") == 1
