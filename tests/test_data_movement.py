@@ -190,7 +190,7 @@ def test_a_stream_shuffles_lines_only_to_their_orders_and_months(spark, shop, la
     with traffic_of_writes() as traffic:
         facts = stream_fact_orders(spark, shop)
     assert rows_of(facts, "line_total") == [(10,)] * MANY
-    assert traffic.shuffled("line_total") // MANY == 2
+    assert traffic.shuffled("line_total") // MANY == 1
 
 
 def test_the_cube_shuffles_lines_only_to_their_orders_and_dimensions(spark, shop, large):
@@ -244,3 +244,12 @@ def test_an_upsert_shuffles_only_the_orders_that_it_changes(spark, tmp_path, lar
     figures = ("count(*)", "sum(total_amount)", "count_if(inserted_date < modified_date)")
     assert rows_of(latest, *figures) == [(MANY, 5 * MANY, 1)]
     assert traffic.shuffled("shipping_address") == 1
+
+
+def test_a_stream_shuffles_whole_orders_only_if_they_came_twice(spark, tmp_path, large_loads):
+    orders = [*(order(f"S{n}", total_amount=5) for n in range(MANY)), order("S7", DAY_2)]
+    source = write_sources(tmp_path, a_orders=orders, a_order_items=[line("L1", "S7")])
+    with traffic_of_writes() as traffic:
+        facts = stream_fact_orders(spark, source)
+    assert rows_of(facts, "order_key", "order_total_amount") == [("S7-store-a", 5)]
+    assert traffic.shuffled("shipping_address") == 1

@@ -37,17 +37,18 @@ class GrowingFacts:
     fact if the order is clean, and as nothing if it is quarantined.
 
     Each job has both tables under its own `name`, and tells new rows by what silver holds. So it
-    makes no difference which job wrote silver.
+    makes no difference which job wrote silver. A `layout` with month folders costs one more shuffle
+    of all facts, which pays only for a job that reads single months.
     """
 
-    def __init__(self, lake: Lake, name: str) -> None:
+    def __init__(self, lake: Lake, name: str, layout: type[Table] = MonthlyTable) -> None:
         self.spark = lake.spark
         self.orders = lake.silver_table(ORDERS)
         self.lines = lake.silver_table(ORDER_ITEMS)
         line_schema = {name: ORDER_ITEMS.schema[name] for name in star.LINE_COLUMNS}
         self.waiting = lake.table(f"gold/{name}_waiting_lines", line_schema)
         fact_schema = {**star.FACT_SCHEMA, "came_after_order": "boolean"}
-        self.facts = MonthlyTable(lake.spark, f"{lake.root}/gold/{name}_facts", fact_schema)
+        self.facts = layout(lake.spark, f"{lake.root}/gold/{name}_facts", fact_schema)
 
     def add_day(self, day: date) -> None:
         """Take in the silver rows that were inserted since the last day taken, up to this one."""

@@ -185,7 +185,7 @@ class InsertOnlyEntity(Entity):
 
     def merge_several(self, table: Table, rows: DataFrame, label: str) -> None:
         """Apply any number of loads to the stored table in one write."""
-        table.append(self.replay(self._unstored(table, rows)), label)
+        table.append(self._inserts(table, rows, self.replay), label)
 
     def replay(
         self, rows: DataFrame, columns: Sequence[str] = (), watch: KeyWatch | None = None

@@ -74,7 +74,7 @@ def stream_order_status(
 
 def live_facts(lake: Lake) -> GrowingFacts:
     """The facts that the stream has matched, and the lines that still wait."""
-    return GrowingFacts(lake, "live")
+    return GrowingFacts(lake, "live", layout=Table)
 
 
 def start_facts(
