@@ -23,6 +23,7 @@ from tillhouse.analytics.identity import customer_fuzzy_linkage
 from tillhouse.analytics.revenue import revenue_cube
 from tillhouse.jobs.bronze import convert_deliveries
 from tillhouse.jobs.erasure import erase_customers
+from tillhouse.jobs.gold import gold_layer_run
 from tillhouse.jobs.incremental import monthly_revenue_incremental
 from tillhouse.jobs.silver import load_entity, orders_upsert, silver_customers, silver_layer_run
 from tillhouse.models.recommendations import recommend
@@ -197,7 +198,7 @@ def test_the_cube_shuffles_lines_only_to_their_orders_and_dimensions(spark, shop
     with traffic_of_writes() as traffic:
         cube = revenue_cube(spark, shop)
     assert rows_of(cube, "orders", "units", "revenue") == [(1, MANY, 10 * MANY)] * 16
-    assert traffic.shuffled("line_total") // MANY == 3
+    assert traffic.shuffled("line_total") // MANY == 1
 
 
 def test_a_sieve_widens_with_its_keys_and_loses_no_row(spark, monkeypatch):
@@ -253,3 +254,21 @@ def test_a_stream_shuffles_whole_orders_only_if_they_came_twice(spark, tmp_path,
         facts = stream_fact_orders(spark, source)
     assert rows_of(facts, "order_key", "order_total_amount") == [("S7-store-a", 5)]
     assert traffic.shuffled("shipping_address") == 1
+
+
+@pytest.mark.parametrize("is_stored", [False, True])
+def test_the_cube_finds_states_per_order_and_not_per_line(spark, lake, tmp_path, large, is_stored):
+    source = write_sources(
+        tmp_path / "source",
+        a_customers=[customer("C1")],
+        a_products=[product("P0"), product("P1", category="Toys")],
+        a_orders=[order("S0"), order("S1")],
+        a_order_items=[line(f"L{n}", f"S{n // 4}", product_id=f"P{n % 2}") for n in range(5)],
+    )
+    if is_stored:
+        gold_layer_run(spark, source, lake.root)
+    with traffic_of_writes() as traffic:
+        cube = revenue_cube(spark, lake.root if is_stored else source)
+    expected = [("Home", 2, 30)] * 8 + [("Toys", 1, 20)] * 8 + [("all", 2, 50)] * 8
+    assert rows_of(cube, "nvl(category, 'all')", "orders", "revenue") == expected
+    assert traffic.shuffled("customer_key", "line_total") == 0

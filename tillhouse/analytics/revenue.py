@@ -116,22 +116,24 @@ def revenue_cube(spark: SparkSession, location: str, lake_root: str | None = Non
     """
     warehouse = open_warehouse(spark, location)
     states = warehouse.gold(DIM_CUSTOMER).select("customer_key", "state_code")
-    sales = warehouse.product_sales("category", period=CALENDAR)
+    lines, orders = warehouse.lines_and_orders(CALENDAR)
+    orders = orders.selectExpr("* EXCEPT (order_date)", "year(order_date) AS year")
+    # Summed per category, even a huge order is a few rows, which can stay together from here on.
+    shares = (
+        warehouse.with_products(lines, "category")
+        .groupBy("order_key", "category")
+        .agg(*exprs(units="sum(quantity)", revenue="sum(line_total)"))
+        .selectExpr("*", "row_number() OVER (PARTITION BY order_key ORDER BY category) AS place")
+    )
+    in_category = "struct(category, bigint(category IS NOT NULL) AS orders)"
+    overall = "struct(string(NULL) AS category, bigint(place = 1) AS orders)"
     sums = exprs(units="sum(units)", revenue="sum(revenue)")
     dimensions = ("datasource", "year", "category", "state_code")
     cube = (
-        skew_join(sales, states, ["customer_key"])
-        .selectExpr(
-            "order_key",
-            "datasource",
-            "year(order_date) AS year",
-            "explode(array(category, NULL)) AS category",
-            "state_code",
-            "quantity AS units",
-            "line_total AS revenue",
-        )
+        shares.join(skew_join(orders, states, ["customer_key"]), "order_key")
+        .selectExpr("* EXCEPT (category)", f"inline(array({in_category}, {overall}))")
         .groupBy(*dimensions)
-        .agg(*exprs(orders="count(DISTINCT order_key)"), *sums)
+        .agg(*exprs(orders="sum(orders)"), *sums)
         .cube(*dimensions)
         .agg(*exprs(orders="sum(orders)", over_categories="grouping(category)"), *sums)
         .where("over_categories = 0")

@@ -82,6 +82,13 @@ class Warehouse(ABC):
         payment method and status are left out.
         """
 
+    @abstractmethod
+    def lines_and_orders(self, period: Period | None = None) -> tuple[DataFrame, DataFrame]:
+        """The two sides whose join on `order_key` gives `sales`. Each order has one row.
+
+        A job that looks up or sums either side first does not drag the other through its shuffles.
+        """
+
     @abstractmethod
     def order_sales(self, *details: str, period: Period | None = None) -> DataFrame:
         """One row per order with facts: its keys, store and date, and its `lines` and `revenue`.
@@ -96,8 +103,12 @@ class Warehouse(ABC):
 
     def product_sales(self, *columns: str, period: Period | None = None) -> DataFrame:
         """The sales of the products in the dimension, with some of its columns."""
+        return self.with_products(self.sales(period), *columns)
+
+    def with_products(self, lines: DataFrame, *columns: str) -> DataFrame:
+        """The lines whose product is in the dimension, with some of its columns."""
         products = self.gold(star.DIM_PRODUCT).selectExpr("product_key", *columns)
-        return skew_join(self.sales(period), products, ["product_key"])
+        return skew_join(lines, products, ["product_key"])
 
     def result_lake(self, root: str | None = None) -> "Lake":
         """Where results are stored: below `root`, else in this lake, else in a new one."""
@@ -133,6 +144,15 @@ class Replay(Warehouse):
         rows = _qualifying(star.clean_sales(self, star.ORDER_KEY_COLUMNS), period)
         return rows.selectExpr(*_ORDER_VIEW, *_LINE_VIEW)
 
+    def lines_and_orders(self, period: Period | None = None) -> tuple[DataFrame, DataFrame]:
+        lines, orders = together(
+            self.spark,
+            lambda: self.clean(ORDER_ITEMS, *star.LINE_COLUMNS),
+            lambda: self.clean(ORDERS, *star.ORDER_KEY_COLUMNS),
+        )
+        lines = lines.selectExpr("fk_order_key AS order_key", *_LINE_VIEW)
+        return lines, _qualifying(orders, period).selectExpr(*_ORDER_VIEW)
+
     def order_sales(self, *details: str, period: Period | None = None) -> DataFrame:
         lines, orders = together(
             self.spark,
@@ -229,6 +249,10 @@ class Lake(Warehouse):
     def sales(self, period: Period | None = None) -> DataFrame:
         return self._facts(period).selectExpr(*_ORDER_VIEW, *_LINE_VIEW)
 
+    def lines_and_orders(self, period: Period | None = None) -> tuple[DataFrame, DataFrame]:
+        facts = self._facts(period)
+        return facts.selectExpr("order_key", *_LINE_VIEW), facts.selectExpr(*_ORDER_VIEW).distinct()
+
     def order_sales(self, *details: str, period: Period | None = None) -> DataFrame:
         return self._facts(period).groupBy(*exprs(*_ORDER_VIEW, *details)).agg(*exprs(*_ORDER_SUMS))
 
